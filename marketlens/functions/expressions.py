@@ -30,7 +30,7 @@ def to_long(rows: DataFrame, columns: Sequence[str], name: str, kept: Sequence[s
 
 def double_literal(value: float | None) -> str:
     """A double that survives the trip through SQL text bit for bit."""
-    return "double(NULL)" if value is None else f"({float(value)!r}D)"
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def text_literal(value: str) -> str:

@@ -1,17 +1,19 @@
-"""Moving batches of vectors between Arrow and NumPy, and summing results over partitions."""
+"""Batches of rows as NumPy arrays, for the numeric steps that SQL cannot express."""
 
 import math
-from collections.abc import Callable, Hashable
-from typing import TypeVar
+import pickle
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
+from pyspark.sql import DataFrame
 
-T = TypeVar("T")
 Sums = dict[Hashable, np.ndarray]
 
 _FAN_IN = 16
+_MIN_PARTITION_ROWS = 10_000
+_MAX_PARTITION_ROWS = 1_000_000
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -21,13 +23,37 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
+def to_columns(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The transpose of `to_matrix`, in which each feature's values lie side by side in memory."""
+    return np.ascontiguousarray(to_matrix(vectors, width).T)
+
+
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as an Arrow column with one list per row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def sum_over_blocks(blocks: RDD[T], statistics: Callable[[T], Sums]) -> Sums:
+def solver_partitions(rows: int, cores: int) -> int:
+    """Partitions for a solver that makes many passes: enough for the cores, unless tasks get tiny."""
+    return max(1, math.ceil(rows / _MAX_PARTITION_ROWS), min(cores, rows // _MIN_PARTITION_ROWS))
+
+
+def to_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], dict]) -> RDD[dict]:
+    """Pack each batch of rows into a block of named arrays, for solvers that make many passes.
+
+    Blocks live in an RDD because a pass over it needs no query planning, which would otherwise
+    take as long as a small pass itself.
+    """
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": [pickle.dumps(pack(batch))]})
+
+    return rows.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+
+def sum_over_blocks(blocks: RDD[dict], statistics: Callable[[dict], Sums]) -> Sums:
     """Add up each block's named arrays in a tree, so that no task receives more than a few of them."""
     depth = max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), _FAN_IN)))
     return blocks.map(statistics).treeAggregate({}, _add, _add, depth)

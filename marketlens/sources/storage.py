@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import run_together
@@ -23,7 +24,10 @@ _COMPLETE_MARKER = "_PUBLISHED"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
+    """The folder that all executors can reach, set up for checkpoints.
+
+    Only a local session may do without the setting; it then gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
@@ -54,6 +58,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def checkpointed(spark: SparkSession, blocks: RDD) -> RDD:
+    """Cache a solver's blocks and save them in the shared folder, from where a lost one is read back."""
+    shared_folder(spark)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    blocks.count()
+    return blocks
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     files, path = _locate(spark, location)
