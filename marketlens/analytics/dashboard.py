@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.analytics.delivery import QUARTILES
 from marketlens.analytics.kpis import monthly_trend, purchase_time_patterns, value_shares
 from marketlens.analytics.master import delivered, reviewed
-from marketlens.functions.expressions import aggregate, derive, project
+from marketlens.functions.expressions import aggregate, derive
 from marketlens.functions.measures import IS_NEGATIVE
 from marketlens.functions.times import month_label
 from marketlens.operators.ordering import running_totals
@@ -44,12 +44,12 @@ def explorer_panels(chosen: DataFrame) -> DataFrame:
     """Every chart of the explorer page over the chosen rows, as panel, label, orders and amount."""
     charted = ("order_purchase_timestamp", "total_price", "review_score", "payment_type", "delivery_delta_days")
     rows = materialize(delivered(chosen).select("order_status", *charted))
-    delays = project(reviewed(rows), "review_score", value="delivery_delta_days")
+    delays = exact_quantiles(reviewed(rows), ["delivery_delta_days"], QUARTILES, by="review_score")
     quartiles = small_table(
         rows.sparkSession,
         [
             (panel, str(score), box.size, value)
-            for (score,), box in exact_quantiles(delays, ["review_score"], QUARTILES).items()
+            for (_, score), box in delays.items()
             for panel, value in zip(("delta_q1", "delta_median", "delta_q3"), box.values, strict=True)
         ],
         "panel string, label string, orders bigint, amount double",

@@ -51,9 +51,10 @@ def box_stats(master: DataFrame) -> DataFrame:
     metrics, keys = ("delivery_time_days", "delivery_delta_days"), ["review_score", "metric"]
     dated = materialize(reviewed(master).select("review_score", *metrics)).where(_IS_DATED)
     values = to_long(dated, metrics, "metric", kept=["review_score"])
+    quartiles = exact_quantiles(dated, metrics, QUARTILES, by="review_score")
     boxes = small_table(
         master.sparkSession,
-        [(*key, box.size, *box.values) for key, box in exact_quantiles(values, keys, QUARTILES).items()],
+        [(score, metric, box.size, *box.values) for (metric, score), box in quartiles.items()],
         "review_score int, metric string, row_count bigint, q1 double, median double, q3 double",
     )
     inside = "value BETWEEN q1 - 1.5D * (q3 - q1) AND q3 + 1.5D * (q3 - q1)"

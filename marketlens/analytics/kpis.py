@@ -3,9 +3,13 @@
 Measures run over master rows, so an order with two reviews counts twice unless stated otherwise.
 """
 
+import itertools
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens.analytics.master import delivered, reviewed
 from marketlens.functions.expressions import aggregate, array_of, derive, project, text_array
@@ -20,6 +24,8 @@ from marketlens.functions.measures import (
     percent,
 )
 from marketlens.functions.times import DAY_NAMES, month_label
+from marketlens.sources.storage import materialize
+from marketlens.sources.tables import small_table
 
 # The measures that are compared with each other and with the review score.
 CORRELATED_MEASURES = (
@@ -156,18 +162,21 @@ def review_by_installments(master: DataFrame, min_orders: int = 50) -> DataFrame
 
 
 def correlations(master: DataFrame, columns: Sequence[str] = CORRELATED_MEASURES) -> DataFrame:
-    """Pearson's coefficient of each pair of columns, in one pass over the rows that have them all."""
-    complete = project(delivered(master), **{name: f"double({name})" for name in columns}).dropna()
+    """Pearson's coefficient of each pair of columns, over the rows that have them all; null for a constant."""
+    complete = materialize(project(delivered(master), **{name: f"double({name})" for name in columns})).dropna()
     # Comparing the extremes tells a constant column exactly; its computed deviation may not be 0.
-    deviation = {name: f"if(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in columns}
-    pairs = (
-        f"struct('{later}', '{earlier}', "
-        f"try_divide(covar_pop({later}, {earlier}), {deviation[later]} * {deviation[earlier]}), count(*))"
-        for index, later in enumerate(columns)
-        for earlier in columns[:index]
+    if_varying = (f"if(min({name}) < max({name}), '{name}', NULL)" for name in columns)
+    size, varying = aggregate(complete, size="count(*)", names=f"array_compact({array_of(if_varying, 'string')})").first()
+    coefficients = {}
+    if len(varying) > 1:
+        vectors = complete.select(array_to_vector(F.array(*varying)).alias("measures"))
+        matrix = Correlation.corr(vectors, "measures").first()[0].toArray()
+        coefficients = dict(zip(itertools.product(varying, varying), matrix.ravel().tolist(), strict=True))
+    return small_table(
+        master.sparkSession,
+        [(later, earlier, coefficients.get((later, earlier)), size) for earlier, later in itertools.combinations(columns, 2)],
+        "column_a string, column_b string, correlation double, row_count bigint",
     )
-    pair_type = "struct<column_a string, column_b string, correlation double, row_count bigint>"
-    return aggregate(complete, pairs=array_of(pairs, pair_type)).selectExpr("inline(pairs)")
 
 
 def _with_purchase_time(master: DataFrame) -> DataFrame:

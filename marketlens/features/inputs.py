@@ -1,17 +1,20 @@
 """The labelled rows and their inputs, before anything is learned from a training split."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from marketlens.analytics.master import reviewed
 from marketlens.features.catalogue import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, UNKNOWN
-from marketlens.features.seller_history import with_seller_records
+from marketlens.features.seller_history import SUMMED_TALLY, seller_records
 from marketlens.functions.expressions import aggregate, array_of, derive, double_array, double_literal, project, to_long
 from marketlens.functions.measures import IS_NEGATIVE
+from marketlens.operators.joins import lookup_join
 from marketlens.operators.quantiles import exact_quantiles
+from marketlens.operators.sampling import COPIES, COPY, repeat_rows
 from marketlens.sources.storage import materialize
 from marketlens.sources.tables import small_table
 
@@ -32,12 +35,53 @@ MONITORED_FEATURES = (
 )
 
 
-class FilledFeatures(NamedTuple):
-    """Labelled rows without gaps, and the fill value of each numeric input that they have."""
+@dataclass(frozen=True)
+class ModelInputs:
+    """The inputs of the reviewed deliveries, and what fills their gaps.
 
-    rows: DataFrame
+    All reviews of an order share its inputs, so `orders` stores one row per order, with its numbers
+    of negative (`ones`) and other (`zeros`) reviews. Inputs that the master table lacks are left out.
+    """
+
+    orders: DataFrame
+    sellers: DataFrame
     medians: dict[str, float]
 
+    @classmethod
+    def of(cls, master: DataFrame) -> Self:
+        """Store the orders and seller records, and find each input's exact median over the reviews."""
+        rows = with_calendar(reviewed(master))
+        wanted = ("order_id", "order_purchase_timestamp", "seller_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+        orders = materialize(aggregate(rows, *(name for name in wanted if name in rows.columns), **SUMMED_TALLY))
+        sellers = seller_records(orders)
+
+        # A seller's record stands for all of the seller's reviews, so its medians need no join.
+        values = orders.unionByName(sellers, allowMissingColumns=True)
+        numbers = [name for name in NUMERIC_FEATURES if name in values.columns]
+        middles = exact_quantiles(values, numbers, [0.5], weight="coalesce(ones + zeros, seller_order_count)")
+        medians = {series.column: middle.values[0] for series, middle in middles.items()}
+        return cls(orders, sellers, {name: medians.get(name, 0.0) for name in numbers})
+
+    def per_order(self) -> DataFrame:
+        """One row per order, without gaps."""
+        return self.filled(self.orders)
+
+    def per_review(self) -> DataFrame:
+        """One row per review, with its label and without gaps."""
+        return self.filled(repeat_rows(self.per_label()).drop(COPY))
+
+    def per_label(self) -> DataFrame:
+        """One row per order and label with the number of such reviews as its copies; not yet filled."""
+        by_label = self.orders.selectExpr("*", f"stack(2, 1, ones, 0, zeros) AS ({LABEL}, {COPIES})")
+        return by_label.drop(*SUMMED_TALLY)
+
+    def filled(self, rows: DataFrame) -> DataFrame:
+        """Give rows that derive from `orders` their seller's record, then fill all gaps."""
+        joined = lookup_join(rows, self.sellers, "seller_id", keys_like=self.orders)
+        inputs = {name: f"coalesce({name}, {double_literal(median)})" for name, median in self.medians.items()}
+        inputs |= {name: f"coalesce({name}, '{UNKNOWN}')" for name in CATEGORICAL_FEATURES if name in rows.columns}
+        return project(joined, *(name for name in rows.columns if name not in (*inputs, "seller_id")), **inputs)
+
 
 def with_calendar(orders: DataFrame) -> DataFrame:
     """Add the purchase's hour, day of week (Monday is 0), month and weekend flag."""
@@ -66,28 +110,6 @@ def fill_categories(rows: DataFrame) -> DataFrame:
     return rows.fillna(UNKNOWN, [name for name in CATEGORICAL_FEATURES if name in rows.columns])
 
 
-def fill_features(master: DataFrame) -> FilledFeatures:
-    """The labelled rows' inputs, with missing numbers set to their column's exact median.
-
-    Inputs that the master table lacks are left out. The rows are stored, so reuse is cheap.
-    """
-    rows = labelled(master)
-    keys = ("order_id", LABEL, "order_purchase_timestamp")
-    wanted = (*keys, "seller_id", "review_score", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
-    rows = rows.selectExpr(*(name for name in wanted if name in rows.columns))
-    rows = materialize(fill_categories(with_seller_records(rows)).drop("seller_id", "review_score"))
-
-    numbers = [name for name in NUMERIC_FEATURES if name in rows.columns]
-    middles = exact_quantiles(to_long(rows, numbers, "feature"), ["feature"], [0.5])
-    medians = dict.fromkeys(numbers, 0.0) | {name: middle.values[0] for (name,), middle in middles.items()}
-    filled = rows.selectExpr(
-        *keys,
-        *(f"coalesce({name}, {double_literal(median)}) AS {name}" for name, median in medians.items()),
-        *(name for name in CATEGORICAL_FEATURES if name in rows.columns),
-    )
-    return FilledFeatures(filled, medians)
-
-
 def approximate_percentiles(
     master: DataFrame,
     features: Sequence[str] = MONITORED_FEATURES,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from marketlens.features.catalogue import LABEL
 from marketlens.features.encoding import CategoryEncoder
-from marketlens.features.inputs import IS_TRAIN, fill_categories, fill_features
+from marketlens.features.inputs import IS_TRAIN, ModelInputs, fill_categories
 from marketlens.features.oversampling import synthetic_rows
 from marketlens.features.scaling import Scaler
 from marketlens.functions.expressions import array_of, derive, double_literal, project
@@ -53,13 +53,13 @@ def build_feature_matrix(
     master: DataFrame, test_share: float = TEST_SHARE, oversample: bool = True, seed: int = SEED, folds: int = FOLDS
 ) -> FeatureMatrix:
     """Split the labelled rows, learn encodings and scaling from the train rows, and balance those."""
-    filled = fill_features(master)
-    inputs = filled.rows.drop("order_purchase_timestamp")
-    split = materialize(stratified_split(inputs, LABEL, ["order_id", LABEL], test_share, folds, seed))
+    inputs = ModelInputs.of(master)
+    split = stratified_split(inputs.per_label(), LABEL, ["order_id", LABEL], test_share, folds, seed)
+    split = materialize(inputs.filled(split.drop("order_purchase_timestamp", "draw")))
     train = split.where(IS_TRAIN)
     encoder = CategoryEncoder.fit(train)
-    scaler = Scaler.fit(encoder.with_rates(train), _unscaled_inputs(filled.medians, encoder))
-    recipe = FeatureRecipe(filled.medians, encoder, scaler)
+    scaler = Scaler.fit(encoder.with_rates(train), _unscaled_inputs(inputs.medians, encoder))
+    recipe = FeatureRecipe(inputs.medians, encoder, scaler)
 
     columns = ("order_id", LABEL, "split", "false AS is_synthetic", "features", "fold", "position")
     rows = materialize(recipe.with_features(split).selectExpr(*columns))

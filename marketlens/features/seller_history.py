@@ -1,37 +1,63 @@
 """A seller's track record as a model input: overall, or as it was known at purchase time."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from marketlens.functions.expressions import aggregate, project
-from marketlens.functions.measures import IS_DELIVERED, IS_NEGATIVE, IS_SCORED, mean_days
+from marketlens.functions.expressions import aggregate, derive, project
+from marketlens.functions.measures import IS_DELIVERED, IS_NEGATIVE, IS_SCORED
 from marketlens.functions.times import SECONDS_PER_DAY, whole_seconds
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.ordering import running_totals
 from marketlens.sources.storage import materialize
 
-# A track record over scored reviews of delivered orders.
-RECORD_MEASURES = {
-    "seller_order_count": "count(*)",
-    "seller_avg_review": "avg(review_score)",
-    "seller_avg_delivery_time": mean_days("delivery_time_days"),
-    "seller_negative_pct": f"avg(int({IS_NEGATIVE}))",
+# One scored review as a tally: negative reviews (`ones`), other reviews (`zeros`) and stars.
+# The tallies of an order's reviews may be added up before they enter a record.
+REVIEW_TALLY = {"ones": f"int({IS_NEGATIVE})", "zeros": f"int(NOT {IS_NEGATIVE})", "stars": "review_score"}
+SUMMED_TALLY = {name: f"sum({amount})" for name, amount in REVIEW_TALLY.items()}
+
+# What a tally and its order's delivery time add to a seller's totals.
+_CONTRIBUTIONS = {
+    "reviews": "ones + zeros",
+    "all_stars": "stars",
+    "complaints": "ones",
+    "timed": "if(delivery_time_days IS NULL, 0, ones + zeros)",
+    "seconds": f"coalesce((ones + zeros) * {whole_seconds('delivery_time_days')}, 0)",
 }
 
 
-def seller_records(reviewed_rows: DataFrame) -> DataFrame:
-    """Each seller's record over all the rows, to four decimals.
+def _record_from(totals: Mapping[str, str]) -> dict[str, str]:
+    return {
+        "seller_order_count": totals["reviews"],
+        "seller_avg_review": f"try_divide({totals['all_stars']}, {totals['reviews']})",
+        "seller_avg_delivery_time": f"try_divide({totals['seconds']}, {SECONDS_PER_DAY}D * {totals['timed']})",
+        "seller_negative_pct": f"try_divide({totals['complaints']}, {totals['reviews']})",
+    }
+
+
+# A track record as aggregates over the tallies of a seller's delivered orders.
+RECORD_MEASURES = _record_from({name: f"sum({amount})" for name, amount in _CONTRIBUTIONS.items()})
+
+
+def with_tally(scored: DataFrame) -> DataFrame:
+    """Add the tally of each row's own review."""
+    return derive(scored, **REVIEW_TALLY)
+
+
+def seller_records(tallies: DataFrame) -> DataFrame:
+    """Each seller's record over all the tallies, to four decimals; stored, so that its size is known.
 
-    As an input for those same rows it includes their own reviews, which flatters a model's
+    As an input for those same orders it includes their own reviews, which flatters a model's
     measured quality. `history_as_of` is free of that.
     """
     rounded = {name: f"round({measure}, 4)" for name, measure in RECORD_MEASURES.items()}
-    return aggregate(reviewed_rows.where("seller_id IS NOT NULL"), "seller_id", **rounded)
+    return materialize(aggregate(tallies.where("seller_id IS NOT NULL"), "seller_id", **rounded))
 
 
 def with_seller_records(reviewed_rows: DataFrame) -> DataFrame:
     """Attach to each row its seller's overall record; rows without a seller get nulls."""
     rows = materialize(reviewed_rows)
-    return lookup_join(rows, seller_records(rows), "seller_id")
+    return lookup_join(rows, seller_records(with_tally(rows)), "seller_id")
 
 
 def seller_deliveries(orders: DataFrame) -> DataFrame:
@@ -49,38 +75,15 @@ def history_as_of(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     orders = materialize(
         orders.select("order_id", "order_status", "seller_id", "order_purchase_timestamp", "delivery_time_days")
     )
-    answers = aggregate(
-        reviews.where(f"{IS_SCORED} AND review_answer_timestamp IS NOT NULL"),
-        "order_id",
-        "review_answer_timestamp AS moment",
-        answers="count(*)",
-        stars="sum(review_score)",
-        complaints=f"count_if({IS_NEGATIVE})",
-    )
-    purchases = project(orders, "order_id", "seller_id", moment="order_purchase_timestamp")
+    dated = reviews.where(f"{IS_SCORED} AND review_answer_timestamp IS NOT NULL")
+    tallies = aggregate(dated, "order_id", "review_answer_timestamp AS moment", **SUMMED_TALLY, is_review="true")
+    answers = lookup_join(tallies, seller_deliveries(orders), "order_id", how="inner", keys_like=reviews)
+
     has_history = "seller_id IS NOT NULL AND moment IS NOT NULL"
-    timeline = purchases.where(has_history).unionByName(
-        lookup_join(answers, seller_deliveries(orders), "order_id", how="inner", keys_like=reviews),
-        allowMissingColumns=True,
-    )
-    # Purchases have null `answers`, so they sort before reviews of the same moment.
-    summed = running_totals(
-        timeline,
-        ["seller_id"],
-        ["moment", "answers", "order_id"],
-        known="coalesce(answers, 0)",
-        known_stars="coalesce(stars, 0)",
-        known_complaints="coalesce(complaints, 0)",
-        timed="if(delivery_time_days IS NULL, 0, answers)",
-        timed_seconds=f"coalesce(answers * {whole_seconds('delivery_time_days')}, 0)",
-    )
-    records = project(
-        summed.where("answers IS NULL"),
-        "order_id",
-        "seller_id",
-        seller_order_count="known",
-        seller_avg_review="try_divide(known_stars, known)",
-        seller_avg_delivery_time=f"try_divide(timed_seconds, {SECONDS_PER_DAY}D * timed)",
-        seller_negative_pct="try_divide(known_complaints, known)",
-    )
-    return records.unionByName(purchases.where(f"NOT ({has_history})").drop("moment"), allowMissingColumns=True)
+    purchases = project(orders, "order_id", "seller_id", moment="order_purchase_timestamp")
+    questions = derive(purchases.where(has_history), **dict.fromkeys(REVIEW_TALLY, "0"), is_review="false")
+    timeline = questions.unionByName(answers, allowMissingColumns=True)
+    summed = running_totals(timeline, ["seller_id"], ["moment", "is_review", "order_id"], **_CONTRIBUTIONS)
+    record = _record_from({name: name for name in _CONTRIBUTIONS})
+    known = project(summed.where("NOT is_review"), "order_id", "seller_id", **record)
+    return known.unionByName(purchases.where(f"NOT ({has_history})").drop("moment"), allowMissingColumns=True)

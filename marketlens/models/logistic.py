@@ -1,69 +1,94 @@
-"""Logistic regression with an L2 penalty, fitted by MLlib."""
+"""Logistic regression with an L2 penalty, by Newton's method on sums that Spark takes over all rows.
+
+With a few dozen features the Hessian is tiny, so about ten scans reach the exact optimum, and all
+trials of a search share them. MLlib's solver needs about a thousand scans for the same search.
+"""
 
 import math
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
 
 from marketlens.features.catalogue import LABEL
-from marketlens.functions.expressions import derive, double_literal
-from marketlens.models.risk_model import RiskModel
-from marketlens.models.training_set import TrainingSet, Trial, cached
-from marketlens.operators.matrices import solver_partitions
-from marketlens.session import run_together
+from marketlens.models.risk_model import RiskModel, logistic
+from marketlens.models.training_set import TrainingSet, Trial
+from marketlens.operators.matrices import Sums, solver_partitions, sum_over_blocks, to_blocks, to_columns
+from marketlens.sources.storage import checkpointed
 
 MAX_ITERATIONS = 1000
 
-_TOLERANCE = 1e-9
+_MIN_RELATIVE_GAIN = 1e-10
+
+
+def prior_log_odds(zeros: float, ones: float) -> float:
+    """The best intercept of a model without inputs. It is infinite if there is only one class."""
+    if zeros and ones:
+        return math.log(ones / zeros)
+    return math.copysign(math.inf, ones - zeros) if zeros or ones else 0.0
+
+
+class _Descent:
+    """One trial's intercept and coefficients on their way to the optimum."""
+
+    def __init__(self, train: TrainingSet, trial: Trial):
+        zeros, ones = train.class_sizes(trial.held_out)
+        self.weights = np.array([prior_log_odds(zeros, ones)] + [0.0] * len(train.feature_names))
+        self.is_done = not (zeros and ones)
+        self._penalty = np.array([0.0] + [1 / trial.settings["c"]] * len(train.feature_names))
+        self._lowest_loss = math.inf
+        self._step = np.zeros_like(self.weights)
+
+    def advance(self, log_loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+        """Take a Newton step, or take back half of the last one if it overshot."""
+        loss = log_loss + self._penalty @ np.square(self.weights) / 2
+        if loss > self._lowest_loss * (1 + _MIN_RELATIVE_GAIN):
+            self._step /= 2
+            self.weights -= self._step
+            return
+        gradient = gradient + self._penalty * self.weights
+        self._lowest_loss, self._step = loss, -np.linalg.solve(hessian + np.diag(self._penalty), gradient)
+        self.weights += self._step
+        self.is_done = -gradient @ self._step <= _MIN_RELATIVE_GAIN * loss
 
 
 def fit_logistic(train: TrainingSet, trials: Sequence[Trial], seed: int) -> list[RiskModel]:
-    """Fit one model per trial, side by side over one cached copy of the rows. Nothing is random."""
-    spark = train.rows.sparkSession
-    partitions = solver_partitions(sum(train.class_sizes()), spark.sparkContext.defaultParallelism // len(trials))
-    with cached(train.rows.withColumn("features", array_to_vector("features")).coalesce(partitions)) as vectors:
-
-        def fit(trial: Trial) -> RiskModel:
-            rows = vectors.where(f"fold != {trial.held_out}")
-            sizes = train.class_sizes(trial.held_out)
-            return minimise_log_loss(rows, LABEL, train.feature_names, sizes, trial.settings["c"])
-
-        return run_together(spark, (partial(fit, trial) for trial in trials))
-
-
-def minimise_log_loss(
-    vectors: DataFrame,
-    label: str,
-    feature_names: Sequence[str],
-    class_sizes: tuple[int, int],
-    c: float = 1.0,
-    balanced: bool = False,
-) -> RiskModel:
-    """Minimise `c` times the summed log loss plus half the squared weights; the intercept is free.
-
-    `features` is an MLlib vector column. With `balanced` both classes get half of the total weight.
+    """Per trial, minimise `c` times the summed log loss plus half the squared coefficients.
+
+    The optimum is unique, so the seed plays no part.
     """
-    names, (zeros, ones) = tuple(feature_names), class_sizes
-    if not zeros or not ones:
-        # With one class the loss only falls as the intercept runs off towards it.
-        intercept = math.copysign(math.inf, ones - zeros) if zeros or ones else 0.0
-        return RiskModel(names, intercept, (0.0,) * len(names))
-    if not names:
-        return RiskModel(names, 0.0 if balanced else math.log(ones / zeros))
-
-    size = zeros + ones
-    weights = (size / (2 * ones), size / (2 * zeros)) if balanced else (1, 1)
-    weighted = derive(vectors, weight=f"if({label} = 1, {', '.join(map(double_literal, weights))})")
-    # MLlib averages the loss, so its penalty is ours divided by the total weight.
-    fitted = LogisticRegression(
-        labelCol=label,
-        weightCol="weight",
-        regParam=1 / (c * size),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    ).fit(weighted)
-    return RiskModel(names, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+    spark, width = train.rows.sparkSession, len(train.feature_names)
+    descents = [_Descent(train, trial) for trial in trials]
+
+    def pack(batch: pa.RecordBatch) -> dict:
+        design = np.vstack([np.ones(len(batch)), to_columns(batch["features"], width)])
+        return {"design": design, "labels": batch[LABEL].to_numpy(), "folds": batch["fold"].to_numpy()}
+
+    partitions = solver_partitions(sum(train.class_sizes()), spark.sparkContext.defaultParallelism)
+    blocks = checkpointed(spark, to_blocks(train.rows.coalesce(partitions), pack))
+    try:
+        for _ in range(MAX_ITERATIONS):
+            moving = [model for model, descent in enumerate(descents) if not descent.is_done]
+            if not moving:
+                break
+            requests = {model: (descents[model].weights, trials[model].held_out) for model in moving}
+            sums = sum_over_blocks(blocks, partial(_loss_and_derivatives, requests))
+            for model in moving:
+                descents[model].advance(sums[model, "loss"], sums[model, "gradient"], sums[model, "hessian"])
+    finally:
+        blocks.unpersist()
+    solutions = (descent.weights.tolist() for descent in descents)
+    return [RiskModel(train.feature_names, intercept, tuple(coefficients)) for intercept, *coefficients in solutions]
+
+
+def _loss_and_derivatives(requests: dict[int, tuple[np.ndarray, int]], block: dict) -> Sums:
+    design, labels, sums = block["design"], block["labels"], {}
+    for model, (weights, held_out) in requests.items():
+        margins, is_seen = weights @ design, block["folds"] != held_out
+        risk = logistic(margins)
+        scaled = design * np.sqrt(is_seen * risk * (1 - risk))
+        sums[model, "loss"] = is_seen @ (np.logaddexp(0, margins) - labels * margins)
+        sums[model, "gradient"] = design @ (is_seen * (risk - labels))
+        sums[model, "hessian"] = scaled @ scaled.T
+    return sums

@@ -42,7 +42,9 @@ def running_totals_by_block(rows: DataFrame, groups: Sequence[str], order: Order
     totals = {
         name: F.col(f"{name}_start") + F.expr(f"sum({amount})").over(so_far) for name, amount in amounts.items()
     }
-    return rows.join(starts, keys).withColumns(totals).drop(BLOCK, *(f"{name}_start" for name in amounts))
+    # An inner join would let Spark broadcast the rows and run the window in the small side's one task.
+    started = rows.join(starts, keys, "left")
+    return started.withColumns(totals).drop(BLOCK, *(f"{name}_start" for name in amounts))
 
 
 def ranked(rows: DataFrame, order: Order, name: str, groups: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark's `percentile` gathers all distinct values of a group in one task. Here a histogram shows
 which cell holds a wanted position, and the next pass looks only inside that cell. Each pass
-narrows the range ten-thousandfold, so two to four passes settle any amount of data, and only
+narrows the range ten-thousandfold, so a few passes settle any amount of data, and only
 histograms, whose size does not depend on the number of rows, leave the executors.
 """
 
@@ -12,15 +12,19 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import aggregate
-from marketlens.sources.schemas import ddl
-from marketlens.sources.tables import small_table
+from marketlens.functions.expressions import aggregate, array_of, double_array, double_literal
 
-# Cells about 0.2 % wide at any magnitude, so the first pass needs no knowledge of the range.
-_LOG_CELL = "floor(signum(value) * log1p(abs(value)) * 512)"
-_LINEAR_CELL = "floor((value - span_low) / (span_high - span_low) * 16384)"
+_CELLS = 16384
+# Squeezes all doubles into a fixed range in order, so the first pass needs no knowledge of the data.
+_FIRST_CELL = f"int(signum(value) * (1 - 1 / (1 + sqrt(sqrt(abs(value))))) * {_CELLS})"
+
+
+class Series(NamedTuple):
+    """The non-null values of a column, in all rows or in those of one group."""
+
+    column: str
+    group: int | None = None
 
 
 class Histogram(NamedTuple):
@@ -32,7 +36,7 @@ class Histogram(NamedTuple):
 
 
 class Quantiles(NamedTuple):
-    """A group's number of values, and its quantiles in the order asked for."""
+    """A series' number of values, and its quantiles in the order asked for."""
 
     size: int
     values: tuple[float, ...]
@@ -46,36 +50,41 @@ class _Span(NamedTuple):
     offset: int
 
 
-def histograms(values: DataFrame, keys: Sequence[str]) -> dict[tuple, Histogram]:
-    """A log-scale histogram of the non-null `value` column for each of a few groups."""
-    return _collect_histograms(values.where("value IS NOT NULL"), keys, _LOG_CELL)
+def histograms(
+    rows: DataFrame, columns: Sequence[str], by: str | None = None, weight: str = "1"
+) -> dict[Series, Histogram]:
+    """A histogram of each series that has values, with cells a few thousandths of their value wide."""
+    found = _collect_histograms(rows, columns, _FIRST_CELL, by, weight)
+    return {Series(columns[place], int(group) if by else None): cells for (place, group), cells in found.items()}
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> dict[tuple, Quantiles]:
-    """Linearly interpolated quantiles of the double column `value`, skipping nulls.
+def exact_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], by: str | None = None, weight: str = "1"
+) -> dict[Series, Quantiles]:
+    """Linearly interpolated quantiles of numeric columns, each row counting `weight` times.
 
-    The keys name a few series, such as features or review scores, each of any size. The input is
-    read several times and must give the same values each time, so it should be a stored table.
+    `by` is a non-null integer column with a few values, such as the review score. The rows are read
+    several times and must give the same values each time, so they should come from a stored table.
     """
-    coarse = histograms(values, keys)
-    sizes = {group: int(histogram.sizes.sum()) for group, histogram in coarse.items()}
-    places = {group: [share * (size - 1) for share in shares] for group, size in sizes.items()}
+    coarse = histograms(rows, columns, by, weight)
+    sizes = {series: int(histogram.sizes.sum()) for series, histogram in coarse.items()}
+    places = {series: [share * (size - 1) for share in shares] for series, size in sizes.items()}
     spans = {
-        (group, position): _narrow(coarse[group], position)
-        for group in coarse
-        for place in places[group]
+        (series, position): _narrow(coarse[series], position)
+        for series in coarse
+        for place in places[series]
         for position in (math.floor(place), math.ceil(place))
     }
     while unsettled := {target: span for target, span in spans.items() if span.low < span.high}:
-        spans |= _look_inside(values, keys, unsettled)
+        spans |= _look_inside(rows, unsettled, by, weight)
 
-    def value_at(group: tuple, place: float) -> float:
-        below, above = spans[group, math.floor(place)].low, spans[group, math.ceil(place)].low
+    def value_at(series: Series, place: float) -> float:
+        below, above = spans[series, math.floor(place)].low, spans[series, math.ceil(place)].low
         return below + (above - below) * (place % 1)
 
     return {
-        group: Quantiles(size, tuple(value_at(group, place) for place in places[group]))
-        for group, size in sizes.items()
+        series: Quantiles(size, tuple(value_at(series, place) for place in places[series]))
+        for series, size in sizes.items()
     }
 
 
@@ -92,21 +101,44 @@ def _narrow(histogram: Histogram, position: int) -> _Span:
     return _Span(low, high, offset)
 
 
-def _look_inside(values: DataFrame, keys: Sequence[str], spans: dict[tuple, _Span]) -> dict[tuple, _Span]:
-    """Narrow all the spans in one pass over the values."""
-    ranges = {target: (*target[0], span.low, span.high) for target, span in spans.items()}
-    types = dict(values.dtypes)
-    columns = {key: types[key] for key in keys} | {"span_low": "double", "span_high": "double"}
-    wanted = small_table(values.sparkSession, set(ranges.values()), ddl(columns))
-    inside = values.join(F.broadcast(wanted), list(keys)).where("value BETWEEN span_low AND span_high")
-    fine = _collect_histograms(inside, list(columns), _LINEAR_CELL)
-    return {target: _narrow(fine[ranges[target]], span.offset) for target, span in spans.items()}
+def _look_inside(
+    rows: DataFrame, spans: dict[tuple[Series, int], _Span], by: str | None, weight: str
+) -> dict[tuple[Series, int], _Span]:
+    """Narrow all the spans in one pass over the few rows that fall into any of them."""
+    ranges = sorted({(series, span.low, span.high) for (series, _), span in spans.items()})
+    conditions = [
+        f"{series.column} BETWEEN {double_literal(low)} AND {double_literal(high)}"
+        + (f" AND {by} = {series.group}" if by else "")
+        for series, low, high in ranges
+    ]
+    values = [f"if({inside}, {series.column}, NULL)" for (series, _, _), inside in zip(ranges, conditions, strict=True)]
+    lows, widths = double_array(low for _, low, _ in ranges), double_array(high - low for _, low, high in ranges)
+    cell = f"int((value - {lows}[place]) / {widths}[place] * {_CELLS})"
+    fine = _collect_histograms(rows.where(" OR ".join(conditions)), values, cell, None, weight)
+    return {
+        (series, position): _narrow(fine[ranges.index((series, span.low, span.high)), 0], span.offset)
+        for (series, position), span in spans.items()
+    }
 
 
-def _collect_histograms(values: DataFrame, keys: Sequence[str], cell: str) -> dict[tuple, Histogram]:
-    cells = aggregate(values, *keys, f"{cell} AS cell", size="count(*)", low="min(value)", high="max(value)")
+def _collect_histograms(
+    rows: DataFrame, values: Sequence[str], cell: str, by: str | None, weight: str
+) -> dict[tuple[int, int], Histogram]:
+    """Histograms by the place of their expression in `values` and by group, which is 0 without `by`."""
+    long = rows.selectExpr(
+        f"{by or 0} AS part", f"{weight} AS weight", f"posexplode({array_of(values, 'double')}) AS (place, value)"
+    )
+    cells = aggregate(
+        long.where("value IS NOT NULL"),
+        "place",
+        "part",
+        f"{cell} AS cell",
+        sizes="sum(weight)",
+        lows="min(value)",
+        highs="max(value)",
+    )
     ordered = cells.toArrow().to_pandas().sort_values("cell")
     return {
-        group: Histogram(part["size"].to_numpy(), part["low"].to_numpy(), part["high"].to_numpy())
-        for group, part in ordered.groupby(list(keys))
+        key: Histogram(*(part[field].to_numpy() for field in Histogram._fields))
+        for key, part in ordered.groupby(["place", "part"])
     }

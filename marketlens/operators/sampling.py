@@ -1,7 +1,8 @@
 """Random orders, splits and samples that depend only on the rows and the seed.
 
 Draws are hashes of a row's identity, so neither partitioning nor a retried task changes them.
-The identity columns must determine a row's other columns; rows may repeat any number of times.
+The identity columns must determine a row's other columns. Rows may repeat any number of times, or
+come once each with their number of `COPIES`, which saves a shuffle.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 5
 
+COPIES, COPY = "_copies", "_copy"
+
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -35,23 +38,24 @@ def standard_normal(seed: int, *columns: str) -> str:
     return f"(sqrt(-2 * ln(1 - {radius})) * cos(2 * pi() * {angle}))"
 
 
-def with_draws(rows: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
-    """Add a random `draw` to each row; copies of one row draw independently.
+def repeat_rows(counted: DataFrame) -> DataFrame:
+    """Repeat each row `COPIES` times, numbered from 0 as `COPY`.
 
-    Copies are counted and then made again with a number each. A row with very many copies is
-    made again in chunks on many tasks.
+    A row with very many copies is repeated in chunks on many tasks.
     """
-    counted = aggregate(rows, *rows.columns, _copies="count(*)")
-    first_chunks = derive(counted, _first="0L")
+    first_chunks = derive(counted.where(f"{COPIES} > 0"), _first="0L")
     later_chunks = derive(
-        counted.where(f"_copies > {_COPIES_PER_CHUNK}"),
-        _first=f"explode(sequence({_COPIES_PER_CHUNK}L, _copies - 1, {_COPIES_PER_CHUNK}L))",
-    ).repartition(shuffle_partitions(rows.sparkSession), *identity, "_first")
-    numbered = derive(
-        first_chunks.unionByName(later_chunks),
-        _copy=f"explode(sequence(_first, least(_first + {_COPIES_PER_CHUNK}, _copies) - 1))",
-    )
-    return derive(numbered, draw=random_bits(seed, "order", *identity, "_copy")).drop("_copies", "_first", "_copy")
+        counted.where(f"{COPIES} > {_COPIES_PER_CHUNK}"),
+        _first=f"explode(sequence({_COPIES_PER_CHUNK}L, {COPIES} - 1, {_COPIES_PER_CHUNK}L))",
+    ).repartition(shuffle_partitions(counted.sparkSession), "_first", *counted.columns)
+    numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_CHUNK}, {COPIES}) - 1))"
+    return derive(first_chunks.unionByName(later_chunks), **{COPY: numbers}).drop(COPIES, "_first")
+
+
+def with_draws(rows: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
+    """Add a random `draw` to each row; copies of one row are numbered, and so draw independently."""
+    counted = rows if COPIES in rows.columns else aggregate(rows, *rows.columns, **{COPIES: "count(*)"})
+    return derive(repeat_rows(counted), draw=random_bits(seed, "order", *identity, COPY)).drop(COPY)
 
 
 def random_sample(rows: DataFrame, identity: Sequence[str], size: int, seed: int = SEED) -> DataFrame:

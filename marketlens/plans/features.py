@@ -8,11 +8,11 @@ from marketlens.analytics.master import PARTS, delivered, reviewed
 from marketlens.features import inputs, seller_history
 from marketlens.features.catalogue import LABEL, ONE_HOT_FEATURE, TARGET_ENCODED_FEATURES
 from marketlens.features.encoding import CategoryEncoder
-from marketlens.features.inputs import IS_TRAIN, TRAIN_BEFORE
+from marketlens.features.inputs import IS_TRAIN, TRAIN_BEFORE, ModelInputs
 from marketlens.features.matrix import build_feature_matrix
 from marketlens.features.oversampling import synthetic_rows
 from marketlens.features.scaling import Scaler
-from marketlens.functions.expressions import aggregate, array_of, project, text_array
+from marketlens.functions.expressions import aggregate, array_of, derive, project, text_array
 from marketlens.functions.measures import IS_NEGATIVE, IS_SCORED
 from marketlens.models.store import feature_table
 from marketlens.operators import sampling
@@ -64,7 +64,7 @@ def seller_history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27 numeric and four categorical inputs, with gaps filled by medians and 'unknown'."""
-    return inputs.fill_features(load_master(spark, data_dir, *PARTS)).rows.drop("order_purchase_timestamp")
+    return ModelInputs.of(load_master(spark, data_dir, *PARTS)).per_review().drop("order_purchase_timestamp")
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +104,9 @@ def target_encoding(spark: SparkSession, data_dir: str, train_before: str = TRAI
 
 def feature_scaling(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
     """The numeric inputs standardised by the rows purchased before the cut-off date."""
-    filled = inputs.fill_features(load_master(spark, data_dir, *NUMERIC_PARTS))
-    rows = inputs.split_by_date(filled.rows, train_before)
-    numbers = {name: name for name in filled.medians}
+    model_inputs = ModelInputs.of(load_master(spark, data_dir, *NUMERIC_PARTS))
+    rows = inputs.split_by_date(model_inputs.per_review(), train_before)
+    numbers = {name: name for name in model_inputs.medians}
     return project(rows, "order_id", LABEL, "split", **Scaler.fit(rows.where(IS_TRAIN), numbers).scaled(numbers))
 
 
@@ -114,11 +114,11 @@ def minority_oversampling(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE, seed: int = SEED
 ) -> DataFrame:
     """The synthetic rows that would balance the classes of the scaled training rows."""
-    identity = ["order_id", LABEL]
-    train = feature_scaling(spark, data_dir, train_before).where(IS_TRAIN).drop("split")
-    features = array_of((name for name in train.columns if name not in identity), "double")
-    positioned = sampling.shuffled_positions(train, LABEL, identity, seed)
-    vectors = materialize(project(positioned, *identity, "position", features=features))
+    model_inputs = ModelInputs.of(load_master(spark, data_dir, *NUMERIC_PARTS))
+    counted = inputs.split_by_date(model_inputs.per_label(), train_before).where(IS_TRAIN)
+    train = materialize(model_inputs.filled(sampling.shuffled_positions(counted, LABEL, ["order_id", LABEL], seed)))
+    numbers = {name: name for name in model_inputs.medians}
+    vectors = derive(train, features=array_of(Scaler.fit(train, numbers).scaled(numbers).values(), "double"))
     return synthetic_rows(vectors, seed).drop("position")
 
 

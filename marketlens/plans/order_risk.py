@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.analytics.master import build_master, reviewed
 from marketlens.analytics.sellers import worst_seller_share
-from marketlens.features.inputs import FilledFeatures, fill_features, with_calendar
-from marketlens.features.seller_history import seller_records
+from marketlens.features.inputs import ModelInputs, with_calendar
+from marketlens.features.seller_history import seller_records, with_tally
 from marketlens.functions.expressions import aggregate, derive, project, text_array, text_literal
 from marketlens.functions.measures import IS_NEGATIVE, percent, ratio_or_zero
 from marketlens.models import attributions, dependence, metrics
@@ -16,7 +16,7 @@ from marketlens.models.store import BEST_MODEL, LINEAR_MODEL, load_all_models, l
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.sampling import SEED, random_sample
 from marketlens.plans.inputs import NUMERIC_PARTS, load_master, output_folder
-from marketlens.scoring.orders import awaiting_review, reviewed_orders, with_model_inputs, with_risk
+from marketlens.scoring.orders import awaiting_review, with_model_inputs, with_risk
 from marketlens.session import run_together
 from marketlens.sources.storage import materialize, publish, publish_all
 from marketlens.sources.tables import TableFolder
@@ -33,7 +33,7 @@ def unreviewed_order_risk(
 ) -> DataFrame:
     """Score the orders that await a review, and replace the support queue with the high-risk ones."""
     model, tables = load_model(spark, data_dir, model_name), TableFolder(spark, data_dir)
-    records = seller_records(reviewed(build_master(tables, ("items", "reviews"))))
+    records = seller_records(with_tally(reviewed(build_master(tables, ("items", "reviews")))))
     tables["market_orders"] = awaiting_review(tables["market_orders"], tables["order_reviews"])
     waiting = with_calendar(build_master(tables, NUMERIC_PARTS))
     waiting = lookup_join(waiting, records, "seller_id", keys_like=tables["order_items"], spread_by="order_id")
@@ -46,7 +46,7 @@ def unreviewed_order_risk(
 def saved_model_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each saved model's quality on the reviewed orders; also stores its curves and capture rates."""
     models, groups = load_all_models(spark, data_dir), ["model_name"]
-    orders = reviewed_orders(_filled(spark, data_dir))
+    orders = _reviewed_orders(spark, data_dir)
     outcomes = (
         project(
             with_probability(with_model_inputs(orders, model), model),
@@ -94,7 +94,7 @@ def model_agnostic_attributions(
 ) -> DataFrame:
     """Estimated contributions to every saved model's probability, for sampled orders against a background."""
     models = load_all_models(spark, data_dir)
-    orders = materialize(reviewed_orders(_filled(spark, data_dir)))
+    orders = materialize(_reviewed_orders(spark, data_dir))
     sample, background = run_together(
         spark,
         [
@@ -123,9 +123,8 @@ def extreme_order_explanations(spark: SparkSession, data_dir: str, model_name: s
 
 def partial_dependence(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
     """How mean risk changes as delay, delivery time, seller rating or price is varied."""
-    model, filled = load_model(spark, data_dir, model_name), _filled(spark, data_dir)
-    orders = with_model_inputs(reviewed_orders(filled), model)
-    return dependence.partial_dependence(orders, model, dependence.value_grids(filled.rows))
+    orders, model = _orders_and_model(spark, data_dir, model_name)
+    return dependence.partial_dependence(orders, model, dependence.value_grids(orders))
 
 
 def model_findings_report(
@@ -137,13 +136,13 @@ def model_findings_report(
     """
     model, master = load_model(spark, data_dir, model_name), load_master(spark, data_dir, *NUMERIC_PARTS)
     rows = materialize(reviewed(master).drop("review_comment_message"))
-    filled, worst_sellers = run_together(spark, [lambda: fill_features(rows), lambda: worst_seller_share(rows, [0])])
-    orders = materialize(with_model_inputs(reviewed_orders(filled), model).select("order_id", "ones", "zeros", "features"))
+    inputs, worst_sellers = run_together(spark, [lambda: ModelInputs.of(rows), lambda: worst_seller_share(rows, [0])])
+    orders = with_model_inputs(materialize(inputs.per_order()), model)
     outcomes = derive(with_probability(orders, model), probability="round(probability, 4)")
     stored = publish_all(
         spark,
         output_folder(spark, out_dir, "model_findings_report"),
-        partial_dependence=lambda: dependence.partial_dependence(orders, model, dependence.value_grids(filled.rows)),
+        partial_dependence=lambda: dependence.partial_dependence(orders, model, dependence.value_grids(orders)),
         model_quality=lambda: metrics.quality_summary(metrics.curve_points(outcomes, []), []),
         attribution_ranking=lambda: attributions.feature_ranking(orders, model),
         extreme_order_explanations=lambda: attributions.extreme_cases(orders, model),
@@ -167,10 +166,10 @@ def model_findings_report(
     )
 
 
-def _filled(spark: SparkSession, data_dir: str) -> FilledFeatures:
-    return fill_features(load_master(spark, data_dir, *NUMERIC_PARTS))
+def _reviewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ModelInputs.of(load_master(spark, data_dir, *NUMERIC_PARTS)).per_order()
 
 
 def _orders_and_model(spark: SparkSession, data_dir: str, model_name: str) -> tuple[DataFrame, RiskModel]:
     model = load_model(spark, data_dir, model_name)
-    return with_model_inputs(reviewed_orders(_filled(spark, data_dir)), model), model
+    return with_model_inputs(_reviewed_orders(spark, data_dir), model), model

@@ -3,21 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from marketlens.features.catalogue import FEATURE_DEFAULTS, INDICATOR_PREFIX, LABEL, ONE_HOT_FEATURE, UNKNOWN
-from marketlens.features.inputs import FilledFeatures
-from marketlens.functions.expressions import aggregate, array_of, derive, double_literal, project, text_literal
+from marketlens.features.catalogue import FEATURE_DEFAULTS, INDICATOR_PREFIX, ONE_HOT_FEATURE, UNKNOWN
+from marketlens.functions.expressions import array_of, derive, double_literal, project, text_literal
 from marketlens.functions.measures import IS_SCORED
 from marketlens.functions.risk import risk_columns
 from marketlens.models.risk_model import RiskModel, with_probability
 from marketlens.operators.joins import broadcast_if_small
 
 
-def reviewed_orders(filled: FilledFeatures) -> DataFrame:
-    """One row per order with its inputs and its numbers of negative (`ones`) and other (`zeros`) reviews."""
-    shared = (name for name in filled.rows.columns if name not in (LABEL, "order_purchase_timestamp"))
-    return aggregate(filled.rows, *shared, ones=f"sum({LABEL})", zeros=f"sum(1 - {LABEL})")
-
-
 def awaiting_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """The orders that have no scored review yet."""
     answered = reviews.where(IS_SCORED).select("order_id").distinct()

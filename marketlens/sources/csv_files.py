@@ -1,5 +1,6 @@
 """CSV in and out: UTF-8 with a header, quotes doubled, backslashes ordinary, nulls empty."""
 
+import csv
 from collections.abc import Collection, Mapping
 from functools import partial
 
@@ -36,8 +37,11 @@ def read_csv(
     Undeclared columns are skipped, and a value that does not fit its type becomes null. Since a
     quoted field may span lines, files cannot be split: a large export should be a folder of files.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    header = reader.csv(path).columns
+    first_line = "".join(row.value for row in spark.read.text(path, lineSep="\n").take(1))
+    header = next(csv.reader([first_line.removeprefix("\ufeff")]))
+    # Left to detect the line ending itself, Spark would rewrite line breaks inside quotes.
+    line_end = "\r\n" if first_line.endswith("\r") else "\n"
+    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False)
     missing = [name for name in columns if name not in header and name not in optional]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.analytics.rollups import latest_reviews
-from marketlens.features.seller_history import RECORD_MEASURES, seller_deliveries
+from marketlens.features.seller_history import RECORD_MEASURES, seller_deliveries, with_tally
 from marketlens.functions.expressions import aggregate, project
 from marketlens.functions.measures import IS_SCORED
 from marketlens.sources.schemas import TABLES
@@ -36,7 +36,7 @@ def live_seller_records(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     # Stored once, or every batch would roll the items up again.
     deliveries = materialize(seller_deliveries(orders))
     return aggregate(
-        reviews.where(IS_SCORED).join(deliveries, "order_id"),
+        with_tally(reviews.where(IS_SCORED)).join(deliveries, "order_id"),
         "seller_id",
         **{name: RECORD_MEASURES[name] for name in _RECORD_COLUMNS},
         last_review_at="max(review_answer_timestamp)",

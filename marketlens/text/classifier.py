@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from marketlens.functions.expressions import derive, double_literal, project
 from marketlens.functions.measures import IS_NEGATIVE
 from marketlens.functions.risk import DECISION_THRESHOLD
 from marketlens.models import metrics
-from marketlens.models.logistic import minimise_log_loss
+from marketlens.models.logistic import MAX_ITERATIONS, prior_log_odds
 from marketlens.models.risk_model import RiskModel
 from marketlens.operators.matrices import solver_partitions
 from marketlens.operators.sampling import SEED, stratified_split
@@ -20,6 +21,7 @@ from marketlens.sources.tables import small_table
 from marketlens.text.tfidf import Vocabulary, both_ends, phrase_vocabulary
 
 _LABEL = "is_negative"
+_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class TextClassifier:
         class_sizes = (sizes.get(("train", 0), 0), sizes.get(("train", 1), 0))
         partitions = solver_partitions(sum(class_sizes), split.sparkSession.sparkContext.defaultParallelism)
         vectors = vocabulary.with_vectors(split.where(IS_TRAIN)).select(_LABEL, "features").repartition(partitions)
-        return cls(split, vocabulary, minimise_log_loss(vectors, _LABEL, vocabulary.terms, class_sizes, balanced=True))
+        return cls(split, vocabulary, _fit_balanced(vectors, vocabulary.terms, *class_sizes))
 
     def predictions(self) -> DataFrame:
         """Every document's label, split, probability and prediction."""
@@ -72,5 +74,23 @@ def held_out_report(predictions: DataFrame) -> DataFrame:
     return metrics.classification_report(_held_out(predictions), ["split"])
 
 
+def _fit_balanced(vectors: DataFrame, terms: tuple[str, ...], zeros: int, ones: int) -> RiskModel:
+    """Minimise the log loss, with both classes weighing the same, plus half the squared coefficients."""
+    if not (terms and zeros and ones):
+        return RiskModel(terms, prior_log_odds(min(zeros, 1), min(ones, 1)), (0.0,) * len(terms))
+    size = zeros + ones
+    # MLlib averages the loss, so its penalty is ours divided by the total weight.
+    regression = LogisticRegression(
+        labelCol=_LABEL,
+        weightCol="weight",
+        regParam=1 / size,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=_TOLERANCE,
+    )
+    fitted = regression.fit(derive(vectors, weight=f"{size}D / 2 / if({_LABEL} = 1, {ones}, {zeros})"))
+    return RiskModel(terms, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+
+
 def _held_out(predictions: DataFrame) -> DataFrame:
     return metrics.label_outcomes(predictions.where(IS_TEST), _LABEL)

@@ -34,7 +34,8 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     with sql_engine(data_dir) as engine:
         expected = engine.sql(definition(name))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types, strict=True))
+        columns = list(zip(expected.columns, types, strict=True))
+        assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result.collect(), expected.fetchall())
 
 
