@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from marketlens.analytics.master import reviewed
 from marketlens.functions.expressions import aggregate, derive, project, text_array, to_long
 from marketlens.functions.measures import IS_NEGATIVE, REVIEW_TO_HUNDREDTHS, mean_days, percent
-from marketlens.operators.joins import broadcast_if_small
 from marketlens.operators.quantiles import exact_quantiles
+from marketlens.operators.sizing import broadcast_if_small
 from marketlens.sources.storage import materialize
 from marketlens.sources.tables import small_table
 

@@ -165,16 +165,17 @@ def correlations(master: DataFrame, columns: Sequence[str] = CORRELATED_MEASURES
     """Pearson's coefficient of each pair of columns, over the rows that have them all; null for a constant."""
     complete = materialize(project(delivered(master), **{name: f"double({name})" for name in columns})).dropna()
     # Comparing the extremes tells a constant column exactly; its computed deviation may not be 0.
-    if_varying = (f"if(min({name}) < max({name}), '{name}', NULL)" for name in columns)
-    size, varying = aggregate(complete, size="count(*)", names=f"array_compact({array_of(if_varying, 'string')})").first()
+    if_varying = array_of((f"if(min({name}) < max({name}), '{name}', NULL)" for name in columns), "string")
+    size, varying = aggregate(complete, size="count(*)", names=f"array_compact({if_varying})").first()
     coefficients = {}
     if len(varying) > 1:
         vectors = complete.select(array_to_vector(F.array(*varying)).alias("measures"))
         matrix = Correlation.corr(vectors, "measures").first()[0].toArray()
         coefficients = dict(zip(itertools.product(varying, varying), matrix.ravel().tolist(), strict=True))
+    pairs = itertools.combinations(columns, 2)
     return small_table(
         master.sparkSession,
-        [(later, earlier, coefficients.get((later, earlier)), size) for earlier, later in itertools.combinations(columns, 2)],
+        [(later, earlier, coefficients.get((later, earlier)), size) for earlier, later in pairs],
         "column_a string, column_b string, correlation double, row_count bigint",
     )
 

@@ -21,7 +21,8 @@ from marketlens.functions.expressions import aggregate, derive, project
 from marketlens.functions.geo import haversine_km
 from marketlens.functions.measures import IS_DELIVERED, IS_SCORED
 from marketlens.functions.times import days_between
-from marketlens.operators.joins import broadcast_if_small, fan_out_join, lookup_join
+from marketlens.operators.joins import fan_out_join, lookup_join
+from marketlens.operators.sizing import broadcast_if_small, is_small, spread
 from marketlens.sources.csv_files import parse_order_times
 from marketlens.sources.schemas import MASTER_COLUMNS
 from marketlens.sources.tables import Tables
@@ -135,7 +136,9 @@ def join_audit(tables: Tables) -> DataFrame:
 
 def _join_parts(tables: Tables, parts: Collection[str], primary: Primary, latest_review: bool) -> DataFrame:
     parts = {*parts, *(needed for part in parts for needed in PARTS[part])}
-    rows = parse_order_times(tables["market_orders"])
+    orders = tables["market_orders"]
+    # With every join a broadcast, no shuffle would take the orders beyond the tasks of their scan.
+    rows = parse_order_times(spread(orders, "order_id") if is_small(orders) else orders)
     if "customers" in parts:
         customers = _marked(tables["market_customers"], "customers")
         if "geo" in parts:

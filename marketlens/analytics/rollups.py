@@ -12,8 +12,8 @@ from marketlens.operators.joins import lookup_join
 # line which has one, or the smallest of all.
 Primary = Literal["first", "smallest"]
 
-# Reviews of one order are compared by these columns in turn; the greatest is the latest.
-REVIEW_RECENCY = ("review_answer_timestamp", "review_id", "review_score", "review_comment_message")
+# Reviews of one order are compared by these columns in turn, with null lowest.
+LATEST_REVIEW = "max(struct(review_answer_timestamp, review_id, review_score, review_comment_message))"
 
 
 def item_rollup(items: DataFrame, primary: Primary = "first") -> DataFrame:
@@ -44,9 +44,8 @@ def payment_rollup(payments: DataFrame, primary: Primary = "first") -> DataFrame
 
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per order: its latest review and `review_count`. Also works on a stream."""
-    latest = f"max(struct({', '.join(REVIEW_RECENCY)}))"
-    per_order = aggregate(reviews, "order_id", latest=latest, review_count="count(*)")
+    """One row per order: its latest review and `review_count`."""
+    per_order = aggregate(reviews, "order_id", latest=LATEST_REVIEW, review_count="count(*)")
     return per_order.select("order_id", "latest.*", "review_count")
 
 

@@ -77,7 +77,7 @@ class ModelInputs:
 
     def filled(self, rows: DataFrame) -> DataFrame:
         """Give rows that derive from `orders` their seller's record, then fill all gaps."""
-        joined = lookup_join(rows, self.sellers, "seller_id", keys_like=self.orders)
+        joined = lookup_join(rows, self.sellers, "seller_id")
         inputs = {name: f"coalesce({name}, {double_literal(median)})" for name, median in self.medians.items()}
         inputs |= {name: f"coalesce({name}, '{UNKNOWN}')" for name in CATEGORICAL_FEATURES if name in rows.columns}
         return project(joined, *(name for name in rows.columns if name not in (*inputs, "seller_id")), **inputs)

@@ -33,7 +33,8 @@ class FeatureRecipe:
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Fill, encode and scale the rows' numeric and categorical inputs into `features`."""
         scaled = self.scaler.scaled(_unscaled_inputs(self.medians, self.encoder))
-        return derive(self.encoder.with_rates(fill_categories(rows)), features=array_of(scaled.values(), "double"))
+        features = array_of((f"coalesce({value}, 0)" for value in scaled.values()), "double")
+        return derive(self.encoder.with_rates(fill_categories(rows)), features=features)
 
 
 @dataclass(frozen=True)

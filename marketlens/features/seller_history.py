@@ -24,9 +24,11 @@ _CONTRIBUTIONS = {
     "timed": "if(delivery_time_days IS NULL, 0, ones + zeros)",
     "seconds": f"coalesce((ones + zeros) * {whole_seconds('delivery_time_days')}, 0)",
 }
+SELLER_TOTALS = {name: f"sum({amount})" for name, amount in _CONTRIBUTIONS.items()}
 
 
-def _record_from(totals: Mapping[str, str]) -> dict[str, str]:
+def record_from(totals: Mapping[str, str]) -> dict[str, str]:
+    """A track record's columns, given an expression for each of the `SELLER_TOTALS`."""
     return {
         "seller_order_count": totals["reviews"],
         "seller_avg_review": f"try_divide({totals['all_stars']}, {totals['reviews']})",
@@ -36,7 +38,7 @@ def _record_from(totals: Mapping[str, str]) -> dict[str, str]:
 
 
 # A track record as aggregates over the tallies of a seller's delivered orders.
-RECORD_MEASURES = _record_from({name: f"sum({amount})" for name, amount in _CONTRIBUTIONS.items()})
+RECORD_MEASURES = record_from(SELLER_TOTALS)
 
 
 def with_tally(scored: DataFrame) -> DataFrame:
@@ -84,6 +86,6 @@ def history_as_of(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     questions = derive(purchases.where(has_history), **dict.fromkeys(REVIEW_TALLY, "0"), is_review="false")
     timeline = questions.unionByName(answers, allowMissingColumns=True)
     summed = running_totals(timeline, ["seller_id"], ["moment", "is_review", "order_id"], **_CONTRIBUTIONS)
-    record = _record_from({name: name for name in _CONTRIBUTIONS})
+    record = record_from({name: name for name in _CONTRIBUTIONS})
     known = project(summed.where("NOT is_review"), "order_id", "seller_id", **record)
     return known.unionByName(purchases.where(f"NOT ({has_history})").drop("moment"), allowMissingColumns=True)

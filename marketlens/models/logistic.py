@@ -14,7 +14,8 @@ import pyarrow as pa
 from marketlens.features.catalogue import LABEL
 from marketlens.models.risk_model import RiskModel, logistic
 from marketlens.models.training_set import TrainingSet, Trial
-from marketlens.operators.matrices import Sums, solver_partitions, sum_over_blocks, to_blocks, to_columns
+from marketlens.operators.matrices import Sums, sum_over_blocks, to_blocks, to_columns
+from marketlens.operators.sizing import partitions_for
 from marketlens.sources.storage import checkpointed
 
 MAX_ITERATIONS = 1000
@@ -65,8 +66,8 @@ def fit_logistic(train: TrainingSet, trials: Sequence[Trial], seed: int) -> list
         design = np.vstack([np.ones(len(batch)), to_columns(batch["features"], width)])
         return {"design": design, "labels": batch[LABEL].to_numpy(), "folds": batch["fold"].to_numpy()}
 
-    partitions = solver_partitions(sum(train.class_sizes()), spark.sparkContext.defaultParallelism)
-    blocks = checkpointed(spark, to_blocks(train.rows.coalesce(partitions), pack))
+    partitions = partitions_for(spark, sum(train.class_sizes()))
+    blocks = checkpointed(spark, to_blocks(train.rows.repartition(partitions, "position"), pack))
     try:
         for _ in range(MAX_ITERATIONS):
             moving = [model for model, descent in enumerate(descents) if not descent.is_done]

@@ -143,10 +143,13 @@ def approximate_summary(outcomes: DataFrame, group: str) -> DataFrame:
         ones="sum(ones)",
         zeros="sum(zeros)",
     )
+    above, whole = f"OVER (PARTITION BY {group} ORDER BY cell DESC)", f"OVER (PARTITION BY {group})"
     points = derive(
         cells,
-        **{f"{name}_above": f"sum({name}) OVER (PARTITION BY {group} ORDER BY cell DESC)" for name in ("ones", "zeros")},
-        **{f"{name}_above_total": f"sum({name}) OVER (PARTITION BY {group})" for name in ("ones", "zeros")},
+        ones_above=f"sum(ones) {above}",
+        zeros_above=f"sum(zeros) {above}",
+        ones_above_total=f"sum(ones) {whole}",
+        zeros_above_total=f"sum(zeros) {whole}",
     )
     area_error = ratio_or_zero("sum(if(is_pooled, ones * (zeros / 2), 0))", _MIXED_PAIRS)
     cut_off_strays = f"{_is_cut_off('20')} AND is_pooled AND {_CASES_BELOW} < floor(0.799 * {_CASES}) - 1"

@@ -1,5 +1,6 @@
 """Models as table rows, and trained models saved together with their feature recipe."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,21 @@ class TrainedModel(NamedTuple):
     model: RiskModel
     recipe: FeatureRecipe
 
+    def unscaled(self) -> RiskModel:
+        """The same model with the scaling folded in, so that it takes raw inputs as an exported one does."""
+        model, scaler = self.model, self.recipe.scaler
+        means = np.array([scaler.means[name] for name in model.feature_names])
+        deviations = np.array([scaler.deviations[name] for name in model.feature_names])
+        trees = tuple(
+            replace(tree, threshold=tree.threshold * deviations[tree.feature] + means[tree.feature])
+            for tree in model.trees
+        )
+        if not model.coefficients:
+            return replace(model, trees=trees)
+        coefficients = model.coefficients / deviations
+        intercept = float(model.intercept - coefficients @ means)
+        return replace(model, intercept=intercept, coefficients=tuple(coefficients.tolist()), trees=trees)
+
 
 def read_models(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's `saved_models` table, one row per model."""
@@ -116,7 +132,7 @@ def feature_table(spark: SparkSession, recipe: FeatureRecipe) -> DataFrame:
         (index, name, recipe.medians.get(name), scaler.means.get(name), scaler.deviations.get(name))
         for index, name in enumerate(recipe.feature_names)
     ]
-    return small_table(spark, rows, _FEATURE_COLUMNS)
+    return small_table(spark, rows, _FEATURE_COLUMNS).coalesce(1)
 
 
 def save_trained(spark: SparkSession, trained: TrainedModel, location: str) -> None:

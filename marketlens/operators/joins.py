@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.sizing import input_bytes, is_small
 from marketlens.session import shuffle_partitions
 
 # Stays the same when a lost task is run again, and spreads even rows that are identical.
@@ -15,23 +16,6 @@ _MAX_HOT_KEYS = 1000
 _MIN_HOT_KEY_ROWS = 100
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """Total size of the sources behind the rows. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
-
-
-def is_small(table: DataFrame) -> bool:
-    """Whether all that the table is reduced from fits the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(table) <= threshold
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table, marked for broadcast if it passes the size check."""
-    return F.broadcast(table) if is_small(table) else table
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """Key values, null included, that would fill over a quarter of an average shuffle partition.
 

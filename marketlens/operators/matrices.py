@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 Sums = dict[Hashable, np.ndarray]
 
 _FAN_IN = 16
-_MIN_PARTITION_ROWS = 10_000
-_MAX_PARTITION_ROWS = 1_000_000
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -34,11 +32,6 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def solver_partitions(rows: int, cores: int) -> int:
-    """Partitions for a solver that makes many passes: enough for the cores, unless tasks get tiny."""
-    return max(1, math.ceil(rows / _MAX_PARTITION_ROWS), min(cores, rows // _MIN_PARTITION_ROWS))
-
-
 def to_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], dict]) -> RDD[dict]:
     """Pack each batch of rows into a block of named arrays, for solvers that make many passes.
 

@@ -6,7 +6,7 @@ from marketlens.functions.expressions import project
 from marketlens.models import metrics
 from marketlens.plans.inputs import output_folder
 from marketlens.sources.storage import materialize, publish_all
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import TableFolder
 
 _MODEL = ["model_name"]
 
@@ -26,6 +26,12 @@ def model_evaluation_report(spark: SparkSession, data_dir: str, out_dir: str | N
     return project(summary, *_MODEL, "pairs", "positives", *metrics.QUALITY_MEASURES, model_rank=rank)
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged models' quality as one row per model and metric, for a grouped bar chart."""
+    points = metrics.curve_points(_outcomes(spark, data_dir), _MODEL)
+    return metrics.long_comparison(metrics.quality_summary(points, _MODEL), _MODEL)
+
+
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each model's ROC and precision-recall curves."""
     return metrics.roc_pr_curves(metrics.curve_points(_outcomes(spark, data_dir), _MODEL), _MODEL)
@@ -52,4 +58,5 @@ def approx_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.logged_outcomes(read_table(spark, data_dir, "score_log"), read_table(spark, data_dir, "order_reviews"))
+    tables = TableFolder(spark, data_dir)
+    return metrics.logged_outcomes(tables["score_log"], tables["order_reviews"])

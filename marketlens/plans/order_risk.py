@@ -1,10 +1,15 @@
-"""Jobs that score orders with a saved model and explain its predictions."""
+"""Jobs that score orders with a saved model and explain its predictions.
 
+`model_name` names a row of `saved_models`. For the reviewed orders it may also be the location of
+a model that a training run saved, such as `<out_dir>/best_model`.
+"""
+
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.analytics.master import build_master, reviewed
+from marketlens.analytics.master import PARTS, build_master, reviewed
 from marketlens.analytics.sellers import worst_seller_share
 from marketlens.features.inputs import ModelInputs, with_calendar
 from marketlens.features.seller_history import seller_records, with_tally
@@ -12,7 +17,15 @@ from marketlens.functions.expressions import aggregate, derive, project, text_ar
 from marketlens.functions.measures import IS_NEGATIVE, percent, ratio_or_zero
 from marketlens.models import attributions, dependence, metrics
 from marketlens.models.risk_model import RiskModel, with_probability
-from marketlens.models.store import BEST_MODEL, LINEAR_MODEL, load_all_models, load_model, read_models, split_counts
+from marketlens.models.store import (
+    BEST_MODEL,
+    LINEAR_MODEL,
+    load_all_models,
+    load_model,
+    load_trained,
+    read_models,
+    split_counts,
+)
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.sampling import SEED, random_sample
 from marketlens.plans.inputs import NUMERIC_PARTS, load_master, output_folder
@@ -39,7 +52,8 @@ def unreviewed_order_risk(
     waiting = lookup_join(waiting, records, "seller_id", keys_like=tables["order_items"], spread_by="order_id")
     scored = with_risk(with_model_inputs(waiting, model), model)
     scores = materialize(scored.select("order_id", "order_status", "risk_probability", "risk_tier"))
-    publish(scores.where("risk_tier = 'HIGH'"), f"{output_folder(spark, out_dir, 'unreviewed_order_risk')}/support_queue")
+    folder = output_folder(spark, out_dir, "unreviewed_order_risk")
+    publish(scores.where("risk_tier = 'HIGH'"), f"{folder}/support_queue")
     return scores
 
 
@@ -83,6 +97,12 @@ def tree_attributions(
     return attributions.attribution_table(explained, model)
 
 
+def attribution_dependence(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
+    """Every order's value and contribution for delay, delivery time, seller rating and distance."""
+    orders, model = _orders_and_model(spark, data_dir, model_name)
+    return attributions.dependence_pairs(attributions.with_attributions(orders, model), model)
+
+
 def linear_attributions(spark: SparkSession, data_dir: str, model_name: str = LINEAR_MODEL) -> DataFrame:
     """Every order's feature contributions under the saved linear model."""
     orders, model = _orders_and_model(spark, data_dir, model_name)
@@ -134,10 +154,10 @@ def model_findings_report(
 
     Also stores the feature ranking, the two extreme orders and the partial dependence.
     """
-    model, master = load_model(spark, data_dir, model_name), load_master(spark, data_dir, *NUMERIC_PARTS)
+    model, master, with_inputs = _model_and_master(spark, data_dir, model_name)
     rows = materialize(reviewed(master).drop("review_comment_message"))
     inputs, worst_sellers = run_together(spark, [lambda: ModelInputs.of(rows), lambda: worst_seller_share(rows, [0])])
-    orders = with_model_inputs(materialize(inputs.per_order()), model)
+    orders = with_inputs(materialize(inputs.per_order()))
     outcomes = derive(with_probability(orders, model), probability="round(probability, 4)")
     stored = publish_all(
         spark,
@@ -171,5 +191,17 @@ def _reviewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _orders_and_model(spark: SparkSession, data_dir: str, model_name: str) -> tuple[DataFrame, RiskModel]:
-    model = load_model(spark, data_dir, model_name)
-    return with_model_inputs(_reviewed_orders(spark, data_dir), model), model
+    model, master, with_inputs = _model_and_master(spark, data_dir, model_name)
+    return with_inputs(ModelInputs.of(master).per_order()), model
+
+
+def _model_and_master(
+    spark: SparkSession, data_dir: str, model_name: str
+) -> tuple[RiskModel, DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The model, as much of the master table as it needs, and the step that gives orders its inputs."""
+    if "/" not in model_name:
+        model = load_model(spark, data_dir, model_name)
+        return model, load_master(spark, data_dir, *NUMERIC_PARTS), lambda rows: with_model_inputs(rows, model)
+    trained = load_trained(spark, model_name)
+    model, encoder = trained.unscaled(), trained.recipe.encoder
+    return model, load_master(spark, data_dir, *PARTS), lambda rows: with_model_inputs(encoder.with_rates(rows), model)

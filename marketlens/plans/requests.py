@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.models.store import load_model
+from marketlens.operators.sizing import spread
 from marketlens.plans.inputs import output_folder
 from marketlens.scoring import requests, responses
 from marketlens.scoring.requests import BATCH, FORM, SINGLE
@@ -57,7 +58,7 @@ def risk_form_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
-    return requests.distinct_requests(read_table(spark, data_dir, "scoring_requests"), *endpoints)
+    return spread(requests.distinct_requests(read_table(spark, data_dir, "scoring_requests"), *endpoints))
 
 
 def _batch_elements(spark: SparkSession, data_dir: str) -> DataFrame:

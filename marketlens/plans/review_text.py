@@ -93,12 +93,18 @@ def distinguishing_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five complaint topics of the negative reviews, with their word weights."""
-    return ComplaintTopics.fit(_stored_documents(spark, data_dir, IS_NEGATIVE)).term_table()
+    return ComplaintTopics.fit(_stored_complaints(spark, data_dir)).term_table()
+
+
+def complaint_topic_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complaint topic's ten top words and the number of reviews that it dominates."""
+    topics = ComplaintTopics.fit(_stored_complaints(spark, data_dir))
+    return topics.overview(topics.assignments())
 
 
 def complaint_topic_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each negative review's topic mix; also stores every topic's top words and number of reviews."""
-    topics = ComplaintTopics.fit(_stored_documents(spark, data_dir, IS_NEGATIVE))
+    topics = ComplaintTopics.fit(_stored_complaints(spark, data_dir))
     assignments = materialize(topics.assignments())
     folder = output_folder(spark, out_dir, "complaint_topic_assignment")
     publish(topics.overview(assignments), f"{folder}/complaint_topic_overview")
@@ -128,5 +134,10 @@ def _reviews_and_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_table(spark, data_dir, "order_reviews"), read_table(spark, data_dir, "market_orders")
 
 
-def _stored_documents(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
-    return materialize(review_text_clean(spark, data_dir).where(condition))
+def _stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(review_text_clean(spark, data_dir))
+
+
+def _stored_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews, orders = _reviews_and_orders(spark, data_dir)
+    return materialize(words.clean_documents(reviews.where(IS_NEGATIVE), orders))

@@ -30,7 +30,7 @@ def daily_risk_tiers_stream(
     folder = output_folder(spark, out_dir, "daily_risk_tiers_stream")
     table = UpsertTable(spark, f"{folder}/daily_risk_tiers", ["day", "outcome"])
     arrivals = read_table_stream(spark, data_dir, "scoring_requests")
-    table.follow(requests.daily_tiers(arrivals, load_model(spark, data_dir)), interval).awaitTermination()
+    requests.start_daily_tiers(arrivals, load_model(spark, data_dir), table, interval).awaitTermination()
     return table.read()
 
 
@@ -40,8 +40,8 @@ def master_review_upsert_stream(
     """Merge reviews into the stored order table as they arrive, keeping each order's latest."""
     folder = output_folder(spark, out_dir, "master_review_upsert_stream")
     table = UpsertTable(spark, f"{folder}/reviewed_orders", ["order_id"])
-    table.create_if_missing(lambda: reviews.unreviewed_order_table(load_orders(spark, data_dir, "items")))
-    reviews.start_review_merge(read_table_stream(spark, data_dir, "order_reviews"), table, interval).awaitTermination()
+    arrivals = read_table_stream(spark, data_dir, "order_reviews")
+    reviews.start_review_merge(arrivals, load_orders(spark, data_dir, "items"), table, interval).awaitTermination()
     return table.read()
 
 
@@ -51,6 +51,5 @@ def seller_record_stream(
     """Keep each seller's track record current, for use in live scoring."""
     table = UpsertTable(spark, f"{output_folder(spark, out_dir, 'seller_record_stream')}/seller_records", ["seller_id"])
     arrivals = read_table_stream(spark, data_dir, "order_reviews")
-    records = reviews.live_seller_records(arrivals, load_orders(spark, data_dir, "items"))
-    table.follow(records, interval).awaitTermination()
-    return table.read()
+    reviews.start_seller_records(arrivals, load_orders(spark, data_dir, "items"), table, interval).awaitTermination()
+    return table.read().select(*reviews.SELLER_RECORD_COLUMNS)

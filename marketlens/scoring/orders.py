@@ -8,7 +8,7 @@ from marketlens.functions.expressions import array_of, derive, double_literal, p
 from marketlens.functions.measures import IS_SCORED
 from marketlens.functions.risk import risk_columns
 from marketlens.models.risk_model import RiskModel, with_probability
-from marketlens.operators.joins import broadcast_if_small
+from marketlens.operators.sizing import broadcast_if_small
 
 
 def awaiting_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def request_records(requests: DataFrame, names: Iterable[str]) -> DataFrame:
     parsed = derive(requests, content=parse_object("body"))
     listed = derive(parsed, records=f"if({IS_BATCH}, {object_list('content', 'orders')}, array(content))")
     # A batch's body is dropped here, or it would be copied to each of its elements.
-    listed = derive(listed, well_formed="records IS NOT NULL", body=f"if({IS_BATCH} AND records IS NOT NULL, NULL, body)")
+    kept_body = f"if({IS_BATCH} AND records IS NOT NULL, NULL, body)"
+    listed = derive(listed, well_formed="records IS NOT NULL", body=kept_body)
     exploded = listed.selectExpr(*requests.columns, "well_formed", "posexplode_outer(records) AS (order_index, record)")
     read = derive(exploded, key_count="if(record IS NULL, NULL, size(record))", fields=numeric_fields("record", names))
     non_numeric = "sort_array(map_keys(map_filter(fields, (name, number) -> number IS NULL)))"
@@ -96,7 +97,8 @@ def score_records(requests: DataFrame, model: RiskModel) -> DataFrame:
         records,
         non_numeric=f"if({IS_BATCH}, array_intersect(non_numeric, {text_array(model.feature_names)}), non_numeric)",
         shape_error=f"""CASE WHEN NOT well_formed THEN '{_MALFORMED_BATCH}'
-                             WHEN {IS_BATCH} THEN if(key_count IS NULL AND order_index IS NOT NULL, '{_NO_OBJECT}', NULL)
+                             WHEN order_index IS NULL THEN NULL
+                             WHEN {IS_BATCH} THEN if(key_count IS NULL, '{_NO_OBJECT}', NULL)
                              WHEN coalesce(key_count, 0) = 0 THEN '{_EMPTY_BODY}' END""",
     )
     checked = derive(
@@ -109,7 +111,8 @@ def score_records(requests: DataFrame, model: RiskModel) -> DataFrame:
         features=array_of(map(_given_or_default, model.feature_names), "double"),
         provided=f"size(array_intersect(map_keys(fields), {text_array(FEATURE_DEFAULTS)}))",
     )
-    scored = derive(with_probability(checked, model), probability="if(failed OR order_index IS NULL, NULL, probability)")
+    if_scorable = "if(failed OR order_index IS NULL, NULL, probability)"
+    scored = derive(with_probability(checked, model), probability=if_scorable)
     used = len(model.feature_names)
     return derive(
         scored,
@@ -125,11 +128,12 @@ def filled_inputs(requests: DataFrame, feature_names: Sequence[str]) -> DataFram
     records = request_records(requests, feature_names)
     is_usable = f"key_count >= if({IS_BATCH}, 0, 1) AND size(non_numeric) = 0"
     default = f"{double_array(map(FEATURE_DEFAULTS.get, feature_names))}[feature_index]"
+    each_input = f"posexplode(if({is_usable}, {text_array(feature_names)}, NULL)) AS (feature_index, feature)"
     return project(
-        records.selectExpr("*", f"posexplode(if({is_usable}, {text_array(feature_names)}, NULL)) AS (feature_index, feature)"),
+        records.selectExpr("*", each_input),
         *("request_id", "order_index", "feature_index", "feature"),
         feature_value=f"coalesce(fields[feature], {default}, 0)",
-        source=f"CASE WHEN fields[feature] IS NOT NULL THEN 'given' WHEN {default} IS NULL THEN 'zero' ELSE 'default' END",
+        source=f"if(fields[feature] IS NOT NULL, 'given', if({default} IS NOT NULL, 'default', 'zero'))",
     )
 
 
@@ -141,7 +145,7 @@ def score_forms(requests: DataFrame, model: RiskModel) -> DataFrame:
         "avg_item_price": entered["total_price"],
         "same_state": f"int({entered['seller_customer_distance_km']} < {SAME_STATE_KM})",
     }
-    inputs = ((entered | derived).get(name, double_literal(FEATURE_DEFAULTS.get(name, 0))) for name in model.feature_names)
+    inputs = ((entered | derived).get(name, _default(name)) for name in model.feature_names)
     forms = request_records(requests, FORM_DEFAULTS).where("key_count IS NOT NULL AND size(non_numeric) = 0")
     scored = with_probability(derive(forms, **derived, features=array_of(inputs, "double")), model)
     return derive(scored, **risk_columns())
@@ -154,14 +158,20 @@ def score_with_trained(requests: DataFrame, trained: TrainedModel) -> DataFrame:
     """
     names = trained.model.feature_names
     scaled = trained.recipe.scaler.scaled({name: _given_or_default(name) for name in names if name in FEATURE_DEFAULTS})
-    features = array_of((f"coalesce({scaled.get(name, 'NULL')}, 0D)" for name in names), "double")
+    # The bounds keep absurd but finite values from overflowing into a probability that is no number.
+    bounded = (f"least(1e150, greatest(-1e150, coalesce({scaled.get(name, 'NULL')}, 0D)))" for name in names)
+    features = array_of(bounded, "double")
     scored = with_probability(derive(validate(requests), features=features), trained.model)
     answers = project(scored, "request_id", accepted="is_valid", probability="if(is_valid, probability, NULL)")
     return derive(answers, risk_tier=risk_columns()["risk_tier"])
 
 
+def _default(name: str) -> str:
+    return double_literal(FEATURE_DEFAULTS.get(name, 0))
+
+
 def _given_or_default(name: str) -> str:
-    return f"coalesce(fields[{text_literal(name)}], {double_literal(FEATURE_DEFAULTS.get(name, 0))})"
+    return f"coalesce(fields[{text_literal(name)}], {_default(name)})"
 
 
 def _number_errors(names: str) -> str:

@@ -7,7 +7,9 @@ from marketlens.functions.expressions import aggregate, derive
 from marketlens.models.risk_model import RiskModel
 from marketlens.scoring.requests import BATCH, SINGLE, distinct_requests, score_records
 from marketlens.sources.schemas import ddl
+from marketlens.sources.tables import small_table
 from marketlens.streaming.runner import start
+from marketlens.streaming.upserts import UpsertTable
 
 RESULTS, SUPPORT_QUEUE, QUARANTINE = "results", "support_queue", "quarantine"
 
@@ -32,7 +34,7 @@ def start_scoring(requests: DataFrame, model: RiskModel, location: str, interval
     scored = derive(score_records(distinct_requests(requests, SINGLE, BATCH), model), body="if(failed, body, NULL)")
     routed = derive(scored, route=f"explode(array({routes}))").where("route IS NOT NULL").select(*_ROUTED_COLUMNS)
     writer = routed.writeStream.format("parquet").partitionBy("route").option("path", f"{location}/records")
-    return start(requests.sparkSession, writer, f"{location}/progress", interval)
+    return start(requests.sparkSession, writer, location, interval)
 
 
 def read_route(spark: SparkSession, location: str, route: str) -> DataFrame:
@@ -50,3 +52,13 @@ def daily_tiers(requests: DataFrame, model: RiskModel) -> DataFrame:
         requests="count(*)",
         avg_probability="avg(probability)",
     )
+
+
+def start_daily_tiers(
+    requests: DataFrame, model: RiskModel, table: UpsertTable, interval: str | None = None
+) -> StreamingQuery:
+    """Keep `daily_tiers` in the table, rewriting only the days and outcomes that a batch changes."""
+    counts = daily_tiers(requests, model)
+    table.create_if_missing(small_table(table.spark, [], counts.schema.toDDL()))
+    writer = counts.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return start(table.spark, writer, table.location, interval)

@@ -1,43 +1,67 @@
-"""Keeping orders and seller records current from the review stream."""
+"""Keeping orders and seller records current from the review stream.
+
+The stored tables are the only state. Each batch is first reduced to one row per order, so no order
+or seller, however busy, weighs on a single task.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.analytics.rollups import latest_reviews
-from marketlens.features.seller_history import RECORD_MEASURES, seller_deliveries, with_tally
+from marketlens.analytics.rollups import LATEST_REVIEW, latest_reviews
+from marketlens.features.seller_history import SELLER_TOTALS, SUMMED_TALLY, record_from, seller_deliveries
 from marketlens.functions.expressions import aggregate, project
 from marketlens.functions.measures import IS_SCORED
 from marketlens.sources.schemas import TABLES
 from marketlens.sources.storage import materialize
+from marketlens.sources.tables import small_table
+from marketlens.streaming.runner import start
 from marketlens.streaming.upserts import UpsertTable
 
-_ORDER_COLUMNS = ("order_id", "order_status", "seller_id", "total_price", "is_late")
-_RECORD_COLUMNS = ("seller_order_count", "seller_avg_review", "seller_negative_pct", "seller_avg_delivery_time")
-
+SELLER_RECORD_COLUMNS = (
+    *("seller_id", "seller_order_count", "seller_avg_review"),
+    *("seller_negative_pct", "seller_avg_delivery_time", "last_review_at"),
+)
 
-def unreviewed_order_table(orders: DataFrame) -> DataFrame:
-    """The order table as it is before any review has arrived."""
-    empty = {name: f"CAST(NULL AS {kind})" for name, kind in TABLES["order_reviews"].items() if name != "order_id"}
-    return project(orders, *_ORDER_COLUMNS, **empty, review_count="0L")
+_ORDER_COLUMNS = ("order_status", "seller_id", "total_price", "is_late")
+_REVIEW_COLUMNS = {name: kind for name, kind in TABLES["order_reviews"].items() if name != "order_id"}
 
 
-def start_review_merge(reviews: DataFrame, orders: UpsertTable, interval: str | None = None) -> StreamingQuery:
-    """Upsert each order's latest review and review count; reviews of unknown orders add no row."""
+def start_review_merge(
+    reviews: DataFrame, orders: DataFrame, table: UpsertTable, interval: str | None = None
+) -> StreamingQuery:
+    """Keep each order's latest review and review count in the table; unknown orders add no row."""
+    unreviewed = {name: f"CAST(NULL AS {kind})" for name, kind in _REVIEW_COLUMNS.items()}
+    table.create_if_missing(project(orders, "order_id", *_ORDER_COLUMNS, **unreviewed, review_count="0L"))
+    merged = {
+        **{name: f"max({name})" for name in _ORDER_COLUMNS},
+        **{name: f"{LATEST_REVIEW}.{name}" for name in _REVIEW_COLUMNS},
+        "review_count": "sum(review_count)",
+    }
 
-    def updated_orders(latest: DataFrame) -> DataFrame:
-        stored = orders.snapshot()
-        return latest.join(stored.select(*_ORDER_COLUMNS), "order_id").select(*stored.columns)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(latest_reviews(batch), batch_id, merged, insert=False)
 
-    return orders.follow(latest_reviews(reviews), interval, updated_orders)
+    return start(table.spark, reviews.writeStream.foreachBatch(merge), table.location, interval)
 
 
-def live_seller_records(reviews: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each seller's track record and latest review time; `reviews` may be a table or a stream."""
+def start_seller_records(
+    reviews: DataFrame, orders: DataFrame, table: UpsertTable, interval: str | None = None
+) -> StreamingQuery:
+    """Keep each seller's record in the table, beside the exact totals that later reviews add to."""
     # Stored once, or every batch would roll the items up again.
     deliveries = materialize(seller_deliveries(orders))
-    return aggregate(
-        with_tally(reviews.where(IS_SCORED)).join(deliveries, "order_id"),
-        "seller_id",
-        **{name: RECORD_MEASURES[name] for name in _RECORD_COLUMNS},
-        last_review_at="max(review_answer_timestamp)",
-    )
+    latest = {"last_review_at": "max(last_review_at)"}
+    totals = {name: f"sum({name})" for name in SELLER_TOTALS}
+    merged = record_from(totals) | totals | latest
+
+    def per_seller(batch: DataFrame) -> DataFrame:
+        scored = batch.where(IS_SCORED)
+        tallies = aggregate(scored, "order_id", **SUMMED_TALLY, last_review_at="max(review_answer_timestamp)")
+        return aggregate(tallies.join(deliveries, "order_id"), "seller_id", **SELLER_TOTALS, **latest)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(per_seller(batch), batch_id, merged, insert=True)
+
+    no_reviews = small_table(table.spark, [], reviews.schema.toDDL())
+    table.create_if_missing(aggregate(per_seller(no_reviews), "seller_id", **merged))
+    return start(table.spark, reviews.writeStream.foreachBatch(merge), table.location, interval)

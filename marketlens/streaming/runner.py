@@ -25,18 +25,22 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, progress_dir: str, interval: str | None) -> StreamingQuery:
-    """Start or resume a stream. It polls at the `interval`, or without one stops when it has caught up.
+def start(spark: SparkSession, writer: DataStreamWriter, location: str, interval: str | None) -> StreamingQuery:
+    """Start or resume the stream whose output lies at `location`.
 
-    No row is ever too late for these jobs, so their state never expires. Unless the session has
-    chosen a state store, it is therefore kept in RocksDB and not on the heap.
+    It polls at the `interval`, or without one stops when it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", progress_dir).trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    # No row is ever too late for these jobs, so state never expires and must not live on the heap.
+    defaults = {_STATE_STORE: _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        # Partitions of state are never merged, and one machine has no use for Spark's 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
-        return writer.start()
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        return writer.option("checkpointLocation", f"{location}/progress").trigger(**trigger).start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,23 +1,23 @@
-"""A keyed Parquet table that a stream can update at the cost of the changed rows alone."""
+"""A keyed Parquet table that a stream updates by writing only the rows that change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.expressions import aggregate, derive
 from marketlens.sources.storage import current_version, exists, find_version, new_version
-from marketlens.sources.tables import small_table
-from marketlens.streaming.runner import start
+
+_BATCH = "last_batch"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A published snapshot plus the rows that changed since; a key's newest row wins.
 
-    A change holds the key's whole new row, so writing a batch again, wholly or in part, alters
-    nothing. Every `snapshot_every` batches the changes are folded into a new snapshot.
+    Every row records the batch that wrote it, so a batch that is run again after a stop, however
+    much of it had been written, ends in the same table. Every `snapshot_every` batches the changes
+    are folded into a new snapshot.
     """
 
     spark: SparkSession
@@ -25,42 +25,48 @@ class UpsertTable:
     keys: Sequence[str]
     snapshot_every: int = 20
 
-    def create_if_missing(self, initial_rows: Callable[[], DataFrame]) -> None:
+    def create_if_missing(self, initial_rows: DataFrame) -> None:
         """Write the first snapshot, unless an earlier run has."""
         if find_version(self.spark, self.location) is None:
-            self._write_snapshot(initial_rows())
-
-    def snapshot(self) -> DataFrame:
-        """The rows as of the last snapshot."""
-        return self.spark.read.parquet(f"{current_version(self.spark, self.location)}/rows")
+            self._write_snapshot(derive(initial_rows, **{_BATCH: "-1L"}), batches=0)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folder = current_version(self.spark, self.location)
-        rows = self.spark.read.parquet(f"{folder}/rows")
-        if not exists(self.spark, f"{folder}/changes"):
-            return rows
-        changes = self.spark.read.schema(derive(rows, batch_id="0L").schema).parquet(f"{folder}/changes")
-        newest = aggregate(changes, *self.keys, newest=f"max_by(struct({', '.join(rows.columns)}), batch_id)")
-        untouched = rows.join(changes, list(self.keys), "left_anti")
-        return newest.select("newest.*").unionByName(untouched)
+        return self._stamped_rows().drop(_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace the rows, which have one row per key."""
-        changes = f"{current_version(self.spark, self.location)}/changes"
-        derive(rows, batch_id=f"{batch_id}L").write.mode("append").parquet(changes)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self._write_snapshot(self.read())
+        """Insert or replace whole rows, of which there is one per key."""
+        folder, batches = current_version(self.spark, self.location), batch_id + 1
+        derive(rows, **{_BATCH: f"{batch_id}L"}).write.mode("append").parquet(f"{folder}/changes")
+        if batches % self.snapshot_every == 0 and not exists(self.spark, f"{folder}/rows-after-{batches}"):
+            self._write_snapshot(self._stamped_rows(), batches)
 
-    def follow(
-        self, totals: DataFrame, interval: str | None, to_rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> StreamingQuery:
-        """Keep the table equal to a streaming aggregate; `to_rows` turns its updates into table rows."""
-        self.create_if_missing(lambda: small_table(self.spark, [], totals.schema.toNullable().toDDL()))
-        writer = totals.writeStream.outputMode("update")
-        writer = writer.foreachBatch(lambda updates, batch_id: self.upsert(to_rows(updates), batch_id))
-        return start(self.spark, writer, f"{self.location}/progress", interval)
+    def merge(self, arrivals: DataFrame, batch_id: int, merged: Mapping[str, str], *, insert: bool) -> None:
+        """Fold a batch's arrivals, one per key, into the stored rows; new keys are added only with `insert`.
+
+        `merged` gives each column as an aggregate over a key's stored row and its arrival.
+        """
+        arrivals.persist()
+        try:
+            # Once it is cached, Spark knows the batch's size, and filters the table in place if it is small.
+            arrivals.count()
+            stored = self._stamped_rows().join(arrivals, list(self.keys), "left_semi")
+            stacked = stored.unionByName(arrivals, allowMissingColumns=True)
+            rows = aggregate(stacked, *self.keys, **merged, is_due=f"coalesce(max({_BATCH}) < {batch_id}, {insert})")
+            self.upsert(rows.where("is_due").drop("is_due"), batch_id)
+        finally:
+            arrivals.unpersist()
+
+    def _stamped_rows(self) -> DataFrame:
+        folder = current_version(self.spark, self.location)
+        snapshot = self.spark.read.parquet(f"{folder}/rows-after-*")
+        if not exists(self.spark, f"{folder}/changes"):
+            return snapshot
+        changes = self.spark.read.schema(snapshot.schema).parquet(f"{folder}/changes")
+        values = ", ".join(name for name in snapshot.columns if name not in self.keys)
+        newest = aggregate(changes, *self.keys, newest=f"max_by(struct({values}), {_BATCH})")
+        return snapshot.join(changes, list(self.keys), "left_anti").unionByName(newest.select(*self.keys, "newest.*"))
 
-    def _write_snapshot(self, rows: DataFrame) -> None:
+    def _write_snapshot(self, rows: DataFrame, batches: int) -> None:
         with new_version(self.spark, self.location) as folder:
-            rows.write.parquet(f"{folder}/rows")
+            rows.write.parquet(f"{folder}/rows-after-{batches}")

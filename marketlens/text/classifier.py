@@ -14,8 +14,8 @@ from marketlens.functions.risk import DECISION_THRESHOLD
 from marketlens.models import metrics
 from marketlens.models.logistic import MAX_ITERATIONS, prior_log_odds
 from marketlens.models.risk_model import RiskModel
-from marketlens.operators.matrices import solver_partitions
 from marketlens.operators.sampling import SEED, stratified_split
+from marketlens.operators.sizing import partitions_for
 from marketlens.sources.storage import materialize
 from marketlens.sources.tables import small_table
 from marketlens.text.tfidf import Vocabulary, both_ends, phrase_vocabulary
@@ -41,7 +41,7 @@ class TextClassifier:
         vocabulary = phrase_vocabulary(split, sum(sizes.values()))
 
         class_sizes = (sizes.get(("train", 0), 0), sizes.get(("train", 1), 0))
-        partitions = solver_partitions(sum(class_sizes), split.sparkSession.sparkContext.defaultParallelism)
+        partitions = partitions_for(split.sparkSession, sum(class_sizes))
         vectors = vocabulary.with_vectors(split.where(IS_TRAIN)).select(_LABEL, "features").repartition(partitions)
         return cls(split, vocabulary, _fit_balanced(vectors, vocabulary.terms, *class_sizes))
 

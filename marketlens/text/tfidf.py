@@ -62,9 +62,8 @@ class Vocabulary:
         """One row per document and vocabulary term in it, adding `term`, `term_count` and `weight`."""
         vectors = self.with_vectors(documents)
         sparse = vectors.withColumns({name: F.unwrap_udt(name) for name in ("counts", "features")})
-        entries = sparse.selectExpr(
-            *documents.columns, "inline(arrays_zip(counts.indices, counts.values, features.values)) AS (id, uses, weight)"
-        )
+        each_entry = "inline(arrays_zip(counts.indices, counts.values, features.values)) AS (id, uses, weight)"
+        entries = sparse.selectExpr(*documents.columns, each_entry)
         terms = f"split({text_literal(_NO_TERM.join(self.terms))}, '[{_NO_TERM}]')"
         return project(entries, *documents.columns, term=f"{terms}[id]", term_count="bigint(uses)", weight="weight")
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import aggregate, derive
 from marketlens.functions.measures import IS_NEGATIVE
-from marketlens.operators.matrices import Sums, solver_partitions, sum_over_blocks, to_blocks, to_vectors
+from marketlens.operators.matrices import Sums, sum_over_blocks, to_blocks, to_vectors
 from marketlens.operators.sampling import SEED
+from marketlens.operators.sizing import partitions_for
 from marketlens.sources.storage import checkpointed
 from marketlens.sources.tables import small_table
 from marketlens.text.tfidf import Vocabulary
@@ -53,7 +54,7 @@ class ComplaintTopics:
         if not vocabulary.terms:
             return cls(complaints, total, vocabulary, np.zeros((topics, 0)))
 
-        texts = complaints.select("clean_text").repartition(solver_partitions(total, spark.sparkContext.defaultParallelism))
+        texts = complaints.select("clean_text").repartition(partitions_for(spark, total))
         vectors = vocabulary.with_vectors(texts).select(F.unwrap_udt("features").alias("sparse"))
         blocks = checkpointed(spark, to_blocks(vectors, lambda batch: _sparse_block(batch["sparse"])))
         starts = np.random.default_rng(seed).random((_STARTS, topics, len(vocabulary.terms)))
@@ -142,9 +143,9 @@ def _topic_mix(block: dict, components: np.ndarray) -> np.ndarray:
 def _normal_equations(candidates: dict[int, np.ndarray], block: dict) -> Sums:
     sums = {}
     for start, components in candidates.items():
-        mix = _topic_mix(block, components)
+        mix, terms = _topic_mix(block, components), components.shape[1]
         entries = (block["values"] * topic[block["rows"]] for topic in mix)
-        sums[start, "cross"] = np.array([np.bincount(block["columns"], weights, components.shape[1]) for weights in entries])
+        sums[start, "cross"] = np.array([np.bincount(block["columns"], weights, terms) for weights in entries])
         sums[start, "gram"] = mix @ mix.T
     return sums
 

@@ -11,6 +11,7 @@ from marketlens.functions.measures import IS_SCORED, percent
 from marketlens.functions.text import content_words
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.ordering import top_per_group
+from marketlens.operators.sizing import spread
 
 # Common Portuguese function words, then words that occur in shop reviews of any score.
 STOP_WORDS = tuple(
@@ -34,15 +35,13 @@ def of_known_orders(rows: DataFrame, orders: DataFrame, reviews: DataFrame) -> D
 
 def clean_documents(reviews: DataFrame, orders: DataFrame, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
     """Each scored comment on a known order as `clean_text`, unless next to nothing is left of it."""
+    keys = ("review_id", "order_id", "review_score")
     commented = reviews.where(f"{IS_SCORED} AND review_comment_message IS NOT NULL")
     text = f"array_join({content_words('review_comment_message', stop_words)}, ' ')"
     # Spark would copy a plain expression into the filter below, and so clean every comment twice.
-    cleaned = project(
-        of_known_orders(commented, orders, reviews),
-        *("review_id", "order_id", "review_score"),
-        clean_text=f"explode(array({text}))",
-    )
-    return cleaned.where(f"length(clean_text) >= {MIN_TEXT_LENGTH}")
+    cleaned = project(spread(commented), *keys, clean_text=f"explode(array({text}))")
+    known = of_known_orders(cleaned.where(f"length(clean_text) >= {MIN_TEXT_LENGTH}"), orders, reviews)
+    return known.select(*keys, "clean_text")
 
 
 def comment_coverage(reviews: DataFrame, orders: DataFrame) -> DataFrame:

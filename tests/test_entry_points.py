@@ -65,7 +65,7 @@ def test_a_stopped_run_resumes_and_scores_from_the_saved_files(spark, awkward_di
         if isinstance(body, dict) and body:
             values = {name: as_number(body.get(name, default)) for name, default in FEATURE_DEFAULTS.items()}
             if None not in values.values():
-                scaled = {name: (value - scaler.means[name]) / scaler.deviations[name] for name, value in values.items()}
+                scaled = {name: (values[name] - scaler.means[name]) / scaler.deviations[name] for name in values}
                 risk = float(logistic(model.intercept + sum(weights[name] * scaled[name] for name in scaled)))
                 answer = (True, risk, tier(risk))
         if request["endpoint"] == "/predict":

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import neighbours, sampling
-from marketlens.operators.joins import fan_out_join, hot_keys, is_small, lookup_join
+from marketlens.operators.joins import fan_out_join, hot_keys, lookup_join
 from marketlens.operators.matrices import sum_over_blocks
 from marketlens.operators.ordering import running_totals, top_per_group
 from marketlens.operators.quantiles import exact_quantiles
+from marketlens.operators.sizing import is_small
 from marketlens.sources.tables import small_table
 from tests.brute_force import pairwise_distances
 from tests.compare import assert_same_rows

@@ -17,7 +17,11 @@ from tests.compare import assert_matches_definition, assert_same_rows
 
 @pytest.mark.parametrize(
     ("report", "tables"),
-    [(business.business_kpi_report, 8), (business.business_insights_report, 17), (evaluation.model_evaluation_report, 3)],
+    [
+        (business.business_kpi_report, 8),
+        (business.business_insights_report, 17),
+        (evaluation.model_evaluation_report, 3),
+    ],
 )
 def test_a_stored_table_holds_the_rows_of_the_job_of_its_name(spark, awkward_dir, tmp_path, report, tables):
     report(spark, awkward_dir, str(tmp_path))

@@ -30,7 +30,8 @@ def bodies(data_dir, endpoint):
 
 
 def batches(data_dir):
-    lists = {key: isinstance(body, dict) and body.get("orders") for key, body in bodies(data_dir, "/predict/batch").items()}
+    sent = bodies(data_dir, "/predict/batch")
+    lists = {key: isinstance(body, dict) and body.get("orders") for key, body in sent.items()}
     return {key: orders if isinstance(orders, list) else None for key, orders in lists.items()}
 
 

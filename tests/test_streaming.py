@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlens.models.store import load_model
-from marketlens.plans import requests as batch_jobs
 from marketlens.plans import streams
+from marketlens.plans import requests as batch_jobs
 from marketlens.sources.tables import read_table, small_table
 from marketlens.streaming import requests
 from marketlens.streaming.upserts import UpsertTable
@@ -77,7 +77,8 @@ def test_requests_are_scored_once_and_routed(spark, awkward_dir, tmp_path):
     assert queue
     assert_same_rows(queue, result.where("risk_tier = 'HIGH'").collect())
     malformed = batch_jobs.batch_request_summary(spark, awkward_dir).where("NOT well_formed").count()
-    assert requests.read_route(spark, location, requests.QUARANTINE).count() == result.where("failed").count() + malformed
+    quarantine = requests.read_route(spark, location, requests.QUARANTINE)
+    assert quarantine.count() == result.where("failed").count() + malformed
 
 
 def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
@@ -85,10 +86,10 @@ def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
         return small_table(spark, entries, "key int, amount int")
 
     table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
-    table.create_if_missing(lambda: rows((1, 0), (2, 0)))
+    table.create_if_missing(rows((1, 0), (2, 0)))
     for batch_id, changes in enumerate([[(1, 10), (3, 10)], [(1, 11)], [(3, None), (4, 12)]]):
         table.upsert(rows(*changes), batch_id)
         table.upsert(rows(*changes), batch_id)
-    table.create_if_missing(rows)
-    assert sorted(map(tuple, table.snapshot().collect())) == [(1, 11), (2, 0), (3, 10)]
+    table.create_if_missing(rows())
+    assert len(list(tmp_path.iterdir())) == 2
     assert sorted(map(tuple, table.read().collect())) == [(1, 11), (2, 0), (3, None), (4, 12)]

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tests.brute_force import defined, logistic_minimiser, roc_auc
 
 def dense_tfidf(texts, size, with_pairs):
     documents = [text.split() for text in texts]
-    counts = [Counter(words + with_pairs * list(map(" ".join, zip(words, words[1:], strict=False)))) for words in documents]
+    counts = [Counter(words + with_pairs * list(map(" ".join, pairwise(words)))) for words in documents]
     frequency, uses = Counter(term for terms in counts for term in terms), Counter()
     for terms in counts:
         uses.update(terms)
