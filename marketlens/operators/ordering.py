@@ -25,26 +25,38 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, **amoun
     """
     ranged = rows.repartitionByRange(*groups, *order).withColumn(BLOCK, F.spark_partition_id())
     # Range bounds come from a sample, so the blocks are stored before they are read twice.
-    return running_totals_by_block(materialize(ranged), groups, order, **amounts)
+    stored = materialize(ranged)
+    return running_totals_by_block(stored, max(1, len(stored.inputFiles())), groups, order, **amounts)
 
 
-def running_totals_by_block(rows: DataFrame, groups: Sequence[str], order: Order, **amounts: str) -> DataFrame:
-    """`running_totals` for rows that already have a `BLOCK` column that never falls along the order."""
+def running_totals_by_block(
+    rows: DataFrame, blocks: int, groups: Sequence[str], order: Order, **amounts: str
+) -> DataFrame:
+    """`running_totals` for rows with a `BLOCK` number, from 0 to about `blocks`, that rises with the order.
+
+    Only a few groups may span several blocks.
+    """
     keys = [*groups, BLOCK]
     group = f"PARTITION BY {', '.join(groups)}" if groups else ""
     block_sums = aggregate(rows, *keys, **{name: f"sum({amount})" for name, amount in amounts.items()})
-    starts = block_sums.selectExpr(
+    # A group within one block carries nothing over, which leaves only a few rows per block.
+    carried = block_sums.selectExpr(
         *keys,
-        *(f"sum({name}) OVER ({group} ORDER BY {BLOCK}) - {name} AS {name}_start" for name in amounts),
-        *(f"sum({name}) OVER ({group}) AS {name}_total" for name in amounts),
-    )
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.col(f"{name}_start") + F.expr(f"sum({amount})").over(so_far) for name, amount in amounts.items()
-    }
-    # An inner join would let Spark broadcast the rows and run the window in the small side's one task.
-    started = rows.join(starts, keys, "left")
-    return started.withColumns(totals).drop(BLOCK, *(f"{name}_start" for name in amounts))
+        f"count(*) OVER ({group}) > 1 AS _spans_blocks",
+        *(f"sum({name}) OVER ({group} ORDER BY {BLOCK}) - {name} AS {name}_before" for name in amounts),
+        *(f"sum({name}) OVER ({group}) - {name} AS {name}_elsewhere" for name in amounts),
+    ).where("_spans_blocks")
+
+    in_block = Window.partitionBy(*keys).orderBy(*order)
+    so_far, whole = (in_block.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    totals = []
+    for name, amount in amounts.items():
+        summed = F.expr(f"sum({amount})")
+        totals.append((summed.over(so_far) + F.expr(f"coalesce({name}_before, 0)")).alias(name))
+        totals.append((summed.over(whole) + F.expr(f"coalesce({name}_elsewhere, 0)")).alias(f"{name}_total"))
+    # One block per task; hashing would put several into some tasks and none into others.
+    placed = rows.repartitionById(blocks, BLOCK).join(F.broadcast(carried), keys, "left")
+    return placed.select(*(name for name in rows.columns if name != BLOCK), *totals)
 
 
 def ranked(rows: DataFrame, order: Order, name: str, groups: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from marketlens.functions.expressions import aggregate, derive
 from marketlens.operators.ordering import BLOCK, running_totals_by_block
+from marketlens.operators.sizing import shuffle_tasks
 from marketlens.session import shuffle_partitions
 
 SEED = 42
@@ -72,9 +73,10 @@ def random_sample(rows: DataFrame, identity: Sequence[str], size: int, seed: int
 def shuffled_positions(rows: DataFrame, label: str, identity: Sequence[str], seed: int = SEED) -> DataFrame:
     """Number each class's rows from 1 in random order as `position`; `position_total` is its size."""
     # Draws are uniform, so their leading bits cut the order into blocks of even size.
-    block_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
-    blocked = derive(with_draws(rows, identity, seed), **{BLOCK: f"shiftright(draw, {64 - block_bits})"})
-    return running_totals_by_block(blocked, [label], ["draw", *identity], position="1")
+    blocks = shuffle_tasks(rows)
+    block = f"int(shiftright((shiftright(draw, 32) + {2**31}) * {blocks}, 32))"
+    blocked = derive(with_draws(rows, identity, seed), **{BLOCK: block})
+    return running_totals_by_block(blocked, blocks, [label], ["draw", *identity], position="1")
 
 
 def fold_of(position: str, folds: int) -> str:

@@ -3,8 +3,10 @@
 Nothing here shuffles except the removal of repeated requests, and all of it also runs on a stream.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,11 @@ _NO_OBJECT = "The element must be a JSON object"
 
 def distinct_requests(requests: DataFrame, *endpoints: str) -> DataFrame:
     """Each request to the endpoints once, however often it was logged."""
-    return requests.where(F.col("endpoint").isin(*endpoints)).dropDuplicates(["request_id"])
+    wanted = requests.where(F.col("endpoint").isin(*endpoints))
+    if requests.isStreaming:
+        # Unlike a batch query, a stream would ship every copy of a request to the same task.
+        wanted = wanted.mapInArrow(_without_nearby_copies, wanted.schema)
+    return wanted.dropDuplicates(["request_id"])
 
 
 def request_records(requests: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -166,6 +172,11 @@ def score_with_trained(requests: DataFrame, trained: TrainedModel) -> DataFrame:
     return derive(answers, risk_tier=risk_columns()["risk_tier"])
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
+
+
 def _default(name: str) -> str:
     return double_literal(FEATURE_DEFAULTS.get(name, 0))
 
