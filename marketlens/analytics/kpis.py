@@ -22,6 +22,7 @@ from marketlens.functions.measures import (
     REVIEW_TO_HUNDREDTHS,
     mean_days,
     percent,
+    ratio_or_zero,
 )
 from marketlens.functions.times import DAY_NAMES, month_label
 from marketlens.sources.storage import materialize
@@ -90,6 +91,19 @@ def headline_figures(master: DataFrame) -> DataFrame:
     return derive(figures, late_multiplier="try_divide(late_negative_pct, ontime_negative_pct)")
 
 
+def negative_rate_contrasts(master: DataFrame) -> DataFrame:
+    """One row: negative shares of late against other deliveries, and within a state against the rest."""
+    late, on_time = percent(IS_NEGATIVE, "is_late = 1"), percent(IS_NEGATIVE, "is_late = 0")
+    return aggregate(
+        reviewed(master),
+        late_negative_pct=late,
+        ontime_negative_pct=on_time,
+        late_multiplier=ratio_or_zero(late, on_time),
+        same_state_negative_pct=percent(IS_NEGATIVE, "same_state = 1"),
+        cross_state_negative_pct=percent(IS_NEGATIVE, "same_state = 0"),
+    )
+
+
 def monthly_kpis(master: DataFrame) -> DataFrame:
     """Orders, revenue, order value and review score per purchase month; null is an unknown month."""
     return aggregate(

@@ -34,6 +34,8 @@ FEATURE_DEFAULTS = {
     "is_weekend": 0,
 }
 NUMERIC_FEATURES = tuple(FEATURE_DEFAULTS)
+# The parts of the master table that they come from.
+NUMERIC_PARTS = ("payments", "products", "geo")
 
 ONE_HOT_FEATURE = "payment_type"
 INDICATOR_PREFIX = f"{ONE_HOT_FEATURE}_"

@@ -1,5 +1,6 @@
 """One form for every risk model, however it was fitted, and its application to a DataFrame."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.features.catalogue import FEATURE_DEFAULTS
 from marketlens.functions.expressions import derive, double_literal
 from marketlens.operators.matrices import to_columns
 
@@ -67,7 +69,8 @@ class RiskModel:
     """An intercept, plus a coefficient per input, plus the leaf reached in each tree.
 
     That sum is the margin. Under the 'logit' link it is the log-odds of a negative review, and
-    under the 'identity' link, which forests use, the probability itself.
+    under the 'identity' link, which forests use, the probability itself. `input_means` are known
+    only for a model that was trained here.
     """
 
     feature_names: tuple[str, ...]
@@ -75,6 +78,11 @@ class RiskModel:
     coefficients: tuple[float, ...] = ()
     trees: tuple[Tree, ...] = ()
     link: Literal["logit", "identity"] = "logit"
+    input_means: Mapping[str, float] | None = None
+
+    def default_of(self, name: str) -> float:
+        """What a missing input is taken to be: its documented default, else its training mean, else 0."""
+        return FEATURE_DEFAULTS.get(name, (self.input_means or {}).get(name, 0.0))
 
     def margins(self, columns: np.ndarray) -> np.ndarray:
         """The margin of each row; `columns` holds one array of values per feature."""

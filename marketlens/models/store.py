@@ -41,7 +41,8 @@ class TrainedModel(NamedTuple):
 
     def unscaled(self) -> RiskModel:
         """The same model with the scaling folded in, so that it takes raw inputs as an exported one does."""
-        model, scaler = self.model, self.recipe.scaler
+        scaler = self.recipe.scaler
+        model = replace(self.model, input_means=scaler.means)
         means = np.array([scaler.means[name] for name in model.feature_names])
         deviations = np.array([scaler.deviations[name] for name in model.feature_names])
         trees = tuple(
@@ -63,8 +64,15 @@ def read_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_MODEL_COLUMNS).parquet(path)
 
 
+def is_location(name: str) -> bool:
+    """Whether a model's name is the path of a trained model, such as `<out_dir>/best_model`."""
+    return "/" in name
+
+
 def load_model(spark: SparkSession, folder: str, name: str = BEST_MODEL) -> RiskModel:
-    """Load one saved model with its ordered feature list."""
+    """Load a model that takes unscaled inputs: one of the folder's by name, or a trained one by location."""
+    if is_location(name):
+        return load_trained(spark, name).unscaled()
     found = read_models(spark, folder).where(F.col("model_name") == name).toArrow()
     if not len(found):
         raise ModelNotFoundError(f"No model named {name!r} is saved in {folder}; train or export one first")

@@ -10,7 +10,7 @@ from marketlens.session import shuffle_partitions
 BY_INPUT_PARTITION = "spark_partition_id()"
 
 _SALT = "_salt"
-_KEY_SAMPLE_BYTES = 256 * 2**20
+_SAMPLE_BYTES_PER_PARTITION = 256 * 2**10
 # Any further key holds under a thousandth of the rows, and is left to adaptive skew handling.
 _MAX_HOT_KEYS = 1000
 _MIN_HOT_KEY_ROWS = 100
@@ -21,13 +21,14 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     They are found on a sample. That only decides how a join is laid out, never what it returns.
     """
-    fraction = min(1.0, max(_KEY_SAMPLE_BYTES / max(input_bytes(rows), 1), 1e-6))
+    partitions = shuffle_partitions(rows.sparkSession)
+    fraction = min(1.0, max(partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1), 1e-4))
     sample = rows.select(key).sample(fraction=fraction, seed=0)
     counts = sample.rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
     largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(_MAX_HOT_KEYS + 1)
     if not largest:
         return []
-    limit = max(largest[0].size / (4 * shuffle_partitions(rows.sparkSession)), _MIN_HOT_KEY_ROWS)
+    limit = max(largest[0].size / (4 * partitions), _MIN_HOT_KEY_ROWS)
     return [row[key] for row in largest[1:] if row.size > limit]
 
 

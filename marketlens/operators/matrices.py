@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 Sums = dict[Hashable, np.ndarray]
 
-_FAN_IN = 16
+_FAN_IN = 8
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -63,7 +63,7 @@ def random_sample(rows: DataFrame, identity: Sequence[str], size: int, seed: int
     """Exactly `size` rows (all if fewer), drawn uniformly without replacement, with their `draw`."""
     drawn = with_draws(rows, identity, seed)
     # Only the lowest draws can win. Leaving out the rest early keeps the final merge small; the
-    # margin makes falling short less likely than one in 10^40.
+    # margin makes falling short less likely than one in 10^30.
     share = (2 * size + 200) / max(rows.count(), 1)
     if share < 1:
         drawn = drawn.where(f"draw < {int(share * 2**64) - 2**63}L")

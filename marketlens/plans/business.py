@@ -70,7 +70,7 @@ def service_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders, revenue, order value and review score by purchase month."""
-    return kpis.monthly_kpis(load_master(spark, data_dir, "items"))
+    return kpis.monthly_kpis(load_master(spark, data_dir, "items")).orderBy("month")
 
 
 def monthly_trend_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def payment_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_method_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment methods compared by volume, order value, review score and instalments."""
-    return kpis.payment_method_kpis(load_master(spark, data_dir, "items", "payments"))
+    methods = kpis.payment_method_kpis(load_master(spark, data_dir, "items", "payments"))
+    return methods.orderBy("orders", ascending=False)
 
 
 def installments_vs_review(spark: SparkSession, data_dir: str, min_orders: int = 50) -> DataFrame:
@@ -110,7 +111,7 @@ def order_metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery time, delay and the share of late orders for each review score."""
-    return delivery.delivery_by_score(load_master(spark, data_dir))
+    return delivery.delivery_by_score(load_master(spark, data_dir)).orderBy("review_score")
 
 
 def delivery_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def delivery_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall as deliveries go from early to late."""
-    return delivery.lateness_buckets(load_master(spark, data_dir))
+    return delivery.lateness_buckets(load_master(spark, data_dir)).orderBy("bucket_order")
 
 
 def late_delivery_alerts(spark: SparkSession, data_dir: str, grace_days: int = 5) -> DataFrame:

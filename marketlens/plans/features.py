@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.analytics.master import PARTS, delivered, reviewed
 from marketlens.features import inputs, seller_history
-from marketlens.features.catalogue import LABEL, ONE_HOT_FEATURE, TARGET_ENCODED_FEATURES
+from marketlens.features.catalogue import LABEL, NUMERIC_PARTS, ONE_HOT_FEATURE, TARGET_ENCODED_FEATURES
 from marketlens.features.encoding import CategoryEncoder
 from marketlens.features.inputs import IS_TRAIN, TRAIN_BEFORE, ModelInputs
 from marketlens.features.matrix import build_feature_matrix
@@ -18,7 +18,7 @@ from marketlens.models.store import feature_table
 from marketlens.operators import sampling
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.sampling import SEED, TEST_SHARE
-from marketlens.plans.inputs import NUMERIC_PARTS, load_master, load_orders, output_folder
+from marketlens.plans.inputs import load_master, load_orders, output_folder
 from marketlens.sources.storage import materialize, publish
 from marketlens.sources.tables import read_table
 

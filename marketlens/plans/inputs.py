@@ -12,9 +12,6 @@ log = logging.getLogger(__name__)
 
 MASTER_TABLE = "master_orders"
 
-# The parts of the master table behind the numeric model inputs.
-NUMERIC_PARTS = ("payments", "products", "geo")
-
 
 def load_master(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
     """The master table stored in the folder, or else the orders joined to their reviews and `parts`."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.analytics import rollups
 from marketlens.analytics.master import build_master, join_audit
 from marketlens.plans.inputs import MASTER_TABLE, load_orders, output_folder
-from marketlens.sources.csv_files import export_master, load_raw_tables, read_master_export
+from marketlens.sources.csv_files import FileNames, export_master, load_raw_tables, read_master_export
 from marketlens.sources.schemas import ORDER_TIMES, PRODUCT_MEASURES
 from marketlens.sources.storage import publish
 from marketlens.sources.tables import TableFolder, Tables, read_table, read_table_as_stored
@@ -36,9 +36,12 @@ def master_orders_build(spark: SparkSession, data_dir: str, out_dir: str | None
     return _store_master(tables, output_folder(spark, out_dir, "master_orders_build"))
 
 
-def master_orders_from_csv(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+def master_orders_from_csv(
+    spark: SparkSession, raw_dir: str, out_dir: str | None = None, file_names: FileNames = None
+) -> DataFrame:
     """Build the master table from the raw CSV exports, store it and return the stored rows."""
-    return _store_master(load_raw_tables(spark, raw_dir), output_folder(spark, out_dir, "master_orders_from_csv"))
+    tables = load_raw_tables(spark, raw_dir, file_names)
+    return _store_master(tables, output_folder(spark, out_dir, "master_orders_from_csv"))
 
 
 def master_orders_min_variant(spark: SparkSession, data_dir: str) -> DataFrame:

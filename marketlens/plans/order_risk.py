@@ -1,43 +1,37 @@
 """Jobs that score orders with a saved model and explain its predictions.
 
-`model_name` names a row of `saved_models`. For the reviewed orders it may also be the location of
-a model that a training run saved, such as `<out_dir>/best_model`.
+`model_name` names a row of `saved_models`, or is the location of a trained model.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.analytics.master import PARTS, build_master, reviewed
+from marketlens.analytics.kpis import negative_rate_contrasts
+from marketlens.analytics.master import build_master, reviewed
 from marketlens.analytics.sellers import worst_seller_share
+from marketlens.features.catalogue import NUMERIC_PARTS
 from marketlens.features.inputs import ModelInputs, with_calendar
 from marketlens.features.seller_history import seller_records, with_tally
-from marketlens.functions.expressions import aggregate, derive, project, text_array, text_literal
-from marketlens.functions.measures import IS_NEGATIVE, percent, ratio_or_zero
+from marketlens.functions.expressions import derive, project, text_array, text_literal
 from marketlens.models import attributions, dependence, metrics
 from marketlens.models.risk_model import RiskModel, with_probability
-from marketlens.models.store import (
-    BEST_MODEL,
-    LINEAR_MODEL,
-    load_all_models,
-    load_model,
-    load_trained,
-    read_models,
-    split_counts,
-)
+from marketlens.models.store import BEST_MODEL, LINEAR_MODEL, is_location, load_all_models, read_models, split_counts
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.sampling import SEED, random_sample
-from marketlens.plans.inputs import NUMERIC_PARTS, load_master, output_folder
-from marketlens.scoring.orders import awaiting_review, with_model_inputs, with_risk
+from marketlens.plans.inputs import load_master, output_folder
+from marketlens.scoring.orders import OrderScorer, awaiting_review
 from marketlens.session import run_together
-from marketlens.sources.storage import materialize, publish, publish_all
+from marketlens.sources.storage import current_version, materialize, publish, publish_all
 from marketlens.sources.tables import TableFolder
 
 
 def order_risk_scores(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
     """The risk and tier of every reviewed, delivered order."""
-    scored = with_risk(*_orders_and_model(spark, data_dir, model_name))
+    scorer = OrderScorer.load(spark, data_dir, model_name)
+    scored = scorer.with_risk(_reviewed_orders(spark, data_dir, scorer.master_parts))
     return scored.select("order_id", "risk_probability", "risk_score", "risk_tier", "prediction")
 
 
@@ -45,13 +39,12 @@ def unreviewed_order_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = BEST_MODEL
 ) -> DataFrame:
     """Score the orders that await a review, and replace the support queue with the high-risk ones."""
-    model, tables = load_model(spark, data_dir, model_name), TableFolder(spark, data_dir)
+    scorer, tables = OrderScorer.load(spark, data_dir, model_name), TableFolder(spark, data_dir)
     records = seller_records(with_tally(reviewed(build_master(tables, ("items", "reviews")))))
     tables["market_orders"] = awaiting_review(tables["market_orders"], tables["order_reviews"])
-    waiting = with_calendar(build_master(tables, NUMERIC_PARTS))
+    waiting = with_calendar(build_master(tables, scorer.master_parts))
     waiting = lookup_join(waiting, records, "seller_id", keys_like=tables["order_items"], spread_by="order_id")
-    scored = with_risk(with_model_inputs(waiting, model), model)
-    scores = materialize(scored.select("order_id", "order_status", "risk_probability", "risk_tier"))
+    scores = materialize(scorer.with_risk(waiting).select("order_id", "order_status", "risk_probability", "risk_tier"))
     folder = output_folder(spark, out_dir, "unreviewed_order_risk")
     publish(scores.where("risk_tier = 'HIGH'"), f"{folder}/support_queue")
     return scores
@@ -63,8 +56,10 @@ def saved_model_performance(spark: SparkSession, data_dir: str, out_dir: str | N
     orders = _reviewed_orders(spark, data_dir)
     outcomes = (
         project(
-            with_probability(with_model_inputs(orders, model), model),
-            *("ones", "zeros", "round(probability, 4) AS probability"),
+            OrderScorer(model).with_risk(orders),
+            "ones",
+            "zeros",
+            probability="risk_probability",
             model_name=text_literal(name),
         )
         for name, model in models.items()
@@ -83,6 +78,8 @@ def saved_model_performance(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def feature_importance(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
     """The fifteen inputs that the saved tree model splits on most often."""
+    if is_location(model_name):
+        return split_counts(read_models(spark, current_version(spark, model_name)))
     return split_counts(read_models(spark, data_dir), model_name)
 
 
@@ -122,13 +119,12 @@ def model_agnostic_attributions(
             lambda: materialize(random_sample(orders, ["order_id"], background_size, seed + 1)),
         ],
     )
-    tables = (
-        attributions.sampled_attributions(
-            with_model_inputs(sample, model), with_model_inputs(background, model), model
-        ).selectExpr(f"{text_literal(name)} AS model_name", "*")
-        for name, model in models.items()
-    )
-    return reduce(DataFrame.union, tables)
+
+    def explained(name: str, scorer: OrderScorer) -> DataFrame:
+        cases = scorer.with_inputs(sample), scorer.with_inputs(background)
+        return project(attributions.sampled_attributions(*cases, scorer.model), f"{text_literal(name)} model_name", "*")
+
+    return reduce(DataFrame.union, (explained(name, OrderScorer(model)) for name, model in models.items()))
 
 
 def attribution_ranking(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
@@ -154,10 +150,10 @@ def model_findings_report(
 
     Also stores the feature ranking, the two extreme orders and the partial dependence.
     """
-    model, master, with_inputs = _model_and_master(spark, data_dir, model_name)
-    rows = materialize(reviewed(master).drop("review_comment_message"))
+    scorer = OrderScorer.load(spark, data_dir, model_name)
+    rows = materialize(reviewed(load_master(spark, data_dir, *scorer.master_parts)).drop("review_comment_message"))
     inputs, worst_sellers = run_together(spark, [lambda: ModelInputs.of(rows), lambda: worst_seller_share(rows, [0])])
-    orders = with_inputs(materialize(inputs.per_order()))
+    orders, model = scorer.with_inputs(materialize(inputs.per_order())), scorer.model
     outcomes = derive(with_probability(orders, model), probability="round(probability, 4)")
     stored = publish_all(
         spark,
@@ -168,40 +164,19 @@ def model_findings_report(
         extreme_order_explanations=lambda: attributions.extreme_cases(orders, model),
         worst_seller_share=lambda: worst_sellers,
     )
-    late, on_time = percent(IS_NEGATIVE, "is_late = 1"), percent(IS_NEGATIVE, "is_late = 0")
-    findings = aggregate(
-        rows,
-        top_features=text_array(row.feature for row in stored["attribution_ranking"].orderBy("feature_rank").take(3)),
-        late_negative_pct=late,
-        ontime_negative_pct=on_time,
-        late_multiplier=ratio_or_zero(late, on_time),
-        same_state_negative_pct=percent(IS_NEGATIVE, "same_state = 1"),
-        cross_state_negative_pct=percent(IS_NEGATIVE, "same_state = 0"),
-    )
-    return findings.withColumns(
-        {
-            "worst_seller_pct": stored["worst_seller_share"].select("share_pct").scalar(),
-            "capture_pct_top20": stored["model_quality"].selectExpr("100 * capture_rate_top20").scalar(),
-        }
+    leading = text_array(row.feature for row in stored["attribution_ranking"].orderBy("feature_rank").take(3))
+    return negative_rate_contrasts(rows).select(
+        F.expr(leading).alias("top_features"),
+        "*",
+        stored["worst_seller_share"].select("share_pct").scalar().alias("worst_seller_pct"),
+        stored["model_quality"].selectExpr("100 * capture_rate_top20").scalar().alias("capture_pct_top20"),
     )
 
 
-def _reviewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ModelInputs.of(load_master(spark, data_dir, *NUMERIC_PARTS)).per_order()
+def _reviewed_orders(spark: SparkSession, data_dir: str, parts: Sequence[str] = NUMERIC_PARTS) -> DataFrame:
+    return ModelInputs.of(load_master(spark, data_dir, *parts)).per_order()
 
 
 def _orders_and_model(spark: SparkSession, data_dir: str, model_name: str) -> tuple[DataFrame, RiskModel]:
-    model, master, with_inputs = _model_and_master(spark, data_dir, model_name)
-    return with_inputs(ModelInputs.of(master).per_order()), model
-
-
-def _model_and_master(
-    spark: SparkSession, data_dir: str, model_name: str
-) -> tuple[RiskModel, DataFrame, Callable[[DataFrame], DataFrame]]:
-    """The model, as much of the master table as it needs, and the step that gives orders its inputs."""
-    if "/" not in model_name:
-        model = load_model(spark, data_dir, model_name)
-        return model, load_master(spark, data_dir, *NUMERIC_PARTS), lambda rows: with_model_inputs(rows, model)
-    trained = load_trained(spark, model_name)
-    model, encoder = trained.unscaled(), trained.recipe.encoder
-    return model, load_master(spark, data_dir, *PARTS), lambda rows: with_model_inputs(encoder.with_rates(rows), model)
+    scorer = OrderScorer.load(spark, data_dir, model_name)
+    return scorer.with_inputs(_reviewed_orders(spark, data_dir, scorer.master_parts)), scorer.model

@@ -8,23 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.analytics import profiling
 from marketlens.plans.inputs import output_folder
 from marketlens.session import run_together
-from marketlens.sources.csv_files import load_raw_tables
+from marketlens.sources.csv_files import FileNames, load_raw_tables, read_raw_tables
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.storage import publish
-from marketlens.sources.tables import TableFolder, read_table_as_stored
+from marketlens.sources.tables import TableFolder, Tables, read_table_as_stored, table_path
 
 log = logging.getLogger(__name__)
 
 
-def raw_csv_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+def raw_csv_profile(spark: SparkSession, raw_dir: str, file_names: FileNames = None) -> DataFrame:
     """Load the nine CSV exports with their declared types and report what arrived in each column."""
-    return profiling.content_profile(load_raw_tables(spark, raw_dir))
+    return profiling.content_profile(load_raw_tables(spark, raw_dir, file_names))
+
+
+def raw_csv_to_parquet(spark: SparkSession, raw_dir: str, data_dir: str, file_names: FileNames = None) -> DataFrame:
+    """Make a new data folder from the nine CSV exports, and return the profile of its tables."""
+    tables = read_raw_tables(spark, raw_dir, file_names)
+    run_together(spark, (partial(table.write.parquet, table_path(data_dir, name)) for name, table in tables.items()))
+    return profiling.column_profile(_stored_tables(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every raw column's stored type and nulls, and show three example rows per table."""
-    readers = (partial(read_table_as_stored, spark, data_dir, name) for name in RAW_TABLES)
-    tables = dict(zip(RAW_TABLES, run_together(spark, readers), strict=True))
+    tables = _stored_tables(spark, data_dir)
     folder = output_folder(spark, out_dir, "raw_column_profile")
     for row in publish(profiling.example_rows(tables), f"{folder}/example_rows").collect():
         log.info("%s: %s", row.table_name, row.example)
@@ -34,3 +40,8 @@ def raw_column_profile(spark: SparkSession, data_dir: str, out_dir: str | None =
 def schema_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check row counts, keys, missing dates and fan-out of the raw tables before a build."""
     return profiling.exploration_report(TableFolder(spark, data_dir))
+
+
+def _stored_tables(spark: SparkSession, data_dir: str) -> Tables:
+    readers = (partial(read_table_as_stored, spark, data_dir, name) for name in RAW_TABLES)
+    return dict(zip(RAW_TABLES, run_together(spark, readers), strict=True))

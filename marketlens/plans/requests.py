@@ -1,10 +1,13 @@
-"""Jobs that answer the logged requests of the risk service in bulk."""
+"""Jobs that answer the logged requests of the risk service in bulk.
+
+`model_name` names a row of `saved_models`, or is the location of a trained model.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.models.store import load_model
+from marketlens.models.store import BEST_MODEL, load_model
 from marketlens.operators.sizing import spread
 from marketlens.plans.inputs import output_folder
 from marketlens.scoring import requests, responses
@@ -13,25 +16,29 @@ from marketlens.sources.storage import materialize, publish
 from marketlens.sources.tables import read_table
 
 
-def predict_single_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_single_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = BEST_MODEL
+) -> DataFrame:
     """Validate and score single-order requests, and store one JSON response for each."""
-    scored = requests.score_records(_requests(spark, data_dir, SINGLE), load_model(spark, data_dir))
+    scored = requests.score_records(_requests(spark, data_dir, SINGLE), load_model(spark, data_dir, model_name))
     answers = materialize(responses.single_responses(scored))
     responses.publish_responses(answers, f"{output_folder(spark, out_dir, 'predict_single_requests')}/single_responses")
     return answers.drop("errors")
 
 
-def predict_batch_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_batch_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = BEST_MODEL
+) -> DataFrame:
     """Score every order inside batch requests, and store one JSON response for each batch."""
-    elements = materialize(_batch_elements(spark, data_dir))
+    elements = materialize(_batch_elements(spark, data_dir, model_name))
     folder = output_folder(spark, out_dir, "predict_batch_requests")
     responses.publish_responses(responses.batch_responses(elements), f"{folder}/batch_responses")
     return elements.where("order_index IS NOT NULL").drop("well_formed")
 
 
-def batch_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_request_summary(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
     """Each batch request's elements by risk tier and errors, marking malformed and oversized batches."""
-    return responses.batch_summaries(_batch_elements(spark, data_dir))
+    return responses.batch_summaries(_batch_elements(spark, data_dir, model_name))
 
 
 def request_validation(
@@ -51,9 +58,9 @@ def request_feature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.filled_inputs(_requests(spark, data_dir, SINGLE, BATCH), load_model(spark, data_dir).feature_names)
 
 
-def risk_form_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_form_scores(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
     """Score the entries of the what-if form."""
-    scored = requests.score_forms(_requests(spark, data_dir, FORM), load_model(spark, data_dir))
+    scored = requests.score_forms(_requests(spark, data_dir, FORM), load_model(spark, data_dir, model_name))
     return scored.select("request_id", "freight_ratio", "same_state", "risk_score", "risk_tier", "prediction")
 
 
@@ -61,6 +68,6 @@ def _requests(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
     return spread(requests.distinct_requests(read_table(spark, data_dir, "scoring_requests"), *endpoints))
 
 
-def _batch_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = requests.score_records(_requests(spark, data_dir, BATCH), load_model(spark, data_dir))
+def _batch_elements(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
+    scored = requests.score_records(_requests(spark, data_dir, BATCH), load_model(spark, data_dir, model_name))
     return responses.batch_elements(scored)

@@ -6,7 +6,7 @@ such as '1 minute', it keeps polling until it is stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.models.store import load_model
+from marketlens.models.store import BEST_MODEL, load_model
 from marketlens.plans.inputs import load_orders, output_folder
 from marketlens.streaming import requests, reviews
 from marketlens.streaming.runner import read_table_stream
@@ -14,23 +14,31 @@ from marketlens.streaming.upserts import UpsertTable
 
 
 def request_scoring_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    model_name: str = BEST_MODEL,
 ) -> DataFrame:
     """Score requests as they arrive, queue high-risk orders for support and quarantine bad records."""
     location = f"{output_folder(spark, out_dir, 'request_scoring_stream')}/scored_requests"
     arrivals = read_table_stream(spark, data_dir, "scoring_requests")
-    requests.start_scoring(arrivals, load_model(spark, data_dir), location, interval).awaitTermination()
+    requests.start_scoring(arrivals, load_model(spark, data_dir, model_name), location, interval).awaitTermination()
     return requests.read_route(spark, location, requests.RESULTS)
 
 
 def daily_risk_tiers_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    interval: str | None = None,
+    model_name: str = BEST_MODEL,
 ) -> DataFrame:
     """Keep the daily counts of single requests by risk tier up to date."""
     folder = output_folder(spark, out_dir, "daily_risk_tiers_stream")
     table = UpsertTable(spark, f"{folder}/daily_risk_tiers", ["day", "outcome"])
     arrivals = read_table_stream(spark, data_dir, "scoring_requests")
-    requests.start_daily_tiers(arrivals, load_model(spark, data_dir), table, interval).awaitTermination()
+    requests.start_daily_tiers(arrivals, load_model(spark, data_dir, model_name), table, interval).awaitTermination()
     return table.read()
 
 

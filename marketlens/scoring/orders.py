@@ -1,38 +1,61 @@
-"""Orders as inputs of an exported model, which takes its features unscaled."""
+"""Orders as the inputs of a saved model."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
-from marketlens.features.catalogue import FEATURE_DEFAULTS, INDICATOR_PREFIX, ONE_HOT_FEATURE, UNKNOWN
+from marketlens.features.catalogue import INDICATOR_PREFIX, NUMERIC_PARTS, ONE_HOT_FEATURE
+from marketlens.features.encoding import CategoryEncoder
+from marketlens.features.inputs import fill_categories
 from marketlens.functions.expressions import array_of, derive, double_literal, project, text_literal
 from marketlens.functions.measures import IS_SCORED
 from marketlens.functions.risk import risk_columns
 from marketlens.models.risk_model import RiskModel, with_probability
+from marketlens.models.store import is_location, load_model, load_trained
 from marketlens.operators.sizing import broadcast_if_small
 
 
-def awaiting_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The orders that have no scored review yet."""
-    answered = reviews.where(IS_SCORED).select("order_id").distinct()
-    return orders.join(broadcast_if_small(answered), "order_id", "left_anti")
+@dataclass(frozen=True)
+class OrderScorer:
+    """A model that takes unscaled inputs, with its target encodings if it was trained here."""
+
+    model: RiskModel
+    encoder: CategoryEncoder | None = None
 
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, name: str) -> Self:
+        """Load an exported model by name, or a trained one by location."""
+        if not is_location(name):
+            return cls(load_model(spark, data_dir, name))
+        trained = load_trained(spark, name)
+        return cls(trained.unscaled(), trained.recipe.encoder)
 
-def with_model_inputs(orders: DataFrame, model: RiskModel) -> DataFrame:
-    """Add `features` in the model's order: the column of that name, else its default, else 0."""
-    numeric = {field.name for field in orders.schema if isinstance(field.dataType, NumericType)}
+    @property
+    def master_parts(self) -> tuple[str, ...]:
+        """The parts of the master table that the inputs come from."""
+        return (*NUMERIC_PARTS, "translation") if self.encoder else NUMERIC_PARTS
 
-    def value(name: str) -> str:
-        default = double_literal(FEATURE_DEFAULTS.get(name, 0))
-        if name in numeric:
-            return f"coalesce({name}, {default})"
-        if name.startswith(INDICATOR_PREFIX):
-            level = text_literal(name.removeprefix(INDICATOR_PREFIX))
-            return f"double(coalesce({ONE_HOT_FEATURE}, '{UNKNOWN}') = {level})"
-        return default
+    def with_inputs(self, orders: DataFrame) -> DataFrame:
+        """Add `features` in the model's order: the column of that name, or else the input's default."""
+        orders = self.encoder.with_rates(fill_categories(orders)) if self.encoder else fill_categories(orders)
+        numeric = {field.name for field in orders.schema if isinstance(field.dataType, NumericType)}
 
-    return derive(orders, features=array_of(map(value, model.feature_names), "double"))
+        def value(name: str) -> str:
+            if name.startswith(INDICATOR_PREFIX):
+                return f"double({ONE_HOT_FEATURE} = {text_literal(name.removeprefix(INDICATOR_PREFIX))})"
+            default = double_literal(self.model.default_of(name))
+            return f"coalesce({name}, {default})" if name in numeric else default
 
+        return derive(orders, features=array_of(map(value, self.model.feature_names), "double"))
 
-def with_risk(orders: DataFrame, model: RiskModel) -> DataFrame:
-    """Add the probability and its presentation to orders that have their `features`."""
-    return project(with_probability(orders, model), "*", **risk_columns())
+    def with_risk(self, orders: DataFrame) -> DataFrame:
+        """Add the model's `probability` and its presentation."""
+        return project(with_probability(self.with_inputs(orders), self.model), "*", **risk_columns())
+
+
+def awaiting_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The orders that have no scored review yet."""
+    answered = reviews.where(IS_SCORED).select("order_id").distinct()
+    return orders.join(broadcast_if_small(answered), "order_id", "left_anti")

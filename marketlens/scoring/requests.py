@@ -114,7 +114,7 @@ def score_records(requests: DataFrame, model: RiskModel) -> DataFrame:
                         THEN 500 ELSE 400 END""",
         failed="shape_error IS NOT NULL OR size(non_numeric) > 0",
         errors=f"if(shape_error IS NULL, {_number_errors('non_numeric')}, array(shape_error))",
-        features=array_of(map(_given_or_default, model.feature_names), "double"),
+        features=array_of(_given_or_default(model).values(), "double"),
         provided=f"size(array_intersect(map_keys(fields), {text_array(FEATURE_DEFAULTS)}))",
     )
     if_scorable = "if(failed OR order_index IS NULL, NULL, probability)"
@@ -151,7 +151,7 @@ def score_forms(requests: DataFrame, model: RiskModel) -> DataFrame:
         "avg_item_price": entered["total_price"],
         "same_state": f"int({entered['seller_customer_distance_km']} < {SAME_STATE_KM})",
     }
-    inputs = ((entered | derived).get(name, _default(name)) for name in model.feature_names)
+    inputs = ((entered | derived).get(name, double_literal(model.default_of(name))) for name in model.feature_names)
     forms = request_records(requests, FORM_DEFAULTS).where("key_count IS NOT NULL AND size(non_numeric) = 0")
     scored = with_probability(derive(forms, **derived, features=array_of(inputs, "double")), model)
     return derive(scored, **risk_columns())
@@ -162,8 +162,8 @@ def score_with_trained(requests: DataFrame, trained: TrainedModel) -> DataFrame:
 
     A request cannot name a payment type, category or state, so those inputs take their training mean.
     """
-    names = trained.model.feature_names
-    scaled = trained.recipe.scaler.scaled({name: _given_or_default(name) for name in names if name in FEATURE_DEFAULTS})
+    names, given = trained.model.feature_names, _given_or_default(trained.model)
+    scaled = trained.recipe.scaler.scaled({name: given[name] for name in names if name in FEATURE_DEFAULTS})
     # The bounds keep absurd but finite values from overflowing into a probability that is no number.
     bounded = (f"least(1e150, greatest(-1e150, coalesce({scaled.get(name, 'NULL')}, 0D)))" for name in names)
     features = array_of(bounded, "double")
@@ -177,12 +177,9 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
 
 
-def _default(name: str) -> str:
-    return double_literal(FEATURE_DEFAULTS.get(name, 0))
-
-
-def _given_or_default(name: str) -> str:
-    return f"coalesce(fields[{text_literal(name)}], {_default(name)})"
+def _given_or_default(model: RiskModel) -> dict[str, str]:
+    defaults = {name: double_literal(model.default_of(name)) for name in model.feature_names}
+    return {name: f"coalesce(fields[{text_literal(name)}], {default})" for name, default in defaults.items()}
 
 
 def _number_errors(names: str) -> str:

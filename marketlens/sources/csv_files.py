@@ -13,6 +13,8 @@ from marketlens.session import run_together
 from marketlens.sources.schemas import MASTER_COLUMNS, ORDER_TIMES, PRODUCT_MEASURES, RAW_TABLES, ddl
 from marketlens.sources.storage import current_version, exists, new_version
 
+FileNames = Mapping[str, str] | None
+
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _DIALECT = {
@@ -50,10 +52,8 @@ def read_csv(
     return reader.schema(StructType(fields)).csv(path).select(*(name for name in columns if name in header))
 
 
-def load_raw_tables(
-    spark: SparkSession, raw_dir: str, file_names: Mapping[str, str] | None = None
-) -> dict[str, DataFrame]:
-    """Load the nine exports by logical name, with the order times parsed.
+def read_raw_tables(spark: SparkSession, raw_dir: str, file_names: FileNames = None) -> dict[str, DataFrame]:
+    """Read the nine exports by logical name, leaving the order times as text.
 
     Each is `<raw_dir>/<name>.csv` unless `file_names` maps its name to another file or folder.
     """
@@ -62,7 +62,12 @@ def load_raw_tables(
     if missing:
         raise FileNotFoundError(f"Missing raw CSV sources: {', '.join(missing)}")
     readers = (partial(read_csv, spark, paths[name], RAW_TABLES[name], PRODUCT_MEASURES) for name in paths)
-    tables = dict(zip(paths, run_together(spark, readers), strict=True))
+    return dict(zip(paths, run_together(spark, readers), strict=True))
+
+
+def load_raw_tables(spark: SparkSession, raw_dir: str, file_names: FileNames = None) -> dict[str, DataFrame]:
+    """The nine exports as typed tables, with the order times parsed."""
+    tables = read_raw_tables(spark, raw_dir, file_names)
     return tables | {"market_orders": parse_order_times(tables["market_orders"])}
 
 

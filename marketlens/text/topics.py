@@ -119,7 +119,8 @@ def _factorise(blocks: RDD[dict], candidates: dict[int, np.ndarray]) -> np.ndarr
             if explained[best] - best_so_far <= _MIN_RELATIVE_GAIN * explained[best]:
                 break
         best_so_far = explained[best]
-    return candidates[best]
+    # Numbered by their top word, the topics keep their numbers whichever start wins.
+    return candidates[best][candidates[best].argmax(axis=1).argsort(stable=True)]
 
 
 def _sparse_block(sparse: pa.StructArray) -> dict:

@@ -10,6 +10,7 @@ from marketlens.models.risk_model import logistic
 from marketlens.models.store import load_trained
 from marketlens.plans import end_to_end
 from marketlens.plans.ad_hoc import run_sql
+from marketlens.plans.requests import predict_single_requests
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.storage import read_published
 from tests.brute_force import as_number, defined, parse_body, tier
@@ -35,7 +36,7 @@ def test_free_sql_knows_the_views_and_the_sqlite_time_functions(spark, tiny_dir)
         SELECT strftime('%Y-%m', m.order_purchase_timestamp) AS month,
                round(avg(julianday(o.order_delivered_customer_date) - julianday(o.order_purchase_timestamp)), 4)
         FROM master_orders m JOIN orders o USING (order_id)
-        GROUP BY strftime('%Y-%m', m.order_purchase_timestamp)"""
+        GROUP BY month ORDER BY month"""
     master = defined("master_orders_build", tiny_dir)
     expected = master.groupby(master.order_purchase_timestamp.dt.strftime("%Y-%m")).delivery_time_days.mean()
     assert_same_rows(run_sql(spark, tiny_dir, statement).dropna().collect(), expected.round(4).dropna().items())
@@ -59,7 +60,7 @@ def test_a_stopped_run_resumes_and_scores_from_the_saved_files(spark, awkward_di
 
     model, recipe = load_trained(spark, f"{out_dir}/best_model")
     weights, scaler = dict(zip(model.feature_names, model.coefficients, strict=True)), recipe.scaler
-    expected = {}
+    expected, only_documented = {}, set()
     for request in pq.read_table(f"{awkward_dir}/scoring_requests.parquet").to_pylist():
         body, answer = parse_body(request["body"]), (False, None, None)
         if isinstance(body, dict) and body:
@@ -68,9 +69,15 @@ def test_a_stopped_run_resumes_and_scores_from_the_saved_files(spark, awkward_di
                 scaled = {name: (values[name] - scaler.means[name]) / scaler.deviations[name] for name in values}
                 risk = float(logistic(model.intercept + sum(weights[name] * scaled[name] for name in scaled)))
                 answer = (True, risk, tier(risk))
+            if body.keys() <= values.keys():
+                only_documented.add(request["request_id"])
         if request["endpoint"] == "/predict":
             expected[request["request_id"]] = (request["request_id"], *answer)
     assert_same_rows(scores, expected.values())
 
+    served = predict_single_requests(spark, awkward_dir, model_name=f"{out_dir}/best_model").where("status = 200")
+    plain = (row for row in served.collect() if row.request_id in only_documented)
+    assert all(row.risk_probability == round(expected[row.request_id][2], 4) for row in plain)
+
     monkeypatch.setattr(end_to_end, "model_training_run", stop)
     assert_same_rows(run(str(tmp_path)).collect(), scores)

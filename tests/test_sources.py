@@ -10,12 +10,12 @@ import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
-from marketlens.plans import business, master
+from marketlens.plans import business, master, raw
 from marketlens.sources import storage
 from marketlens.sources.csv_files import export_master, load_raw_tables, read_csv, read_master_export, write_csv
 from marketlens.sources.schemas import RAW_TABLES, ddl
 from marketlens.sources.tables import small_table
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, assert_same_rows
 
 
 def test_csv_keeps_every_character_and_digit(spark, tmp_path):
@@ -63,6 +63,10 @@ def test_master_from_foreign_csv_without_an_optional_column(spark, tiny_dir, tmp
     assert len(stored.columns) == 46 and "product_description_length" not in stored.columns
     assert_matches_definition(business.monthly_kpis(spark, out_dir), "monthly_kpis", tiny_dir)
 
+    data_dir = f"{tmp_path}/data"
+    assert raw.raw_csv_to_parquet(spark, str(tmp_path), data_dir).count() == 48
+    assert_same_rows(master.master_orders_build(spark, data_dir).collect(), stored.collect())
+
 
 def test_a_new_export_replaces_the_old_one(spark, tiny_dir, tmp_path):
     rows = master.master_orders_build(spark, tiny_dir)
