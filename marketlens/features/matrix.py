@@ -31,9 +31,12 @@ class FeatureRecipe:
         return tuple(_unscaled_inputs(self.medians, self.encoder))
 
     def with_features(self, rows: DataFrame) -> DataFrame:
-        """Fill, encode and scale the rows' numeric and categorical inputs into `features`."""
+        """Fill, encode and scale the rows' numeric and categorical inputs into `features`.
+
+        If there were no train rows to learn from, all features are 0.
+        """
         scaled = self.scaler.scaled(_unscaled_inputs(self.medians, self.encoder))
-        features = array_of((f"coalesce({value}, 0)" for value in scaled.values()), "double")
+        features = array_of(scaled.values() if self.scaler.means else ["0"] * len(scaled), "double")
         return derive(self.encoder.with_rates(fill_categories(rows)), features=features)
 
 

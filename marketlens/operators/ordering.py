@@ -20,8 +20,8 @@ Order = Sequence[Column | str]
 def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, **amounts: str) -> DataFrame:
     """Add each amount's sum up to and including the row as `<name>`, and its group's as `<name>_total`.
 
-    Group keys and amounts must not be null. Rows that tie in `order` share a block, so reduce
-    heavy ties to one row first, or break them.
+    Amounts must not be null. Rows that tie in `order` share a block, so reduce heavy ties to one
+    row first, or break them.
     """
     ranged = rows.repartitionByRange(*groups, *order).withColumn(BLOCK, F.spark_partition_id())
     # Range bounds come from a sample, so the blocks are stored before they are read twice.
@@ -41,7 +41,7 @@ def running_totals_by_block(
     block_sums = aggregate(rows, *keys, **{name: f"sum({amount})" for name, amount in amounts.items()})
     # A group within one block carries nothing over, which leaves only a few rows per block.
     carried = block_sums.selectExpr(
-        *keys,
+        *(f"{key} AS {key}_carried" for key in keys),
         f"count(*) OVER ({group}) > 1 AS _spans_blocks",
         *(f"sum({name}) OVER ({group} ORDER BY {BLOCK}) - {name} AS {name}_before" for name in amounts),
         *(f"sum({name}) OVER ({group}) - {name} AS {name}_elsewhere" for name in amounts),
@@ -54,8 +54,10 @@ def running_totals_by_block(
         summed = F.expr(f"sum({amount})")
         totals.append((summed.over(so_far) + F.expr(f"coalesce({name}_before, 0)")).alias(name))
         totals.append((summed.over(whole) + F.expr(f"coalesce({name}_elsewhere, 0)")).alias(f"{name}_total"))
+    # Null-safe, or Spark would add a null filter to one side and stop sharing the input between them.
+    same_block = F.expr(" AND ".join(f"{key} <=> {key}_carried" for key in keys))
     # One block per task; hashing would put several into some tasks and none into others.
-    placed = rows.repartitionById(blocks, BLOCK).join(F.broadcast(carried), keys, "left")
+    placed = rows.repartitionById(blocks, BLOCK).join(F.broadcast(carried), same_block, "left")
     return placed.select(*(name for name in rows.columns if name != BLOCK), *totals)
 
 
