@@ -7,7 +7,7 @@ from marketlens.analytics.master import delivered, reviewed
 from marketlens.functions.expressions import aggregate, derive, project
 from marketlens.functions.measures import IS_NEGATIVE, REVENUE_TO_CENTS, REVIEW_TO_HUNDREDTHS, mean_days, percent
 from marketlens.operators.ordering import top
-from marketlens.operators.sampling import SEED, random_sample, standard_normal
+from marketlens.operators.sampling import SEED, count_copies, random_sample, standard_normal, with_draws
 from marketlens.sources.storage import materialize
 from marketlens.sources.tables import small_table
 
@@ -110,9 +110,10 @@ def same_state_advantage(master: DataFrame) -> DataFrame:
 def distance_sample(master: DataFrame, size: int = 5000, seed: int = SEED) -> DataFrame:
     """A repeatable sample of distance and review score, jittered so that a scatter plot shows density."""
     columns = ("order_id", "seller_customer_distance_km", "review_score")
-    located = materialize(reviewed(master).select(*columns)).where("seller_customer_distance_km IS NOT NULL")
+    located = materialize(count_copies(reviewed(master).select(*columns))).dropna()
+    drawn = with_draws(located, ["order_id", "review_score"], seed)
     return project(
-        random_sample(located, ["order_id", "review_score"], size, seed),
+        random_sample(drawn, size),
         *columns,
         jittered_score=f"review_score + {_JITTER_DEVIATION}D * {standard_normal(seed, 'draw')}",
     )

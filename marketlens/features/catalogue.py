@@ -34,10 +34,12 @@ FEATURE_DEFAULTS = {
     "is_weekend": 0,
 }
 NUMERIC_FEATURES = tuple(FEATURE_DEFAULTS)
-# The parts of the master table that they come from.
-NUMERIC_PARTS = ("payments", "products", "geo")
 
 ONE_HOT_FEATURE = "payment_type"
 INDICATOR_PREFIX = f"{ONE_HOT_FEATURE}_"
 TARGET_ENCODED_FEATURES = ("product_category", "customer_state", "seller_state")
 CATEGORICAL_FEATURES = (ONE_HOT_FEATURE, *TARGET_ENCODED_FEATURES)
+
+# The parts of the master table behind the numeric inputs, and behind all inputs.
+NUMERIC_PARTS = ("payments", "products", "geo")
+FEATURE_PARTS = (*NUMERIC_PARTS, "translation")

@@ -7,14 +7,15 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from marketlens.analytics.master import reviewed
+from marketlens.analytics.master import delivered, reviewed
 from marketlens.features.catalogue import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, UNKNOWN
 from marketlens.features.seller_history import SUMMED_TALLY, seller_records
 from marketlens.functions.expressions import aggregate, array_of, derive, double_array, double_literal, project, to_long
-from marketlens.functions.measures import IS_NEGATIVE
+from marketlens.functions.measures import IS_NEGATIVE, IS_SCORED
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.quantiles import exact_quantiles
-from marketlens.operators.sampling import COPIES, COPY, repeat_rows
+from marketlens.operators.sampling import COPIES, COPY, repeat_rows, with_draws
+from marketlens.operators.sizing import broadcast_if_small
 from marketlens.sources.storage import materialize
 from marketlens.sources.tables import small_table
 
@@ -48,11 +49,22 @@ class ModelInputs:
     medians: dict[str, float]
 
     @classmethod
-    def of(cls, master: DataFrame) -> Self:
+    def from_master(cls, master: DataFrame) -> Self:
+        """The inputs of a master table, which has a row per review."""
+        rows = reviewed(master)
+        return cls._from_tallies(aggregate(rows, *_input_columns(rows), **SUMMED_TALLY))
+
+    @classmethod
+    def from_orders(cls, orders: DataFrame, reviews: DataFrame) -> Self:
+        """The same from a master table without reviews; counting those first spares grouping wide rows."""
+        tallies = aggregate(reviews.where(IS_SCORED), "order_id", **SUMMED_TALLY)
+        rows = delivered(orders).selectExpr(*_input_columns(orders))
+        return cls._from_tallies(rows.join(broadcast_if_small(tallies), "order_id"))
+
+    @classmethod
+    def _from_tallies(cls, tallied_orders: DataFrame) -> Self:
         """Store the orders and seller records, and find each input's exact median over the reviews."""
-        rows = with_calendar(reviewed(master))
-        wanted = ("order_id", "order_purchase_timestamp", "seller_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
-        orders = materialize(aggregate(rows, *(name for name in wanted if name in rows.columns), **SUMMED_TALLY))
+        orders = materialize(with_calendar(tallied_orders))
         sellers = seller_records(orders)
 
         # A seller's record stands for all of the seller's reviews, so its medians need no join.
@@ -68,12 +80,11 @@ class ModelInputs:
 
     def per_review(self) -> DataFrame:
         """One row per review, with its label and without gaps."""
-        return self.filled(repeat_rows(self.per_label()).drop(COPY))
+        return self.filled(repeat_rows(self._counted_by_label()).drop(COPY))
 
-    def per_label(self) -> DataFrame:
-        """One row per order and label with the number of such reviews as its copies; not yet filled."""
-        by_label = self.orders.selectExpr("*", f"stack(2, 1, ones, 0, zeros) AS ({LABEL}, {COPIES})")
-        return by_label.drop(*SUMMED_TALLY)
+    def drawn_reviews(self, seed: int) -> DataFrame:
+        """One row per review with its label and a random `draw`, not yet filled."""
+        return with_draws(self._counted_by_label(), ["order_id", LABEL], seed)
 
     def filled(self, rows: DataFrame) -> DataFrame:
         """Give rows that derive from `orders` their seller's record, then fill all gaps."""
@@ -82,6 +93,9 @@ class ModelInputs:
         inputs |= {name: f"coalesce({name}, '{UNKNOWN}')" for name in CATEGORICAL_FEATURES if name in rows.columns}
         return project(joined, *(name for name in rows.columns if name not in (*inputs, "seller_id")), **inputs)
 
+    def _counted_by_label(self) -> DataFrame:
+        return self.orders.selectExpr("*", f"stack(2, 1, ones, 0, zeros) AS ({LABEL}, {COPIES})").drop(*SUMMED_TALLY)
+
 
 def with_calendar(orders: DataFrame) -> DataFrame:
     """Add the purchase's hour, day of week (Monday is 0), month and weekend flag."""
@@ -128,3 +142,8 @@ def approximate_percentiles(
     )
     lines = sketched.selectExpr("*", f"posexplode({array_of(map(str, percents), 'int')}) AS (place, percent)")
     return project(lines, "feature", "percent", "value_count", estimate="estimates[place]")
+
+
+def _input_columns(master: DataFrame) -> list[str]:
+    wanted = ("order_id", "order_purchase_timestamp", "seller_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+    return [name for name in wanted if name in master.columns]

@@ -11,7 +11,7 @@ from marketlens.features.inputs import IS_TRAIN, ModelInputs, fill_categories
 from marketlens.features.oversampling import synthetic_rows
 from marketlens.features.scaling import Scaler
 from marketlens.functions.expressions import array_of, derive, double_literal, project
-from marketlens.operators.sampling import FOLDS, SEED, TEST_SHARE, fold_of, stratified_split
+from marketlens.operators.sampling import FOLDS, SEED, TEST_SHARE, fold_of, stratified_split, uniform
 from marketlens.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -31,13 +31,15 @@ class FeatureRecipe:
         return tuple(_unscaled_inputs(self.medians, self.encoder))
 
     def with_features(self, rows: DataFrame) -> DataFrame:
-        """Fill, encode and scale the rows' numeric and categorical inputs into `features`.
+        """Fill, encode and scale the rows' numeric and categorical inputs into `features`."""
+        gaps = {name: f"coalesce({name}, {double_literal(median)})" for name, median in self.medians.items()}
+        return derive(self.encoder.with_rates(fill_categories(derive(rows, **gaps))), features=self.vector)
 
-        If there were no train rows to learn from, all features are 0.
-        """
+    @property
+    def vector(self) -> str:
+        """The scaled vector of a filled row that has its rates; all 0 if there were no train rows."""
         scaled = self.scaler.scaled(_unscaled_inputs(self.medians, self.encoder))
-        features = array_of(scaled.values() if self.scaler.means else ["0"] * len(scaled), "double")
-        return derive(self.encoder.with_rates(fill_categories(rows)), features=features)
+        return array_of(scaled.values() if self.scaler.means else ["0"] * len(scaled), "double")
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class FeatureMatrix:
     """Stored vectors, ready for training.
 
     `rows` has `order_id`, the label, `split`, `is_synthetic`, `features`, `fold` (null on test rows)
-    and `position`, which tells the train rows of a class apart. `sizes` counts by fold and label.
+    and a random `draw`, which tells the rows apart. `sizes` counts by fold and label.
     """
 
     rows: DataFrame
@@ -54,28 +56,25 @@ class FeatureMatrix:
 
 
 def build_feature_matrix(
-    master: DataFrame, test_share: float = TEST_SHARE, oversample: bool = True, seed: int = SEED, folds: int = FOLDS
+    inputs: ModelInputs, test_share: float = TEST_SHARE, oversample: bool = True, seed: int = SEED, folds: int = FOLDS
 ) -> FeatureMatrix:
     """Split the labelled rows, learn encodings and scaling from the train rows, and balance those."""
-    inputs = ModelInputs.of(master)
-    split = stratified_split(inputs.per_label(), LABEL, ["order_id", LABEL], test_share, folds, seed)
-    split = materialize(inputs.filled(split.drop("order_purchase_timestamp", "draw")))
-    train = split.where(IS_TRAIN)
-    encoder = CategoryEncoder.fit(train)
-    scaler = Scaler.fit(encoder.with_rates(train), _unscaled_inputs(inputs.medians, encoder))
+    split = fill_categories(stratified_split(inputs.drawn_reviews(seed), LABEL, test_share, folds))
+    encoder = CategoryEncoder.fit(split.where(IS_TRAIN))
+    encoded = materialize(inputs.filled(encoder.with_rates(split)).drop("order_purchase_timestamp"))
+    scaler = Scaler.fit(encoded.where(IS_TRAIN), _unscaled_inputs(inputs.medians, encoder))
     recipe = FeatureRecipe(inputs.medians, encoder, scaler)
 
-    columns = ("order_id", LABEL, "split", "false AS is_synthetic", "features", "fold", "position")
-    rows = materialize(recipe.with_features(split).selectExpr(*columns))
+    rows = project(encoded, "order_id", LABEL, "split", "fold", "draw", is_synthetic="false", features=recipe.vector)
     if oversample:
         added = project(
             synthetic_rows(rows.where(IS_TRAIN), seed),
             LABEL,
             "features",
-            "position",
             split="'train'",
-            is_synthetic="true",
             fold=fold_of("position", folds),
+            draw=uniform(seed, "synthetic", "position"),
+            is_synthetic="true",
         )
         rows = rows.unionByName(materialize(added), allowMissingColumns=True)
 
@@ -85,8 +84,7 @@ def build_feature_matrix(
 
 
 def _unscaled_inputs(medians: dict[str, float], encoder: CategoryEncoder) -> dict[str, str]:
-    numbers = {name: f"coalesce({name}, {double_literal(median)})" for name, median in medians.items()}
-    return numbers | encoder.indicators | {column: column for column in encoder.rate_columns}
+    return {name: name for name in medians} | encoder.indicators | {column: column for column in encoder.rate_columns}
 
 
 def _report(recipe: FeatureRecipe, sizes: dict[tuple[int | None, int], int]) -> None:

@@ -67,7 +67,7 @@ def fit_logistic(train: TrainingSet, trials: Sequence[Trial], seed: int) -> list
         return {"design": design, "labels": batch[LABEL].to_numpy(), "folds": batch["fold"].to_numpy()}
 
     partitions = partitions_for(spark, sum(train.class_sizes()))
-    blocks = checkpointed(spark, to_blocks(train.rows.repartition(partitions, "position"), pack))
+    blocks = checkpointed(spark, to_blocks(train.rows.repartition(partitions, "draw"), pack))
     try:
         for _ in range(MAX_ITERATIONS):
             moving = [model for model, descent in enumerate(descents) if not descent.is_done]

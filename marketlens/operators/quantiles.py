@@ -7,7 +7,7 @@ histograms, whose size does not depend on the number of rows, leave the executor
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -58,36 +58,49 @@ def histograms(
     return {Series(columns[place], int(group) if by else None): cells for (place, group), cells in found.items()}
 
 
-def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], by: str | None = None, weight: str = "1"
+def order_statistics(
+    rows: DataFrame,
+    columns: Sequence[str],
+    positions_of: Callable[[int], Sequence[int]],
+    by: str | None = None,
+    weight: str = "1",
 ) -> dict[Series, Quantiles]:
-    """Linearly interpolated quantiles of numeric columns, each row counting `weight` times.
+    """Each series' sorted values at the zero-based positions that `positions_of` gives for its size.
 
-    `by` is a non-null integer column with a few values, such as the review score. The rows are read
-    several times and must give the same values each time, so they should come from a stored table.
+    A row counts `weight` times. `by` is a non-null integer column with a few values, such as a label.
+    The rows are read several times and must give the same values each time, so they should be stored.
     """
     coarse = histograms(rows, columns, by, weight)
     sizes = {series: int(histogram.sizes.sum()) for series, histogram in coarse.items()}
-    places = {series: [share * (size - 1) for share in shares] for series, size in sizes.items()}
     spans = {
         (series, position): _narrow(coarse[series], position)
-        for series in coarse
-        for place in places[series]
-        for position in (math.floor(place), math.ceil(place))
+        for series, size in sizes.items()
+        for position in positions_of(size)
     }
     while unsettled := {target: span for target, span in spans.items() if span.low < span.high}:
         spans |= _look_inside(rows, unsettled, by, weight)
-
-    def value_at(series: Series, place: float) -> float:
-        below, above = spans[series, math.floor(place)].low, spans[series, math.ceil(place)].low
-        return below + (above - below) * (place % 1)
-
     return {
-        series: Quantiles(size, tuple(value_at(series, place) for place in places[series]))
+        series: Quantiles(size, tuple(spans[series, position].low for position in positions_of(size)))
         for series, size in sizes.items()
     }
 
 
+def exact_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], by: str | None = None, weight: str = "1"
+) -> dict[Series, Quantiles]:
+    """Quantiles, interpolated linearly between the two `order_statistics` around each."""
+
+    def around(size: int) -> list[int]:
+        return [rounded(share * (size - 1)) for share in shares for rounded in (math.floor, math.ceil)]
+
+    def interpolated(size: int, values: Sequence[float]) -> Quantiles:
+        bounds = zip(shares, values[::2], values[1::2], strict=True)
+        return Quantiles(size, tuple(low + (high - low) * (share * (size - 1) % 1) for share, low, high in bounds))
+
+    found = order_statistics(rows, columns, around, by, weight)
+    return {series: interpolated(*statistics) for series, statistics in found.items()}
+
+
 def _narrow(histogram: Histogram, position: int) -> _Span:
     """The cell that holds the value at a zero-based position, or that value if it is known."""
     ends = np.cumsum(histogram.sizes)

@@ -1,17 +1,19 @@
 """Random orders, splits and samples that depend only on the rows and the seed.
 
 Draws are hashes of a row's identity, so neither partitioning nor a retried task changes them.
-The identity columns must determine a row's other columns. Rows may repeat any number of times, or
-come once each with their number of `COPIES`, which saves a shuffle.
+Rows may repeat any number of times: copies are counted, and then numbered.
 """
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from marketlens.functions.expressions import aggregate, derive
+from marketlens.functions.expressions import aggregate, derive, double_literal
 from marketlens.operators.ordering import BLOCK, running_totals_by_block
-from marketlens.operators.sizing import shuffle_tasks
+from marketlens.operators.quantiles import order_statistics
+from marketlens.operators.sizing import partitions_for
 from marketlens.session import shuffle_partitions
 
 SEED = 42
@@ -53,30 +55,33 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
     return derive(first_chunks.unionByName(later_chunks), **{COPY: numbers}).drop(COPIES, "_first")
 
 
-def with_draws(rows: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
-    """Add a random `draw` to each row; copies of one row are numbered, and so draw independently."""
-    counted = rows if COPIES in rows.columns else aggregate(rows, *rows.columns, **{COPIES: "count(*)"})
-    return derive(repeat_rows(counted), draw=random_bits(seed, "order", *identity, COPY)).drop(COPY)
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their number of `COPIES`."""
+    return aggregate(rows, *rows.columns, **{COPIES: "count(*)"})
 
 
-def random_sample(rows: DataFrame, identity: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
-    """Exactly `size` rows (all if fewer), drawn uniformly without replacement, with their `draw`."""
-    drawn = with_draws(rows, identity, seed)
-    # Only the lowest draws can win. Leaving out the rest early keeps the final merge small; the
-    # margin makes falling short less likely than one in 10^30.
-    share = (2 * size + 200) / max(rows.count(), 1)
-    if share < 1:
-        drawn = drawn.where(f"draw < {int(share * 2**64) - 2**63}L")
-    return drawn.orderBy("draw").limit(size)
+def with_draws(counted: DataFrame, identity: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Repeat counted rows and give every copy its own uniform `draw`.
 
+    The identity columns must tell the counted rows apart.
+    """
+    return derive(repeat_rows(counted), draw=uniform(seed, "order", *identity, COPY)).drop(COPY)
+
+
+def random_sample(drawn: DataFrame, size: int) -> DataFrame:
+    """The `size` rows with the lowest draws, or all if there are fewer: a uniform sample."""
+    # Leaving out the hopeless rows early keeps the final merge small. The margin makes falling
+    # short less likely than one in 10^30.
+    hopeful = drawn.where(f"draw < {(2 * size + 200) / max(drawn.count(), 1)}D")
+    return hopeful.orderBy("draw").limit(size)
 
-def shuffled_positions(rows: DataFrame, label: str, identity: Sequence[str], seed: int = SEED) -> DataFrame:
-    """Number each class's rows from 1 in random order as `position`; `position_total` is its size."""
-    # Draws are uniform, so their leading bits cut the order into blocks of even size.
-    blocks = shuffle_tasks(rows)
-    block = f"int(shiftright((shiftright(draw, 32) + {2**31}) * {blocks}, 32))"
-    blocked = derive(with_draws(rows, identity, seed), **{BLOCK: block})
-    return running_totals_by_block(blocked, blocks, [label], ["draw", *identity], position="1")
+
+def with_positions(drawn: DataFrame, size: int, highest_draw: float) -> DataFrame:
+    """Number the `size` rows from 1 as `position`, in the random order of their draws."""
+    # Draws are uniform, so equal ranges of them are blocks of even size.
+    blocks = partitions_for(drawn.sparkSession, size)
+    blocked = derive(drawn, **{BLOCK: f"least(int(draw / {highest_draw}D * {blocks}), {blocks - 1})"})
+    return running_totals_by_block(blocked, blocks, [], ["draw"], position="1").drop("position_total")
 
 
 def fold_of(position: str, folds: int) -> str:
@@ -84,25 +89,26 @@ def fold_of(position: str, folds: int) -> str:
     return f"int(({position} - 1) % {folds} + 1)"
 
 
-def stratified_split(
-    rows: DataFrame,
-    label: str,
-    identity: Sequence[str],
-    test_share: float = TEST_SHARE,
-    folds: int = FOLDS,
-    seed: int = SEED,
-) -> DataFrame:
-    """Add `split`, `fold` and `position`, keeping the class balance exactly.
+def stratified_split(drawn: DataFrame, label: str, test_share: float = TEST_SHARE, folds: int = FOLDS) -> DataFrame:
+    """Add `split` and `fold`, keeping the class balance exactly.
 
-    Of each class the test share, rounded up, is 'test' and has no fold. The 'train' rows hold the
-    class's first positions, and are dealt into folds whose sizes differ by at most one.
+    Of each class the test share, rounded up, is 'test' and has no fold. The 'train' rows form folds
+    of the sizes that `fold_of` would deal. Only the draws at the cuts are sought; no row is shuffled.
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
-    # Decimal arithmetic, because in binary 15 * 0.2 lies just above 3.
-    is_train = f"position <= position_total - ceil(position_total * {test_share:.12f}BD)"
-    return derive(
-        shuffled_positions(rows, label, identity, seed),
-        split=f"if({is_train}, 'train', 'test')",
-        fold=f"if({is_train}, {fold_of('position', folds)}, NULL)",
-    ).drop("position_total")
+
+    def part_starts(size: int) -> list[int]:
+        """Where each fold after the first begins, and then the test rows, as far as there are rows."""
+        # Exact arithmetic, because in binary 15 * 0.2 lies just above 3.
+        per_fold, extra = divmod(size - math.ceil(size * Fraction(str(test_share))), folds)
+        starts = (fold * per_fold + min(fold, extra) for fold in range(1, folds + 1))
+        return [start for start in starts if start < size]
+
+    passed_cuts = (
+        f"int({label} = {series.group} AND draw >= {double_literal(cut)})"
+        for series, cuts in order_statistics(drawn, ["draw"], part_starts, by=label).items()
+        for cut in cuts.values
+    )
+    with_fold = derive(drawn, fold=f"nullif({' + '.join(['1', *passed_cuts])}, {folds + 1})")
+    return derive(with_fold, split="if(fold IS NULL, 'test', 'train')")

@@ -5,8 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import shuffle_partitions
-
 _MIN_TASK_BYTES = 128 * 2**10
 _SPLIT_BYTES = 128 * 2**20
 _MIN_PARTITION_ROWS = 10_000
@@ -42,11 +40,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """Partitions for a shuffle that Spark will not merge afterwards: the session's, or fewer for little data."""
-    return max(1, min(shuffle_partitions(rows.sparkSession), input_bytes(rows) // (4 * _MIN_TASK_BYTES)))
-
-
 def partitions_for(spark: SparkSession, rows: int, cores: int | None = None) -> int:
     """Partitions for a known number of rows: one per core, unless tasks would be tiny or too large."""
     cores = cores or spark.sparkContext.defaultParallelism

@@ -4,11 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.analytics.master import PARTS, delivered, reviewed
+from marketlens.analytics.master import delivered, reviewed
 from marketlens.features import inputs, seller_history
 from marketlens.features.catalogue import LABEL, NUMERIC_PARTS, ONE_HOT_FEATURE, TARGET_ENCODED_FEATURES
 from marketlens.features.encoding import CategoryEncoder
-from marketlens.features.inputs import IS_TRAIN, TRAIN_BEFORE, ModelInputs
+from marketlens.features.inputs import IS_TRAIN, TRAIN_BEFORE
 from marketlens.features.matrix import build_feature_matrix
 from marketlens.features.oversampling import synthetic_rows
 from marketlens.features.scaling import Scaler
@@ -18,7 +18,7 @@ from marketlens.models.store import feature_table
 from marketlens.operators import sampling
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.sampling import SEED, TEST_SHARE
-from marketlens.plans.inputs import load_master, load_orders, output_folder
+from marketlens.plans.inputs import load_master, load_model_inputs, load_orders, output_folder
 from marketlens.sources.storage import materialize, publish
 from marketlens.sources.tables import read_table
 
@@ -34,9 +34,9 @@ def feature_matrix_build(
     seed: int = SEED,
 ) -> DataFrame:
     """Return scaled train and test vectors, and store the ordered names of their positions."""
-    matrix = build_feature_matrix(load_master(spark, data_dir, *PARTS), test_share, oversample, seed)
+    matrix = build_feature_matrix(load_model_inputs(spark, data_dir), test_share, oversample, seed)
     publish(feature_table(spark, matrix.recipe), f"{output_folder(spark, out_dir, 'feature_matrix_build')}/features")
-    return matrix.rows.drop("fold", "position")
+    return matrix.rows.drop("fold", "draw")
 
 
 def labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def seller_history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27 numeric and four categorical inputs, with gaps filled by medians and 'unknown'."""
-    return ModelInputs.of(load_master(spark, data_dir, *PARTS)).per_review().drop("order_purchase_timestamp")
+    return load_model_inputs(spark, data_dir).per_review().drop("order_purchase_timestamp")
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +77,9 @@ def stratified_split(spark: SparkSession, data_dir: str, test_share: float = TES
     reviews = read_table(spark, data_dir, "order_reviews").where(IS_SCORED)
     labels = project(reviews, "order_id", "review_id", **{LABEL: f"int({IS_NEGATIVE})"})
     orders = delivered(read_table(spark, data_dir, "market_orders")).select("order_id")
-    rows = lookup_join(labels, orders, "order_id", how="inner")
-    split = sampling.stratified_split(rows, LABEL, rows.columns, test_share, seed=seed)
-    return split.select("order_id", "review_id", LABEL, "split", "fold")
+    counted = materialize(sampling.count_copies(lookup_join(labels, orders, "order_id", how="inner")))
+    drawn = sampling.with_draws(counted, labels.columns, seed)
+    return sampling.stratified_split(drawn, LABEL, test_share).select("order_id", "review_id", LABEL, "split", "fold")
 
 
 def payment_one_hot(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
@@ -104,7 +104,7 @@ def target_encoding(spark: SparkSession, data_dir: str, train_before: str = TRAI
 
 def feature_scaling(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE) -> DataFrame:
     """The numeric inputs standardised by the rows purchased before the cut-off date."""
-    model_inputs = ModelInputs.of(load_master(spark, data_dir, *NUMERIC_PARTS))
+    model_inputs = load_model_inputs(spark, data_dir, NUMERIC_PARTS)
     rows = inputs.split_by_date(model_inputs.per_review(), train_before)
     numbers = {name: name for name in model_inputs.medians}
     return project(rows, "order_id", LABEL, "split", **Scaler.fit(rows.where(IS_TRAIN), numbers).scaled(numbers))
@@ -114,9 +114,9 @@ def minority_oversampling(
     spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE, seed: int = SEED
 ) -> DataFrame:
     """The synthetic rows that would balance the classes of the scaled training rows."""
-    model_inputs = ModelInputs.of(load_master(spark, data_dir, *NUMERIC_PARTS))
-    counted = inputs.split_by_date(model_inputs.per_label(), train_before).where(IS_TRAIN)
-    train = materialize(model_inputs.filled(sampling.shuffled_positions(counted, LABEL, ["order_id", LABEL], seed)))
+    model_inputs = load_model_inputs(spark, data_dir, NUMERIC_PARTS)
+    drawn = inputs.split_by_date(model_inputs.drawn_reviews(seed), train_before)
+    train = materialize(model_inputs.filled(drawn.where(IS_TRAIN)))
     numbers = {name: name for name in model_inputs.medians}
     vectors = derive(train, features=array_of(Scaler.fit(train, numbers).scaled(numbers).values(), "double"))
     return synthetic_rows(vectors, seed).drop("position")

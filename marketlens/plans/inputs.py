@@ -1,12 +1,15 @@
 """Inputs and output folders that many jobs share."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.analytics.master import build_master
+from marketlens.features.catalogue import FEATURE_PARTS
+from marketlens.features.inputs import ModelInputs
 from marketlens.sources.storage import find_version, fresh_folder
-from marketlens.sources.tables import TableFolder
+from marketlens.sources.tables import TableFolder, read_table
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +29,13 @@ def load_orders(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
     return build_master(TableFolder(spark, data_dir), parts)
 
 
+def load_model_inputs(spark: SparkSession, data_dir: str, parts: Collection[str] = FEATURE_PARTS) -> ModelInputs:
+    """The model inputs, from the master table stored in the folder or else from its raw tables."""
+    if find_version(spark, f"{data_dir}/{MASTER_TABLE}"):
+        return ModelInputs.from_master(load_master(spark, data_dir))
+    return ModelInputs.from_orders(load_orders(spark, data_dir, *parts), read_table(spark, data_dir, "order_reviews"))
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """The folder for a job's tables: the given one, or a new one in the shared folder."""
     folder = out_dir or fresh_folder(spark, job)

@@ -20,8 +20,8 @@ from marketlens.models import attributions, dependence, metrics
 from marketlens.models.risk_model import RiskModel, with_probability
 from marketlens.models.store import BEST_MODEL, LINEAR_MODEL, is_location, load_all_models, read_models, split_counts
 from marketlens.operators.joins import lookup_join
-from marketlens.operators.sampling import SEED, random_sample
-from marketlens.plans.inputs import load_master, output_folder
+from marketlens.operators.sampling import SEED, random_sample, uniform
+from marketlens.plans.inputs import load_master, load_model_inputs, output_folder
 from marketlens.scoring.orders import OrderScorer, awaiting_review
 from marketlens.session import run_together
 from marketlens.sources.storage import current_version, materialize, publish, publish_all
@@ -112,13 +112,11 @@ def model_agnostic_attributions(
     """Estimated contributions to every saved model's probability, for sampled orders against a background."""
     models = load_all_models(spark, data_dir)
     orders = materialize(_reviewed_orders(spark, data_dir))
-    sample, background = run_together(
-        spark,
-        [
-            lambda: materialize(random_sample(orders, ["order_id"], size, seed)),
-            lambda: materialize(random_sample(orders, ["order_id"], background_size, seed + 1)),
-        ],
-    )
+
+    def sampled(purpose: str, count: int) -> DataFrame:
+        return materialize(random_sample(derive(orders, draw=uniform(seed, purpose, "order_id")), count))
+
+    sample, background = sampled("explained", size), sampled("background", background_size)
 
     def explained(name: str, scorer: OrderScorer) -> DataFrame:
         cases = scorer.with_inputs(sample), scorer.with_inputs(background)
@@ -152,7 +150,9 @@ def model_findings_report(
     """
     scorer = OrderScorer.load(spark, data_dir, model_name)
     rows = materialize(reviewed(load_master(spark, data_dir, *scorer.master_parts)).drop("review_comment_message"))
-    inputs, worst_sellers = run_together(spark, [lambda: ModelInputs.of(rows), lambda: worst_seller_share(rows, [0])])
+    inputs, worst_sellers = run_together(
+        spark, [lambda: ModelInputs.from_master(rows), lambda: worst_seller_share(rows, [0])]
+    )
     orders, model = scorer.with_inputs(materialize(inputs.per_order())), scorer.model
     outcomes = derive(with_probability(orders, model), probability="round(probability, 4)")
     stored = publish_all(
@@ -174,7 +174,7 @@ def model_findings_report(
 
 
 def _reviewed_orders(spark: SparkSession, data_dir: str, parts: Sequence[str] = NUMERIC_PARTS) -> DataFrame:
-    return ModelInputs.of(load_master(spark, data_dir, *parts)).per_order()
+    return load_model_inputs(spark, data_dir, parts).per_order()
 
 
 def _orders_and_model(spark: SparkSession, data_dir: str, model_name: str) -> tuple[DataFrame, RiskModel]:

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
-from marketlens.features.catalogue import INDICATOR_PREFIX, NUMERIC_PARTS, ONE_HOT_FEATURE
+from marketlens.features.catalogue import FEATURE_PARTS, INDICATOR_PREFIX, NUMERIC_PARTS, ONE_HOT_FEATURE
 from marketlens.features.encoding import CategoryEncoder
 from marketlens.features.inputs import fill_categories
 from marketlens.functions.expressions import array_of, derive, double_literal, project, text_literal
@@ -35,7 +35,7 @@ class OrderScorer:
     @property
     def master_parts(self) -> tuple[str, ...]:
         """The parts of the master table that the inputs come from."""
-        return (*NUMERIC_PARTS, "translation") if self.encoder else NUMERIC_PARTS
+        return FEATURE_PARTS if self.encoder else NUMERIC_PARTS
 
     def with_inputs(self, orders: DataFrame) -> DataFrame:
         """Add `features` in the model's order: the column of that name, or else the input's default."""

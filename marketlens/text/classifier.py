@@ -14,7 +14,7 @@ from marketlens.functions.risk import DECISION_THRESHOLD
 from marketlens.models import metrics
 from marketlens.models.logistic import MAX_ITERATIONS, prior_log_odds
 from marketlens.models.risk_model import RiskModel
-from marketlens.operators.sampling import SEED, stratified_split
+from marketlens.operators.sampling import SEED, count_copies, stratified_split, with_draws
 from marketlens.operators.sizing import partitions_for
 from marketlens.sources.storage import materialize
 from marketlens.sources.tables import small_table
@@ -36,7 +36,7 @@ class TextClassifier:
     def fit(cls, documents: DataFrame, seed: int = SEED) -> Self:
         """Take the vocabulary from all documents, and the coefficients from four fifths of each class."""
         labelled = project(documents, "review_id", "order_id", "clean_text", **{_LABEL: f"int({IS_NEGATIVE})"})
-        split = materialize(stratified_split(labelled, _LABEL, labelled.columns, seed=seed))
+        split = stratified_split(materialize(with_draws(count_copies(labelled), labelled.columns, seed)), _LABEL)
         sizes = {(side, label): size for side, label, size in split.groupBy("split", _LABEL).count().collect()}
         vocabulary = phrase_vocabulary(split, sum(sizes.values()))
 

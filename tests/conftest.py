@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from marketlens.session import build_session
+from marketlens.session import local_session
 from tests import awkward_data
 
 # Plans as for tables too large to broadcast or to merge into one partition, in a zone with clock changes.
@@ -20,13 +20,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.log.level": "ERROR",
-    }
-    session = build_session("local[*]", settings)
+    session = local_session(cores=8)
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session

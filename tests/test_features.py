@@ -9,15 +9,17 @@ import pytest
 
 from marketlens.analytics.master import PARTS
 from marketlens.features.catalogue import LABEL, NUMERIC_FEATURES, TARGET_ENCODED_FEATURES
+from marketlens.features.inputs import ModelInputs
 from marketlens.features.matrix import build_feature_matrix
 from marketlens.features.oversampling import synthetic_rows
 from marketlens.features.scaling import Scaler
 from marketlens.plans import features as jobs
 from marketlens.plans.inputs import load_master
+from marketlens.plans.master import master_orders_build
 from marketlens.sources.storage import read_published
 from marketlens.sources.tables import small_table
 from tests.brute_force import defined, pairwise_distances
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_definition, assert_same_rows
 from tests.conftest import session_settings
 
 
@@ -48,12 +50,17 @@ def test_matrix_is_learned_from_real_train_rows_only(spark, awkward_dir, tmp_pat
 
 def test_matrix_skips_inputs_that_the_master_lacks(spark, tiny_dir):
     master = load_master(spark, tiny_dir, *PARTS).drop("product_description_length", "seller_state", "payment_type")
-    matrix = build_feature_matrix(master, test_share=0.5, oversample=False)
+    matrix = build_feature_matrix(ModelInputs.from_master(master), test_share=0.5, oversample=False)
     names = matrix.recipe.feature_names
     assert len(names) == len(matrix.rows.first().features) == 28
     assert "product_description_length" not in names and names[-1] == "customer_state_encoded"
 
 
+def test_a_stored_master_table_gives_the_same_inputs(spark, awkward_dir, tmp_path):
+    master_orders_build(spark, awkward_dir, str(tmp_path))
+    assert_matches_definition(jobs.filled_features(spark, str(tmp_path)), "filled_features", awkward_dir)
+
+
 def test_split_covers_every_labelled_review(spark, awkward_dir):
     split, rows = jobs.stratified_split(spark, awkward_dir).toPandas(), defined("labelled_orders", awkward_dir)
     pd.testing.assert_series_equal(split.groupby(["order_id", LABEL]).size(), rows.groupby(["order_id", LABEL]).size())
@@ -82,8 +89,8 @@ def test_synthetic_rows_lie_between_close_neighbours(spark, small_dir):
 
 @pytest.mark.parametrize(("zeros", "ones", "added"), [(5, 1, {}), (5, 0, {}), (3, 3, {}), (2, 6, {0: 4})])
 def test_only_a_smaller_class_of_two_or_more_grows(spark, zeros, ones, added):
-    rows = [(f"{label}-{n}", label, [float(n)], n + 1) for label, size in enumerate((zeros, ones)) for n in range(size)]
-    train = small_table(spark, rows, f"order_id string, {LABEL} int, features array<double>, position bigint")
+    rows = [(f"{label}-{n}", label, [float(n)], n / 9) for label, size in enumerate((zeros, ones)) for n in range(size)]
+    train = small_table(spark, rows, f"order_id string, {LABEL} int, features array<double>, draw double")
     assert Counter(row[LABEL] for row in synthetic_rows(train).collect()) == added
 
 

@@ -109,7 +109,7 @@ def test_split_is_exact_repeatable_and_treats_copies_as_rows(spark):
     rows = spark.range(36_015).selectExpr("if(id < 25000, 0, id) AS name", "int(id >= 36000) AS label")
 
     def draw(rows, seed):
-        split = sampling.stratified_split(rows, "label", ["name"], seed=seed)
+        split = sampling.stratified_split(sampling.with_draws(sampling.count_copies(rows), ["name"], seed), "label")
         return Counter(map(tuple, split.select("name", "label", "fold").collect()))
 
     drawn = draw(rows, 42)
@@ -123,13 +123,29 @@ def test_split_is_exact_repeatable_and_treats_copies_as_rows(spark):
         assert draw(rows.orderBy(F.desc("name")), 42) == drawn
 
 
+@pytest.mark.parametrize(
+    ("size", "test_share", "folds"),
+    [(1, 0.2, [None]), (4, 0.2, [1, 2, 3, None]), (7, 0, [1, 1, 2, 2, 3, 4, 5]), (2, 1, [None, None])],
+)
+def test_split_of_a_tiny_class(spark, size, test_share, folds):
+    drawn = spark.range(size).selectExpr("0 AS label", "id / 10 AS draw")
+    assert [row.fold for row in sampling.stratified_split(drawn, "label", test_share).collect()] == folds
+
+
+def test_positions_follow_the_draws_across_blocks(spark):
+    drawn = spark.range(45_000).selectExpr(f"0.8 * {sampling.uniform(1, 'test', 'id')} AS draw")
+    numbered = sampling.with_positions(drawn, 45_000, 0.8).toPandas().sort_values("draw")
+    assert numbered.position.tolist() == list(range(1, 45_001))
+
+
 def test_sample_is_uniform_and_noise_is_normal(spark):
-    sample = sampling.random_sample(spark.range(50_000), ["id"], 4000)
+    drawn = sampling.with_draws(sampling.count_copies(spark.range(50_000)), ["id"])
+    sample = sampling.random_sample(drawn, 4000)
     ids, noise = np.array(sample.selectExpr("id", sampling.standard_normal(1, "draw")).collect()).T
     assert len(set(ids)) == 4000
     assert np.histogram(ids, 5)[0] == pytest.approx([800] * 5, abs=100)
     assert (noise.mean(), noise.std()) == pytest.approx((0, 1), abs=0.06)
-    assert sampling.random_sample(spark.range(30), ["id"], 4000).count() == 30
+    assert sampling.random_sample(drawn.where("id < 30"), 4000).count() == 30
 
 
 def find_neighbours(spark, points, **options):
