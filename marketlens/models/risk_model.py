@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,17 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
 
 
+class Node(NamedTuple):
+    """One node of a `Tree`."""
+
+    feature: int
+    threshold: float | None
+    left: int | None
+    right: int | None
+    value: float | None
+    cover: int
+
+
 @dataclass(frozen=True, eq=False)
 class Tree:
     """A decision tree as arrays indexed by node, with the root at 0.
@@ -39,6 +50,22 @@ class Tree:
     value: np.ndarray
     cover: np.ndarray
 
+    @classmethod
+    def from_nodes(cls, nodes: Mapping[int, Node]) -> Self:
+        """Build the tree whose root has the id 0, keeping only the nodes that it leads to."""
+        reached, renumbered = [nodes[0]], []
+        for node in reached:
+            if node.feature == LEAF:
+                renumbered.append(node._replace(threshold=0.0, left=LEAF, right=LEAF))
+            else:
+                renumbered.append(node._replace(left=len(reached), right=len(reached) + 1, value=0.0))
+                reached += [nodes[node.left], nodes[node.right]]
+        return cls(*map(np.array, zip(*renumbered, strict=True)))
+
+    def nodes(self) -> list[Node]:
+        """The nodes in the order of their ids."""
+        return list(map(Node, *(getattr(self, field).tolist() for field in Node._fields)))
+
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The leaf value of each row; `columns` holds one array of values per feature."""
         return self.value.take(self.leaves_of(columns))

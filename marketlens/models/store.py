@@ -1,10 +1,10 @@
 """Models as table rows, and trained models saved together with their feature recipe."""
 
+from collections import defaultdict
 from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from marketlens.features.encoding import CategoryEncoder
 from marketlens.features.matrix import FeatureRecipe
 from marketlens.features.scaling import Scaler
 from marketlens.functions.expressions import aggregate
-from marketlens.models.risk_model import LEAF, RiskModel, Tree
+from marketlens.models.risk_model import LEAF, Node, RiskModel, Tree
 from marketlens.operators.ordering import top
 from marketlens.session import run_together
 from marketlens.sources.schemas import TABLES, ddl
@@ -87,42 +87,24 @@ def load_all_models(spark: SparkSession, folder: str) -> dict[str, RiskModel]:
 
 def model_row(spark: SparkSession, name: str, model: RiskModel) -> DataFrame:
     """The model as one row of a `saved_models` table."""
-    nodes = [
-        (number, node, None, None, None, None, value, cover)
-        if feature == LEAF
-        else (number, node, model.feature_names[feature], threshold, left, right, None, cover)
-        for number, tree in enumerate(model.trees)
-        for node, (feature, threshold, left, right, value, cover) in enumerate(
-            zip(tree.feature, tree.threshold, tree.left, tree.right, tree.value, tree.cover, strict=True)
-        )
-    ]
+
+    def stored(node: Node) -> tuple:
+        if node.feature == LEAF:
+            return None, None, None, None, node.value, node.cover
+        return model.feature_names[node.feature], node.threshold, node.left, node.right, None, node.cover
+
+    trees = enumerate(model.trees)
+    nodes = [(number, place, *stored(node)) for number, tree in trees for place, node in enumerate(tree.nodes())]
     row = (name, model.feature_names, model.intercept, model.coefficients, nodes, model.link)
     return small_table(spark, [row], _MODEL_COLUMNS)
 
 
-def trees_from_nodes(nodes: pd.DataFrame) -> tuple[Tree, ...]:
-    """Build trees from one row per node, keeping only the nodes that a root leads to.
-
-    The columns are `tree`, `node`, and the fields of `Tree` with children given by `node`.
-    """
-    trees = []
-    for _, rows in nodes.groupby("tree"):
-        children = {row.node: (row.left, row.right) for row in rows[rows.feature != LEAF].itertuples()}
-        reached = [0]
-        for node in reached:
-            reached.extend(children.get(node, ()))
-        rows = rows.set_index("node").loc[reached]
-        trees.append(
-            Tree(
-                feature=rows.feature.to_numpy(np.int32),
-                threshold=rows.threshold.to_numpy(float),
-                left=rows.index.get_indexer(rows.left),
-                right=rows.index.get_indexer(rows.right),
-                value=rows.value.to_numpy(float),
-                cover=rows.cover.to_numpy(np.int64),
-            )
-        )
-    return tuple(trees)
+def trees_from_nodes(nodes: pa.Table) -> tuple[Tree, ...]:
+    """Build trees from one row per node: its tree's number, its id, and the fields of `Node`."""
+    trees = defaultdict(dict)
+    for tree, node, *fields in zip(*nodes.to_pydict().values(), strict=True):
+        trees[tree][node] = Node(*fields)
+    return tuple(Tree.from_nodes(trees[number]) for number in sorted(trees))
 
 
 def split_counts(models: DataFrame, name: str = BEST_MODEL, count: int = 15) -> DataFrame:
@@ -173,8 +155,7 @@ def load_trained(spark: SparkSession, location: str) -> TrainedModel:
 def _model_from_row(row: pa.Table) -> RiskModel:
     fields = row.drop_columns("nodes").to_pylist()[0]
     names = tuple(fields["feature_names"])
-    nodes = pa.RecordBatch.from_struct_array(row["nodes"][0].values).to_pandas()
-    nodes = nodes.rename(columns={"left_node": "left", "right_node": "right", "leaf_value": "value"})
-    nodes["feature"] = [LEAF if name is None else names.index(name) for name in nodes.feature]
-    trees = trees_from_nodes(nodes)
+    nodes = pa.Table.from_struct_array(row["nodes"][0].values)
+    features = [LEAF if name is None else names.index(name) for name in nodes["feature"].to_pylist()]
+    trees = trees_from_nodes(nodes.set_column(nodes.column_names.index("feature"), "feature", [features]))
     return RiskModel(names, fields["intercept"], tuple(fields["coefficients"]), trees, fields["link"] or "logit")

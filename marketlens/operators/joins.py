@@ -25,11 +25,9 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     fraction = min(1.0, max(partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1), 1e-4))
     sample = rows.select(key).sample(fraction=fraction, seed=0)
     counts = sample.rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("size")).take(_MAX_HOT_KEYS + 1)
-    if not largest:
-        return []
-    limit = max(largest[0].size / (4 * partitions), _MIN_HOT_KEY_ROWS)
-    return [row[key] for row in largest[1:] if row.size > limit]
+    frequent = counts.where(f"size > {_MIN_HOT_KEY_ROWS}")
+    largest = frequent.orderBy(F.desc("is_total"), F.desc("size")).take(_MAX_HOT_KEYS + 1)
+    return [row[key] for row in largest[1:] if row.size > largest[0].size / (4 * partitions)]
 
 
 def lookup_join(

@@ -45,9 +45,10 @@ class Vocabulary:
             uses, "term", documents="count_if(place < distinct_count)", occurrences="count_if(place >= distinct_count)"
         )
         eligible = counted.where(f"documents BETWEEN {min_documents} AND {MAX_DOCUMENT_SHARE} * {total}")
-        chosen = eligible.orderBy(F.desc("occurrences"), "term").take(size)
-        idf = (math.log((1 + total) / (1 + row.documents)) + 1 for row in chosen)
-        return cls(tuple(row.term for row in chosen), tuple(idf), with_pairs)
+        # Fetched through Arrow, the partitions' short lists are merged on an executor first.
+        chosen = eligible.orderBy(F.desc("occurrences"), "term").limit(size).toArrow().to_pydict()
+        idf = (math.log((1 + total) / (1 + count)) + 1 for count in chosen["documents"])
+        return cls(tuple(chosen["term"]), tuple(idf), with_pairs)
 
     def with_vectors(self, documents: DataFrame) -> DataFrame:
         """Add the sparse vectors `counts` and `features`, the latter of length 1 unless it is all zero."""

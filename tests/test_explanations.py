@@ -3,14 +3,13 @@
 import itertools
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from marketlens.features.catalogue import FEATURE_DEFAULTS
 from marketlens.models import dependence
-from marketlens.models.risk_model import LEAF, RiskModel
+from marketlens.models.risk_model import LEAF, Node, RiskModel, Tree
 from marketlens.models.shapley import sampled_contributions, tree_explainer
-from marketlens.models.store import load_model, model_row, trees_from_nodes
+from marketlens.models.store import load_model, model_row
 from marketlens.plans import order_risk as jobs
 from marketlens.sources.storage import read_published
 from tests.brute_force import SavedModel, defined, tier
@@ -38,14 +37,15 @@ def attributions(spark, awkward_dir):
 
 
 def random_tree(random, depth, width):
-    nodes = pd.DataFrame({"tree": 0, "node": range(2 ** (depth + 1) - 1)})
-    is_leaf, cover = nodes.node >= 2**depth - 1, random.integers(1, 50, len(nodes))
-    for node in nodes.node[~is_leaf][::-1]:
-        cover[node] = cover[2 * node + 1] + cover[2 * node + 2]
-    feature = np.where(is_leaf, LEAF, random.integers(0, width, len(nodes)))
-    threshold, value = random.normal(size=(2, len(nodes)))
-    children = {"left": 2 * nodes.node + 1, "right": 2 * nodes.node + 2}
-    return trees_from_nodes(nodes.assign(feature=feature, threshold=threshold, value=value, cover=cover, **children))[0]
+    nodes = {}
+    for node in reversed(range(2 ** (depth + 1) - 1)):
+        left, right = 2 * node + 1, 2 * node + 2
+        if left in nodes:
+            cover = nodes[left].cover + nodes[right].cover
+            nodes[node] = Node(random.integers(width), random.normal(), left, right, None, cover)
+        else:
+            nodes[node] = Node(LEAF, None, None, None, random.normal(), random.integers(1, 50))
+    return Tree.from_nodes(nodes)
 
 
 def test_tree_attributions_are_the_exact_shapley_values(model, inputs, attributions):
