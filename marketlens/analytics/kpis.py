@@ -4,6 +4,7 @@ Measures run over master rows, so an order with two reviews counts twice unless
 """
 
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -191,7 +192,7 @@ def correlations(master: DataFrame, columns: Sequence[str] = CORRELATED_MEASURES
         master.sparkSession,
         [(later, earlier, coefficients.get((later, earlier)), size) for earlier, later in pairs],
         "column_a string, column_b string, correlation double, row_count bigint",
-    )
+    ).replace(math.nan, None, ["correlation"])
 
 
 def _with_purchase_time(master: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The master table: every order with its customer, items, payments, reviews, product and seller.
 
 Lookups on keys that can be hot (customer, product, seller, zip) happen on narrow branches. The
-branches then meet in one partitioning by order, so the wide rows are never shuffled.
+branches then meet in one partitioning by order, so the wide rows are not shuffled again unless an
+order has so many reviews that they must be spread.
 """
 
 from collections.abc import Collection
