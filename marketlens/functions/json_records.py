@@ -8,7 +8,7 @@ The functions below take and return such marked objects; `numeric_fields` remove
 
 from collections.abc import Iterable
 
-from marketlens.functions.expressions import text_array, text_literal
+from marketlens.functions.expressions import text_literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -38,7 +38,8 @@ def numeric_fields(marked_object: str, names: Iterable[str]) -> str:
 
     Numeric means a finite number, true, false, or a string that holds a finite decimal number.
     """
-    present = f"array_intersect(map_keys({marked_object}), {text_array(f' {name}' for name in names)})"
+    wanted = ", ".join(text_literal(f" {name}") for name in names)
+    present = f"array_distinct(filter(map_keys({marked_object}), name -> name IN ({wanted})))"
     entries = f"transform({present}, name -> struct(substr(name, 2), {_last_value(marked_object, 'name')}))"
     number = f"""CASE WHEN raw = 'true' THEN 1D
                       WHEN raw = 'false' THEN 0D

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import neighbours, sampling
+from marketlens.operators.distances import closest, nearly_closest
 from marketlens.operators.joins import fan_out_join, hot_keys, lookup_join
 from marketlens.operators.matrices import sum_over_blocks
 from marketlens.operators.ordering import running_totals, top_per_group
@@ -169,6 +170,15 @@ def test_neighbours_reach_the_recall_with_many_cells_tiles_and_copies(spark, mon
     assert is_true[~is_copy].mean() >= 0.94
 
 
+def test_a_large_tile_is_searched_through_its_own_cells():
+    random = np.random.default_rng(9)
+    points, seekers = (random.normal(size=(size, 10)).astype(np.float32) for size in (30_000, 2000))
+    (found, distances), (exact, _) = nearly_closest(seekers, points, 6), closest(seekers, points, 6)
+    assert 0.95 < np.mean([len(set(row) & set(true)) / 6 for row, true in zip(found, exact, strict=True)]) < 1
+    assert all(len(set(row)) == 6 for row in found)
+    np.testing.assert_allclose(distances, np.square(points[found] - seekers[:, None]).sum(axis=2), atol=1e-4)
+
+
 def test_neighbours_are_all_other_points_when_there_are_few(spark):
     found = find_neighbours(spark, np.array([[0.0], [1.0], [5.0]]))
     assert found.tolist() == [[1, 2], [0, 2], [1, 0]]

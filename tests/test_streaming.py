@@ -11,19 +11,26 @@ from pyspark.errors import StreamingQueryException
 from marketlens.models.store import load_model
 from marketlens.plans import streams
 from marketlens.plans import requests as batch_jobs
+from marketlens.plans.inputs import load_orders
+from marketlens.sources.schemas import TABLES
 from marketlens.sources.tables import read_table, small_table
 from marketlens.streaming import requests
+from marketlens.streaming.reviews import SELLER_RECORD_COLUMNS, start_seller_records
+from marketlens.streaming.runner import read_table_stream
 from marketlens.streaming.upserts import UpsertTable
 from tests.compare import assert_matches_definition, assert_same_rows
 
 
 def arrivals(source_dir: str, table: str, folder: Path, parts: int = 2):
     """Copy the data folder, and add the table's rows to it in shuffled parts, yielding after each."""
-    shutil.copytree(source_dir, folder, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    folder.mkdir()
+    for name in TABLES.keys() - {table}:
+        shutil.copyfile(f"{source_dir}/{name}.parquet", folder / f"{name}.parquet")
     rows, inbox = pq.read_table(f"{source_dir}/{table}.parquet"), folder / f"{table}.parquet"
     inbox.mkdir()
     for number, part in enumerate(np.array_split(np.random.default_rng(6).permutation(len(rows)), parts)):
-        pq.write_table(rows.take(part), inbox / f"arrival-{number}.parquet")
+        pq.write_table(rows.take(part), folder / "unfinished")
+        (folder / "unfinished").rename(inbox / f"arrival-{number}.parquet")
         yield str(folder)
 
 
@@ -81,6 +88,20 @@ def test_requests_are_scored_once_and_routed(spark, awkward_dir, tmp_path):
     assert quarantine.count() == result.where("failed").count() + malformed
 
 
+def test_a_polling_stream_picks_up_new_files(spark, tiny_dir, tmp_path):
+    parts = arrivals(tiny_dir, "order_reviews", tmp_path / "data")
+    data_dir, table = next(parts), UpsertTable(spark, f"{tmp_path}/out", ["seller_id"], snapshot_every=1)
+    stream, orders = read_table_stream(spark, data_dir, "order_reviews"), load_orders(spark, data_dir, "items")
+    query = start_seller_records(stream, orders, table, interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        next(parts)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_definition(table.read().select(*SELLER_RECORD_COLUMNS), "seller_record_stream", tiny_dir)
+
+
 def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
     def rows(*entries):
         return small_table(spark, entries, "key int, amount int")
