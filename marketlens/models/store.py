@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -136,7 +137,7 @@ def save_trained(spark: SparkSession, trained: TrainedModel, location: str) -> N
         "rates": encoder.rates,
     }
     with new_version(spark, location) as folder:
-        run_together(spark, (lambda name=name: tables[name].write.parquet(table_path(folder, name)) for name in tables))
+        run_together(spark, (partial(table.write.parquet, table_path(folder, name)) for name, table in tables.items()))
 
 
 def load_trained(spark: SparkSession, location: str) -> TrainedModel:

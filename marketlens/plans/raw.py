@@ -1,6 +1,7 @@
 """Jobs that load and check the raw exports."""
 
 import logging
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from marketlens.plans.inputs import output_folder
 from marketlens.session import run_together
 from marketlens.sources.csv_files import FileNames, load_raw_tables, read_raw_tables
 from marketlens.sources.schemas import RAW_TABLES
-from marketlens.sources.storage import publish
+from marketlens.sources.storage import materialize, publish
 from marketlens.sources.tables import TableFolder, Tables, read_table_as_stored, table_path
 
 log = logging.getLogger(__name__)
@@ -18,7 +19,10 @@ log = logging.getLogger(__name__)
 
 def raw_csv_profile(spark: SparkSession, raw_dir: str, file_names: FileNames = None) -> DataFrame:
     """Load the nine CSV exports with their declared types and report what arrived in each column."""
-    return profiling.content_profile(load_raw_tables(spark, raw_dir, file_names))
+    profile = materialize(profiling.content_profile(load_raw_tables(spark, raw_dir, file_names)))
+    for (table, rows), columns in Counter((row.table_name, row.row_count) for row in profile.collect()).items():
+        log.info("%s has %d rows and %d columns", table, rows, columns)
+    return profile
 
 
 def raw_csv_to_parquet(spark: SparkSession, raw_dir: str, data_dir: str, file_names: FileNames = None) -> DataFrame:

@@ -38,7 +38,7 @@ class UpsertTable:
         """Insert or replace whole rows, of which there is one per key."""
         folder, batches = current_version(self.spark, self.location), batch_id + 1
         derive(rows, **{_BATCH: f"{batch_id}L"}).write.mode("append").parquet(f"{folder}/changes")
-        if batches % self.snapshot_every == 0 and not exists(self.spark, f"{folder}/rows-after-{batches}"):
+        if batches % self.snapshot_every == 0 and not exists(self.spark, f"{folder}/rows/batches={batches}"):
             self._write_snapshot(self._stamped_rows(), batches)
 
     def merge(self, arrivals: DataFrame, batch_id: int, merged: Mapping[str, str], *, insert: bool) -> None:
@@ -59,7 +59,7 @@ class UpsertTable:
 
     def _stamped_rows(self) -> DataFrame:
         folder = current_version(self.spark, self.location)
-        snapshot = self.spark.read.parquet(f"{folder}/rows-after-*")
+        snapshot = self.spark.read.parquet(f"{folder}/rows").drop("batches")
         if not exists(self.spark, f"{folder}/changes"):
             return snapshot
         changes = self.spark.read.schema(snapshot.schema).parquet(f"{folder}/changes")
@@ -69,4 +69,4 @@ class UpsertTable:
 
     def _write_snapshot(self, rows: DataFrame, batches: int) -> None:
         with new_version(self.spark, self.location) as folder:
-            rows.write.parquet(f"{folder}/rows-after-{batches}")
+            rows.write.parquet(f"{folder}/rows/batches={batches}")
