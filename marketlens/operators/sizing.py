@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MIN_TASK_BYTES = 128 * 2**10
-_SPLIT_BYTES = 128 * 2**20
+_MAX_SPREAD_BYTES = 2**30
 _MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
 
@@ -35,7 +35,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    if size >= cores * _SPLIT_BYTES or tasks < 2 * len(rows.inputFiles()) or tasks < 2:
+    if size > _MAX_SPREAD_BYTES or tasks < 2 or tasks < 2 * len(rows.inputFiles()):
         return rows
     return rows.repartition(tasks, *keys)
 

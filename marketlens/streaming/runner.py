@@ -7,7 +7,7 @@ from marketlens.sources.schemas import TABLES, ddl
 from marketlens.sources.storage import exists
 from marketlens.sources.tables import table_path
 
-# A backlog is worked off in batches of this size, which also bounds what a hot key can pile up.
+# A backlog is worked off in batches of this size.
 MAX_BATCH_BYTES = 16 * 2**30
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
