@@ -32,12 +32,15 @@ _GRAMS_PER_SHARD = 50_000
 
 
 class Level(NamedTuple):
-    """The nodes of one depth. A node's number is its context, latest byte highest, then a byte for the decision."""
+    """The nodes of one depth. A node's number is its context, latest byte highest, then a byte for the decision.
+
+    `own_share` is the posterior weight of a node's own estimate against its children's.
+    """
 
     nodes: np.ndarray
     zeros: np.ndarray
     ones: np.ndarray
-    log_own: np.ndarray
+    own_share: np.ndarray
     log_weighted: np.ndarray
 
     def parents(self) -> "Level":
@@ -51,8 +54,8 @@ class Level(NamedTuple):
         at = np.minimum(np.searchsorted(self.nodes, nodes), len(self.nodes) - 1)
         zeros, ones = self.zeros[at], self.ones[at]
         estimate = (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1)
-        own_share = np.minimum(np.exp(self.log_own[at] - self.log_weighted[at]) / 2, 1)
-        return np.where(self.nodes[at] == nodes, own_share * estimate + (1 - own_share) * deeper, deeper)
+        own_share = np.where(self.nodes[at] == nodes, self.own_share[at], 0)
+        return own_share * estimate + (1 - own_share) * deeper
 
 
 def fit_context_tree(texts: DataFrame, depth: int = DEPTH) -> EventModel:
@@ -134,8 +137,9 @@ def _level(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_children:
     zeros, ones = np.bincount(at, zeros), np.bincount(at, ones)
     log_own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
     if log_children is None:
-        return Level(distinct, zeros, ones, log_own, log_own)
-    return Level(distinct, zeros, ones, log_own, np.logaddexp(log_own, np.bincount(at, log_children)) - math.log(2))
+        return Level(distinct, zeros, ones, np.ones(len(distinct)), log_own)
+    log_sum = np.logaddexp(log_own, np.bincount(at, log_children))
+    return Level(distinct, zeros, ones, np.exp(log_own - log_sum), log_sum - math.log(2))
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:
