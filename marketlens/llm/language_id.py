@@ -111,7 +111,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def spectrum(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and one of its n-grams, whose bytes fill 32 bits from the top."""
     data, bounds = framed(pc.utf8_lower(texts), b" ", b" " + _PADDING, _LETTERS_ONLY)
-    keys, found = np.sort(owners(bounds) << 32 | sliding(data, ">u4")), []
+    keys, found = np.sort((owners(bounds) << 32 | sliding(data, ">u4"))[data != 0]), []
     # Cutting off the last byte keeps the keys sorted, so one sort serves all lengths.
     for unused_bits in range(0, 8 * _LONGEST_GRAM, 8):
         keys = keys >> unused_bits << unused_bits
