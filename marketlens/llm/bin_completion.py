@@ -1,7 +1,7 @@
 """Bin completion (Korf 2003): branch and bound that fills one bin at a time.
 
 Each bin is opened with the largest item left, and the search branches over the undominated ways to
-fill the rest of it, fullest first. Best-fit decreasing supplies the first incumbent. A branch is cut
+fill the rest of it. Best-fit decreasing supplies the first incumbent. A branch is cut
 once it wastes more room than a packing with one bin fewer than the incumbent could.
 """
 
@@ -12,32 +12,48 @@ from itertools import accumulate, islice
 
 Bin = tuple[int, ...]
 
+# A search first tries fillings that waste at most this many times a bin's even share of the spare room.
+# Early choices decide how a long search ends, so one that runs out of steps starts over with the next value.
+_LENIENCIES = (1, 2, 4, 8, 0)
+
 
 def pack_lengths(lengths: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
     """Group positive lengths into as few bins as possible.
 
-    The result is optimal unless the search has looked at `max_steps` fillings; then it is the best
-    found, which is never worse than best-fit decreasing.
+    The result is optimal unless every search has stopped after rejecting or revisiting `max_steps` fillings;
+    then it is the best found, which is never worse than best-fit decreasing.
     """
-    best, fewest, total = best_fit(lengths, capacity), lower_bound(lengths, capacity), sum(lengths)
-    stock = _Stock(lengths)
-    path: list[tuple[Bin, int]] = []
+    best, fewest = best_fit(lengths, capacity), lower_bound(lengths, capacity)
+    for leniency in _LENIENCIES:
+        best, is_optimal = _search(lengths, capacity, best, fewest, leniency, max_steps)
+        if is_optimal:
+            break
+    return best
+
+
+def _search(
+    lengths: Sequence[int], capacity: int, best: list[Bin], fewest: int, leniency: int, max_steps: int
+) -> tuple[list[Bin], bool]:
+    """Look depth first for packings that beat `best`. Also tells whether the search ran to its end."""
+    stock, total, path = _Stock(lengths), sum(lengths), []
     waste = tried = steps = 0
     while len(best) > fewest and steps < max_steps:
-        chosen = None
+        chosen, bins_left = None, len(best) - 1 - len(path)
         if not stock.lengths:
             best = [items for items, _ in path]
-        else:
+        elif bins_left > 0:
             largest = stock.lengths[-1]
             stock.take((largest,))
             room, spare = capacity - largest, (len(best) - 1) * capacity - total - waste
+            fillings = stock.fillings(room, min(spare, room), min(leniency * spare // bins_left, spare, room))
             # Fillings are generated again on return to a bin, which keeps a deep search small in memory.
-            steps += tried + 1
-            for filling in islice(stock.fillings(room, spare), tried, tried + max(max_steps - steps, 1)):
-                steps, tried = steps + 1, tried + 1
+            steps += tried
+            for filling in islice(fillings, tried, tried + max(max_steps - steps, 1)):
+                tried += 1
                 if not stock.can_improve(filling, room - sum(filling)):
                     chosen = (largest, *filling)
                     break
+                steps += 1
             stock.put_back((largest,))
         if chosen:
             stock.take(chosen)
@@ -49,7 +65,7 @@ def pack_lengths(lengths: Sequence[int], capacity: int, max_steps: int) -> list[
             waste -= capacity - sum(undone)
         else:
             break
-    return best
+    return best, steps < max_steps
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:
@@ -98,26 +114,31 @@ class _Stock:
                 insort(self.lengths, length)
             self.counts[length] += 1
 
-    def fillings(self, room: int, max_waste: int) -> Iterator[Bin]:
-        """All ways to fill the room up to `max_waste`: fullest first, then those that spare the small items."""
+    def fillings(self, room: int, max_waste: int, fair_waste: int) -> Iterator[Bin]:
+        """All ways to fill the room up to `max_waste`.
+
+        Those within `fair_waste` come first, sparing small items for the last bins. The rest follow fullest first.
+        """
         if max_waste < 0:
             return
-        if room == 0 or self.counts[room]:
-            yield (room,) if room else ()
+        if self.counts[room]:
+            yield (room,)
             return
         fitting = self.lengths[: bisect_right(self.lengths, room)][::-1]
         # `reach[k]` holds the sums that the first k of the fitting lengths can make.
-        reach, sums, within_room = [1], 1, (2 << room) - 1
+        reach, sums, within_room, fair = [1], 1, (2 << room) - 1, max(room - fair_waste, 1)
         for length in fitting:
             using_it, shifted = 0, sums
             for _ in range(min(self.counts[length], room // length)):
                 shifted = shifted << length & within_room
                 using_it |= shifted
-            if using_it >> room:
-                yield from self._ending_with(len(reach) - 1, room, fitting, reach)
             sums |= using_it
+            while using_it >> fair:
+                target = using_it.bit_length() - 1
+                yield from self._ending_with(len(reach) - 1, target, fitting, reach)
+                using_it ^= 1 << target
             reach.append(sums)
-        for target in range(room - 1, max(room - max_waste, 0) - 1, -1):
+        for target in range(fair - 1, room - max_waste - 1, -1):
             if sums >> target & 1:
                 yield from self._making(target, len(fitting), fitting, reach)
 

@@ -26,7 +26,7 @@ from marketlens.sources.storage import materialize
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 SHARD_PIECES = 20_000
-SEARCH_STEPS = 30_000
+SEARCH_STEPS = 3000
 
 # Large chunks repeat more words, which are encoded only once.
 _ENCODE_BYTES = 16 * 2**20
@@ -61,7 +61,7 @@ def pack_pieces(
     """Add to each piece a `sequence_id` and its `offset` there. A sequence is filled without gaps from 0.
 
     The pieces need `doc_id`, `piece` and a `length` from 1 to `capacity`; their other columns are carried.
-    The search of a shard ends after `steps` fillings with the best packing so far, so every piece is
+    A search that uses up its `steps` leaves the best packing so far, so every piece is
     always placed. Pieces of equal length are placed in the order of their ids. No pieces give no rows.
     """
     carried = pieces.drop("sequence_id", "offset")
