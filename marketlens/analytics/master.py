@@ -22,10 +22,11 @@ from marketlens.functions.expressions import aggregate, derive, project
 from marketlens.functions.geo import haversine_km
 from marketlens.functions.measures import IS_DELIVERED, IS_SCORED
 from marketlens.functions.times import days_between
-from marketlens.operators.joins import fan_out_join, lookup_join
+from marketlens.operators.joins import fan_out_join, key_sample, lookup_join
 from marketlens.operators.sizing import broadcast_if_small, is_small, spread
 from marketlens.sources.csv_files import parse_order_times
 from marketlens.sources.schemas import MASTER_COLUMNS
+from marketlens.sources.storage import materialize
 from marketlens.sources.tables import Tables
 
 # What can be joined to the orders, each with the parts that supply its keys.
@@ -140,13 +141,14 @@ def _join_parts(tables: Tables, parts: Collection[str], primary: Primary, latest
     orders = tables["market_orders"]
     # With every join a broadcast, no shuffle would take the orders beyond the tasks of their scan.
     rows = parse_order_times(spread(orders, "order_id") if is_small(orders) else orders)
+    centroids = _centroids(tables["geolocation"]) if "geo" in parts else None
     if "customers" in parts:
         customers = _marked(tables["market_customers"], "customers")
         if "geo" in parts:
-            customers = _located(customers, "customer", tables["geolocation"])
+            customers = _located(customers, "customer", centroids)
         rows = lookup_join(rows, customers, "customer_id", spread_by="order_id")
     if "items" in parts:
-        rows = _join_per_order(rows, _item_branch(tables, parts, primary), "items")
+        rows = _join_per_order(rows, _item_branch(tables, parts, primary, centroids), "items")
     if "payments" in parts:
         rows = _join_per_order(rows, payment_rollup(tables["order_payments"], primary), "payments")
     if latest_review:
@@ -156,14 +158,16 @@ def _join_parts(tables: Tables, parts: Collection[str], primary: Primary, latest
     return rows
 
 
-def _item_branch(tables: Tables, parts: Collection[str], primary: Primary) -> DataFrame:
+def _item_branch(tables: Tables, parts: Collection[str], primary: Primary, centroids: DataFrame | None) -> DataFrame:
     """Each order's item totals, with the details of its primary product and seller."""
     items = tables["order_items"]
     rows = item_rollup(items, primary)
+    if all(name in parts and not is_small(tables[name]) for name in ("sellers", "products")):
+        items = key_sample(items, "seller_id", "product_id")
     if "sellers" in parts:
         sellers = _marked(tables["sellers"], "sellers")
         if "geo" in parts:
-            sellers = _located(sellers, "seller", tables["geolocation"])
+            sellers = _located(sellers, "seller", centroids)
         rows = lookup_join(rows, sellers, "seller_id", keys_like=items, spread_by="order_id")
     if "products" in parts:
         products = _marked(tables["products"], "products")
@@ -173,11 +177,17 @@ def _item_branch(tables: Tables, parts: Collection[str], primary: Primary) -> Da
     return rows
 
 
-def _located(parties: DataFrame, role: str, geolocation: DataFrame) -> DataFrame:
+def _centroids(geolocation: DataFrame) -> DataFrame:
+    """One point per zip. Those of a large table are stored, so that it is read once and their own size is known."""
+    points = zip_centroids(geolocation).select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng")
+    return points if is_small(geolocation) else materialize(points)
+
+
+def _located(parties: DataFrame, role: str, centroids: DataFrame) -> DataFrame:
     """Customers or sellers with the coordinates of their zip prefix."""
     zip_code = f"{role}_zip_code_prefix"
     names = {zip_code: "zip_code_prefix", f"{role}_lat": "lat", f"{role}_lng": "lng"}
-    points = project(zip_centroids(geolocation), **{name: f"geolocation_{part}" for name, part in names.items()})
+    points = project(centroids, **{name: f"geolocation_{part}" for name, part in names.items()})
     return lookup_join(parties, _marked(points, f"{role}_geo"), zip_code, spread_by=f"{role}_id")
 
 

@@ -1,10 +1,15 @@
 """Joins that broadcast only after a size check, and otherwise split hot keys over many tasks."""
 
+import math
+from collections import defaultdict
+from collections.abc import Hashable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.sizing import input_bytes, is_small
 from marketlens.session import shuffle_partitions
+from marketlens.sources.storage import materialize
 
 # Stays the same when a lost task is run again, and spreads even rows that are identical.
 BY_INPUT_PARTITION = "spark_partition_id()"
@@ -16,18 +21,21 @@ _MAX_HOT_KEYS = 1000
 _MIN_HOT_KEY_ROWS = 100
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Key values, null included, that would fill over a quarter of an average shuffle partition.
+def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
+    """The key values that would fill over a quarter of an average shuffle partition, with the salts each needs.
 
     They are found on a sample. That only decides how a join is laid out, never what it returns.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    fraction = min(1.0, max(partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1), 1e-4))
-    sample = rows.select(key).sample(fraction=fraction, seed=0)
-    counts = sample.rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
+    counts = _sample(rows.select(key)).rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
     frequent = counts.where(f"size > {_MIN_HOT_KEY_ROWS}")
     largest = frequent.orderBy(F.desc("is_total"), F.desc("size")).take(_MAX_HOT_KEYS + 1)
-    return [row[key] for row in largest[1:] if row.size > largest[0].size / (4 * partitions)]
+    parts = {row[0]: _max_salts(rows) * row.size / largest[0].size for row in largest[1:] if row[0] is not None}
+    return {value: 2 ** math.ceil(math.log2(needed)) for value, needed in parts.items() if needed > 1}
+
+
+def key_sample(rows: DataFrame, *keys: str) -> DataFrame:
+    """A stand-in for the rows as `keys_like` of several joins, so that a large table is sampled only once."""
+    return rows if is_small(rows) else materialize(_sample(rows.select(*keys)))
 
 
 def lookup_join(
@@ -42,14 +50,13 @@ def lookup_join(
     """Join `rows`, whose key may be skewed, to a table that has at most one row per key.
 
     The rows of a hot key are spread by the expression `spread_by`, and the table's row is copied
-    to meet them. `keys_like` is a cheaper table with the same hot keys, to look for them there.
+    to meet them. Rows without a key are always spread. `keys_like` is a cheaper table with the same
+    hot keys, to look for them there.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     hot = hot_keys(rows if keys_like is None else keys_like, key)
-    if not hot:
-        return rows.join(table, key, how)
-    salted = _salt_rows(rows, key, hot, spread_by)
+    salted = _salt_rows(rows, key, hot, F.expr(spread_by))
     return salted.join(_copy_per_salt(table, key, hot), [key, _SALT], how).drop(_SALT)
 
 
@@ -60,25 +67,41 @@ def fan_out_join(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     hot = hot_keys(details, key)
     if not hot:
         return rows.join(details, key, "left")
-    salted = _salt_rows(details, key, hot, BY_INPUT_PARTITION).withColumn("_matched", F.lit(True))
+    salted = _salt_rows(details, key, hot, _input_split(details)).withColumn("_matched", F.lit(True))
     joined = _copy_per_salt(rows, key, hot).join(salted, [key, _SALT], "left")
     # A hot key is known to have details, so a copy that met none of them is surplus.
-    return joined.where(F.col("_matched").isNotNull() | ~_is_among(key, hot)).drop(_SALT, "_matched")
+    return joined.where(F.col("_matched").isNotNull() | (_salt_count(key, hot) == 1)).drop(_SALT, "_matched")
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    wanted_bytes = shuffle_partitions(rows.sparkSession) * _SAMPLE_BYTES_PER_PARTITION
+    return rows.sample(fraction=min(1.0, max(wanted_bytes / max(input_bytes(rows), 1), 1e-4)), seed=0)
+
+
+def _input_split(rows: DataFrame) -> Column:
+    """Which part of which file a row comes from. Unlike the partition id, this lets filters pass to the scan."""
+    if rows._jdf.queryExecution().analyzed().metadataOutput().size() != 1:
+        return F.expr(BY_INPUT_PARTITION)
+    origin = rows.metadataColumn("_metadata")
+    return F.hash(origin["file_path"], origin["file_block_start"])
 
 
-def _salt_count(rows: DataFrame) -> int:
+def _max_salts(rows: DataFrame) -> int:
     return 4 * shuffle_partitions(rows.sparkSession)
 
 
-def _is_among(key: str, values: list) -> Column:
-    return F.col(key).isNotNull() & F.col(key).isin([value for value in values if value is not None])
+def _salt_count(key: str, hot: dict[Hashable, int]) -> Column:
+    """Counts are powers of two, so a few set lookups cover any number of hot keys."""
+    with_count = defaultdict(list)
+    for value, count in hot.items():
+        with_count[count].append(value)
+    return F.coalesce(*(F.when(F.col(key).isin(values), count) for count, values in with_count.items()), F.lit(1))
 
 
-def _salt_rows(rows: DataFrame, key: str, hot: list, spread_by: str) -> DataFrame:
-    salt = F.expr(f"pmod(hash({spread_by}), {_salt_count(rows)})")
-    return rows.withColumn(_SALT, F.when(F.col(key).isNull() | _is_among(key, hot), salt).otherwise(0))
+def _salt_rows(rows: DataFrame, key: str, hot: dict[Hashable, int], spread_by: Column) -> DataFrame:
+    count = F.when(F.col(key).isNull(), _max_salts(rows)).otherwise(_salt_count(key, hot))
+    return rows.withColumn(_SALT, F.pmod(F.hash(spread_by), count))
 
 
-def _copy_per_salt(table: DataFrame, key: str, hot: list) -> DataFrame:
-    last_salt = F.when(_is_among(key, hot), _salt_count(table) - 1).otherwise(0)
-    return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+def _copy_per_salt(table: DataFrame, key: str, hot: dict[Hashable, int]) -> DataFrame:
+    return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), _salt_count(key, hot) - 1)))

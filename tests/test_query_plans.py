@@ -7,6 +7,7 @@ import pytest
 from marketlens.analytics.master import build_master
 from marketlens.plans import business, features, requests, review_text
 from marketlens.sources.tables import TableFolder
+from tests.conftest import session_settings
 
 
 @pytest.fixture
@@ -35,6 +36,19 @@ def test_a_large_master_build_broadcasts_nothing_and_shuffles_the_comments_once(
     assert "EqualTo(order_status,delivered)" in plan
 
 
+def test_large_geolocation_is_read_once_and_its_centroids_are_broadcast(spark, small_dir, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "60KB"}):
+        plan = plan_of(build_master(TableFolder(spark, small_dir), ["geo"]))
+    assert "geolocation.parquet" not in plan
+    assert len(re.findall(r"\) BroadcastExchange\nInput .*(?:customer|seller)_zip_code_prefix#\w+, \w+_lat", plan)) == 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_filters_reach_the_reviews_despite_a_hot_order(spark, awkward_dir, plan_of):
+    plan = plan_of(business.lateness_buckets(spark, awkward_dir))
+    assert "_salt" in plan and "IsNotNull(review_score)" in plan
+
+
 def test_splitting_and_weighting_need_no_shuffle_of_the_rows(spark, tiny_dir, plan_of):
     assert "Exchange" not in plan_of(review_text.review_tfidf_weights(spark, tiny_dir))
     assert not re.search("Window|Sort", plan_of(features.stratified_split(spark, tiny_dir)))
