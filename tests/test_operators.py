@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import neighbours, sampling
-from marketlens.operators.distances import closest, nearly_closest
+from marketlens.operators.distances import closest
 from marketlens.operators.joins import fan_out_join, hot_keys, lookup_join
 from marketlens.operators.matrices import sum_over_blocks
 from marketlens.operators.ordering import running_totals, top_per_group
@@ -39,9 +39,14 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_hot_keys_are_found(skewed):
-    assert set(hot_keys(skewed, "key")) == {7, None}
-    assert hot_keys(skewed, "id") == []
+def test_hot_keys_get_salts_by_their_share(skewed):
+    assert hot_keys(skewed.selectExpr("if(id % 30 = 1, -1, key) AS key"), "key") == {7: 32, -1: 4}
+    assert hot_keys(skewed, "id") == {}
+
+
+def test_null_keys_are_spread_even_if_the_sampled_table_has_none(spark, skewed):
+    table = spark.range(400).selectExpr("id AS key", "id AS found")
+    assert largest_task_share(lookup_join(skewed.where("NOT key <=> 7"), table, "key", keys_like=table)) < 0.2
 
 
 def test_only_a_table_of_known_small_size_is_broadcast(spark):
@@ -155,14 +160,14 @@ def find_neighbours(spark, points, **options):
     return np.array([found[number] for number in range(1, len(points) + 1)]) - 1
 
 
-def test_neighbours_reach_the_recall_with_many_cells_tiles_and_copies(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_TILE_MEMBERS", 100)
-    monkeypatch.setattr(neighbours, "_TILE_SEEKERS", 700)
+def test_neighbours_reach_the_recall_with_deep_shared_trees_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_LEVELS_PER_TASK", 2)
+    monkeypatch.setattr(neighbours, "_GUIDES_PER_CELL", 16)
     random = np.random.default_rng(2)
     points = random.normal(size=(4500, 12)) * random.lognormal(size=12)
     is_copy = random.random(len(points)) < 1 / 3
     points[is_copy] = points[0]
-    found, distances = find_neighbours(spark, points, min_cell_size=1), pairwise_distances(points)
+    found, distances = find_neighbours(spark, points, leaf_points=80), pairwise_distances(points)
 
     assert all(len(set(row)) == 5 for row in found.tolist())
     is_true = np.take_along_axis(distances, found, axis=1) <= np.sort(distances, axis=1)[:, [4]] + 1e-9
@@ -170,13 +175,13 @@ def test_neighbours_reach_the_recall_with_many_cells_tiles_and_copies(spark, mon
     assert is_true[~is_copy].mean() >= 0.94
 
 
-def test_a_large_tile_is_searched_through_its_own_cells():
-    random = np.random.default_rng(9)
-    points, seekers = (random.normal(size=(size, 10)).astype(np.float32) for size in (30_000, 2000))
-    (found, distances), (exact, _) = nearly_closest(seekers, points, 6), closest(seekers, points, 6)
-    assert 0.95 < np.mean([len(set(row) & set(true)) / 6 for row, true in zip(found, exact, strict=True)]) < 1
-    assert all(len(set(row)) == 6 for row in found)
-    np.testing.assert_allclose(distances, np.square(points[found] - seekers[:, None]).sum(axis=2), atol=1e-4)
+def test_ten_times_the_points_need_no_more_candidates_each(spark, caplog):
+    caplog.set_level("INFO", neighbours.log.name)
+    for size in (3000, 30_000):
+        points = np.random.default_rng(9).normal(size=(size, 10))
+        found, exact = find_neighbours(spark, points)[-1000:], closest(points[-1000:], points, 6)[0]
+        assert np.mean([len(set(row) & set(true)) / 5 for row, true in zip(found, exact, strict=True)]) > 0.95
+    assert caplog.text.count(f"{neighbours.TREES_AT_ONCE} trees") == 2
 
 
 def test_neighbours_are_all_other_points_when_there_are_few(spark):
