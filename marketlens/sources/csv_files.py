@@ -1,22 +1,28 @@
 """CSV in and out: UTF-8 with a header, quotes doubled, backslashes ordinary, nulls empty."""
 
 import csv
+import logging
 from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from marketlens.functions.expressions import derive
+from marketlens.functions.expressions import aggregate, derive
 from marketlens.functions.times import parse_time
+from marketlens.operators.sizing import input_bytes
 from marketlens.session import run_together
 from marketlens.sources.schemas import MASTER_COLUMNS, ORDER_TIMES, PRODUCT_MEASURES, RAW_TABLES, ddl
-from marketlens.sources.storage import current_version, exists, new_version
+from marketlens.sources.storage import current_version, exists, materialize, new_version
+
+log = logging.getLogger(__name__)
 
 FileNames = Mapping[str, str] | None
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+_MALFORMED = "_malformed_record"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -32,24 +38,34 @@ def write_csv(rows: DataFrame, folder: str, time_format: str = TIME_FORMAT) -> N
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    optional: Collection[str] = (),
+    line_breaks: bool | None = None,
 ) -> DataFrame:
-    """Read a CSV file or folder with declared types, matching columns to the header by name.
+    """Parse a CSV file or folder once into a scratch table, matching the declared columns to the header by name.
 
-    Undeclared columns are skipped, and a value that does not fit its type becomes null. Since a
-    quoted field may span lines, files cannot be split: a large export should be a folder of files.
+    Undeclared columns are skipped. A value that does not fit its type becomes null, and such values are
+    counted and logged. A file with `line_breaks` inside quotes is parsed by one task, and any other by
+    many. If that is not declared, a quick parallel scan of large files finds out.
     """
-    first_line = "".join(row.value for row in spark.read.text(path, lineSep="\n").take(1))
+    lines = spark.read.text(path, lineSep="\n")
+    first_line = "".join(row.value for row in lines.take(1))
     header = next(csv.reader([first_line.removeprefix("\ufeff")]))
-    # Left to detect the line ending itself, Spark would rewrite line breaks inside quotes.
-    line_end = "\r\n" if first_line.endswith("\r") else "\n"
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False)
     missing = [name for name in columns if name not in header and name not in optional]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     declared = StructType.fromDDL(ddl(columns))
-    fields = [declared[name] if name in columns else StructField(name, StringType()) for name in header]
-    return reader.schema(StructType(fields)).csv(path).select(*(name for name in columns if name in header))
+    fields = [declared[name] if name in columns else StructField(name, StringType()) for name in [*header, _MALFORMED]]
+    # Left to detect the line ending itself, Spark would rewrite line breaks inside quotes.
+    line_end = "\r\n" if first_line.endswith("\r") else "\n"
+    whole_files = _may_span_lines(lines) if line_breaks is None else line_breaks
+    reader = spark.read.options(**_DIALECT, multiLine=whole_files, lineSep=line_end, enforceSchema=False)
+    parsed = reader.schema(StructType(fields)).csv(path, columnNameOfCorruptRecord=_MALFORMED)
+    stored = materialize(parsed.select(*(name for name in columns if name in header), _MALFORMED))
+    _report_malformed(stored, header, path)
+    return stored.drop(_MALFORMED)
 
 
 def read_raw_tables(spark: SparkSession, raw_dir: str, file_names: FileNames = None) -> dict[str, DataFrame]:
@@ -87,3 +103,25 @@ def export_master(master: DataFrame, location: str) -> str:
 def read_master_export(spark: SparkSession, location: str) -> DataFrame:
     """The current CSV export of the master table, with its types."""
     return read_csv(spark, current_version(spark, location), MASTER_COLUMNS, PRODUCT_MEASURES)
+
+
+def _may_span_lines(lines: DataFrame) -> bool:
+    """Whether some line ends inside quotes. Files that are too small to be split anyway are not examined."""
+    split_bytes = lines.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    quotes = "octet_length(value) - octet_length(replace(value, '\"', ''))"
+    return input_bytes(lines) <= split_bytes or not lines.where(f"({quotes}) % 2 = 1").isEmpty()
+
+
+def _report_malformed(stored: DataFrame, header: list[str], path: str) -> None:
+    as_text = ", ".join(f"field{place} string" for place in range(len(header)))
+    raw = F.from_csv(F.btrim(_MALFORMED, F.lit("\r\n")), as_text, {"escape": '"'})
+    lost = {
+        name: f"count_if(`{name}` IS NULL AND raw.field{header.index(name)} IS NOT NULL)"
+        for name, kind in stored.dtypes
+        if kind != "string"
+    }
+    malformed = stored.where(F.col(_MALFORMED).isNotNull()).withColumn("raw", raw)
+    rows, *values = aggregate(malformed, _rows="count(*)", **lost).first()
+    if rows:
+        unreadable = {name: count for name, count in zip(lost, values, strict=True) if count}
+        log.warning("%s has %d malformed rows; values read as null: %s", path, rows, unreadable)

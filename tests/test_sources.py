@@ -11,11 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlens.plans import business, master, raw
-from marketlens.sources import storage
+from marketlens.sources import csv_files, storage
 from marketlens.sources.csv_files import export_master, load_raw_tables, read_csv, read_master_export, write_csv
 from marketlens.sources.schemas import RAW_TABLES, ddl
 from marketlens.sources.tables import small_table
 from tests.compare import assert_matches_definition, assert_same_rows
+from tests.conftest import session_settings
 
 
 def test_csv_keeps_every_character_and_digit(spark, tmp_path):
@@ -48,6 +49,31 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
         read_csv(spark, str(path), columns)
 
 
+@pytest.mark.parametrize(("note", "declared", "is_split"), [('a "b", c', None, True), ("a", False, True), ("a\nb", None, False)])
+def test_a_large_file_is_parsed_once_and_split_where_that_is_safe(spark, tmp_path, monkeypatch, note, declared, is_split):
+    rows, tasks = [(number, note) for number in range(20_000)], []
+    with open(tmp_path / "rows.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("number", "note"), *rows])
+
+    def counted(parsed):
+        tasks.append(parsed.rdd.getNumPartitions())
+        return storage.materialize(parsed)
+
+    monkeypatch.setattr(csv_files, "materialize", counted)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "32KB"}):
+        table = read_csv(spark, file.name, {"number": "int", "note": "string"}, line_breaks=declared)
+    assert sorted(table.collect()) == rows and [count > 3 for count in tasks] == [is_split]
+    assert not any(name.endswith(".csv") for name in table.inputFiles())
+
+
+def test_malformed_values_are_counted(spark, tmp_path, caplog):
+    path = tmp_path / "export.csv"
+    path.write_text('name,amount,pieces\na,"1,5",2\n"b\nc",oops,many\nd,,3\ne,2.5,\n')
+    table = read_csv(spark, str(path), {"name": "string", "amount": "double", "pieces": "int"})
+    assert table.collect() == [("a", None, 2), ("b\nc", None, None), ("d", None, 3), ("e", 2.5, None)]
+    assert "2 malformed rows; values read as null: {'amount': 2, 'pieces': 1}" in caplog.text
+
+
 def test_a_missing_source_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="order_reviews"):
         load_raw_tables(spark, str(tmp_path))
