@@ -12,6 +12,7 @@ from marketlens.functions.expressions import text_literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_MARKED_STRING_TOKEN = r'(?s)" ((?:[^"\\]++|\\.)*+")'
 _DECIMAL_NUMBER = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
 
 
@@ -25,12 +26,22 @@ def parse_object(text: str) -> str:
     return f"transform(array({framed}), parts -> if({is_whole}, get(parts, 0), NULL))[0]"
 
 
-def object_list(marked_object: str, key: str) -> str:
-    """The array under `key` as marked objects, null for other elements; null if it is no array."""
+def element_list(marked_object: str, key: str) -> str:
+    """The marked text of each element of the array under `key`; null if it is no array."""
     text = _last_value(marked_object, text_literal(f" {key}"))
-    elements = f"from_json(if(startswith({text}, '['), {text}, NULL), 'array<string>')"
-    as_object = "if(startswith(element, '{'), from_json(element, 'map<string,string>'), NULL)"
-    return f"transform({elements}, element -> {as_object})"
+    return f"from_json(if(startswith({text}, '['), {text}, NULL), 'array<string>')"
+
+
+def element_object(element: str) -> str:
+    """An element of `element_list` as a marked object; null if it is something else."""
+    return f"if(startswith({element}, '{{'), from_json({element}, 'map<string,string>'), NULL)"
+
+
+def element_json(element: str) -> str:
+    """An element of `element_list` as plain JSON again."""
+    return f"""CASE WHEN {element} IS NULL THEN 'null'
+                    WHEN startswith({element}, ' ') THEN to_json(CAST(substr({element}, 2) AS variant))
+                    ELSE regexp_replace({element}, r'{_MARKED_STRING_TOKEN}', '"$1') END"""
 
 
 def numeric_fields(marked_object: str, names: Iterable[str]) -> str:

@@ -20,7 +20,7 @@ from marketlens.functions.expressions import (
     text_array,
     text_literal,
 )
-from marketlens.functions.json_records import numeric_fields, object_list, parse_object
+from marketlens.functions.json_records import element_json, element_list, element_object, numeric_fields, parse_object
 from marketlens.functions.risk import risk_columns
 from marketlens.models.risk_model import RiskModel, with_probability
 from marketlens.models.store import TrainedModel
@@ -61,14 +61,20 @@ def request_records(requests: DataFrame, names: Iterable[str]) -> DataFrame:
 
     A batch that is empty or not `well_formed` keeps one row without an index. `key_count` is null
     unless the record is an object. `fields` maps those of `names` that it has to their numbers, and
-    `non_numeric` lists the ones that hold something else.
+    `non_numeric` lists the ones that hold something else. An element's `body` is its own JSON.
     """
     parsed = derive(requests, content=parse_object("body"))
-    listed = derive(parsed, records=f"if({IS_BATCH}, {object_list('content', 'orders')}, array(content))")
+    listed = derive(parsed, elements=f"if({IS_BATCH}, {element_list('content', 'orders')}, array(NULL))")
     # A batch's body is dropped here, or it would be copied to each of its elements.
-    kept_body = f"if({IS_BATCH} AND records IS NOT NULL, NULL, body)"
-    listed = derive(listed, well_formed="records IS NOT NULL", body=kept_body)
-    exploded = listed.selectExpr(*requests.columns, "well_formed", "posexplode_outer(records) AS (order_index, record)")
+    kept = {name: f"if({IS_BATCH} AND elements IS NOT NULL, NULL, {name})" for name in ("body", "content")}
+    exploded = derive(listed, well_formed="elements IS NOT NULL", **kept).selectExpr(
+        *requests.columns, "well_formed", "content", "posexplode_outer(elements) AS (order_index, element)"
+    )
+    exploded = derive(
+        exploded,
+        record=f"if({IS_BATCH}, {element_object('element')}, content)",
+        body=f"if({IS_BATCH} AND order_index IS NOT NULL, {element_json('element')}, body)",
+    ).drop("content", "element")
     read = derive(exploded, key_count="if(record IS NULL, NULL, size(record))", fields=numeric_fields("record", names))
     non_numeric = "sort_array(map_keys(map_filter(fields, (name, number) -> number IS NULL)))"
     return derive(read, non_numeric=f"coalesce({non_numeric}, array())").drop("record")

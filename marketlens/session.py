@@ -1,5 +1,9 @@
 """Session settings, and running independent Spark actions side by side."""
 
+import atexit
+import re
+import shutil
+import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,6 +13,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 # These only affect speed and disk use. Every job returns the same rows in any session.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -50,6 +56,15 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
     return build_session(f"local[{cores}]", settings)
 
 
+def single_machine_folder(spark: SparkSession) -> str:
+    """A temporary stand-in for the shared folder, removed at exit. Only a session without executors of its own gets one."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="marketlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,35 +5,26 @@ readers take the newest that counts. So a job that stops half-way leaves the pre
 place, and replacing a result never deletes anything.
 """
 
+import json
 import re
-import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 from uuid import uuid4
 
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.session import run_together
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from marketlens.session import SHARED_FOLDER_SETTING, run_together, single_machine_folder
 
 _VERSION_NAME = re.compile(r"v\d{8}")
 _COMPLETE_MARKER = "_PUBLISHED"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, set up for checkpoints.
-
-    Only a local session may do without the setting; it then gets a temporary folder.
-    """
+    """The folder that all executors can reach, set up for checkpoints."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="marketlens-")
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir() or single_machine_folder(spark)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -72,6 +63,26 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
+    files, path = _locate(spark, location)
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
+def write_note(spark: SparkSession, location: str, content: dict) -> None:
+    """Write a few settings into a new JSON file."""
+    files, path = _locate(spark, location)
+    with closing(files.create(path, False)) as file:
+        file.write(json.dumps(content).encode())
+
+
+def read_note(spark: SparkSession, location: str) -> dict:
+    """What `write_note` wrote."""
+    files, path = _locate(spark, location)
+    with closing(files.open(path)) as file:
+        return json.loads(file.readAllBytes())
+
+
 @contextmanager
 def new_version(spark: SparkSession, location: str) -> Iterator[str]:
     """Yield an unused folder, which becomes the current version if the block ends without error."""
@@ -82,10 +93,15 @@ def new_version(spark: SparkSession, location: str) -> Iterator[str]:
     files.create(marker, False).close()
 
 
+def complete_versions(spark: SparkSession, location: str) -> Iterator[str]:
+    """The folders of a result's complete versions, newest first."""
+    folders = (f"{location}/{name}" for name in sorted(_version_names(spark, location), reverse=True))
+    return (folder for folder in folders if exists(spark, f"{folder}/{_COMPLETE_MARKER}"))
+
+
 def find_version(spark: SparkSession, location: str) -> str | None:
     """The folder of a result's newest complete version, if it has one."""
-    folders = (f"{location}/{name}" for name in sorted(_version_names(spark, location), reverse=True))
-    return next((folder for folder in folders if exists(spark, f"{folder}/{_COMPLETE_MARKER}")), None)
+    return next(complete_versions(spark, location), None)
 
 
 def current_version(spark: SparkSession, location: str) -> str:
@@ -123,11 +139,7 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _version_names(spark: SparkSession, location: str) -> list[str]:
-    files, path = _locate(spark, location)
-    if not files.exists(path):
-        return []
-    names = (status.getPath().getName() for status in files.listStatus(path))
-    return [name for name in names if _VERSION_NAME.fullmatch(name)]
+    return [name for name in names_in(spark, location) if _VERSION_NAME.fullmatch(name)]
 
 
 def _locate(spark: SparkSession, location: str):

@@ -4,6 +4,8 @@ The stored tables are the only state. Each batch is first reduced to one row per
 or seller, however busy, weighs on a single task.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,16 +14,18 @@ from marketlens.features.seller_history import SELLER_TOTALS, SUMMED_TALLY, reco
 from marketlens.functions.expressions import aggregate, project
 from marketlens.functions.measures import IS_SCORED
 from marketlens.sources.schemas import TABLES
-from marketlens.sources.storage import materialize
+from marketlens.sources.storage import scratch_folder
 from marketlens.sources.tables import small_table
 from marketlens.streaming.runner import start
-from marketlens.streaming.upserts import UpsertTable
+from marketlens.streaming.upserts import UpsertTable, buckets_for
 
 SELLER_RECORD_COLUMNS = (
     *("seller_id", "seller_order_count", "seller_avg_review"),
     *("seller_negative_pct", "seller_avg_delivery_time", "last_review_at"),
 )
 
+# A rough figure that only sizes the buckets of the seller table.
+_ORDERS_PER_SELLER = 16
 _ORDER_COLUMNS = ("order_status", "seller_id", "total_price", "is_late")
 _REVIEW_COLUMNS = {name: kind for name, kind in TABLES["order_reviews"].items() if name != "order_id"}
 
@@ -48,8 +52,9 @@ def start_seller_records(
     reviews: DataFrame, orders: DataFrame, table: UpsertTable, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each seller's record in the table, beside the exact totals that later reviews add to."""
-    # Stored once, or every batch would roll the items up again.
-    deliveries = materialize(seller_deliveries(orders))
+    # Stored once and by key, or every batch would roll up all the items again.
+    deliveries = UpsertTable(table.spark, f"{scratch_folder(table.spark)}/deliveries", ["order_id"])
+    deliveries.create_if_missing(seller_deliveries(orders))
     latest = {"last_review_at": "max(last_review_at)"}
     totals = {name: f"sum({name})" for name in SELLER_TOTALS}
     merged = record_from(totals) | totals | latest
@@ -57,11 +62,13 @@ def start_seller_records(
     def per_seller(batch: DataFrame) -> DataFrame:
         scored = batch.where(IS_SCORED)
         tallies = aggregate(scored, "order_id", **SUMMED_TALLY, last_review_at="max(review_answer_timestamp)")
-        return aggregate(tallies.join(deliveries, "order_id"), "seller_id", **SELLER_TOTALS, **latest)
+        delivered = tallies.join(deliveries.read_near(scored), "order_id")
+        return aggregate(delivered, "seller_id", **SELLER_TOTALS, **latest)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(per_seller(batch), batch_id, merged, insert=True)
 
     no_reviews = small_table(table.spark, [], reviews.schema.toDDL())
-    table.create_if_missing(aggregate(per_seller(no_reviews), "seller_id", **merged))
+    buckets = math.ceil(buckets_for(orders) / _ORDERS_PER_SELLER)
+    table.create_if_missing(aggregate(per_seller(no_reviews), "seller_id", **merged), buckets)
     return start(table.spark, reviews.writeStream.foreachBatch(merge), table.location, interval)

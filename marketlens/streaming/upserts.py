@@ -1,23 +1,42 @@
-"""A keyed Parquet table that a stream updates by writing only the rows that change."""
+"""A keyed Parquet table that a stream updates by reading and writing only the parts that a batch touches."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.expressions import aggregate, derive
-from marketlens.sources.storage import current_version, exists, find_version, new_version
+from marketlens.operators.sizing import input_bytes
+from marketlens.sources.storage import (
+    complete_versions,
+    current_version,
+    find_version,
+    names_in,
+    new_version,
+    read_note,
+    write_note,
+)
+
+BUCKET_BYTES = 256 * 2**20
 
 _BATCH = "last_batch"
 
 
+class _Layout(NamedTuple):
+    buckets: int
+    batches_folded: int
+    columns: str
+
+
 @dataclass(frozen=True)
 class UpsertTable:
-    """A published snapshot plus the rows that changed since; a key's newest row wins.
+    """Rows in buckets by a hash of their key, each a snapshot plus the rows that changed since; the newest row wins.
 
     Every row records the batch that wrote it, so a batch that is run again after a stop, however
-    much of it had been written, ends in the same table. Every `snapshot_every` batches the changes
-    are folded into a new snapshot.
+    much of it had been written, ends in the same table. Every `snapshot_every` batches the buckets
+    with changes get a new snapshot in a new version. The others stay in the version that last wrote them.
     """
 
     spark: SparkSession
@@ -25,21 +44,26 @@ class UpsertTable:
     keys: Sequence[str]
     snapshot_every: int = 20
 
-    def create_if_missing(self, initial_rows: DataFrame) -> None:
-        """Write the first snapshot, unless an earlier run has."""
+    def create_if_missing(self, initial_rows: DataFrame, buckets: int | None = None) -> None:
+        """Write the first snapshot, unless an earlier run has. By default the rows' sources decide the buckets."""
         if find_version(self.spark, self.location) is None:
-            self._write_snapshot(derive(initial_rows, **{_BATCH: "-1L"}), batches=0)
+            buckets = buckets or buckets_for(initial_rows)
+            self._write_snapshot(derive(initial_rows, **{_BATCH: "-1L"}), buckets, batches=0)
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._stamped_rows().drop(_BATCH)
 
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of just those buckets in which the keys of `wanted` lie."""
+        return self._stamped_rows(self._buckets_of(wanted)).drop(_BATCH)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace whole rows, of which there is one per key."""
-        folder, batches = current_version(self.spark, self.location), batch_id + 1
-        derive(rows, **{_BATCH: f"{batch_id}L"}).write.mode("append").parquet(f"{folder}/changes")
-        if batches % self.snapshot_every == 0 and not exists(self.spark, f"{folder}/rows/batches={batches}"):
-            self._write_snapshot(self._stamped_rows(), batches)
+        folder, (buckets, batches_folded, _) = current_version(self.spark, self.location), self._layout()
+        self._write(derive(rows, **{_BATCH: f"{batch_id}L"}), buckets, f"{folder}/changes")
+        if batch_id + 1 >= batches_folded + self.snapshot_every:
+            self._write_snapshot(self._stamped_rows(self._parts(f"{folder}/changes")), buckets, batch_id + 1)
 
     def merge(self, arrivals: DataFrame, batch_id: int, merged: Mapping[str, str], *, insert: bool) -> None:
         """Fold a batch's arrivals, one per key, into the stored rows; new keys are added only with `insert`.
@@ -48,25 +72,56 @@ class UpsertTable:
         """
         arrivals.persist()
         try:
-            # Once it is cached, Spark knows the batch's size, and filters the table in place if it is small.
-            arrivals.count()
-            stored = self._stamped_rows().join(arrivals, list(self.keys), "left_semi")
+            # Once it is cached, Spark knows the batch's size, and filters the buckets in place if it is small.
+            stored = self._stamped_rows(self._buckets_of(arrivals)).join(arrivals, list(self.keys), "left_semi")
             stacked = stored.unionByName(arrivals, allowMissingColumns=True)
             rows = aggregate(stacked, *self.keys, **merged, is_due=f"coalesce(max({_BATCH}) < {batch_id}, {insert})")
             self.upsert(rows.where("is_due").drop("is_due"), batch_id)
         finally:
             arrivals.unpersist()
 
-    def _stamped_rows(self) -> DataFrame:
-        folder = current_version(self.spark, self.location)
-        snapshot = self.spark.read.parquet(f"{folder}/rows").drop("batches")
-        if not exists(self.spark, f"{folder}/changes"):
+    def _stamped_rows(self, buckets: Collection[int] | None = None) -> DataFrame:
+        count, _, schema = self._layout()
+        wanted, snapshots = set(range(count) if buckets is None else buckets), {}
+        for folder in complete_versions(self.spark, self.location):
+            snapshots = self._parts(f"{folder}/rows") | snapshots
+            if wanted <= snapshots.keys():
+                break
+        changed = self._parts(f"{current_version(self.spark, self.location)}/changes")
+        snapshot, changes = (
+            self.spark.read.schema(schema).parquet(*(path for bucket, path in parts.items() if bucket in wanted))
+            for parts in (snapshots, changed)
+        )
+        if wanted.isdisjoint(changed):
             return snapshot
-        changes = self.spark.read.schema(snapshot.schema).parquet(f"{folder}/changes")
         values = ", ".join(name for name in snapshot.columns if name not in self.keys)
         newest = aggregate(changes, *self.keys, newest=f"max_by(struct({values}), {_BATCH})")
         return snapshot.join(changes, list(self.keys), "left_anti").unionByName(newest.select(*self.keys, "newest.*"))
 
-    def _write_snapshot(self, rows: DataFrame, batches: int) -> None:
+    def _layout(self) -> _Layout:
+        return _Layout(**read_note(self.spark, f"{current_version(self.spark, self.location)}/layout.json"))
+
+    def _parts(self, folder: str) -> dict[int, str]:
+        names = (name for name in names_in(self.spark, folder) if name.startswith("bucket="))
+        return {int(name.removeprefix("bucket=")): f"{folder}/{name}" for name in names}
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64({', '.join(self.keys)}), {buckets})"
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.selectExpr(self._bucket(self._layout()[0])).distinct().collect()]
+
+    def _write(self, rows: DataFrame, buckets: int, folder: str) -> None:
+        placed = derive(rows, bucket=self._bucket(buckets)).hint("rebalance", "bucket")
+        placed.write.mode("append").partitionBy("bucket").parquet(folder)
+
+    def _write_snapshot(self, rows: DataFrame, buckets: int, batches: int) -> None:
         with new_version(self.spark, self.location) as folder:
-            rows.write.parquet(f"{folder}/rows/batches={batches}")
+            self._write(rows, buckets, f"{folder}/rows")
+            layout = _Layout(buckets, batches, rows.schema.toNullable().toDDL())
+            write_note(self.spark, f"{folder}/layout.json", layout._asdict())
+
+
+def buckets_for(rows: DataFrame) -> int:
+    """One bucket for each `BUCKET_BYTES` of the files that the rows come from."""
+    return max(1, math.ceil(input_bytes(rows) / BUCKET_BYTES)) if rows.inputFiles() else 1

@@ -7,16 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlens.features.catalogue import FEATURE_DEFAULTS
-from marketlens.functions.risk import RISK_TIERS, risk_columns
+from marketlens.functions.risk import risk_columns
 from marketlens.models.store import ModelNotFoundError, load_model
 from marketlens.plans import requests as jobs
 from marketlens.scoring.requests import FORM_DEFAULTS, request_records
 from marketlens.sources.storage import current_version, read_published
 from marketlens.sources.tables import small_table
-from tests.brute_force import SavedModel, as_number, parse_body, tier
+from tests.brute_force import SavedModel, as_number, bad_fields, parse_body, probability_of, tier
 from tests.compare import assert_same_rows
 
-ACTIONS = {name: action for name, _, action in RISK_TIERS}
+ACTIONS = {
+    "HIGH": "Proactive outreach needed — contact customer about delivery status",
+    "MEDIUM": "Monitor closely — ensure delivery stays on track",
+    "LOW": "No action needed — order is on track",
+}
 
 
 @pytest.fixture(scope="module")
@@ -35,16 +39,6 @@ def batches(data_dir):
     return {key: orders if isinstance(orders, list) else None for key, orders in lists.items()}
 
 
-def bad_fields(record, names):
-    return sorted(name for name in names if name in record and as_number(record[name]) is None)
-
-
-def probability_of(model, record):
-    if not isinstance(record, dict) or bad_fields(record, model.names):
-        return None
-    return model.probability({name: as_number(record.get(name, FEATURE_DEFAULTS.get(name, 0))) for name in model.names})
-
-
 def stored_responses(spark, location):
     lines = spark.read.text(current_version(spark, str(location))).collect()
     return {response["request_id"]: response for response in (json.loads(line.value) for line in lines)}

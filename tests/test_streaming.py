@@ -1,5 +1,6 @@
 """Streams end in the batch result, whatever the arrival order, batch boundaries and restarts."""
 
+import json
 import shutil
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from marketlens.streaming import requests
 from marketlens.streaming.reviews import SELLER_RECORD_COLUMNS, start_seller_records
 from marketlens.streaming.runner import read_table_stream
 from marketlens.streaming.upserts import UpsertTable
+from tests.brute_force import SavedModel, parse_body, probability_of
 from tests.compare import assert_matches_definition, assert_same_rows
 
 
@@ -64,8 +66,10 @@ def test_daily_tiers(spark, awkward_dir, tmp_path, monkeypatch):
     assert_same_rows(result.collect(), requests.daily_tiers(logged, load_model(spark, awkward_dir)).collect())
 
     answers = batch_jobs.predict_single_requests(spark, awkward_dir).join(logged.distinct(), "request_id").toPandas()
-    counts = answers.groupby([answers.received_at.dt.date, answers.risk_tier.fillna("REJECTED")]).size()
-    assert {(row.day, row.outcome): row.requests for row in result.collect()} == counts.to_dict()
+    groups = answers.groupby([answers.received_at.dt.date, answers.risk_tier.fillna("REJECTED")])
+    assert {(row.day, row.outcome): row.requests for row in result.collect()} == groups.size().to_dict()
+    means = {(row.day, row.outcome): row.avg_probability for row in result.dropna().collect()}
+    assert means == pytest.approx(groups.risk_probability.mean().dropna().to_dict(), abs=5e-5)
 
 
 def test_requests_are_scored_once_and_routed(spark, awkward_dir, tmp_path):
@@ -78,6 +82,16 @@ def test_requests_are_scored_once_and_routed(spark, awkward_dir, tmp_path):
     expected = batch_jobs.predict_batch_requests(spark, awkward_dir).select(*columns)
     expected = expected.union(singles.selectExpr("request_id", "0", "status != 200", "risk_tier"))
     assert_same_rows(result.select(*columns).collect(), expected.collect())
+    sent = {row.request_id: row for row in read_table(spark, awkward_dir, "scoring_requests").collect()}
+    model, bodies = SavedModel(awkward_dir), {key: parse_body(request.body) for key, request in sent.items()}
+
+    def record_of(row):
+        body = bodies[row.request_id]
+        return body["orders"][row.order_index] if "batch" in sent[row.request_id].endpoint else body
+
+    for row in result.collect():
+        assert row.received_at == sent[row.request_id].received_at
+        assert row.risk_probability == (None if row.failed else round(probability_of(model, record_of(row)), 4))
 
     location = f"{tmp_path}/scored_requests"
     queue = requests.read_route(spark, location, requests.SUPPORT_QUEUE).collect()
@@ -86,6 +100,9 @@ def test_requests_are_scored_once_and_routed(spark, awkward_dir, tmp_path):
     malformed = batch_jobs.batch_request_summary(spark, awkward_dir).where("NOT well_formed").count()
     quarantine = requests.read_route(spark, location, requests.QUARANTINE)
     assert quarantine.count() == result.where("failed").count() + malformed
+    failures = quarantine.dropna(subset="order_index").collect()
+    elements = [row for row in failures if "batch" in sent[row.request_id].endpoint]
+    assert elements and all(json.loads(row.body) == record_of(row) for row in elements)
 
 
 def test_a_polling_stream_picks_up_new_files(spark, tiny_dir, tmp_path):
@@ -114,3 +131,20 @@ def test_upserts_survive_snapshots_and_replays(spark, tmp_path):
     table.create_if_missing(rows())
     assert len(list(tmp_path.iterdir())) == 2
     assert sorted(map(tuple, table.read().collect())) == [(1, 11), (2, 0), (3, None), (4, 12)]
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    table.create_if_missing(spark.range(800).selectExpr("id AS key", "1L AS amount"), buckets=8)
+    arrival = small_table(spark, [(5, 10)], "key long, amount long")
+    (own_file,) = table.read_near(arrival).inputFiles()
+    # The other buckets are deliberately made unreadable while the batches run.
+    others = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet") if not own_file.endswith(str(path))}
+    for path in others:
+        path.write_bytes(b"unreadable")
+    for batch_id in range(3):
+        table.merge(arrival, batch_id, {"amount": "sum(amount)"}, insert=False)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) == 7 and len(list(tmp_path.glob("v*2/rows/bucket=*"))) == 1
+    assert dict(table.read().collect()) == dict.fromkeys(range(800), 1) | {5: 31}
