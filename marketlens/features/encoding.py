@@ -37,19 +37,22 @@ class CategoryEncoder:
     rates: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, smoothing: float = SMOOTHING) -> Self:
-        """Learn the encodings of those categorical inputs that the rows have, in one pass."""
+    def fit(cls, train: DataFrame, smoothing: float = SMOOTHING, max_indicators: int = MAX_INDICATORS) -> Self:
+        """Learn the encodings of those categorical inputs that the rows have, in one pass.
+
+        Every indicator widens every vector, so needing more than `max_indicators` is an error.
+        """
         levels = [f"'{name}', {name}" for name in CATEGORICAL_FEATURES if name in train.columns]
         levels.append(f"'{_ALL_ROWS}', ''")
         long = train.selectExpr(LABEL, f"stack({len(levels)}, {', '.join(levels)}) AS (feature, level)")
         counts = materialize(aggregate(long, "feature", "level", size="count(*)", ones=f"sum({LABEL})"))
 
         few = counts.where(f"feature IN ('{_ALL_ROWS}', '{ONE_HOT_FEATURE}')").orderBy("feature", "level")
-        fetched = few.take(MAX_INDICATORS + 3)
+        fetched = few.take(max_indicators + 3)
         # The first level is left out: it is the one for which every indicator is 0.
         indicator_levels = tuple(row.level for row in fetched if row.feature == ONE_HOT_FEATURE)[1:]
-        if len(indicator_levels) > MAX_INDICATORS:
-            raise ValueError(f"{ONE_HOT_FEATURE} would need more than {MAX_INDICATORS} indicators")
+        if len(indicator_levels) > max_indicators:
+            raise ValueError(f"{ONE_HOT_FEATURE} would need more than {max_indicators} indicators")
         overall = next((row.ones / row.size for row in fetched if row.feature == _ALL_ROWS), None)
         rate = f"(ones + {double_literal(smoothing)} * {double_literal(overall)}) / (size + {smoothing})"
         encoded = tuple(name for name in TARGET_ENCODED_FEATURES if name in train.columns)

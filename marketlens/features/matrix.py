@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketlens.features.catalogue import LABEL
-from marketlens.features.encoding import CategoryEncoder
+from marketlens.features.encoding import MAX_INDICATORS, CategoryEncoder
 from marketlens.features.inputs import IS_TRAIN, ModelInputs, fill_categories
 from marketlens.features.oversampling import synthetic_rows
 from marketlens.features.scaling import Scaler
@@ -56,11 +56,16 @@ class FeatureMatrix:
 
 
 def build_feature_matrix(
-    inputs: ModelInputs, test_share: float = TEST_SHARE, oversample: bool = True, seed: int = SEED, folds: int = FOLDS
+    inputs: ModelInputs,
+    test_share: float = TEST_SHARE,
+    oversample: bool = True,
+    seed: int = SEED,
+    folds: int = FOLDS,
+    max_indicators: int = MAX_INDICATORS,
 ) -> FeatureMatrix:
     """Split the labelled rows, learn encodings and scaling from the train rows, and balance those."""
     split = fill_categories(stratified_split(inputs.drawn_reviews(seed), LABEL, test_share, folds))
-    encoder = CategoryEncoder.fit(split.where(IS_TRAIN))
+    encoder = CategoryEncoder.fit(split.where(IS_TRAIN), max_indicators=max_indicators)
     encoded = materialize(inputs.filled(encoder.with_rates(split)).drop("order_purchase_timestamp"))
     scaler = Scaler.fit(encoded.where(IS_TRAIN), _unscaled_inputs(inputs.medians, encoder))
     recipe = FeatureRecipe(inputs.medians, encoder, scaler)

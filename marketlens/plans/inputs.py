@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.analytics.master import build_master
 from marketlens.features.catalogue import FEATURE_PARTS
 from marketlens.features.inputs import ModelInputs
-from marketlens.sources.storage import find_version, fresh_folder
-from marketlens.sources.tables import TableFolder, read_table
+from marketlens.sources.storage import exists, find_version, fresh_folder
+from marketlens.sources.tables import TableFolder, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -17,9 +17,9 @@ MASTER_TABLE = "master_orders"
 
 
 def load_master(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
-    """The master table stored in the folder, or else the orders joined to their reviews and `parts`."""
-    stored = find_version(spark, f"{data_dir}/{MASTER_TABLE}")
-    if stored:
+    """The folder's orders joined to their reviews and `parts`, or its stored master table if it has no raw orders."""
+    if stored := _stored_master(spark, data_dir):
+        log.info("Reading the master table stored at %s", stored)
         return spark.read.parquet(stored)
     return build_master(TableFolder(spark, data_dir), ("reviews", *parts))
 
@@ -30,8 +30,8 @@ def load_orders(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
 
 
 def load_model_inputs(spark: SparkSession, data_dir: str, parts: Collection[str] = FEATURE_PARTS) -> ModelInputs:
-    """The model inputs, from the master table stored in the folder or else from its raw tables."""
-    if find_version(spark, f"{data_dir}/{MASTER_TABLE}"):
+    """The model inputs, from the same source as `load_master`."""
+    if _stored_master(spark, data_dir):
         return ModelInputs.from_master(load_master(spark, data_dir))
     return ModelInputs.from_orders(load_orders(spark, data_dir, *parts), read_table(spark, data_dir, "order_reviews"))
 
@@ -41,3 +41,9 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     folder = out_dir or fresh_folder(spark, job)
     log.info("%s writes to %s", job, folder)
     return folder
+
+
+def _stored_master(spark: SparkSession, data_dir: str) -> str | None:
+    """Raw tables always come first, so that no job reads a master table that they have outdated."""
+    has_raw_orders = exists(spark, table_path(data_dir, "market_orders"))
+    return None if has_raw_orders else find_version(spark, f"{data_dir}/{MASTER_TABLE}")

@@ -10,7 +10,7 @@ from marketlens.plans.inputs import MASTER_TABLE, load_orders, output_folder
 from marketlens.sources.csv_files import FileNames, export_master, load_raw_tables, read_master_export
 from marketlens.sources.schemas import ORDER_TIMES, PRODUCT_MEASURES
 from marketlens.sources.storage import publish
-from marketlens.sources.tables import TableFolder, Tables, read_table, read_table_as_stored
+from marketlens.sources.tables import TableFolder, Tables, read_table
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +31,7 @@ _MIN_VARIANT_COLUMNS = (
 
 def master_orders_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the master table from the raw Parquet tables, store it and return the stored rows."""
-    tables = TableFolder(spark, data_dir)
-    tables["products"] = read_table_as_stored(spark, data_dir, "products")
-    return _store_master(tables, output_folder(spark, out_dir, "master_orders_build"))
+    return _store_master(TableFolder(spark, data_dir), output_folder(spark, out_dir, "master_orders_build"))
 
 
 def master_orders_from_csv(

@@ -87,6 +87,7 @@ PRODUCT_MEASURES = (
     "product_description_length",
     "product_name_lenght",
 )
+OPTIONAL_COLUMNS = {"products": PRODUCT_MEASURES}
 
 # The inputs and logs of the risk service.
 SERVICE_TABLES = {

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketlens.sources.schemas import TABLES, ddl
+from marketlens.sources.schemas import OPTIONAL_COLUMNS, TABLES, ddl
 
 Tables = Mapping[str, DataFrame]
 
@@ -18,8 +18,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares the job that would infer one."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    """Read a table with its declared schema, less the optional columns that its files lack."""
+    absent = set(OPTIONAL_COLUMNS.get(name, ()))
+    if absent:
+        absent -= set(read_table_as_stored(spark, data_dir, name).columns)
+    columns = {column: kind for column, kind in TABLES[name].items() if column not in absent}
+    return spark.read.schema(ddl(columns)).parquet(table_path(data_dir, name))
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """The feature matrix and its random steps, against the same rules in pandas."""
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from marketlens.analytics.master import PARTS
@@ -13,9 +15,11 @@ from marketlens.features.inputs import ModelInputs
 from marketlens.features.matrix import build_feature_matrix
 from marketlens.features.oversampling import synthetic_rows
 from marketlens.features.scaling import Scaler
+from marketlens.operators.distances import closest
 from marketlens.plans import features as jobs
 from marketlens.plans.inputs import load_master
 from marketlens.plans.master import master_orders_build
+from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.storage import read_published
 from marketlens.sources.tables import small_table
 from tests.brute_force import defined, pairwise_distances
@@ -56,6 +60,17 @@ def test_matrix_skips_inputs_that_the_master_lacks(spark, tiny_dir):
     assert "product_description_length" not in names and names[-1] == "customer_state_encoded"
 
 
+def test_job_skips_a_measure_that_the_product_files_lack(spark, tiny_dir, tmp_path):
+    for name in RAW_TABLES:
+        columns = [column for column in RAW_TABLES[name] if column != "product_description_length"]
+        pq.write_table(pq.read_table(f"{tiny_dir}/{name}.parquet", columns=columns), tmp_path / f"{name}.parquet")
+    # A master table from other files lies beside them, and must not be preferred.
+    master_orders_build(spark, tiny_dir, str(tmp_path))
+    vector = jobs.feature_matrix_build(spark, str(tmp_path), f"{tmp_path}/out", oversample=False).first().features
+    names = [row.feature for row in read_published(spark, f"{tmp_path}/out/features").collect()]
+    assert len(names) == len(vector) and "product_description_length" not in names and "product_weight_g" in names
+
+
 def test_a_stored_master_table_gives_the_same_inputs(spark, awkward_dir, tmp_path):
     master_orders_build(spark, awkward_dir, str(tmp_path))
     assert_matches_definition(jobs.filled_features(spark, str(tmp_path)), "filled_features", awkward_dir)
@@ -87,6 +102,16 @@ def test_synthetic_rows_lie_between_close_neighbours(spark, small_dir):
         assert_same_rows(jobs.minority_oversampling(spark, small_dir).collect(), result.collect())
 
 
+def test_partners_among_thousands_of_rows_are_nearly_all_true_neighbours(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    minority = defined("feature_scaling", data_dir).query(f"split == 'train' and {LABEL} == 1")
+    points, row_of = minority[list(NUMERIC_FEATURES)].to_numpy(), dict(zip(minority.order_id, range(len(minority))))
+    added = jobs.minority_oversampling(spark, data_dir).drop("features").toPandas()
+    base, partner = added.base_order_id.map(row_of), added.partner_order_id.map(row_of)
+    is_true = np.square(points[base] - points[partner]).sum(axis=1) <= closest(points, points, 6)[1][base, 5] + 1e-6
+    assert len(points) > 2048 and is_true.mean() > 0.95
+
+
 @pytest.mark.parametrize(("zeros", "ones", "added"), [(5, 1, {}), (5, 0, {}), (3, 3, {}), (2, 6, {0: 4})])
 def test_only_a_smaller_class_of_two_or_more_grows(spark, zeros, ones, added):
     rows = [(f"{label}-{n}", label, [float(n)], n / 9) for label, size in enumerate((zeros, ones)) for n in range(size)]
