@@ -1,4 +1,4 @@
-"""Jobs that mine the review comments."""
+"""Jobs that mine the review comments. For a stricter cleaning, pass `words.full_stop_words()` as `stop_words`."""
 
 import logging
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from marketlens.sources.tables import read_table, small_table
 from marketlens.text import tfidf, words
 from marketlens.text.classifier import TextClassifier, held_out_quality, held_out_report
 from marketlens.text.topics import ComplaintTopics
+from marketlens.text.words import STOP_WORDS
 
 log = logging.getLogger(__name__)
 
@@ -22,9 +23,11 @@ _SUMMARY_COLUMNS = (
 )
 
 
-def review_text_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def review_text_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Run the whole text analysis on one cleaning of the comments, store its tables and summarise it."""
-    documents = _stored_documents(spark, data_dir)
+    documents = _stored_documents(spark, data_dir, stop_words)
     classifier, topics, per_score, master_rows = run_together(
         spark,
         [
@@ -63,7 +66,7 @@ def review_text_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return small_table(spark, [summary], _SUMMARY_COLUMNS)
 
 
-def review_text_clean(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = words.STOP_WORDS) -> DataFrame:
+def review_text_clean(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Review comments as lower-case content words, without the near-empty ones."""
     return words.clean_documents(*_reviews_and_orders(spark, data_dir), stop_words)
 
@@ -73,47 +76,51 @@ def review_text_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.comment_coverage(*_reviews_and_orders(spark, data_dir))
 
 
-def top_words_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_words_by_score(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """The hundred most frequent words of one-star and of five-star reviews."""
-    return words.top_words(review_text_clean(spark, data_dir))
+    return words.top_words(review_text_clean(spark, data_dir, stop_words))
 
 
-def review_tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_tfidf_weights(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Each review's unit-length TF-IDF weights over words and word pairs."""
-    documents = _stored_documents(spark, data_dir)
+    documents = _stored_documents(spark, data_dir, stop_words)
     weights = tfidf.phrase_vocabulary(documents, documents.count()).term_weights(documents)
     return weights.select("review_id", "order_id", "term", "term_count", "weight")
 
 
-def distinguishing_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinguishing_terms(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """The words that most separate one-star from five-star reviews."""
-    documents = _stored_documents(spark, data_dir)
+    documents = _stored_documents(spark, data_dir, stop_words)
     return tfidf.distinguishing_terms(documents, words.documents_per_score(documents))
 
 
-def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_topics(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Five complaint topics of the negative reviews, with their word weights."""
-    return ComplaintTopics.fit(_stored_complaints(spark, data_dir)).term_table()
+    return ComplaintTopics.fit(_stored_complaints(spark, data_dir, stop_words)).term_table()
 
 
-def complaint_topic_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_topic_overview(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Each complaint topic's ten top words and the number of reviews that it dominates."""
-    topics = ComplaintTopics.fit(_stored_complaints(spark, data_dir))
+    topics = ComplaintTopics.fit(_stored_complaints(spark, data_dir, stop_words))
     return topics.overview(topics.assignments())
 
 
-def complaint_topic_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def complaint_topic_assignment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Each negative review's topic mix; also stores every topic's top words and number of reviews."""
-    topics = ComplaintTopics.fit(_stored_complaints(spark, data_dir))
+    topics = ComplaintTopics.fit(_stored_complaints(spark, data_dir, stop_words))
     assignments = materialize(topics.assignments())
     folder = output_folder(spark, out_dir, "complaint_topic_assignment")
     publish(topics.overview(assignments), f"{folder}/complaint_topic_overview")
     return assignments
 
 
-def review_text_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def review_text_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Predict a negative review from its text; also stores the quality on the test rows."""
-    predictions = materialize(TextClassifier.fit(review_text_clean(spark, data_dir)).predictions())
+    predictions = materialize(TextClassifier.fit(review_text_clean(spark, data_dir, stop_words)).predictions())
     stored = publish_all(
         spark,
         output_folder(spark, out_dir, "review_text_classifier"),
@@ -125,19 +132,19 @@ def review_text_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
     return predictions
 
 
-def review_predictive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_predictive_terms(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """The words and word pairs that most predict a negative or a positive review."""
-    return TextClassifier.fit(review_text_clean(spark, data_dir)).predictive_terms()
+    return TextClassifier.fit(review_text_clean(spark, data_dir, stop_words)).predictive_terms()
 
 
 def _reviews_and_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "order_reviews"), read_table(spark, data_dir, "market_orders")
 
 
-def _stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(review_text_clean(spark, data_dir))
+def _stored_documents(spark: SparkSession, data_dir: str, stop_words: Sequence[str]) -> DataFrame:
+    return materialize(review_text_clean(spark, data_dir, stop_words))
 
 
-def _stored_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_complaints(spark: SparkSession, data_dir: str, stop_words: Sequence[str]) -> DataFrame:
     reviews, orders = _reviews_and_orders(spark, data_dir)
-    return materialize(words.clean_documents(reviews.where(IS_NEGATIVE), orders))
+    return materialize(words.clean_documents(reviews.where(IS_NEGATIVE), orders, stop_words))

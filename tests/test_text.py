@@ -132,3 +132,22 @@ def test_stop_words_are_a_parameter(spark, awkward_dir):
 
     assert "para" in words(())
     assert not words(full_stop_words()) & set(full_stop_words())
+
+
+def test_classifier_job_predicts_held_out_reviews(spark, small_dir, tmp_path):
+    predicted = jobs.review_text_classifier(spark, small_dir, str(tmp_path)).toPandas()
+    assert Counter(predicted.review_id) == Counter(defined("review_text_clean", small_dir).review_id)
+    assert (predicted.prediction == (predicted.probability >= 0.5)).all()
+    test, stored = predicted[predicted.split == "test"], read_published(spark, f"{tmp_path}/text_classifier_quality")
+    assert pytest.approx(stored.first().roc_auc) == roc_auc(test.is_negative, test.probability) > 0.8
+
+
+def test_leading_words_vanish_once_they_are_stop_words(spark, small_dir, classifier):
+    def leading_words(stop_words):
+        topics = jobs.complaint_topic_overview(spark, small_dir, stop_words).collect()
+        terms = jobs.review_predictive_terms(spark, small_dir, stop_words).collect()
+        assert len(topics) == 5 and Counter(row.side for row in terms) == {"negative": 15, "positive": 15}
+        return {word for row in topics for word in row.top_words} | {word for row in terms for word in row.term.split()}
+
+    usual = {word for row in classifier.predictive_terms().collect() for word in row.term.split()}
+    assert not leading_words(sorted(usual)) & usual
