@@ -107,6 +107,26 @@ def same_state_advantage(master: DataFrame) -> DataFrame:
     return derive(sides, difference="same_value - cross_value")
 
 
+def fulfilment_routes(master: DataFrame) -> DataFrame:
+    """Reviewed deliveries by seller and customer state, busiest first, against local delivery in the customer's state."""
+    routes = aggregate(
+        reviewed(master).where("seller_state IS NOT NULL AND customer_state IS NOT NULL"),
+        "seller_state",
+        "customer_state",
+        orders="count(*)",
+        negative_pct=percent(IS_NEGATIVE),
+        avg_delivery_days=mean_days("delivery_time_days"),
+    )
+    local = "max(if(seller_state = customer_state, avg_delivery_days, NULL)) OVER (PARTITION BY customer_state)"
+    return project(
+        derive(routes, local_delivery_days=local),
+        *("seller_state", "customer_state"),
+        "row_number() OVER (ORDER BY orders DESC, seller_state, customer_state) AS route_rank",
+        *("orders", "negative_pct", "avg_delivery_days", "local_delivery_days"),
+        extra_days="avg_delivery_days - local_delivery_days",
+    )
+
+
 def distance_sample(master: DataFrame, size: int = 5000, seed: int = SEED) -> DataFrame:
     """A repeatable sample of distance and review score, jittered so that a scatter plot shows density."""
     columns = ("order_id", "seller_customer_distance_km", "review_score")

@@ -23,7 +23,6 @@ from marketlens.functions.measures import (
     REVIEW_TO_HUNDREDTHS,
     mean_days,
     percent,
-    ratio_or_zero,
 )
 from marketlens.functions.times import DAY_NAMES, month_label
 from marketlens.sources.storage import materialize
@@ -99,7 +98,7 @@ def negative_rate_contrasts(master: DataFrame) -> DataFrame:
         reviewed(master),
         late_negative_pct=late,
         ontime_negative_pct=on_time,
-        late_multiplier=ratio_or_zero(late, on_time),
+        late_multiplier=f"if({on_time} > 0, {late} / {on_time}, 0D)",
         same_state_negative_pct=percent(IS_NEGATIVE, "same_state = 1"),
         cross_state_negative_pct=percent(IS_NEGATIVE, "same_state = 0"),
     )

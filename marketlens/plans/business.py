@@ -150,6 +150,11 @@ def same_state_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.same_state_advantage(load_master(spark, data_dir, "customers", "sellers"))
 
 
+def fulfilment_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest routes between states and how much slower each is than local delivery, to place warehouses."""
+    return geography.fulfilment_routes(load_master(spark, data_dir, "customers", "sellers"))
+
+
 def distance_review_sample(spark: SparkSession, data_dir: str, size: int = 5000, seed: int = SEED) -> DataFrame:
     """A repeatable sample of distance and jittered review score for a scatter plot."""
     return geography.distance_sample(load_master(spark, data_dir, "geo"), size, seed)
