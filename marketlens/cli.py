@@ -21,13 +21,14 @@ from marketlens.plans import (
     requests,
     review_text,
     streams,
+    trained_model,
     training,
 )
 from marketlens.session import build_session
 from marketlens.sources.storage import publish
 
 _JOB_MODULES = (
-    *(raw, master, business, dashboard, ad_hoc, features, training, evaluation),
+    *(raw, master, business, dashboard, ad_hoc, features, training, trained_model, evaluation),
     *(order_risk, requests, streams, review_text, end_to_end),
 )
 

@@ -5,16 +5,17 @@ trials of a search share them. MLlib's solver needs about a thousand scans for t
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from marketlens.features.catalogue import LABEL
 from marketlens.models.risk_model import RiskModel, logistic
-from marketlens.models.training_set import TrainingSet, Trial
-from marketlens.operators.matrices import Sums, sum_over_blocks, to_blocks, to_columns
+from marketlens.models.training_set import HELD_OUT_COLUMNS, Settings, TrainingSet, Trial
+from marketlens.operators.matrices import Sums, sum_over_blocks, to_blocks, to_columns, to_vectors
 from marketlens.operators.sizing import partitions_for
 from marketlens.sources.storage import checkpointed
 
@@ -83,6 +84,22 @@ def fit_logistic(train: TrainingSet, trials: Sequence[Trial], seed: int) -> list
     return [RiskModel(train.feature_names, intercept, tuple(coefficients)) for intercept, *coefficients in solutions]
 
 
+def validate_logistic(train: TrainingSet, candidates: Sequence[Settings], seed: int) -> DataFrame:
+    """Each row's probability under every candidate fitted without its fold."""
+    keys, width = [(number, fold) for number in range(len(candidates)) for fold in train.folds], len(train.feature_names)
+    models = fit_logistic(train, [Trial(candidates[number], fold) for number, fold in keys], seed)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, labels = to_columns(batch["features"], width), batch[LABEL].to_numpy() == 1
+            for key, model in zip(keys, models, strict=True):
+                in_fold = batch["fold"].to_numpy() == key[1]
+                run = to_vectors(labels[None, in_fold]), to_vectors(model.probabilities(columns[:, in_fold])[None])
+                yield pa.record_batch([*np.int32(key)[:, None], *run], ["candidate", "fold", "labels", "probabilities"])
+
+    return train.rows.mapInArrow(predict, HELD_OUT_COLUMNS)
+
+
 def _loss_and_derivatives(requests: dict[int, tuple[np.ndarray, int]], block: dict) -> Sums:
     design, labels, sums = block["design"], block["labels"], {}
     for model, (weights, held_out) in requests.items():

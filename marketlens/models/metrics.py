@@ -4,7 +4,7 @@ The input is a table of outcomes: group columns that name the model, a `probabil
 cases with that probability were labelled 1 (`ones`) and 0 (`zeros`). Label 1 is a negative review.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +97,16 @@ def quality_summary(points: DataFrame, groups: Sequence[str]) -> DataFrame:
     return derive(summary, **_class_ratios(hits="tp", false_alarms="fp", misses="fn"))
 
 
+def performance_reports(outcomes: DataFrame, groups: Sequence[str]) -> dict[str, Callable[[], DataFrame]]:
+    """The tables of the model performance page by name, each ready to be built from the same curve points."""
+    points = curve_points(outcomes, groups)
+    return {
+        "model_quality": lambda: quality_summary(points, groups),
+        "roc_pr_curves": lambda: roc_pr_curves(points, groups),
+        "capture_curve": lambda: capture_curve(points, groups),
+    }
+
+
 def long_comparison(summary: DataFrame, groups: Sequence[str]) -> DataFrame:
     """A quality summary as one row per group and `metric`."""
     return to_long(summary, QUALITY_MEASURES, "metric", kept=groups)

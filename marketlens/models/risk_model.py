@@ -33,6 +33,7 @@ class Node(NamedTuple):
     right: int | None
     value: float | None
     cover: int
+    gain: float = 0.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,7 +41,8 @@ class Tree:
     """A decision tree as arrays indexed by node, with the root at 0.
 
     A split sends values at most its threshold left. A leaf has the feature `LEAF` and a `value`.
-    `cover` counts the training rows that reached each node.
+    `cover` counts the training rows that reached each node, and `gain` is what its split took off the
+    training objective, if that is known.
     """
 
     feature: np.ndarray
@@ -49,6 +51,7 @@ class Tree:
     right: np.ndarray
     value: np.ndarray
     cover: np.ndarray
+    gain: np.ndarray
 
     @classmethod
     def from_nodes(cls, nodes: Mapping[int, Node]) -> Self:
@@ -62,10 +65,6 @@ class Tree:
                 reached += [nodes[node.left], nodes[node.right]]
         return cls(*map(np.array, zip(*renumbered, strict=True)))
 
-    def nodes(self) -> list[Node]:
-        """The nodes in the order of their ids."""
-        return list(map(Node, *(getattr(self, field).tolist() for field in Node._fields)))
-
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The leaf value of each row; `columns` holds one array of values per feature."""
         return self.value.take(self.leaves_of(columns))

@@ -1,4 +1,4 @@
-"""Models as table rows, and trained models saved together with their feature recipe."""
+"""Exported models, and trained models saved with their feature recipe and one row per tree node."""
 
 from collections import defaultdict
 from dataclasses import replace
@@ -7,18 +7,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.features.encoding import CategoryEncoder
 from marketlens.features.matrix import FeatureRecipe
 from marketlens.features.scaling import Scaler
-from marketlens.functions.expressions import aggregate
 from marketlens.models.risk_model import LEAF, Node, RiskModel, Tree
-from marketlens.operators.ordering import top
 from marketlens.session import run_together
 from marketlens.sources.schemas import TABLES, ddl
-from marketlens.sources.storage import current_version, exists, new_version
+from marketlens.sources.storage import exists, find_version, new_version, read_note, write_note
 from marketlens.sources.tables import read_table_as_stored, small_table, table_path
 
 BEST_MODEL = "best_model"
@@ -27,7 +26,10 @@ LINEAR_MODEL = "linear_model"
 # Exported models may lack `link`, which then means 'logit'.
 _MODEL_COLUMNS = ddl(TABLES["saved_models"] | {"link": "string"})
 _FEATURE_COLUMNS = "feature_index int, feature string, fill_value double, mean double, deviation double"
-_ENCODER_COLUMNS = "indicator_levels array<string>, encoded_features array<string>, overall_rate double"
+_NODE_COLUMNS = (
+    "tree int, node int, feature string, threshold double, left_node int, right_node int,"
+    " leaf_value double, cover bigint, gain double"
+)
 
 
 class ModelNotFoundError(LookupError):
@@ -35,17 +37,18 @@ class ModelNotFoundError(LookupError):
 
 
 class TrainedModel(NamedTuple):
-    """A model with the recipe that makes its inputs."""
+    """A model with the recipe that makes its inputs, and the name of its family."""
 
     model: RiskModel
     recipe: FeatureRecipe
+    family: str
 
     def unscaled(self) -> RiskModel:
         """The same model with the scaling folded in, so that it takes raw inputs as an exported one does."""
         scaler = self.recipe.scaler
         model = replace(self.model, input_means=scaler.means)
-        means = np.array([scaler.means[name] for name in model.feature_names])
-        deviations = np.array([scaler.deviations[name] for name in model.feature_names])
+        means = np.array([scaler.means.get(name) or 0.0 for name in model.feature_names])
+        deviations = np.array([scaler.deviations.get(name) or 1.0 for name in model.feature_names])
         trees = tuple(
             replace(tree, threshold=tree.threshold * deviations[tree.feature] + means[tree.feature])
             for tree in model.trees
@@ -70,13 +73,21 @@ def is_location(name: str) -> bool:
     return "/" in name
 
 
+def read_model(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The named model's row of the folder's `saved_models` table."""
+    found = read_models(spark, folder).where(F.col("model_name") == name)
+    if found.isEmpty():
+        raise _not_saved(name, folder)
+    return found
+
+
 def load_model(spark: SparkSession, folder: str, name: str = BEST_MODEL) -> RiskModel:
     """Load a model that takes unscaled inputs: one of the folder's by name, or a trained one by location."""
     if is_location(name):
         return load_trained(spark, name).unscaled()
     found = read_models(spark, folder).where(F.col("model_name") == name).toArrow()
     if not len(found):
-        raise ModelNotFoundError(f"No model named {name!r} is saved in {folder}; train or export one first")
+        raise _not_saved(name, folder)
     return _model_from_row(found)
 
 
@@ -86,34 +97,29 @@ def load_all_models(spark: SparkSession, folder: str) -> dict[str, RiskModel]:
     return {name: _model_from_row(rows.slice(index, 1)) for index, name in enumerate(rows["model_name"].to_pylist())}
 
 
-def model_row(spark: SparkSession, name: str, model: RiskModel) -> DataFrame:
-    """The model as one row of a `saved_models` table."""
-
-    def stored(node: Node) -> tuple:
-        if node.feature == LEAF:
-            return None, None, None, None, node.value, node.cover
-        return model.feature_names[node.feature], node.threshold, node.left, node.right, None, node.cover
-
-    trees = enumerate(model.trees)
-    nodes = [(number, place, *stored(node)) for number, tree in trees for place, node in enumerate(tree.nodes())]
-    row = (name, model.feature_names, model.intercept, model.coefficients, nodes, model.link)
-    return small_table(spark, [row], _MODEL_COLUMNS)
-
-
-def trees_from_nodes(nodes: pa.Table) -> tuple[Tree, ...]:
-    """Build trees from one row per node: its tree's number, its id, and the fields of `Node`."""
-    trees = defaultdict(dict)
-    for tree, node, *fields in zip(*nodes.to_pydict().values(), strict=True):
-        trees[tree][node] = Node(*fields)
-    return tuple(Tree.from_nodes(trees[number]) for number in sorted(trees))
-
+def node_table(spark: SparkSession, model: RiskModel) -> DataFrame:
+    """One row per node of the model's trees. A leaf has a `leaf_value`, and a split all the other fields."""
+
+    def rows_of(number: int, tree: Tree) -> pa.RecordBatch:
+        is_leaf, size = tree.feature == LEAF, len(tree.feature)
+        return pa.record_batch(
+            {
+                "tree": np.full(size, number),
+                "node": np.arange(size),
+                "feature": pa.array(model.feature_names).take(pa.array(tree.feature, mask=is_leaf)),
+                "threshold": pa.array(tree.threshold, mask=is_leaf),
+                "left_node": pa.array(tree.left, mask=is_leaf),
+                "right_node": pa.array(tree.right, mask=is_leaf),
+                "leaf_value": pa.array(tree.value, mask=~is_leaf),
+                "cover": tree.cover,
+                "gain": pa.array(tree.gain, mask=is_leaf),
+            }
+        )
 
-def split_counts(models: DataFrame, name: str = BEST_MODEL, count: int = 15) -> DataFrame:
-    """The inputs that a saved tree model splits on most often; an unused input counts 0."""
-    uses = models.where(F.col("model_name") == name).selectExpr("explode(feature_names || nodes.feature) AS feature")
-    # Every input appears once for its place in the feature list.
-    counted = aggregate(uses.dropna(), "feature", importance="count(*) - 1")
-    return top(counted, [F.desc("importance"), "feature"], count, "importance_rank")
+    if not model.trees:
+        return small_table(spark, [], _NODE_COLUMNS)
+    batches = [rows_of(number, tree) for number, tree in enumerate(model.trees)]
+    return spark.createDataFrame(pa.Table.from_batches(batches).combine_chunks(), _NODE_COLUMNS)
 
 
 def feature_table(spark: SparkSession, recipe: FeatureRecipe) -> DataFrame:
@@ -126,37 +132,66 @@ def feature_table(spark: SparkSession, recipe: FeatureRecipe) -> DataFrame:
     return small_table(spark, rows, _FEATURE_COLUMNS).coalesce(1)
 
 
-def save_trained(spark: SparkSession, trained: TrainedModel, location: str) -> None:
-    """Replace the model at `location`. Model, features and encodings become visible together."""
-    encoder = trained.recipe.encoder
-    settings = (encoder.indicator_levels, encoder.encoded_features, encoder.overall_rate)
-    tables = {
-        "saved_models": model_row(spark, BEST_MODEL, trained.model),
-        "features": feature_table(spark, trained.recipe),
-        "encoder": small_table(spark, [settings], _ENCODER_COLUMNS),
-        "rates": encoder.rates,
+def save_trained(spark: SparkSession, trained: TrainedModel, location: str, **further: DataFrame) -> None:
+    """Replace the model at `location`. It becomes visible together with its recipe and any `further` tables."""
+    model, encoder = trained.model, trained.recipe.encoder
+    tables = {"nodes": node_table(spark, model), "features": feature_table(spark, trained.recipe), "rates": encoder.rates}
+    note = {
+        "family": trained.family,
+        "model": {name: getattr(model, name) for name in ("intercept", "coefficients", "link")},
+        "encoder": {name: getattr(encoder, name) for name in ("indicator_levels", "encoded_features", "overall_rate")},
     }
     with new_version(spark, location) as folder:
-        run_together(spark, (partial(table.write.parquet, table_path(folder, name)) for name, table in tables.items()))
+        writes = (partial(table.write.parquet, table_path(folder, name)) for name, table in (tables | further).items())
+        run_together(spark, writes)
+        write_note(spark, f"{folder}/model.json", note)
+
+
+def read_trained_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """One of the tables that `save_trained` saved, such as `nodes` or `features`."""
+    return read_table_as_stored(spark, _trained_folder(spark, location), name)
 
 
 def load_trained(spark: SparkSession, location: str) -> TrainedModel:
     """Load what `save_trained` saved."""
-    folder = current_version(spark, location)
+    folder = _trained_folder(spark, location)
+    note = read_note(spark, f"{folder}/model.json")
+    linear_part, encodings = (
+        {name: tuple(value) if isinstance(value, list) else value for name, value in note[part].items()}
+        for part in ("model", "encoder")
+    )
     features = sorted(read_table_as_stored(spark, folder, "features").collect())
-    levels, encoded, overall_rate = read_table_as_stored(spark, folder, "encoder").first()
     recipe = FeatureRecipe(
         {row.feature: row.fill_value for row in features if row.fill_value is not None},
-        CategoryEncoder(tuple(levels), tuple(encoded), overall_rate, read_table_as_stored(spark, folder, "rates")),
+        CategoryEncoder(**encodings, rates=read_table_as_stored(spark, folder, "rates")),
         Scaler({row.feature: row.mean for row in features}, {row.feature: row.deviation for row in features}),
     )
-    return TrainedModel(load_model(spark, folder), recipe)
+    trees = _stored_trees(read_table_as_stored(spark, folder, "nodes"), recipe.feature_names)
+    return TrainedModel(RiskModel(recipe.feature_names, **linear_part, trees=trees), recipe, note["family"])
+
+
+def _not_saved(name: str, folder: str) -> ModelNotFoundError:
+    return ModelNotFoundError(f"No model named {name!r} is saved in {folder}; train or export one first")
+
+
+def _trained_folder(spark: SparkSession, location: str) -> str:
+    if (folder := find_version(spark, location)) is None:
+        raise ModelNotFoundError(f"No trained model is saved at {location}")
+    return folder
+
+
+def _stored_trees(stored: DataFrame, names: tuple[str, ...]) -> tuple[Tree, ...]:
+    numbered = stored.withColumn("feature", (F.array_position(F.lit(list(names)), F.col("feature")) - 1).cast("int"))
+    nodes = numbered.fillna(LEAF, ["feature", "left_node", "right_node"]).fillna(0).toArrow()
+    order = pc.sort_indices(nodes, [("tree", "ascending"), ("node", "ascending")]).to_numpy()
+    _, place, *fields = (column.to_numpy()[order] for column in nodes.columns)
+    return tuple(map(Tree, *(np.split(field, np.flatnonzero(place == 0))[1:] for field in fields)))
 
 
 def _model_from_row(row: pa.Table) -> RiskModel:
-    fields = row.drop_columns("nodes").to_pylist()[0]
+    fields, trees = row.to_pylist()[0], defaultdict(dict)
     names = tuple(fields["feature_names"])
-    nodes = pa.Table.from_struct_array(row["nodes"][0].values)
-    features = [LEAF if name is None else names.index(name) for name in nodes["feature"].to_pylist()]
-    trees = trees_from_nodes(nodes.set_column(nodes.column_names.index("feature"), "feature", [features]))
-    return RiskModel(names, fields["intercept"], tuple(fields["coefficients"]), trees, fields["link"] or "logit")
+    for tree, node, feature, *rest in map(dict.values, fields["nodes"]):
+        trees[tree][node] = Node(LEAF if feature is None else names.index(feature), *rest)
+    built = tuple(Tree.from_nodes(trees[number]) for number in sorted(trees))
+    return RiskModel(names, fields["intercept"], tuple(fields["coefficients"]), built, fields["link"] or "logit")

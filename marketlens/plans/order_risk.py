@@ -1,9 +1,10 @@
 """Jobs that score orders with a saved model and explain its predictions.
 
-`model_name` names a row of `saved_models`, or is the location of a trained model.
+`model_name` names a row of `saved_models`, or is the location of a trained model. `model_names`
+lists several such names, and by default stands for all saved models.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,26 @@ from pyspark.sql import functions as F
 from marketlens.analytics.kpis import negative_rate_contrasts
 from marketlens.analytics.master import build_master, reviewed
 from marketlens.analytics.sellers import worst_seller_share
-from marketlens.features.catalogue import NUMERIC_PARTS
 from marketlens.features.inputs import ModelInputs, with_calendar
 from marketlens.features.seller_history import seller_records, with_tally
 from marketlens.functions.expressions import derive, project, text_array, text_literal
 from marketlens.models import attributions, dependence, metrics
+from marketlens.models.importance import split_counts
 from marketlens.models.risk_model import RiskModel, with_probability
-from marketlens.models.store import BEST_MODEL, LINEAR_MODEL, is_location, load_all_models, read_models, split_counts
+from marketlens.models.store import (
+    BEST_MODEL,
+    LINEAR_MODEL,
+    is_location,
+    load_all_models,
+    read_model,
+    read_trained_table,
+)
 from marketlens.operators.joins import lookup_join
 from marketlens.operators.sampling import SEED, random_sample, uniform
 from marketlens.plans.inputs import load_master, load_model_inputs, output_folder
 from marketlens.scoring.orders import OrderScorer, awaiting_review
 from marketlens.session import run_together
-from marketlens.sources.storage import current_version, materialize, publish, publish_all
+from marketlens.sources.storage import materialize, publish, publish_all
 from marketlens.sources.tables import TableFolder
 
 
@@ -50,37 +58,31 @@ def unreviewed_order_risk(
     return scores
 
 
-def saved_model_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def saved_model_performance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_names: Sequence[str] | None = None
+) -> DataFrame:
     """Each saved model's quality on the reviewed orders; also stores its curves and capture rates."""
-    models, groups = load_all_models(spark, data_dir), ["model_name"]
-    orders = _reviewed_orders(spark, data_dir)
+    scorers, groups = _scorers(spark, data_dir, model_names), ["model_name"]
+    orders = _reviewed_orders(spark, data_dir, _parts_for(scorers))
     outcomes = (
-        project(
-            OrderScorer(model).with_risk(orders),
-            "ones",
-            "zeros",
-            probability="risk_probability",
-            model_name=text_literal(name),
-        )
-        for name, model in models.items()
+        project(scorer.with_risk(orders), "ones", "zeros", probability="risk_probability", model_name=text_literal(name))
+        for name, scorer in scorers.items()
     )
-    points = metrics.curve_points(reduce(DataFrame.union, outcomes), groups)
-    stored = publish_all(
-        spark,
-        output_folder(spark, out_dir, "saved_model_performance"),
-        model_quality=lambda: metrics.quality_summary(points, groups),
-        roc_pr_curves=lambda: metrics.roc_pr_curves(points, groups),
-        capture_curve=lambda: metrics.capture_curve(points, groups),
-    )
-    figures = ("positives", "tp", "fp", "fn", "tn", "roc_auc", "precision", "recall", "f1")
-    return stored["model_quality"].selectExpr(*groups, "pairs AS scored_rows", *figures)
+    reports = metrics.performance_reports(reduce(DataFrame.union, outcomes), groups)
+    stored = publish_all(spark, output_folder(spark, out_dir, "saved_model_performance"), **reports)
+    names = small_table(spark, [(name,) for name in scorers], "model_name string")
+    counts, ratios = ("positives", "tp", "fp", "fn", "tn"), ("precision", "recall", "f1")
+    quality = names.join(stored["model_quality"], groups, "left").fillna(0, ["pairs", *counts, *ratios])
+    return quality.selectExpr(*groups, "pairs AS scored_rows", *counts, "roc_auc", *ratios)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
     """The fifteen inputs that the saved tree model splits on most often."""
     if is_location(model_name):
-        return split_counts(read_models(spark, current_version(spark, model_name)))
-    return split_counts(read_models(spark, data_dir), model_name)
+        features, nodes = (read_trained_table(spark, model_name, name) for name in ("features", "nodes"))
+        return split_counts(features, nodes)
+    model = read_model(spark, data_dir, model_name)
+    return split_counts(model.selectExpr("explode(feature_names) AS feature"), model.selectExpr("inline(nodes)"))
 
 
 def tree_attributions(
@@ -88,7 +90,8 @@ def tree_attributions(
 ) -> DataFrame:
     """Every order's exact feature contributions; also stores those of the key inputs for plotting."""
     orders, model = _orders_and_model(spark, data_dir, model_name)
-    explained = materialize(attributions.with_attributions(with_probability(orders, model), model))
+    scored = with_probability(orders, model).select("order_id", "features", "margin")
+    explained = materialize(attributions.with_attributions(scored, model))
     folder = output_folder(spark, out_dir, "tree_attributions")
     publish(attributions.dependence_pairs(explained, model), f"{folder}/attribution_dependence")
     return attributions.attribution_table(explained, model)
@@ -107,11 +110,16 @@ def linear_attributions(spark: SparkSession, data_dir: str, model_name: str = LI
 
 
 def model_agnostic_attributions(
-    spark: SparkSession, data_dir: str, size: int = 500, background_size: int = 100, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 500,
+    background_size: int = attributions.BACKGROUND_SIZE,
+    seed: int = SEED,
+    model_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Estimated contributions to every saved model's probability, for sampled orders against a background."""
-    models = load_all_models(spark, data_dir)
-    orders = materialize(_reviewed_orders(spark, data_dir))
+    scorers = _scorers(spark, data_dir, model_names)
+    orders = materialize(_reviewed_orders(spark, data_dir, _parts_for(scorers)))
 
     def sampled(purpose: str, count: int) -> DataFrame:
         return materialize(random_sample(derive(orders, draw=uniform(seed, purpose, "order_id")), count))
@@ -122,12 +130,13 @@ def model_agnostic_attributions(
         cases = scorer.with_inputs(sample), scorer.with_inputs(background)
         return project(attributions.sampled_attributions(*cases, scorer.model), f"{text_literal(name)} model_name", "*")
 
-    return reduce(DataFrame.union, (explained(name, OrderScorer(model)) for name, model in models.items()))
+    return reduce(DataFrame.union, (explained(name, scorer) for name, scorer in scorers.items()))
 
 
 def attribution_ranking(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
     """The twenty inputs with the largest mean absolute contribution."""
-    return attributions.feature_ranking(*_orders_and_model(spark, data_dir, model_name))
+    orders, model = _orders_and_model(spark, data_dir, model_name)
+    return attributions.feature_ranking(attributions.with_attributions(orders, model), model)
 
 
 def extreme_order_explanations(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
@@ -160,7 +169,7 @@ def model_findings_report(
         output_folder(spark, out_dir, "model_findings_report"),
         partial_dependence=lambda: dependence.partial_dependence(orders, model, dependence.value_grids(orders)),
         model_quality=lambda: metrics.quality_summary(metrics.curve_points(outcomes, []), []),
-        attribution_ranking=lambda: attributions.feature_ranking(orders, model),
+        attribution_ranking=lambda: attributions.feature_ranking(attributions.with_attributions(orders, model), model),
         extreme_order_explanations=lambda: attributions.extreme_cases(orders, model),
         worst_seller_share=lambda: worst_sellers,
     )
@@ -173,7 +182,17 @@ def model_findings_report(
     )
 
 
-def _reviewed_orders(spark: SparkSession, data_dir: str, parts: Sequence[str] = NUMERIC_PARTS) -> DataFrame:
+def _scorers(spark: SparkSession, data_dir: str, model_names: Sequence[str] | None) -> dict[str, OrderScorer]:
+    if model_names is None:
+        return {name: OrderScorer(model) for name, model in load_all_models(spark, data_dir).items()}
+    return {name: OrderScorer.load(spark, data_dir, name) for name in model_names}
+
+
+def _parts_for(scorers: dict[str, OrderScorer]) -> set[str]:
+    return {part for scorer in scorers.values() for part in scorer.master_parts}
+
+
+def _reviewed_orders(spark: SparkSession, data_dir: str, parts: Collection[str]) -> DataFrame:
     return load_model_inputs(spark, data_dir, parts).per_order()
 
 

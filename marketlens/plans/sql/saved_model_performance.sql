@@ -7,12 +7,13 @@ WITH scored AS (
     FROM order_probabilities
     JOIN filled_features USING (order_id)
 )
-SELECT model_name, count(*) AS scored_rows, sum(actual)::BIGINT AS positives,
+SELECT model_name, count(actual) AS scored_rows, count(*) FILTER (actual = 1) AS positives,
        count(*) FILTER (p >= 0.5 AND actual = 1) AS tp, count(*) FILTER (p >= 0.5 AND actual = 0) AS fp,
        count(*) FILTER (p < 0.5 AND actual = 1) AS fn, count(*) FILTER (p < 0.5 AND actual = 0) AS tn,
        (sum(mid_rank * actual) - positives * (positives + 1) / 2) / nullif(positives * (fp + tn), 0) AS roc_auc,
        coalesce(tp / nullif(tp + fp, 0), 0) AS "precision",
        coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1
-FROM scored
+FROM saved_models
+LEFT JOIN scored USING (model_name)
 GROUP BY 1

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from marketlens.features.catalogue import FEATURE_DEFAULTS
+from marketlens.functions.expressions import aggregate, double_array, text_array
 from marketlens.models import dependence
 from marketlens.models.risk_model import LEAF, Node, RiskModel, Tree
 from marketlens.models.shapley import sampled_contributions, tree_explainer
-from marketlens.models.store import load_model, model_row
+from marketlens.models.store import ModelNotFoundError, load_model, node_table
 from marketlens.plans import order_risk as jobs
 from marketlens.sources.storage import read_published
 from tests.brute_force import SavedModel, defined, tier
@@ -63,7 +64,15 @@ def test_tree_attributions_are_the_exact_shapley_values(model, inputs, attributi
 def test_stumps_and_deep_trees_survive_saving_and_are_explained_exactly(spark, tmp_path):
     random, names = np.random.default_rng(4), tuple("abcdefg")
     trees = tuple(random_tree(random, depth, 6) for depth in (0, 1, 3, 7))
-    model_row(spark, "best_model", RiskModel(names, 0.5, trees=trees)).write.parquet(f"{tmp_path}/saved_models.parquet")
+    exported = aggregate(
+        node_table(spark, RiskModel(names, 0.5, trees=trees)).drop("gain"),
+        model_name="'best_model'",
+        feature_names=text_array(names),
+        intercept="0.5D",
+        coefficients=double_array([]),
+        nodes="collect_list(struct(*))",
+    )
+    exported.write.parquet(f"{tmp_path}/saved_models.parquet")
     loaded, plain = load_model(spark, str(tmp_path)), SavedModel(str(tmp_path))
     columns = random.normal(size=(len(names), 5))
     for row, margin, shares in zip(columns.T, loaded.margins(columns), tree_explainer(trees)(columns).T, strict=True):
@@ -79,6 +88,12 @@ def test_ranking_averages_over_all_orders(spark, awkward_dir, attributions):
     assert_same_rows(jobs.attribution_ranking(spark, awkward_dir).collect(), expected)
 
 
+def test_dependence_pairs_are_the_attributions_of_the_key_inputs(spark, awkward_dir, attributions):
+    key_inputs = ["delivery_delta_days", "delivery_time_days", "seller_avg_review", "seller_customer_distance_km"]
+    expected = attributions[attributions.feature.isin(key_inputs)].iloc[:, :4]
+    assert_same_rows(jobs.attribution_dependence(spark, awkward_dir).collect(), expected.itertuples(index=False))
+
+
 def test_extreme_orders(spark, awkward_dir, model, inputs, filled, attributions):
     levels = attributions.groupby("order_id").log_odds.first().round(9)
     expected = []
@@ -171,3 +186,13 @@ def test_explanations_cope_without_orders(spark, empty_dir):
     assert jobs.tree_attributions(spark, empty_dir).isEmpty()
     assert jobs.model_agnostic_attributions(spark, empty_dir).isEmpty()
     assert tuple(jobs.model_findings_report(spark, empty_dir).first()) == ([], None, None, 0.0, None, None, None, 0.0)
+
+
+def test_every_model_has_a_performance_row_without_reviews(spark, empty_dir):
+    expected = [(name, 0, 0, 0, 0, 0, 0, None, 0.0, 0.0, 0.0) for name in ("best_model", "linear_model")]
+    assert sorted(jobs.saved_model_performance(spark, empty_dir).collect()) == expected
+
+
+def test_importance_of_an_unknown_model_is_an_error(spark, tiny_dir):
+    with pytest.raises(ModelNotFoundError, match="no_such_model"):
+        jobs.feature_importance(spark, tiny_dir, "no_such_model")
