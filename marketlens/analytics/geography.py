@@ -108,7 +108,7 @@ def same_state_advantage(master: DataFrame) -> DataFrame:
 
 
 def fulfilment_routes(master: DataFrame) -> DataFrame:
-    """Reviewed deliveries by seller and customer state, busiest first, against local delivery in the customer's state."""
+    """Reviewed deliveries by seller and customer state, against local delivery in the customer's state."""
     routes = aggregate(
         reviewed(master).where("seller_state IS NOT NULL AND customer_state IS NOT NULL"),
         "seller_state",

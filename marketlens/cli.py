@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -27,13 +27,15 @@ from marketlens.plans import (
 from marketlens.session import build_session
 from marketlens.sources.storage import publish
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _JOB_MODULES = (
     *(raw, master, business, dashboard, ad_hoc, features, training, trained_model, evaluation),
     *(order_risk, requests, streams, review_text, end_to_end),
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """All jobs by name."""
     return {
         name: function
@@ -43,11 +45,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """The parser. Text options are taken as they are, and all others as JSON."""
     parser = argparse.ArgumentParser(prog="marketlens", description="Marketplace analytics and review risk on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -65,10 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, print the start of its result and optionally store all of it."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to, shown = jobs()[options.pop("job")], options.pop("save_to"), options.pop("show")
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one of the `offered` jobs, by default all, print the start of its result and optionally store all of it."""
+    options = vars(build_parser(offered).parse_args(arguments))
+    job, save_to, shown = (offered or jobs())[options.pop("job")], options.pop("save_to"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("marketlens").setLevel(logging.INFO)
     result = job(build_session(), **options)

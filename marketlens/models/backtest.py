@@ -1,4 +1,4 @@
-"""How well risk can be told at checkout: train on the past, with only what a purchase reveals, and score later orders."""
+"""Risk at checkout: train on the past, with only what a purchase reveals, and score later orders."""
 
 from datetime import datetime
 
@@ -29,7 +29,8 @@ def checkout_scores(orders: DataFrame, reviews: DataFrame, cut_off: str) -> Data
     """
     moment = f"TIMESTAMP_NTZ '{datetime.fromisoformat(cut_off)}'"
     counted = materialize(_counted_cases(materialize(orders), reviews, moment))
-    inputs, rows = [name for name in NUMERIC_FEATURES if name in counted.columns], with_draws(counted, ["order_id", LABEL])
+    inputs = [name for name in NUMERIC_FEATURES if name in counted.columns]
+    rows = with_draws(counted, ["order_id", LABEL])
     sizes = dict(aggregate(counted.where("is_train"), LABEL, size=f"sum({COPIES})").collect())
     if len(sizes) < 2:
         return project(rows.where("NOT is_train"), "order_id", LABEL, probability="double(NULL)")
@@ -40,7 +41,8 @@ def checkout_scores(orders: DataFrame, reviews: DataFrame, cut_off: str) -> Data
     scaled = Scaler.fit(rows.where("is_train"), filled).scaled(filled)
     vectors = derive(rows, features=array_of(scaled.values(), "double"), fold="1")
     train = vectors.where("is_train").select(LABEL, "features", "fold", "draw")
-    model = fit_model(TrainingSet(train, tuple(inputs), {(1, label): size for label, size in sizes.items()}), "logistic")
+    one_fold = {(1, label): size for label, size in sizes.items()}
+    model = fit_model(TrainingSet(train, tuple(inputs), one_fold), "logistic")
     return with_probability(vectors.where("NOT is_train"), model).select("order_id", LABEL, "probability")
 
 

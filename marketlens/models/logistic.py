@@ -86,7 +86,8 @@ def fit_logistic(train: TrainingSet, trials: Sequence[Trial], seed: int) -> list
 
 def validate_logistic(train: TrainingSet, candidates: Sequence[Settings], seed: int) -> DataFrame:
     """Each row's probability under every candidate fitted without its fold."""
-    keys, width = [(number, fold) for number in range(len(candidates)) for fold in train.folds], len(train.feature_names)
+    width = len(train.feature_names)
+    keys = [(number, fold) for number in range(len(candidates)) for fold in train.folds]
     models = fit_logistic(train, [Trial(candidates[number], fold) for number, fold in keys], seed)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

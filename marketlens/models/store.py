@@ -135,7 +135,11 @@ def feature_table(spark: SparkSession, recipe: FeatureRecipe) -> DataFrame:
 def save_trained(spark: SparkSession, trained: TrainedModel, location: str, **further: DataFrame) -> None:
     """Replace the model at `location`. It becomes visible together with its recipe and any `further` tables."""
     model, encoder = trained.model, trained.recipe.encoder
-    tables = {"nodes": node_table(spark, model), "features": feature_table(spark, trained.recipe), "rates": encoder.rates}
+    tables = {
+        "nodes": node_table(spark, model),
+        "features": feature_table(spark, trained.recipe),
+        "rates": encoder.rates,
+    }
     note = {
         "family": trained.family,
         "model": {name: getattr(model, name) for name in ("intercept", "coefficients", "link")},

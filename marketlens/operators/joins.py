@@ -50,12 +50,14 @@ def lookup_join(
     """Join `rows`, whose key may be skewed, to a table that has at most one row per key.
 
     The rows of a hot key are spread by the expression `spread_by`, and the table's row is copied
-    to meet them. Rows without a key are always spread. `keys_like` is a cheaper table with the same
+    to meet them. Kept rows without a key are always spread. `keys_like` is a cheaper table with the same
     hot keys, to look for them there.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     hot = hot_keys(rows if keys_like is None else keys_like, key)
+    if not hot and how in ("inner", "left_semi"):
+        return rows.join(table, key, how)
     salted = _salt_rows(rows, key, hot, F.expr(spread_by))
     return salted.join(_copy_per_salt(table, key, hot), [key, _SALT], how).drop(_SALT)
 

@@ -33,7 +33,7 @@ from marketlens.plans.inputs import load_master, load_model_inputs, output_folde
 from marketlens.scoring.orders import OrderScorer, awaiting_review
 from marketlens.session import run_together
 from marketlens.sources.storage import materialize, publish, publish_all
-from marketlens.sources.tables import TableFolder
+from marketlens.sources.tables import TableFolder, small_table
 
 
 def order_risk_scores(spark: SparkSession, data_dir: str, model_name: str = BEST_MODEL) -> DataFrame:
@@ -65,7 +65,9 @@ def saved_model_performance(
     scorers, groups = _scorers(spark, data_dir, model_names), ["model_name"]
     orders = _reviewed_orders(spark, data_dir, _parts_for(scorers))
     outcomes = (
-        project(scorer.with_risk(orders), "ones", "zeros", probability="risk_probability", model_name=text_literal(name))
+        scorer.with_risk(orders).selectExpr(
+            "ones", "zeros", "risk_probability AS probability", f"{text_literal(name)} AS model_name"
+        )
         for name, scorer in scorers.items()
     )
     reports = metrics.performance_reports(reduce(DataFrame.union, outcomes), groups)

@@ -57,7 +57,7 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
 
 
 def single_machine_folder(spark: SparkSession) -> str:
-    """A temporary stand-in for the shared folder, removed at exit. Only a session without executors of its own gets one."""
+    """A temporary stand-in for the shared folder, removed at exit. A session with separate executors gets none."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="marketlens-")

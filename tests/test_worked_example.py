@@ -90,7 +90,8 @@ def test_an_unreviewed_delivery_counts_only_where_all_deliveries_do(master):
         ("Same State", 2, 4.5, 3.5, 50),
     ]
     within_state = {row.metric: row.same_value for row in geography.same_state_advantage(master).collect()}
-    assert within_state == pytest.approx({"orders": 3, "avg_delivery_days": 4.5, "avg_review": 3.5, "negative_pct": 100 / 3})
+    expected = {"orders": 3, "avg_delivery_days": 4.5, "avg_review": 3.5, "negative_pct": 100 / 3}
+    assert within_state == pytest.approx(expected)
 
 
 def test_an_order_with_two_reviews_earns_its_revenue_twice(master):
