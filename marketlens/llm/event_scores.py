@@ -117,4 +117,5 @@ def _tail_scores(partial: DataFrame, name: str, model: EventModel) -> DataFrame:
     occurrences = partial.select("row", F.explode(f"{name}.tail").alias("key"))
     probabilities = materialize(model.probabilities(occurrences.select("key").distinct()))
     sums = F.struct(F.count_if("known").alias("n_known"), F.sum("log10_p").alias("log10_p"))
-    return lookup_join(occurrences, probabilities, "key", spread_by="row").groupBy("row").agg(sums.alias(f"{name}_tail"))
+    found = lookup_join(occurrences, probabilities, "key", how="inner", spread_by="row")
+    return found.groupBy("row").agg(sums.alias(f"{name}_tail"))

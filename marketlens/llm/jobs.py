@@ -72,18 +72,19 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.measure(docs).withColumns({"base_failed": base_failed, "kept": kept}).drop("text")
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents goes, with a checksum in place of its token ids.
+def tokenised_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces with a checksum of their token ids.
 
     The tokenizer is looked for in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names.
     """
     pieces = packing.cut_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents laid out in as few sequences of 2,048 tokens as possible."""
-    return packing_layout(read_table_as_stored(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of the documents goes, in as few sequences of 2,048 tokens as possible."""
+    docs = read_table_as_stored(spark, data_dir, "documents")
+    return packing.pack_pieces(tokenised_pieces(docs, tokenizer_dir).drop("ids"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

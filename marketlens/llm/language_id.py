@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.hashing import mix
 from marketlens.llm import corpus
-from marketlens.llm.arrays import SPACE, bounds_of, chunks, framed, lists, mix, owners, run_starts, sliding
+from marketlens.llm.arrays import SPACE, bounds_of, chunks, framed, lists, owners, run_starts, sliding
 from marketlens.operators.ordering import top_per_group
 from marketlens.sources.storage import materialize
 from marketlens.sources.tables import small_table

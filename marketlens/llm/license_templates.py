@@ -37,8 +37,8 @@ NOTICE_TEMPLATES = (
     Template("apache-2.0", "under the {Apache License}, Version {2.0}"),
     Template("gpl-2.0", "the {GNU General Public License}, version {2}"),
     Template("gpl-3.0", "the {GNU General Public License}, version {3}"),
-    Template("gpl-2.0", "{GNU General Public License} as published by the Free Software Foundation, either {version 2}"),
-    Template("gpl-3.0", "{GNU General Public License} as published by the Free Software Foundation, either {version 3}"),
+    Template("gpl-2.0", "{GNU General Public License} as published by the Free Software Foundation either {version 2}"),
+    Template("gpl-3.0", "{GNU General Public License} as published by the Free Software Foundation either {version 3}"),
     Template("lgpl", "GNU {Lesser General Public License}"),
     Template("agpl", "GNU {Affero General Public License}"),
     Template("mpl-2.0", "the {Mozilla Public License}, v. {2.0}"),

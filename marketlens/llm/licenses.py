@@ -24,7 +24,8 @@ from marketlens.llm.postings import Postings
 MIN_COVERAGE = 0.6
 DRIFT = 2
 
-_SCAN = "doc_id long, n_words long, matches array<struct<template:int,label:string,start:long,end:long,coverage:double>>"
+_MATCH = "struct<template:int, label:string, start:long, end:long, coverage:double>"
+_SCAN = f"doc_id long, n_words long, matches array<{_MATCH}>"
 
 
 class _Pattern(NamedTuple):
@@ -125,7 +126,8 @@ def _matches(terms: np.ndarray, bounds: np.ndarray, index: LicenseIndex, drift:
     best_first = np.lexsort((end, -coverage))
     kept = best_first[np.unique((start * len(index.patterns) + template)[best_first], return_index=True)[1]]
     origin = bounds[np.searchsorted(bounds, start[kept], "right") - 1]
-    columns = [template[kept], index.labels.take(template[kept]), start[kept] - origin, end[kept] - origin, coverage[kept]]
+    labels = index.labels.take(template[kept])
+    columns = [template[kept], labels, start[kept] - origin, end[kept] - origin, coverage[kept]]
     matches = pa.StructArray.from_arrays(columns, ["template", "label", "start", "end", "coverage"])
     return lists(np.searchsorted(start[kept], bounds), matches)
 

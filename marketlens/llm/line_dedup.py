@@ -57,7 +57,9 @@ def dedup_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars:
     )
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
+def drop_shared_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_LINE_CHARS
+) -> DataFrame:
     """All rows and columns, with shared lines taken out of `text` as in `dedup_lines`.
 
     A column `n_chars` follows the shortened text. Rows that lose nothing are unchanged, null texts included.

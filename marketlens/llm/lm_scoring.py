@@ -25,12 +25,10 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = DEPTH, head_
     as often as they occur, and other columns are ignored. Without training rows a byte costs eight bits
     and the baseline is 0. An empty table gives no rows.
     """
-    rows = corpus.texts(docs).select(
-        "doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text"
-    )
+    rows = corpus.texts(docs).select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
     training = rows.where(~F.col("held_out"))
-    fitted = run_together(docs.sparkSession, [lambda: fit_unigrams(training), lambda: fit_context_tree(training, depth)])
-    (unigrams, train_tokens), tree = fitted
+    fits = [lambda: fit_unigrams(training), lambda: fit_context_tree(training, depth)]
+    (unigrams, train_tokens), tree = run_together(docs.sparkSession, fits)
     return score_events(rows, {"words": unigrams, "bytes": tree}, head_events).select(
         "doc_id",
         "held_out",

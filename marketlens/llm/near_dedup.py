@@ -143,7 +143,8 @@ def _texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def _hub_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
     size, hub_size = F.col("size"), F.col("hub.size")
     close_in_size = F.abs(size - hub_size) <= likeness.max_edits(F.greatest(size, hub_size))
-    return members.where(close_in_size & F.expr("node != hub.node")).selectExpr("node", "hub.node AS partner").distinct()
+    spokes = members.where(close_in_size & F.expr("node != hub.node"))
+    return spokes.selectExpr("node", "hub.node AS partner").distinct()
 
 
 def _remaining_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -163,9 +164,9 @@ def _remaining_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, lik
     enough_left = longer - F.least("a.remaining", "b.remaining") <= likeness.max_edits(longer)
     meets = F.expr("a.shingle = b.shingle AND (b.root = b.largest OR a.root < b.root)") & enough_left
     pairs = holders.where("root != largest").alias("a").join(holders.alias("b"), meets)
-    pairs = materialize(pairs.selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS partner").distinct())
+    ordered = pairs.selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS partner")
 
-    with_buckets = _with_both(pairs, unsettled.drop("root"), "buckets")
+    with_buckets = _with_both(materialize(ordered.distinct()), unsettled.drop("root"), "buckets")
     return with_buckets.where(F.arrays_overlap("buckets", "partner_buckets")).select("node", "partner")
 
 

@@ -9,7 +9,8 @@ makes it sensitive to edit similarity and not just to common content.
 import numpy as np
 import pyarrow as pa
 
-from marketlens.llm.arrays import GOLDEN_RATIO, bounds_of, mix, owners, ranges, run_starts, split_words
+from marketlens.functions.hashing import GOLDEN_RATIO, mix
+from marketlens.llm.arrays import bounds_of, owners, ranges, run_starts, split_words
 
 _PLACE_BITS = np.uint64(2**32 - 1)
 

@@ -1,8 +1,8 @@
 """Pack tokenised documents into training sequences with as little padding as possible.
 
 Only documents longer than a sequence are cut. The pieces are dealt into shards of a fixed size, and
-each shard is packed by bin completion in its own task. A shard fills thousands of sequences, so
-packing shards apart costs about one sequence in ten thousand.
+each shard is packed by bin completion in its own task, which sees only the lengths. A shard fills
+thousands of sequences, so packing shards apart costs little.
 """
 
 import math
@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.llm import corpus
 from marketlens.llm.arrays import CHUNK_BYTES, bounds_of, byte_strings, chunks, owners, ranges, runs
@@ -33,7 +32,9 @@ _ENCODE_BYTES = 16 * 2**20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
+) -> DataFrame:
     """Tokenise every text, end it with `end_id`, and cut it into pieces of which only the first may be short.
 
     A piece has its document's `doc_id`, its number `piece`, the `start` and `length` of its tokens, and
@@ -68,17 +69,18 @@ def pack_pieces(
     # Dealing by a stored row number spreads even identical pieces evenly, and the same way on every retry.
     stored = materialize(carried.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")))
     shards = max(1, math.ceil(stored.count() / shard_pieces))
-    schema = StructType([*carried.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        ordered = pa.Table.from_struct_array(rows["row"]).sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        ordered = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("serial", "ascending")])
         sequence, offset = _places(ordered["length"].to_pylist(), capacity, steps)
         sequence_id = sequence * shards + rows["shard"][0].as_py()
-        return ordered.append_column("sequence_id", [sequence_id]).append_column("offset", [offset])
+        return pa.table({"serial": ordered["serial"], "sequence_id": sequence_id, "offset": offset})
 
-    dealt = stored.select("row", F.pmod(F.xxhash64("serial"), F.lit(shards)).cast("int").alias("shard"))
-    tasks = min(shards, shuffle_partitions(pieces.sparkSession))
-    return dealt.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, schema.toNullable())
+    shard = F.pmod(F.xxhash64("serial"), F.lit(shards)).cast("int")
+    dealt = stored.select("serial", "row.doc_id", "row.piece", "row.length", shard.alias("shard"))
+    by_shard = dealt.repartitionById(min(shards, shuffle_partitions(pieces.sparkSession)), "shard").groupBy("shard")
+    places = by_shard.applyInArrow(pack_shard, "serial long, sequence_id long, offset long")
+    return stored.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

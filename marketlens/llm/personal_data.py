@@ -90,4 +90,5 @@ def _name_parts(text: Column) -> Column:
 
 def _mention_pattern(name_parts: Column) -> Column:
     names = F.concat(F.lit(r"|(?=\p{Lu})(?iu:"), F.array_join(F.sort_array(name_parts, asc=False), "|"), F.lit(")"))
-    return F.concat(F.lit(f"{_START}(?:{_IDENTIFIER}"), F.when(F.size(name_parts) > 0, names).otherwise(""), F.lit(f"){_END}"))
+    or_names = F.when(F.size(name_parts) > 0, names).otherwise("")
+    return F.concat(F.lit(f"{_START}(?:{_IDENTIFIER}"), or_names, F.lit(f"){_END}"))

@@ -53,7 +53,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     per_row = known.select("row", "at", written.alias("written")).groupBy("row").agg(ordered.alias("replacements"))
 
     woven = F.array_join(F.zip_with("gaps", "replacements.surrogate", lambda gap, new: F.concat_ws("", gap, new)), "")
-    changed = parsed.where("size(mentions) > 0").join(per_row, "row").select("doc_id", woven.alias("text"), "replacements")
+    affected = parsed.where("size(mentions) > 0").join(per_row, "row")
+    changed = affected.select("doc_id", woven.alias("text"), "replacements")
     return changed.union(parsed.where("size(mentions) = 0").selectExpr("doc_id", "gaps[0]", "array()"))
 
 
@@ -66,7 +67,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         drawn = surrogate_values.candidate(F.col("kind"), F.col("value"), key, attempt)
         candidates = materialize(waiting.withColumn("surrogate", drawn))
         invented = F.col("kind") != personal_data.GIVEN_NAME
-        free = candidates.where(~(invented & known_names)).join(taken, invented & F.expr("surrogate = taken"), "left_anti")
+        plausible = candidates.where(~(invented & known_names))
+        free = plausible.join(taken, invented & F.expr("surrogate = taken"), "left_anti")
         first = free.groupBy("surrogate").agg(F.min(F.struct("kind", "value")).alias("entity"))
         assigned.append(materialize(first.select("entity.*", "surrogate")))
         waiting = materialize(waiting.join(assigned[-1], ["kind", "value"], "left_anti"))

@@ -60,7 +60,8 @@ class TextEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and all(tokenizer.token_to_id(letter) is not None for letter in splitter.alphabet())
-            and not any(token.lstrip or token.rstrip or set(token.content.encode()) & set(_WORD_ENDS) for token in added)
+            and not any(token.lstrip or token.rstrip for token in added)
+            and not any(set(token.content.encode()) & set(_WORD_ENDS) for token in added)
         )
 
     def _token_sizes(self) -> np.ndarray:

@@ -2,10 +2,12 @@
 
 Each URL is expanded into expressions: a suffix of its host followed by a prefix of its path. These
 are joined to the rules on the first four bytes of their SHA-256 digest, and a hit counts once the
-whole digest agrees. Only the shapes that some rule has are expanded, so a very long URL costs no
-more rows than a short one.
+whole digest agrees. Only the shapes that some rule has are expanded, so even a very long URL makes
+a bounded number of rows.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +36,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     usable = rules.where((F.col("host") != "") & F.col("verdict").isNotNull()).select(
         "verdict", lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
     )
-    # At most one row per number of labels and path length, however many rules there are.
-    shapes = usable.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
-    expressions = F.transform(
-        F.from_json(F.lit(str(sorted(map(list, shapes)))), "array<array<int>>"),
-        lambda shape: _digest(
-            F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0]), F.left("path", shape[1])
-        ),
-    )
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parsed = pages.select(
         "page_id",
@@ -50,7 +44,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
         # Copies of a row are counted per input partition, so that no task has to restore them all.
         F.spark_partition_id().alias("origin"),
     )
-    expanded = parsed.select("*", F.posexplode_outer(F.array_distinct(expressions)).alias("at", "digest"))
+    expanded = parsed.select("*", F.posexplode_outer(_expression_digests(usable)).alias("at", "digest"))
     probes = expanded.withColumn("prefix", _prefix(F.col("digest"), prefix_bytes))
     hits = lookup_join(probes, _rules_by_prefix(usable, prefix_bytes), "prefix", spread_by="origin")
 
@@ -63,6 +57,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     )
 
 
+def _expression_digests(rules: DataFrame) -> Column:
+    """The digests of the expressions of `host` and `path` that have as many labels and characters as some rule."""
+    # At most one row per number of labels and path length, however many rules there are.
+    shapes = rules.select(_labels(F.col("host")), F.length("path")).distinct().collect()
+    listed = F.from_json(F.lit(json.dumps(sorted(shapes))), "array<array<int>>")
+
+    def fits(shape: Column) -> Column:
+        return (shape[1] <= F.length("path")) & (shape[0] <= _labels(F.col("host")))
+
+    def digest(shape: Column) -> Column:
+        suffix = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
+        return _digest(suffix, F.left("path", shape[1]))
+
+    return F.transform(F.filter(listed, fits), digest)
+
+
+def _labels(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
 def _rules_by_prefix(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     """One row per digest prefix. Its rules are structs that sort by precedence."""
     digest, rule = _digest(F.col("host"), F.col("path")), F.concat("host", "path")

@@ -29,7 +29,9 @@ NOTICES = {
 
 def looked_up(doc_id, text):
     words = plain_words(text)
-    places = [(at, label) for label, own in PHRASES.items() for at in range(len(words)) if words[at : at + len(own)] == own]
+    places = [
+        (at, label) for label, own in PHRASES.items() for at in range(len(words)) if words[at : at + len(own)] == own
+    ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 

@@ -19,7 +19,7 @@ ROWS = [
     *((6000 + number, "é" * 19 + "\n" + "é" * 20 + "\n" + "Éé"[number % 2] * 21) for number in range(3)),
     *[(6100, "the same long line in one repeated row")] * 3,
     (6101, "\n".join(["one document that repeats its line"] * 4)),
-    (4000, "\n".join(f"{word} {number} is a line of its own\n{FOOTER}" for number, word in enumerate(prose(0, 30_000)))),
+    (4000, "\n".join(f"{word} {at} is a line of its own\n{FOOTER}" for at, word in enumerate(prose(0, 30_000)))),
 ]
 
 

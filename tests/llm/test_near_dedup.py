@@ -36,7 +36,8 @@ def classes_by_all_pairs(rows):
     for doc_id, text in rows:
         words = plain_words(text)
         shingles[doc_id] = np.array([hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1))])
-    sets, root = {doc_id: set(own.tolist()) for doc_id, own in shingles.items()}, {doc_id: doc_id for doc_id in shingles}
+    sets = {doc_id: set(own.tolist()) for doc_id, own in shingles.items()}
+    root = {doc_id: doc_id for doc_id in shingles}
     for a, b in combinations(shingles, 2):
         limit = max(len(shingles[a]), len(shingles[b])) // 5
         if root[a] != root[b] and len(sets[a] - sets[b]) <= limit and edit_distance(shingles[a], shingles[b]) <= limit:

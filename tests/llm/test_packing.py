@@ -110,6 +110,6 @@ def test_sequences_of_many_shards_give_the_tokens_back(spark):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
-def test_no_rows_and_no_text(spark, rows):
+def test_no_rows_and_no_text(spark, tmp_path, rows):
     expected = [(1, 0, 0, 1, zlib.crc32(bytes(4)), 0, 0)] * len(rows)
-    assert jobs.packing_layout(documents(spark, rows)).collect() == expected
+    assert jobs.packed_pieces(spark, data_folder(tmp_path, documents=documents(spark, rows))).collect() == expected

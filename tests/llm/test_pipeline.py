@@ -43,7 +43,8 @@ def test_every_stage_removes_its_own_cases(spark, tmp_path, monkeypatch):
         [0, 2, 3, 4, 6, 9],
     ]
     assert [row.doc_id for row in outputs[-2].collect() if FOOTER in row.text] == [4]
-    assert packed.select("sequence_id").distinct().count() == -(-sum(row.length for row in packed.collect()) // 2048)
+    tokens = sum(len(row.ids) // 4 for row in packed.collect())
+    assert packed.select("sequence_id").distinct().count() == -(-tokens // 2048)
 
 
 def test_empty_tables_pass_through(spark, tmp_path):

@@ -68,7 +68,8 @@ def test_rules_are_ordered_by_fresh_rejections_per_second():
 
 
 def test_the_sample_puts_the_only_effective_rule_first(spark):
-    cascade = quality.plan_cascade(documents(spark, [(number, JUNK["capitals"]) for number in range(50)]), sample_rows=20)
+    docs = documents(spark, [(number, JUNK["capitals"]) for number in range(50)])
+    cascade = quality.plan_cascade(docs, sample_rows=20)
     assert (cascade[0].rule.name, cascade[0].rejection_rate) == ("capitals", 1)
     assert {step.rule for step in cascade} == set(quality.DEFAULT_RULES)
 
@@ -100,7 +101,8 @@ def test_abusive_words_leave_out_what_copies_merely_share(spark):
     # "grumpkin" is an insult made up for this test.
     rude = [(number, " ".join([*prose(number, 30), "Grumpkin!"])) for number in range(6)]
     copies = [(10 + number, " ".join(WORDS[:30] + prose(f"end{number}", 3))) for number in range(6)]
-    labels = documents(spark, [*((doc_id, 1) for doc_id, _ in rude + copies), (None, 1), (9001, 0)], "doc_id long, toxic int")
+    marks = [*((doc_id, 1) for doc_id, _ in rude + copies), (None, 1), (9001, 0)]
+    labels = documents(spark, marks, "doc_id long, toxic int")
     assert quality.abusive_words(documents(spark, rude + copies + ODD_ROWS), labels) == ["grumpkin"]
 
 

@@ -13,7 +13,8 @@ from tests.llm.corpora import data_folder, documents, lower_ascii, sample_rows
 
 PAGES = "page_id long, url string"
 URLS = [
-    *(None, "", "example.com/en/", "://", "http://", "http://com", "http://com/", "http://xcom/", "http://a.com?x=/en/"),
+    *(None, "", "example.com/en/", "://", "http://"),
+    *("http://com", "http://com/", "http://xcom/", "http://a.com?x=/en/"),
     *("HTTP://WWW.Example.COM/en/a", "http://www.example.com/EN/", "http://x.www.example.com/en/#top"),
     *("http://badexample.com/en/", "http://example.com/en", "http://example.com:80/en/", "http://example.com./en/"),
     *("http://É.net/es/é", "a?b://c.net/fr/x://d.com/", "http://.net/es/\nx", "http://a.org/#://b.com/"),
@@ -47,7 +48,8 @@ def test_colliding_prefixes_ties_and_a_hot_host_change_nothing(spark):
     def address(labels, letters):
         return ".".join(chance.choices("abc", k=labels)), "/" + "".join(chance.choices("xy/", k=letters))
 
-    rules = [(chance.choice(["allow", "block"]), *address(chance.randint(2, 4), chance.randint(1, 4))) for _ in range(500)]
+    verdicts = chance.choices(["allow", "block"], k=500)
+    rules = [(verdict, *address(chance.randint(2, 4), chance.randint(1, 4))) for verdict in verdicts]
     pages = [(number, "https://" + "".join(address(4, 5)) if number % 3 else "http://a.b/x") for number in range(1500)]
     unusable = [(None, "a", "/"), ("block", None, "/"), ("allow", "", "")]
     table = small_table(spark, [*rules, *unusable, ("allow", "C.C", None)], RULE_SCHEMA)
