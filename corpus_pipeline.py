@@ -7,7 +7,7 @@ of null and empty texts, null ids and repeated rows; an empty table passes throu
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import decontamination, jobs, line_dedup, near_dedup, quality
+from marketlens.llm import decontamination, jobs, line_dedup, near_dedup, packing, quality
 from marketlens.sources.storage import materialize
 from marketlens.sources.tables import read_table_as_stored
 
@@ -33,8 +33,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in training sequences."""
-    return jobs.packing_layout(docs)
+    """Lay the documents' tokens out in training sequences; `packing.assemble_sequences` joins the pieces up."""
+    packed = packing.pack_pieces(jobs.tokenised_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -47,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, and return the packed pieces."""
+    """Apply all stages to the folder's `documents`, and return the packed pieces with their token ids."""
     docs = read_table_as_stored(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
