@@ -153,7 +153,9 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFra
     A null text counts as empty, which has too few words. An empty table stays empty.
     """
     cascade, rows = plan_cascade(docs, rules), spread(docs)
-    return rows.where(rejected_by(cascade, corpus.text_of(rows)).isNull())
+    passes = rejected_by(cascade, corpus.text_of(rows)).isNull()
+    # A plain filter would be moved in front of the spreading, and so into the few tasks of a small input.
+    return rows.select(F.inline(F.when(passes, F.array(F.struct("*")))))
 
 
 def measure(docs: DataFrame) -> DataFrame:
