@@ -58,7 +58,7 @@ def test_a_stopped_run_resumes_and_scores_from_the_saved_files(spark, awkward_di
         run(str(tmp_path))
     scores = run(f"{tmp_path}/no_longer_needed").collect()
 
-    model, recipe = load_trained(spark, f"{out_dir}/best_model")
+    model, recipe, _ = load_trained(spark, f"{out_dir}/best_model")
     weights, scaler = dict(zip(model.feature_names, model.coefficients, strict=True)), recipe.scaler
     expected, only_documented = {}, set()
     for request in pq.read_table(f"{awkward_dir}/scoring_requests.parquet").to_pylist():
