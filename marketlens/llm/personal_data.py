@@ -41,7 +41,10 @@ _SHAPES = {
 }
 _NUMBER = "|".join(_SHAPES[kind] for kind in (IP_ADDRESS, *NUMBER_KINDS))
 _PREFIXED_SECRET = rf"(?:{SECRET_PREFIX})[\w-]{{16,200}}+"
-_ASSIGNED_SECRET = r"""(?<=(?i:key|token|secret|password|passwd)["']?\s?[:=]\s?["']?)[\w+/-]{8,200}+"""
+# A digit tells the value of an assignment from an ordinary word after a colon.
+_ASSIGNED_SECRET = (
+    r"""(?<=(?i:key|token|secret|password|passwd)["']?\s?[:=]\s?["']?)(?=[\w+/-]{0,199}?\d)[\w+/-]{8,200}+"""
+)
 _HEX_SECRET = r"(?=[a-f]*+\d)[0-9a-f]{32,200}+|(?=[A-F]*+\d)[0-9A-F]{32,200}+"
 # The look-aheads let an ordinary word fail after a few characters.
 _IDENTIFIER = (
