@@ -52,7 +52,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of at most `sample_rows` rows, shared equally among the languages.
 
-    Rows without a language or without a letter are skipped. Each language gets the same share of the
+    Copies, and rows without a language or a letter, are skipped. Each language gets the same share of the
     `landmarks`, and a landmark keeps at most `LANDMARK_GRAMS` of its n-grams, which bounds the model.
     If there are more languages than landmarks, the most frequent ones are learned.
     """
@@ -68,6 +68,7 @@ def fit_languages(
         rows.join(F.broadcast(small_table(spark, shares, "lang string, label int, share double")), "lang")
         .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
         .where((F.col("draw") < F.col("share")) & F.col("text").rlike(_HAS_LETTER))
+        .distinct()
     )
     chosen = top_per_group(drawn, ["label"], ["draw"], per_language, "rank").select("label", "rank", "text")
     sample = materialize(chosen.repartition(spark.sparkContext.defaultParallelism, "label", "rank"))

@@ -24,8 +24,9 @@ def kernel(first, second):
 
 def test_with_every_row_a_landmark_it_is_exact_kernel_ridge_regression(spark, tiny_dir):
     rows = [row for row in sample_rows(spark, tiny_dir, columns=("doc_id", "text", "lang")) if len(row[1]) < 1000]
+    rows = sorted({row[1]: row for row in rows}.values())
     train, test = rows[:40], rows[40:]
-    model = fit_languages(documents(spark, train, LABELLED), ridge=0.1)
+    model = fit_languages(documents(spark, train + train[:1] * 500, LABELLED), ridge=0.1)
     targets = np.array([[lang == name for name in model.languages] for _, _, lang in train], float)
     texts = [text for _, text, _ in train]
     coefficients = np.linalg.solve(kernel(texts, texts) + 0.1 * np.eye(len(texts)), targets)
