@@ -27,7 +27,7 @@ from marketlens.sources.storage import materialize
 WINDOW_WORDS = 10
 SLOP = 2
 SEGMENT_BYTES = 8 * 2**20
-BENCHMARK_BLOCK_BYTES = 2 * 2**20
+BENCHMARK_BLOCK_BYTES = 8 * 2**20
 
 # A segment has one row per word, and one with the empty term that lists its documents in order.
 _INDEX = "segment long, term binary, gaps array<int>, documents array<struct<doc_id:long,text_hash:long,n_words:long>>"
@@ -64,7 +64,7 @@ def search(
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "").distinct()
     blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
-    block_of = F.pmod(F.xxhash64("text"), F.lit(blocks))
+    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     found = (_search_block(index, items.where(block_of == block).toArrow(), window, slop) for block in range(blocks))
     return reduce(DataFrame.unionByName, found)
 
