@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from marketlens.plans.sql import definition
-from marketlens.sources.schemas import TABLES
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -22,10 +21,8 @@ _SPARK_TYPES = {
 def sql_engine(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     engine = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            engine.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        engine.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return engine
 
 

@@ -50,7 +50,7 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("note", "declared", "is_split"), [('a "b", c', None, True), ("a", False, True), ("a\nb", None, False)]
+    ("note", "declared", "is_split"), [(' #a\r"b", c\\ ', None, True), ("a", False, True), ("a\nb", None, False)]
 )
 def test_a_large_file_is_parsed_once_and_split_if_safe(spark, tmp_path, monkeypatch, note, declared, is_split):
     rows, tasks = [(number, note) for number in range(20_000)], []
