@@ -1,24 +1,49 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris and others 2014)."""
+"""Connected components: blocks of links are contracted in their tasks, and star steps join up the blocks.
 
+The alternating large-star and small-star steps are those of Kiveris and others (2014).
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import lookup_join
 from marketlens.sources.storage import materialize
 
+BLOCK_LINKS = 1_000_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """For links between the two columns' nodes: each `node` but the smallest of its component, and that `root`.
 
-    The steps needed grow with the logarithm of a component's size, and each is stored.
+    A node with very many links spans several blocks. The steps needed grow with the logarithm of a
+    component's size, and each is stored.
     """
-    ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = materialize(ends.where("node != root").distinct())
+    ends = materialize(links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")))
+    blocks = ends.repartitionByRange(max(1, math.ceil(ends.count() / block_links)), "root", "node")
+    edges = materialize(blocks.mapInArrow(_contracted, "node long, root long"))
     while not _are_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges
 
 
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a block's links by one from each node to the smallest that it reaches within the block."""
+    links = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    attached = nodes[roots] != nodes
+    yield pa.record_batch({"node": nodes[attached], "root": nodes[roots][attached]})
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has an edge to a smaller one has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points_down)")

@@ -2,7 +2,7 @@
 
 Two texts are linked if they share a sketch and their sequences of five-word shingles have an edit
 similarity, 1 - distance / longer length, of at least 0.8. Classes are the connected components of
-these links. A pair right at the threshold shares none of the 32 sketches about once in 70,000 times.
+these links. Two long texts right at the threshold share none of 32 sketches about once in 70,000 times.
 
 No bucket is expanded into all its pairs, and none is capped:
 

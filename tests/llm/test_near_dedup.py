@@ -70,11 +70,13 @@ def test_sketches_see_order_and_repetition():
     assert (sketches[3] == sketches[4]).mean() < 0.1
 
 
-def test_components_of_a_long_shuffled_chain_and_a_star(spark):
+@pytest.mark.parametrize("block_links", [10, 1000])
+def test_components_of_a_long_shuffled_chain_and_a_star(spark, block_links):
     chain = random.Random(6).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 300)), (7, 7), (chain[1], chain[0])]
     expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in [*range(101, 300), 500]]
-    assert_same_rows(connected_components(small_table(spark, links, "a long, b long")).collect(), expected)
+    components = connected_components(small_table(spark, links, "a long, b long"), block_links)
+    assert_same_rows(components.collect(), expected)
 
 
 def test_job_finds_the_classes_that_all_pairs_give(spark, tiny_dir):
