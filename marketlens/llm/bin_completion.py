@@ -14,7 +14,7 @@ Bin = tuple[int, ...]
 
 # A search first tries fillings that waste at most this many times a bin's even share of the spare room.
 # Early choices decide how a long search ends, so one that runs out of steps starts over with the next value.
-_LENIENCIES = (1, 2, 4, 8, 0)
+_LENIENCIES = (0, 1, 2, 4, 8)
 
 
 def pack_lengths(lengths: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
