@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from marketlens.llm import corpus
 from marketlens.llm.expressions import BLANKS, let, lower_ascii
 from marketlens.operators.joins import lookup_join
-from marketlens.operators.sizing import spread
 from marketlens.sources.storage import materialize
 
 MIN_DOCUMENTS = 3
@@ -43,10 +42,10 @@ def dedup_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars:
     count as one document but each get their result; null is an id below all others. Long texts are
     taken whole, and an empty table gives no rows.
     """
-    drops, rows = shared_line_positions(docs, min_documents, min_chars), spread(docs)
-    text = corpus.text_of(rows)
-    joined = rows.join(drops, corpus.same_document(rows, drops), "left").select(
-        F.struct(rows["*"]).alias("row"), text.alias("text"), drops["positions"]
+    # Never broadcast: the lists grow with the corpus, and take many times more memory than their files suggest.
+    drops = shared_line_positions(docs, min_documents, min_chars).hint("merge")
+    joined = docs.join(drops, corpus.same_document(docs, drops), "left").select(
+        F.struct(docs["*"]).alias("row"), corpus.text_of(docs).alias("text"), drops["positions"]
     )
     lines, positions = F.split("text", "\n"), F.col("positions")
     return joined.select(
