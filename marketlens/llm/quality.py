@@ -68,15 +68,13 @@ def abusive_words(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABEL
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(labelled_rows)
-    texts = corpus.texts(docs).join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct()
+    texts = corpus.texts(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct()
     uses = let(
         measures.bare_words(F.col("text")),
         lambda words: F.transform(words, lambda word, at: F.struct(word, F.xxhash64(F.get(words, at - 1)))),
     )
-    used = spread(materialize(texts)).select(
-        "toxic", F.xxhash64("text").alias("text"), F.inline(uses).alias("word", "before")
-    )
-    per_text = used.groupBy("word", "text", "toxic").agg(F.min("before").alias("before"))
+    used = spread(materialize(texts)).select("toxic", "text_hash", F.inline(uses).alias("word", "before"))
+    per_text = used.groupBy("word", "text_hash", "toxic").agg(F.min("before").alias("before"))
     counted = per_text.groupBy("word").agg(
         F.avg("toxic").alias("precision"), F.expr("count(DISTINCT if(toxic = 1, before, NULL))").alias("uses")
     )

@@ -101,9 +101,10 @@ def test_abusive_words_leave_out_what_copies_merely_share(spark):
     # "grumpkin" is an insult made up for this test.
     rude = [(number, " ".join([*prose(number, 30), "Grumpkin!"])) for number in range(6)]
     copies = [(10 + number, " ".join(WORDS[:30] + prose(f"end{number}", 3))) for number in range(6)]
-    marks = [*((doc_id, 1) for doc_id, _ in rude + copies), (None, 1), (9001, 0)]
+    marks = [*((doc_id, 1) for doc_id, _ in rude + copies), (None, 1), (9001, 0), (20, 0)]
     labels = documents(spark, marks, "doc_id long, toxic int")
-    assert quality.abusive_words(documents(spark, rude + copies + ODD_ROWS), labels) == ["grumpkin"]
+    long = (20, " ".join(prose("long", 300_000)))
+    assert quality.abusive_words(documents(spark, [*rude, *copies, long, *ODD_ROWS]), labels) == ["grumpkin"]
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
