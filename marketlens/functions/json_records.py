@@ -39,9 +39,11 @@ def element_object(element: str) -> str:
 
 def element_json(element: str) -> str:
     """An element of `element_list` as plain JSON again."""
+    # The parser turns a number beyond the range of doubles into the only kind of string that has no mark.
+    with_numbers = f"""regexp_replace({element}, '"(-?)Infinity"', '$1' || r'\\1e999')"""
     return f"""CASE WHEN {element} IS NULL THEN 'null'
                     WHEN startswith({element}, ' ') THEN to_json(CAST(substr({element}, 2) AS variant))
-                    ELSE regexp_replace({element}, r'{_MARKED_STRING_TOKEN}', '"$1') END"""
+                    ELSE regexp_replace({with_numbers}, r'{_MARKED_STRING_TOKEN}', '"$1') END"""
 
 
 def numeric_fields(marked_object: str, names: Iterable[str]) -> str:
