@@ -1,7 +1,8 @@
 """What counts as personal data, and SQL expressions that find it in a text.
 
 Identifiers are found by their shape. A person is found where a title or a known given name stands
-before a capitalised word; each part of such a name is then found wherever else the text uses it.
+before a capitalised word, or, in scripts without capitals, next to an honorific. Each part of such a
+name is then found wherever else the text uses it.
 """
 
 from pyspark.sql import Column
@@ -10,8 +11,13 @@ from pyspark.sql import functions as F
 from marketlens.llm.expressions import let
 
 EMAIL, IP_ADDRESS, CARD, NATIONAL_ID, PHONE = "email", "ip_address", "card", "national_id", "phone"
+IBAN, IPV6_ADDRESS, MAC_ADDRESS = "iban", "ipv6_address", "mac_address"
 SECRET, GIVEN_NAME, FAMILY_NAME = "secret", "given_name", "family_name"
+# Unlisted given names whose gender a title shows, and names in scripts without capitals.
+FEMALE_NAME, MALE_NAME, UNCASED_NAME = "female_name", "male_name", "name"
 NUMBER_KINDS = (CARD, NATIONAL_ID, PHONE)
+# Kinds whose separators differ between mentions of one value.
+SEPARATED_KINDS = (*NUMBER_KINDS, IBAN, MAC_ADDRESS)
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
@@ -24,22 +30,38 @@ GIVEN_NAMES = {
     ("greek", "female"): "αικατερίνη αναστασία βασιλική δήμητρα ειρήνη ελένη μαρία σοφία",
     ("greek", "male"): "βασίλης γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης χρήστος",
 }
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora г-н г-жа".split()
+FEMALE_TITLES = "Mrs Ms Miss Frau Mme Mlle Madame Sra Señora г-жа".split()
+MALE_TITLES = "Mr Herr Monsieur Sr Señor г-н".split()
+TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof"]
+
+# Common Chinese and Korean family names, with which a full name begins.
+HAN_FAMILY_NAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗郑梁谢宋唐许韩邓冯曹彭曾肖田董潘袁蔡蒋余"
+HANGUL_FAMILY_NAMES = "김이박최정강조윤장임한오서신권황안송전홍"
 
 # Published prefixes of access keys and tokens.
 SECRET_PREFIX = r"AKIA|ASIA|AIza|gh[opsur]_|xox[abpr]-|sk_live_|sk-"
 
 _KNOWN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Only letters that have a case can continue a word, since Chinese and Japanese set no spaces around a number.
+_START, _END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
+_HEX = "[0-9a-fA-F]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SHAPES = {
-    EMAIL: r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    EMAIL: r"(?:[\p{LC}\p{N}][\p{LC}\p{N}._%+-]{0,63}+|(?<!\p{Lo})\p{Lo}[\p{Lo}\p{N}._%+-]{0,63}+)"
+    r"@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}(?:\p{LC}{2,24}|\p{Lo}{2,24})",
+    IBAN: r"(?![\dA-F]{32})[A-Z]{2}\d{2}(?=(?: ?[A-Z\d]){11}) ?[A-Z\d]{4}"
+    r"(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?",
+    MAC_ADDRESS: rf"{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})",
+    # Global, private and link-local addresses, written in full or with "::".
+    IPV6_ADDRESS: rf"(?:[23]{_HEX}{{3}}|(?i:f[cd]){_HEX}{{2}}|(?i:fe80))"
+    rf"(?:(?::{_HEX}{{1,4}}){{7}}|(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}})",
     IP_ADDRESS: rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     CARD: r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,16}",
     NATIONAL_ID: r"\d{3}-\d{2}-\d{4}",
     PHONE: r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}|\d{3}-\d{4}",
 }
 _NUMBER = "|".join(_SHAPES[kind] for kind in (IP_ADDRESS, *NUMBER_KINDS))
+_CODE = "|".join(_SHAPES[kind] for kind in (IBAN, MAC_ADDRESS, IPV6_ADDRESS))
 _PREFIXED_SECRET = rf"(?:{SECRET_PREFIX})[\w-]{{16,200}}+"
 # A digit tells the value of an assignment from an ordinary word after a colon.
 _ASSIGNED_SECRET = (
@@ -48,7 +70,8 @@ _ASSIGNED_SECRET = (
 _HEX_SECRET = r"(?=[a-f]*+\d)[0-9a-f]{32,200}+|(?=[A-F]*+\d)[0-9A-F]{32,200}+"
 # The look-aheads let an ordinary word fail after a few characters.
 _IDENTIFIER = (
-    rf"{_SHAPES[EMAIL]}|(?=[\d+(])(?:{_NUMBER})|(?=[\w-]{{19}})(?:{_PREFIXED_SECRET}|{_HEX_SECRET})"
+    rf"{_SHAPES[EMAIL]}|(?=\w\w(?:[\d:-]|\w\w:))(?:{_CODE})|(?=[\d+(])(?:{_NUMBER})"
+    rf"|(?=[\w-]{{19}})(?:{_PREFIXED_SECRET}|{_HEX_SECRET})"
     rf"""|(?<=[:="']|[:=]\s){_ASSIGNED_SECRET}"""
 )
 _NAME_PART = r"\p{Lu}(?:\p{Ll}{1,30}+|'(?=\p{Lu}))(?:-?\p{Lu}\p{Ll}{1,30}+){0,2}"
@@ -57,38 +80,71 @@ _PERSON = (
     rf"(?=[\p{{Lu}}г][\p{{L}}.-]{{1,12}}+ \p{{Lu}}){_START}"
     rf"(?:(?:{_TITLE} )?{_TITLE}|{'|'.join(map(str.capitalize, _KNOWN_NAMES))})(?: {_NAME_PART}){{1,2}}{_END}"
 )
+_UNCASED_PERSON = "|".join(
+    [
+        rf"[{HAN_FAMILY_NAMES}]\p{{IsHan}}{{0,2}}?(?=先生|女士|小姐|太太)",
+        r"(?<!\p{IsHan})\p{IsHan}{2,5}(?=さん|様)",
+        rf"(?<!\p{{L}})[{HANGUL_FAMILY_NAMES}]\p{{IsHangul}}{{2}}(?= ?[씨님])",
+        r"(?<=(?<!\p{L})(?:السيد|السيدة|الدكتور|الدكتورة|מר|גברת) )\p{Lo}{2,20}+",
+    ]
+)
+# From Hebrew up to Hangul. A text without these is spared the search for names in such scripts.
+_UNCASED_SCRIPTS = r"[\u0590-\u06FF\u3040-\uD7AF]"
 
 
 def split_at_mentions(text: Column) -> Column:
-    """A struct of the text's `mentions` of personal data and the `gaps` before, between and after them."""
+    """A struct of the text's `mentions` of personal data, the `gaps` around them, and its `people` with titles."""
 
-    def split(pattern: Column) -> Column:
+    def split(pattern: Column, people: Column) -> Column:
         def with_gaps(mentions: Column) -> Column:
             gaps = F.when(F.size(mentions) > 0, F.split(text, pattern)).otherwise(F.array(text))
-            return F.struct(mentions.alias("mentions"), gaps.alias("gaps"))
+            return F.struct(mentions.alias("mentions"), gaps.alias("gaps"), people.alias("people"))
 
         return let(F.coalesce(F.regexp_extract_all(text, pattern, 0), F.array()), with_gaps)
 
-    return let(let(_name_parts(text), _mention_pattern), split)
+    def split_knowing(people: Column) -> Column:
+        pattern = F.concat(let(_name_parts(people), _mention_pattern), _uncased_name_pattern(text))
+        return let(pattern, lambda bound: split(bound, people))
+
+    return let(F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0)), split_knowing)
+
+
+def gender_vote(person: Column) -> Column:
+    """The given name in "Mrs Given Family" as `value`, with a `vote` of 1 for a woman's title and -1 for a man's."""
+    titled = rf"^(\S+?)\.? (?:{_TITLE} )?+(\S+) \S+$"
+    title, given = (F.regexp_extract(person, titled, group) for group in (1, 2))
+    vote = F.when(title.isin(FEMALE_TITLES), 1).when(title.isin(MALE_TITLES), -1)
+    return F.struct(F.lower(given).alias("value"), vote.alias("vote"))
 
 
 def kind_of(mention: Column) -> Column:
     """Which kind of personal data a mention is."""
-    kind = F.when(F.lower(mention).isin(_KNOWN_NAMES), GIVEN_NAME)
+    kind = F.when(F.lower(mention).isin(_KNOWN_NAMES), GIVEN_NAME).when(mention.rlike(r"^\p{Lo}+$"), UNCASED_NAME)
     for name, shape in _SHAPES.items():
         kind = kind.when(mention.rlike(f"^(?:{shape})$"), name)
     return kind.when(mention.rlike(rf"^(?!{_PREFIXED_SECRET})\p{{Lu}}[\p{{L}}'-]*$"), FAMILY_NAME).otherwise(SECRET)
 
 
 def canonical(kind: Column, mention: Column) -> Column:
-    """What all mentions of one entity have in common: a number's digits, or the text without its case."""
-    digits = F.regexp_replace(mention, r"\D", "")
-    return F.when(kind.isin(*NUMBER_KINDS), digits).when(kind == SECRET, mention).otherwise(F.lower(mention))
+    """What all mentions of one entity have in common: the text without its case, and a number's without separators."""
+    bare = F.regexp_replace(F.lower(mention), r"\W", "")
+    return F.when(kind.isin(*SEPARATED_KINDS), bare).when(kind == SECRET, mention).otherwise(F.lower(mention))
+
+
+def _name_parts(people: Column) -> Column:
+    return F.array_except(F.split(F.array_join(people, " "), r"\.? "), F.lit(["", *TITLES]))
+
+
+def _uncased_name_pattern(text: Column) -> Column:
+    """Further alternatives for the mention pattern. A name of one character counts only next to its honorific."""
 
+    def alternatives(names: Column) -> Column:
+        longer = F.array_join(F.sort_array(F.filter(names, lambda name: F.length(name) > 1), asc=False), "|")
+        anywhere = F.format_string(r"|(?:(?=\p{IsHan})|(?<!\p{L}))(?:%s)(?![\p{IsArabic}\p{IsHebrew}&&\p{L}])", longer)
+        return F.concat(F.lit(f"|{_UNCASED_PERSON}"), F.when(longer != "", anywhere).otherwise(""))
 
-def _name_parts(text: Column) -> Column:
-    words = F.split(F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " "), r"\.? ")
-    return F.array_except(words, F.lit(["", *TITLES]))
+    names = F.array_distinct(F.regexp_extract_all(text, F.lit(_UNCASED_PERSON), 0))
+    return F.when(text.rlike(_UNCASED_SCRIPTS), let(names, alternatives)).otherwise("")
 
 
 def _mention_pattern(name_parts: Column) -> Column:

@@ -1,6 +1,7 @@
 """SQL expressions that make up a keyed stand-in of the same type, script and format as a real value."""
 
 import hmac
+from functools import partial
 from string import digits
 
 from pyspark.sql import Column
@@ -19,12 +20,14 @@ _CLASSES = {
     r"\p{IsGreek}": "βγδθκλμνπρτφχ",
     r"\p{IsArabic}": "ابتجحدرسعفقكلمنهوي",
     r"\p{IsHebrew}": "אבגדהוזחטילסעקרשת",
-    r"\p{IsHan}": "王李张刘陈杨黄赵吴周林华明文",
-    r"\p{IsHangul}": "김이박최정강조윤민서준현",
+    r"\p{IsHan}": kinds.HAN_FAMILY_NAMES,
+    r"\p{IsHangul}": kinds.HANGUL_FAMILY_NAMES,
     r"\p{L}": "bcdfghklmnprstvz",
 }
-# Endings of family names that show the bearer's gender.
-_GENDERED_ENDING = "ова|ева|ина|ская|ский|ов|ев|ин|ova|ová|ska|ski|ov|ος|ης|ας|ου"
+# Endings of names that show the bearer's gender.
+_GENDERED_ENDING = "ова|ева|ина|ская|ский|ов|ев|ин|ova|ová|ska|ski|ov|ος|ης|ας|ου|ة|ה"
+# Usual last letters of women's and men's given names, by script.
+_GIVEN_NAME_ENDINGS = {r"\p{IsCyrillic}": ("а", "н"), r"\p{IsGreek}": ("α", "ς"), r"\p{L}": ("a", "o")}
 
 # After this many collisions a value's format counts as used up, and its stand-in may be longer.
 SAME_FORMAT_ATTEMPTS = 8
@@ -45,21 +48,28 @@ def candidate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     names = F.create_map(*(F.lit(name) for pair in given_name_surrogates(key).items() for name in pair))
 
     def drawn(seed: Column) -> Column:
-        def redrawn(head: str, tail: str, filler: str, alphabet=_class_of) -> Column:
+        def redrawn(head: str, tail: str, filler: str | Column, alphabet=_class_of) -> Column:
             kept = f"^({head})(.*?)({tail})$"
             start, middle, end = (F.regexp_extract(value, kept, group) for group in (1, 2, 3))
-            return F.concat(start, _scrambled(F.concat(middle, F.lit(filler * spare)), seed, alphabet), end)
+            return F.concat(start, _scrambled(F.concat(middle, F.repeat(F.lit(filler), spare)), seed, alphabet), end)
 
-        is_hex = value.rlike("^[0-9a-fA-F-]+$")
+        is_hex, own_letters = value.rlike("^[0-9a-fA-F:-]+$"), F.left(value, F.lit(2))
+        code_class_of = partial(_code_class_of, is_hex=is_hex)
         return (
             F.when(kind == kinds.GIVEN_NAME, names[value])
-            .when(kind == kinds.FAMILY_NAME, redrawn("", f"(?<=..)(?:{_GENDERED_ENDING})|", "ba"))
+            .when(kind.isin(kinds.FEMALE_NAME, kinds.MALE_NAME), _as_given_name(kind, redrawn("", "", own_letters)))
+            .when(
+                kind.isin(kinds.FAMILY_NAME, kinds.UNCASED_NAME),
+                redrawn("", f"(?<=..)(?:{_GENDERED_ENDING})|", own_letters),
+            )
             .when(kind == kinds.EMAIL, redrawn("", r"\.[^.]+", "a"))
             .when(kind == kinds.IP_ADDRESS, _address(value, seed, any_width=spare > 0))
             .when(kind == kinds.CARD, let(redrawn(".", ".", "0"), _with_luhn_digit))
             .when(kind == kinds.PHONE, redrawn(".", "", "0"))
             .when(kind == kinds.NATIONAL_ID, redrawn("", "", "0"))
-            .otherwise(redrawn(f"{kinds.SECRET_PREFIX}|", "", "0", lambda char: _secret_class_of(char, is_hex)))
+            .when(kind == kinds.IBAN, let(redrawn("....", "", "0", code_class_of), _with_iban_check_digits))
+            .when(kind == kinds.IPV6_ADDRESS, redrawn("fe80|f.|.", "", "0", code_class_of))
+            .otherwise(redrawn(f"{kinds.SECRET_PREFIX}|", "", "0", code_class_of))
         )
 
     inner = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), kind, value), 256)
@@ -69,16 +79,16 @@ def candidate(kind: Column, value: Column, key: str, attempt: int) -> Column:
 def in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
     """Write a canonical stand-in with the separators or the capitals of one mention."""
 
-    def digit(char: Column, at: Column) -> Column:
-        digits_so_far = F.regexp_count(F.left(mention, at + 1), F.lit(r"\d"))
-        return F.when(char.rlike(r"\d"), F.substring(surrogate, digits_so_far, 1)).otherwise(char)
+    def between_separators(char: Column, at: Column) -> Column:
+        new = F.substring(surrogate, F.regexp_count(F.left(mention, at + 1), F.lit(r"\w")), 1)
+        return F.when(char.rlike("[A-Z]"), F.upper(new)).when(char.rlike(r"\w"), new).otherwise(char)
 
     def letter(char: Column, at: Column) -> Column:
         return F.when(F.substring(mention, at + 1, 1).rlike(r"\p{Lu}"), F.upper(char)).otherwise(char)
 
-    surplus = F.substr(surrogate, F.regexp_count(mention, F.lit(r"\d")) + 1)
+    surplus = F.substr(surrogate, F.regexp_count(mention, F.lit(r"\w")) + 1)
     return (
-        F.when(kind.isin(*kinds.NUMBER_KINDS), F.concat(_map_chars(mention, digit), surplus))
+        F.when(kind.isin(*kinds.SEPARATED_KINDS), F.concat(_map_chars(mention, between_separators), surplus))
         .when(kind == kinds.SECRET, surrogate)
         .otherwise(_map_chars(surrogate, letter))
     )
@@ -103,7 +113,20 @@ def _class_of(char: Column) -> Column:
     return F.coalesce(*(F.when(char.rlike(members), choices) for members, choices in _CLASSES.items()), char)
 
 
-def _secret_class_of(char: Column, is_hex: Column) -> Column:
+def _as_given_name(kind: Column, letters: Column) -> Column:
+    """The letters with their last replaced by an ending of the kind's gender, in their own script."""
+
+    def ended(name: Column) -> Column:
+        endings = (
+            F.when(name.rlike(script), F.when(kind == kinds.FEMALE_NAME, female).otherwise(male))
+            for script, (female, male) in _GIVEN_NAME_ENDINGS.items()
+        )
+        return F.concat(F.left(name, F.length(name) - 1), F.coalesce(*endings))
+
+    return let(letters, ended)
+
+
+def _code_class_of(char: Column, is_hex: Column) -> Column:
     letters = F.when(is_hex, "abcdef").otherwise("abcdefghijklmnopqrstuvwxyz")
     by_case = F.when(char.rlike("[a-z]"), letters).when(char.rlike("[A-Z]"), F.upper(letters))
     return by_case.when(char.rlike(r"\d"), digits).otherwise(char)
@@ -118,6 +141,16 @@ def _address(value: Column, seed: Column, any_width: bool) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
 
 
+def _with_iban_check_digits(iban: Column) -> Column:
+    """The account number with the two digits after its country code that make it valid modulo 97 (ISO 13616)."""
+    country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
+    numbers = F.transform(
+        F.split(F.concat(account, country, F.lit("00")), ""), lambda char: F.conv(char, 36, 10).cast("int")
+    )
+    rest = F.aggregate(numbers, F.lit(0), lambda so_far, n: (so_far * F.when(n > 9, 100).otherwise(10) + n) % 97)
+    return F.concat(country, F.format_string("%02d", 98 - rest), account)
+
+
 def _with_luhn_digit(number: Column) -> Column:
     """The number with its last digit replaced by the Luhn check digit."""
     payload = F.left(number, F.length(number) - 1)

@@ -2,8 +2,9 @@
 
 Every distinct entity of the corpus gets one keyed stand-in, so all its mentions still refer to the
 same thing, in whatever format each is written. A stand-in that equals a real value or another
-stand-in is drawn again, so different entities stay different. Given names are permuted within their
-script and gender, which cannot collide. Only documents with personal data are shuffled.
+stand-in is drawn again, so different entities stay different. Common given names are permuted within
+their script and gender, which cannot collide; any other takes its gender from the titles that the corpus
+puts before it. Only documents with personal data are shuffled.
 """
 
 from functools import reduce
@@ -37,17 +38,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     parts = F.inline(F.array(personal_data.split_at_mentions(F.col("text"))))
     parsed = materialize(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", parts))
 
-    kind, mention = F.col("entity.kind"), F.col("mention")
+    kind, mention = F.col("kind"), F.col("mention")
     typed = parsed.select("row", F.posexplode("mentions").alias("at", "mention")).withColumn(
         "kind", personal_data.kind_of(mention)
     )
-    entity = F.struct("kind", personal_data.canonical(F.col("kind"), mention).alias("value"))
+    entity = F.struct("kind", personal_data.canonical(kind, mention).alias("value"))
     mentions = materialize(typed.select("row", "at", "mention", entity.alias("entity")))
-    vault = assign_surrogates(mentions.select("entity.*").distinct(), key)
+    people = parsed.select(F.explode("people").alias("person"))
+    vault = assign_surrogates(_with_genders(mentions.select("entity.*").distinct(), people), key)
 
     # One string column as the key lets the join recognise and spread an entity that is mentioned everywhere.
     keyed = mentions.withColumn("name", F.concat_ws(":", "entity.kind", "entity.value"))
-    known = lookup_join(keyed, vault.select(F.concat_ws(":", "kind", "value").alias("name"), "surrogate"), "name")
+    gendered = kind.isin(personal_data.FEMALE_NAME, personal_data.MALE_NAME)
+    name = F.concat_ws(":", F.when(gendered, personal_data.FAMILY_NAME).otherwise(kind), "value")
+    known = lookup_join(keyed, vault.select(name.alias("name"), "kind", "surrogate"), "name")
     written = F.struct(kind, surrogate_values.in_format_of(kind, mention, F.col("surrogate")).alias("surrogate"))
     ordered = F.sort_array(F.collect_list(F.struct("at", "written")))["written"]
     per_row = known.select("row", "at", written.alias("written")).groupBy("row").agg(ordered.alias("replacements"))
@@ -76,3 +80,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return reduce(DataFrame.union, assigned)
         taken = taken.union(assigned[-1].select("surrogate"))
     raise SurrogatesExhaustedError(f"{waiting.count()} entities found no free stand-in in {MAX_ATTEMPTS} attempts")
+
+
+def _with_genders(entities: DataFrame, people: DataFrame) -> DataFrame:
+    """Turn what passed for a family name into a woman's or a man's given name, if most of its titles say so."""
+    votes = people.select(F.inline(F.array(personal_data.gender_vote(F.col("person"))))).dropna()
+    leads = votes.groupBy("value").agg(F.sum("vote").alias("lead")).withColumn("kind", F.lit(personal_data.FAMILY_NAME))
+    gendered = F.when(F.col("lead") > 0, personal_data.FEMALE_NAME).when(F.col("lead") < 0, personal_data.MALE_NAME)
+    return entities.join(leads, ["kind", "value"], "left").select(F.coalesce(gendered, "kind").alias("kind"), "value")
