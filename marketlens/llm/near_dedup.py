@@ -31,6 +31,8 @@ from marketlens.operators.sizing import spread
 from marketlens.sources.storage import materialize
 
 _ROUNDING = 1e-9
+# The texts that hold one shingle are dealt into lanes of about this many, which are joined in separate tasks.
+_LANE_HOLDERS = 10_000
 
 
 @dataclass(frozen=True)
@@ -157,13 +159,19 @@ def _remaining_pairs(members: DataFrame, roots: DataFrame, texts: DataFrame, lik
 
     # Only nodes outside a shingle's largest class look for partners, so no class is paired with itself.
     by_class = prefixes.groupBy("shingle", "root").count()
-    contested = by_class.groupBy("shingle").agg(F.expr("max_by(root, count) AS largest"), F.count("*").alias("classes"))
+    contested = by_class.groupBy("shingle").agg(
+        F.max_by("root", "count").alias("largest"),
+        F.count("*").alias("classes"),
+        F.ceil(F.sum("count") / _LANE_HOLDERS).alias("lanes"),
+    )
     contested = materialize(contested.where("classes > 1").drop("classes"))
     holders = materialize(lookup_join(prefixes, contested, "shingle", how="inner", spread_by="node"))
     longer = F.greatest("a.size", "b.size")
     enough_left = longer - F.least("a.remaining", "b.remaining") <= likeness.max_edits(longer)
-    meets = F.expr("a.shingle = b.shingle AND (b.root = b.largest OR a.root < b.root)") & enough_left
-    pairs = holders.where("root != largest").alias("a").join(holders.alias("b"), meets)
+    meets = F.expr("a.shingle = b.shingle AND a.lane = b.lane AND (b.root = b.largest OR a.root < b.root)")
+    in_every_lane = holders.where("root != largest").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    in_one_lane = holders.withColumn("lane", F.expr("pmod(xxhash64(node), lanes)"))
+    pairs = in_every_lane.alias("a").join(in_one_lane.alias("b"), meets & enough_left)
     ordered = pairs.selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS partner")
 
     with_buckets = _with_both(materialize(ordered.distinct()), unsettled.drop("root"), "buckets")

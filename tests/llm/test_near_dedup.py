@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketlens.llm import alignment, jobs, order_minhash
+from marketlens.llm import alignment, jobs, near_dedup, order_minhash
 from marketlens.llm.components import connected_components
 from marketlens.llm.near_dedup import drop_near_duplicates, duplicate_classes
 from marketlens.sources.tables import small_table
@@ -88,7 +88,9 @@ def test_job_finds_the_classes_that_all_pairs_give(spark, tiny_dir):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_no_link_is_lost_in_crowded_buckets(spark):
+@pytest.mark.parametrize("lane_holders", [3, 10_000])
+def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch, lane_holders):
+    monkeypatch.setattr(near_dedup, "_LANE_HOLDERS", lane_holders)
     original, passage, drifting = prose("original", 120), prose("passage", 100), [prose("drift", 150)]
     for step in range(25):
         drifting.append(edited(drifting[-1], 6, step))
