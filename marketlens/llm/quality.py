@@ -50,7 +50,7 @@ def char_share_rule(name: str, pattern: str, max_share: float) -> Rule:
     return Rule(name, lambda text: measures.matched_chars(text, pattern) > max_share * F.length(text))
 
 
-def word_list_rule(name: str, listed: Sequence[str], min_hits: int = 3, min_share: float = 0.005) -> Rule:
+def word_list_rule(name: str, listed: Sequence[str], min_hits: int = 2, min_share: float = 0.005) -> Rule:
     """Reject a text in which the listed lower-case words are at least `min_hits` and `min_share` of all words."""
 
     def rejects(words: Column) -> Column:

@@ -1,10 +1,11 @@
 """Text measures against plain counting, and the order and short circuit of the cascade."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from marketlens.llm import jobs, quality
+from marketlens.llm import corpus, jobs, quality
 from marketlens.llm.quality import Rule, Step
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, blank_words, data_folder, documents, prose, sample_rows
@@ -97,6 +98,23 @@ def test_verdicts_agree_with_the_labels(spark, small_dir):
     assert kept[1, 0] > 0.99 and kept[0, 0] < 0.05 and kept[1, 1] < 0.6
 
 
+def test_the_abuse_rule_holds_on_labels_that_it_has_not_seen(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = corpus.in_fold(4, 0)
+    rule = quality.word_list_rule("abuse", quality.abusive_words(docs, labels.where(~held_out)))
+    unseen = docs.join(labels.where(held_out).where("quality = 1"), "doc_id")
+    rejected = dict(unseen.groupBy("toxic").agg(F.avg(rule.rejects(corpus.text_of(docs)).cast("int"))).collect())
+    assert rejected[1] > 0.9 and rejected[0] < 0.005
+
+
+def test_one_listed_word_or_a_few_in_a_long_text_do_not_reject_it(spark):
+    # "grumpkin" is an insult made up for this test.
+    rows = [(hits, " ".join(prose(size, size) + ["Grumpkin!"] * hits)) for size, hits in ((30, 1), (30, 2), (2000, 3))]
+    kept = quality.keep_good(documents(spark, rows), [quality.word_list_rule("abuse", ["grumpkin"])])
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_abusive_words_leave_out_what_copies_merely_share(spark):
     # "grumpkin" is an insult made up for this test.
     rude = [(number, " ".join([*prose(number, 30), "Grumpkin!"])) for number in range(6)]
