@@ -54,6 +54,33 @@ NOTICE_TEMPLATES = (
     ),
     Template("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
     Template("cc0-1.0", "{CC0 1.0}"),
+    Template(
+        "bsd-3-clause",
+        "nor the names of its contributors may be used to {endorse or promote products} derived from this "
+        "software without {specific prior written permission}",
+    ),
+    Template("bsd-4-clause", "All {advertising materials mentioning features} or use of this software {must display}"),
+    Template(
+        "zlib",
+        "The origin of this software {must not be misrepresented}; you must not claim that you "
+        "{wrote the original software}",
+    ),
+    Template("bsl-1.0", "{Boost Software License}, Version {1.0}"),
+    Template("epl-1.0", "{Eclipse Public License} v {1.0}"),
+    Template("epl-2.0", "{Eclipse Public License} v {2.0}"),
+    Template("eupl-1.2", "{European Union Public Licence} v. {1.2}"),
+    Template("artistic-2.0", "the {Artistic License 2.0}"),
+    Template("cddl-1.0", "{Common Development and Distribution License}, Version {1.0}"),
+    Template("ofl-1.1", "the SIL {Open Font License}, Version {1.1}"),
+    Template("odbl-1.0", "the {Open Database License}"),
+    Template("gfdl", "the {GNU Free Documentation License}"),
+)
+
+# The versions of the other GNU licences, named either right after the licence or as the standard header does.
+GNU_VERSION_TEMPLATES = tuple(
+    Template(label, f"GNU {{{kind} General Public License}} {between} {{version {version}}}")
+    for label, kind, version in (("lgpl-2.1", "Lesser", 2.1), ("lgpl-3.0", "Lesser", 3), ("agpl-3.0", "Affero", 3))
+    for between in ("", "as published by the Free Software Foundation either")
 )
 
 _CREATIVE_COMMONS_TERMS = {"by": "Attribution", "nc": "NonCommercial", "sa": "ShareAlike", "nd": "NoDerivatives"}
@@ -66,7 +93,9 @@ CREATIVE_COMMONS_TEMPLATES = tuple(
 
 SPDX_TAG_TEMPLATES = tuple(
     Template(label, f"{{SPDX-License-Identifier: {label}}}")
-    for label in dict.fromkeys(template.label for template in NOTICE_TEMPLATES)
+    for label in dict.fromkeys(template.label for template in NOTICE_TEMPLATES + GNU_VERSION_TEMPLATES)
 )
 
-DEFAULT_TEMPLATES = BASE_TEMPLATES + NOTICE_TEMPLATES + CREATIVE_COMMONS_TEMPLATES + SPDX_TAG_TEMPLATES
+DEFAULT_TEMPLATES = (
+    BASE_TEMPLATES + NOTICE_TEMPLATES + GNU_VERSION_TEMPLATES + CREATIVE_COMMONS_TEMPLATES + SPDX_TAG_TEMPLATES
+)

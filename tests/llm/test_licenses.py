@@ -5,7 +5,7 @@ import random
 import pytest
 
 from marketlens.llm import jobs
-from marketlens.llm.license_templates import Template
+from marketlens.llm.license_templates import DEFAULT_TEMPLATES, Template
 from marketlens.llm.licenses import build_license_index, scan_licenses
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, data_folder, documents, plain_words, prose, sample_rows
@@ -23,6 +23,12 @@ NOTICES = {
     "documentation files (the Software), to deal in the Software without restriction": "mit",
     "Permission is hereby granted, for a charge, to any person obtaining a copy of this software and associated "
     "documentation files (the Software), to deal in the Software without restriction": "",
+    "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+    "License": "gpl,lgpl,lgpl-2.1",
+    "Under the GNU Affero General Public License, version 3.": "agpl,agpl-3.0,gpl",
+    "SPDX-License-Identifier: BSD-3-Clause": "bsd,bsd-3-clause",
+    "Available under the terms of the Eclipse Public License 2.0": "epl-2.0",
+    "The painter took some artistic license.": "",
     "Er kam mit der Bahn, and the license was public in general.": "",
 }
 
@@ -63,6 +69,12 @@ def test_only_rare_words_are_indexed_and_coverage_is_weighted(spark):
     assert 0.85 < matches[2][0].coverage < 0.95
 
 
+def test_every_default_template_matches_its_own_wording_in_full(spark):
+    docs = documents(spark, [(number, f"so {each.wording} it") for number, each in enumerate(DEFAULT_TEMPLATES)])
+    for row in scan_licenses(docs, build_license_index(docs)).collect():
+        assert [match.coverage for match in row.matches if match.template == row.doc_id] == [1]
+
+
 def test_a_template_needs_a_key_phrase():
     with pytest.raises(ValueError, match="no key phrase"):
         Template("own", "some {...} words")
