@@ -6,6 +6,7 @@ expression, so a document meets no rule after the first that rejects it. The ord
 cost and which rule is named, never which documents are kept.
 """
 
+import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -20,12 +21,15 @@ from marketlens.operators.sizing import spread
 from marketlens.sources.storage import materialize
 
 SAMPLE_ROWS = 500
-LABELLED_ROWS = 10_000
-MAX_LISTED_WORDS = 2000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 _TIMER_RESOLUTION = 1e-3
+# The odds that a word is abusive before any text is seen, and the share of an abusive word's texts that are toxic.
+_ABUSIVE_ODDS = 0.002
+_ABUSIVE_TOXIC_SHARE = 0.95
+# A word's first letters stand in for its stem, which needs no knowledge of the language.
+_STEM_CHARS = 5
 
 
 @dataclass(frozen=True)
@@ -60,26 +64,54 @@ def word_list_rule(name: str, listed: Sequence[str], min_hits: int = 2, min_shar
     return Rule(name, lambda text: let(measures.bare_words(text), rejects) if listed else F.lit(False))
 
 
-def abusive_words(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> list[str]:
-    """A list for `word_list_rule`, from at most `labelled_rows` rows of `labels` (`doc_id`, `toxic`).
+def abusive_words(docs: DataFrame, labels: DataFrame) -> list[str]:
+    """A list for `word_list_rule`, from all distinct texts that `labels` (`doc_id`, `toxic`) covers.
 
-    It holds the words of at least five different toxic texts, if those are nine in ten of the texts that
-    use the word and are not just copies of one another, as judged by the word before it.
+    A word is listed if it is more likely abusive than not. It starts from low odds, which each toxic use
+    raises and each clean text lowers, measured against the toxic share of the text's own `lang`, if there is
+    such a column. Other abusive words with its stem raise the starting odds up to even, so the rare forms of
+    an insult are learned together. Apart from one stray clean text, nine in ten of its texts must be toxic.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
-    chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(labelled_rows)
-    texts = corpus.texts(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct()
-    uses = let(
-        measures.bare_words(F.col("text")),
-        lambda words: F.transform(words, lambda word, at: F.struct(word, F.xxhash64(F.get(words, at - 1)))),
+    counts = materialize(_word_counts(docs, labels))
+    share = (F.sum("toxic") + 1) / (F.sum("toxic") + F.sum("clean") + 2)
+    languages = counts.groupBy("lang").agg(F.least(share, F.lit(_ABUSIVE_TOXIC_SHARE)).alias("usual"))
+    per_use = F.log(_ABUSIVE_TOXIC_SHARE / F.col("usual"))
+    per_clean_text = F.log((1 - _ABUSIVE_TOXIC_SHARE) / (1 - F.col("usual")))
+    by_word = counts.join(F.broadcast(languages), "lang").groupBy("word")
+    words = by_word.agg(
+        F.left("word", F.lit(_STEM_CHARS)).alias("stem"),
+        F.sum(F.col("uses") * per_use + F.col("clean") * per_clean_text).alias("evidence"),
+        (F.sum("toxic") >= 9 * (F.sum("clean") - 1)).alias("precise"),
     )
-    used = spread(materialize(texts)).select("toxic", "text_hash", F.inline(uses).alias("word", "before"))
-    per_text = used.groupBy("word", "text_hash", "toxic").agg(F.min("before").alias("before"))
-    counted = per_text.groupBy("word").agg(
-        F.avg("toxic").alias("precision"), F.expr("count(DISTINCT if(toxic = 1, before, NULL))").alias("uses")
-    )
-    telling = counted.where("uses >= 5 AND precision >= 0.9").orderBy(F.desc("uses"), "word")
-    return [row.word for row in telling.take(MAX_LISTED_WORDS)]
+    # The log of how much likelier the word's counts are if half its stem's words are abusive than if none is.
+    words = words.withColumn("vote", F.expr("greatest(evidence, 0) + ln((1 + exp(-abs(evidence))) / 2)"))
+    stems = words.groupBy("stem").agg(F.sum("vote").alias("votes"))
+    from_stem = F.greatest(F.col("votes") - F.col("vote"), F.lit(0))
+    log_odds = F.least(math.log(_ABUSIVE_ODDS) + from_stem, F.lit(0)) + F.col("evidence")
+    listed = words.where("precise AND evidence > 0").join(stems, "stem").where(log_odds > 0)
+    return sorted(row.word for row in listed.select("word").collect())
+
+
+def _word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per `lang` and `word`: its distinct `toxic` and `clean` texts, and its `uses`.
+
+    Those are the toxic texts that are not just copies of one another, as judged by the word before it.
+    """
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().distinct()
+    side = F.broadcast(known) if labels.count() <= corpus.MAX_BROADCAST_KEYS else known
+    lang = F.coalesce(docs["lang"].cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    rows = docs.select(docs["doc_id"].cast("long"), lang, corpus.text_of(docs)).toDF("doc_id", "lang", "text")
+    texts = rows.join(side, "doc_id").drop("doc_id").distinct()
+    words = measures.bare_words(F.col("text"))
+
+    pairs = let(words, lambda own: F.transform(own, lambda word, at: F.struct(word, F.xxhash64(F.get(own, at - 1)))))
+    hashed = texts.where("toxic = 1").withColumn("text_hash", F.xxhash64("text"))
+    used = hashed.select("lang", "text_hash", F.inline(pairs).alias("word", "before"))
+    per_text = used.groupBy("lang", "word", "text_hash").agg(F.min("before").alias("before"))
+    toxic = per_text.groupBy("lang", "word", "before").agg(F.count("*").alias("toxic"), F.lit(1).alias("uses"))
+    clean = texts.where("toxic = 0").select("lang", F.explode(F.array_distinct(words)).alias("word"))
+    both = toxic.unionByName(clean.withColumn("clean", F.lit(1)), allowMissingColumns=True).fillna(0)
+    return both.groupBy("lang", "word").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
 
 
 def too_repetitive(n_repeat_words: Column, n_words: Column) -> Column:

@@ -108,6 +108,32 @@ def test_the_abuse_rule_holds_on_labels_that_it_has_not_seen(spark):
     assert rejected[1] > 0.9 and rejected[0] < 0.005
 
 
+def test_the_abuse_rule_covers_every_language_of_a_small_corpus(spark, small_dir):
+    docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
+    rule, text = quality.word_list_rule("abuse", quality.abusive_words(docs, labels)), corpus.text_of(docs)
+    good = docs.join(labels.where("quality = 1"), "doc_id").where(~quality.BASE_RULES[0].rejects(text))
+    shares = good.groupBy("lang", "toxic").agg(F.avg(rule.rejects(text).cast("int"))).collect()
+    rejected = {(lang, toxic): share for lang, toxic, share in shares}
+    for lang in ("de", "en", "es", "fr"):
+        assert rejected[lang, 1] > 0.9 and rejected[lang, 0] < 0.005, lang
+
+
+def test_rare_forms_of_an_insult_are_learned_beside_a_much_larger_language(spark):
+    # These insults and both languages are made up for this test.
+    forms = [f"grumpkin{ending}" for ending in "abcdefgh"]
+    rare = [(n, " ".join(prose(n, 10) + forms[n : n + 1]), "rare") for n in range(80)]
+    common = [(n, f"note{n} is fine", "common") for n in range(100, 30_000)]
+    docs = documents(spark, rare + common, "doc_id long, text string, lang string")
+    assert quality.abusive_words(docs, docs.selectExpr("doc_id", f"doc_id < {len(forms)} AS toxic")) == forms
+
+
+def test_a_language_with_only_toxic_labels_keeps_its_ordinary_words(spark):
+    rude = [(n, f"name{n} ordinary", "rare") for n in range(20)]
+    clean = [(n, " ".join(prose(n, 30)), None) for n in range(20, 80)]
+    docs = documents(spark, rude + clean, "doc_id long, text string, lang string")
+    assert quality.abusive_words(docs, docs.selectExpr("doc_id", "doc_id < 20 AS toxic")) == []
+
+
 def test_one_listed_word_or_a_few_in_a_long_text_do_not_reject_it(spark):
     # "grumpkin" is an insult made up for this test.
     rows = [(hits, " ".join(prose(size, size) + ["Grumpkin!"] * hits)) for size, hits in ((30, 1), (30, 2), (2000, 3))]
