@@ -1,19 +1,22 @@
 """One form for every risk model, however it was fitted, and its application to a DataFrame."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.features.catalogue import FEATURE_DEFAULTS
 from marketlens.functions.expressions import derive, double_literal
 from marketlens.operators.matrices import to_columns
+from marketlens.sources.storage import materialize
 
 LEAF = -1
+# About 100 MB. A forest with more nodes is handled in batches of whole trees, which never changes the model.
+BATCH_NODES = 2**21
 
 # Up to this size it is faster to test every split on whole columns than to follow each row's path.
 _SMALL_TREE_NODES = 127
@@ -90,6 +93,28 @@ class Tree:
         return left + goes_right.view(np.int8) * (right - left)
 
 
+@dataclass(frozen=True, eq=False)
+class StoredTrees:
+    """A large forest's trees, kept as rows of nodes. `load` fetches those with the numbers of one of the `spans`."""
+
+    spans: tuple[range, ...]
+    load: Callable[[range], tuple[Tree, ...]]
+
+    def batches(self) -> Iterator[tuple[Tree, ...]]:
+        """The trees in order, a batch at a time."""
+        return map(self.load, self.spans)
+
+    def __len__(self) -> int:
+        return sum(map(len, self.spans))
+
+    def __iter__(self) -> Iterator[Tree]:
+        return (tree for batch in self.batches() for tree in batch)
+
+    def __reduce__(self) -> tuple:
+        # A task cannot read a table, so one that is given the whole model gets all its trees.
+        return tuple, (list(self),)
+
+
 @dataclass(frozen=True, eq=False)
 class RiskModel:
     """An intercept, plus a coefficient per input, plus the leaf reached in each tree.
@@ -102,7 +127,7 @@ class RiskModel:
     feature_names: tuple[str, ...]
     intercept: float
     coefficients: tuple[float, ...] = ()
-    trees: tuple[Tree, ...] = ()
+    trees: tuple[Tree, ...] | StoredTrees = ()
     link: Literal["logit", "identity"] = "logit"
     input_means: Mapping[str, float] | None = None
 
@@ -132,9 +157,14 @@ def with_probability(rows: DataFrame, model: RiskModel) -> DataFrame:
     """Add the model's `margin` and `probability` for the array column `features`.
 
     Trees run on Arrow batches. As one SQL expression they would be too large for the JVM to compile
-    to machine code, and take more than twice as long.
+    to machine code, and take more than twice as long. Stored trees take one pass per batch, except in a stream.
     """
-    if model.trees:
+    if isinstance(model.trees, StoredTrees) and not rows.isStreaming:
+        rows = with_probability(rows, replace(model, trees=()))
+        for trees in model.trees.batches():
+            rows = materialize(rows.withColumn("margin", _margin_after(trees, len(model.feature_names))))
+        margin = F.col("margin")
+    elif model.trees:
 
         @F.arrow_udf("double")
         def margin_of(features: pa.Array) -> pa.Array:
@@ -146,3 +176,12 @@ def with_probability(rows: DataFrame, model: RiskModel) -> DataFrame:
         margin = F.expr(" + ".join([double_literal(model.intercept), *terms]))
     probability = "1 / (1 + exp(-margin))" if model.link == "logit" else "least(1D, greatest(0D, margin))"
     return derive(rows.withColumn("margin", margin), probability=probability)
+
+
+def _margin_after(trees: tuple[Tree, ...], width: int) -> Column:
+    @F.arrow_udf("double")
+    def added(margins: pa.Array, features: pa.Array) -> pa.Array:
+        columns = to_columns(features, width)
+        return pa.array(sum((tree.predict(columns) for tree in trees), margins.to_numpy()))
+
+    return added("margin", "features")

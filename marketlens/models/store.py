@@ -1,8 +1,9 @@
 """Exported models, and trained models saved with their feature recipe and one row per tree node."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from marketlens.features.encoding import CategoryEncoder
 from marketlens.features.matrix import FeatureRecipe
 from marketlens.features.scaling import Scaler
-from marketlens.models.risk_model import LEAF, Node, RiskModel, Tree
+from marketlens.models import risk_model
+from marketlens.models.risk_model import LEAF, Node, RiskModel, StoredTrees, Tree
 from marketlens.session import run_together
 from marketlens.sources.schemas import TABLES, ddl
-from marketlens.sources.storage import exists, find_version, new_version, read_note, write_note
+from marketlens.sources.storage import exists, find_version, materialize, new_version, read_note, write_note
 from marketlens.sources.tables import read_table_as_stored, small_table, table_path
 
 BEST_MODEL = "best_model"
@@ -49,10 +51,17 @@ class TrainedModel(NamedTuple):
         model = replace(self.model, input_means=scaler.means)
         means = np.array([scaler.means.get(name) or 0.0 for name in model.feature_names])
         deviations = np.array([scaler.deviations.get(name) or 1.0 for name in model.feature_names])
-        trees = tuple(
-            replace(tree, threshold=tree.threshold * deviations[tree.feature] + means[tree.feature])
-            for tree in model.trees
-        )
+
+        def moved(trees: tuple[Tree, ...]) -> tuple[Tree, ...]:
+            return tuple(
+                replace(tree, threshold=tree.threshold * deviations[tree.feature] + means[tree.feature])
+                for tree in trees
+            )
+
+        if isinstance(model.trees, StoredTrees):
+            trees = replace(model.trees, load=lambda span: moved(model.trees.load(span)))
+        else:
+            trees = moved(model.trees)
         if not model.coefficients:
             return replace(model, trees=trees)
         coefficients = model.coefficients / deviations
@@ -99,14 +108,36 @@ def load_all_models(spark: SparkSession, folder: str) -> dict[str, RiskModel]:
 
 def node_table(spark: SparkSession, model: RiskModel) -> DataFrame:
     """One row per node of the model's trees. A leaf has a `leaf_value`, and a split all the other fields."""
-
+    trees, names = model.trees, model.feature_names
+    if not isinstance(trees, StoredTrees):
+        return _node_rows(spark, trees, names)
+    parts = (materialize(_node_rows(spark, trees.load(span), names, span.start)) for span in trees.spans)
+    return reduce(DataFrame.union, parts)
+
+
+def gather_forest(spark: SparkSession, trees: Iterable[Tree], names: tuple[str, ...]) -> tuple[Tree, ...] | StoredTrees:
+    """Take in trees as they are grown, and write each full batch to a scratch table. A small forest stays in memory."""
+    tables, held, first, size = {}, [], 0, 0
+    for tree in trees:
+        held.append(tree)
+        if (size := size + len(tree.feature)) >= risk_model.BATCH_NODES:
+            tables[range(first, first + len(held))] = materialize(_node_rows(spark, held, names, first))
+            held, first, size = [], first + len(held), 0
+    if not tables:
+        return tuple(held)
+    if held:
+        tables[range(first, first + len(held))] = materialize(_node_rows(spark, held, names, first))
+    return StoredTrees(tuple(tables), lambda span: _stored_trees(tables[span], names))
+
+
+def _node_rows(spark: SparkSession, trees: Iterable[Tree], names: tuple[str, ...], first: int = 0) -> DataFrame:
     def rows_of(number: int, tree: Tree) -> pa.RecordBatch:
         is_leaf, size = tree.feature == LEAF, len(tree.feature)
         return pa.record_batch(
             {
                 "tree": np.full(size, number),
                 "node": np.arange(size),
-                "feature": pa.array(model.feature_names).take(pa.array(tree.feature, mask=is_leaf)),
+                "feature": pa.array(names).take(pa.array(tree.feature, mask=is_leaf)),
                 "threshold": pa.array(tree.threshold, mask=is_leaf),
                 "left_node": pa.array(tree.left, mask=is_leaf),
                 "right_node": pa.array(tree.right, mask=is_leaf),
@@ -116,9 +147,9 @@ def node_table(spark: SparkSession, model: RiskModel) -> DataFrame:
             }
         )
 
-    if not model.trees:
+    batches = [rows_of(number, tree) for number, tree in enumerate(trees, first)]
+    if not batches:
         return small_table(spark, [], _NODE_COLUMNS)
-    batches = [rows_of(number, tree) for number, tree in enumerate(model.trees)]
     return spark.createDataFrame(pa.Table.from_batches(batches).combine_chunks(), _NODE_COLUMNS)
 
 
@@ -170,7 +201,8 @@ def load_trained(spark: SparkSession, location: str) -> TrainedModel:
         CategoryEncoder(**encodings, rates=read_table_as_stored(spark, folder, "rates")),
         Scaler({row.feature: row.mean for row in features}, {row.feature: row.deviation for row in features}),
     )
-    trees = _stored_trees(read_table_as_stored(spark, folder, "nodes"), recipe.feature_names)
+    read_trees = _stored_forest if note["family"] == "forest" else _stored_trees
+    trees = read_trees(read_table_as_stored(spark, folder, "nodes"), recipe.feature_names)
     return TrainedModel(RiskModel(recipe.feature_names, **linear_part, trees=trees), recipe, note["family"])
 
 
@@ -184,6 +216,19 @@ def _trained_folder(spark: SparkSession, location: str) -> str:
     return folder
 
 
+def _stored_forest(stored: DataFrame, names: tuple[str, ...]) -> tuple[Tree, ...] | StoredTrees:
+    sizes, spans, first, size = sorted(stored.groupBy("tree").count().collect()), [], 0, 0
+    for number, nodes in sizes:
+        if (size := size + nodes) >= risk_model.BATCH_NODES or number == len(sizes) - 1:
+            spans.append(range(first, number + 1))
+            first, size = number + 1, 0
+
+    def load(span: range) -> tuple[Tree, ...]:
+        return _stored_trees(stored.where(F.col("tree").between(span[0], span[-1])), names)
+
+    return StoredTrees(tuple(spans), load) if len(spans) > 1 else _stored_trees(stored, names)
+
+
 def _stored_trees(stored: DataFrame, names: tuple[str, ...]) -> tuple[Tree, ...]:
     numbered = stored.withColumn("feature", (F.array_position(F.lit(list(names)), F.col("feature")) - 1).cast("int"))
     nodes = numbered.fillna(LEAF, ["feature", "left_node", "right_node"]).fillna(0).toArrow()
