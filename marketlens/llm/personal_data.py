@@ -62,12 +62,12 @@ _SHAPES = {
 }
 _NUMBER = "|".join(_SHAPES[kind] for kind in (IP_ADDRESS, *NUMBER_KINDS))
 _CODE = "|".join(_SHAPES[kind] for kind in (IBAN, MAC_ADDRESS, IPV6_ADDRESS))
-_PREFIXED_SECRET = rf"(?:{SECRET_PREFIX})[\w-]{{16,200}}+"
+_PREFIXED_SECRET = rf"(?:{SECRET_PREFIX})[\w-]{{16,}}+"
 # A digit tells the value of an assignment from an ordinary word after a colon.
 _ASSIGNED_SECRET = (
-    r"""(?<=(?i:key|token|secret|password|passwd)["']?\s?[:=]\s?["']?)(?=[\w+/-]{0,199}?\d)[\w+/-]{8,200}+"""
+    r"""(?<=(?i:key|token|secret|password|passwd)["']?\s?[:=]\s?["']?)(?=[a-zA-Z_+/-]*+\d)[\w+/-]{8,}+"""
 )
-_HEX_SECRET = r"(?=[a-f]*+\d)[0-9a-f]{32,200}+|(?=[A-F]*+\d)[0-9A-F]{32,200}+"
+_HEX_SECRET = r"(?=[a-f]*+\d)[0-9a-f]{32,}+|(?=[A-F]*+\d)[0-9A-F]{32,}+"
 # The look-aheads let an ordinary word fail after a few characters.
 _IDENTIFIER = (
     rf"{_SHAPES[EMAIL]}|(?=\w\w(?:[\d:-]|\w\w:))(?:{_CODE})|(?=[\d+(])(?:{_NUMBER})"
