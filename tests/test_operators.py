@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import neighbours, sampling
 from marketlens.operators.distances import closest
 from marketlens.operators.joins import fan_out_join, hot_keys, lookup_join
-from marketlens.operators.matrices import sum_over_blocks
+from marketlens.operators.matrices import Tally, sum_over_blocks
 from marketlens.operators.ordering import running_totals, top_per_group
 from marketlens.operators.quantiles import exact_quantiles
 from marketlens.operators.sizing import is_small
@@ -193,3 +193,14 @@ def test_block_sums_survive_a_tree_of_several_levels(spark):
     blocks = spark.sparkContext.parallelize([{"number": number} for number in range(50)], 20)
     sums = sum_over_blocks(blocks, lambda block: {block["number"] % 2: np.array([1, block["number"]])})
     assert list(itertools.chain(sums[0], sums[1])) == [25, 600, 25, 625]
+
+
+def test_a_tally_is_decided_on_the_exact_sum_of_all_blocks(spark):
+    def tally(block):
+        counts = np.zeros((3, 3), complex)
+        counts[block["number"] % 2, 1] = block["number"] + 2**33 * 1j
+        return {"cells": Tally(counts, np.ndarray.tolist), "none": Tally(counts[:0], np.shape)}
+
+    blocks = spark.sparkContext.parallelize([{"number": number} for number in range(50)], 20)
+    cells = [[0, 600 + 25j * 2**33, 0], [0, 625 + 25j * 2**33, 0], [0, 0, 0]]
+    assert sum_over_blocks(blocks, tally) == {"cells": cells, "none": (0, 3)}
