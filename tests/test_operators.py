@@ -1,14 +1,16 @@
 """The general operators give exact results, and spread a hot key over many tasks."""
 
+import gc
 import itertools
 import math
+import weakref
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import neighbours, sampling
+from marketlens.operators import neighbours, passes, sampling
 from marketlens.operators.distances import closest
 from marketlens.operators.joins import fan_out_join, hot_keys, lookup_join
 from marketlens.operators.matrices import Tally, sum_over_blocks
@@ -204,3 +206,22 @@ def test_a_tally_is_decided_on_the_exact_sum_of_all_blocks(spark):
     blocks = spark.sparkContext.parallelize([{"number": number} for number in range(50)], 20)
     cells = [[0, 600 + 25j * 2**33, 0], [0, 625 + 25j * 2**33, 0], [0, 0, 0]]
     assert sum_over_blocks(blocks, tally) == {"cells": cells, "none": (0, 3)}
+
+
+def test_the_steps_of_finished_solvers_are_let_go(spark):
+    steps, still_held = weakref.WeakSet(), []
+
+    def solver():
+        def report(block, state):
+            state[passes.OUTPUT] = [(block["number"],)]
+            return {}
+
+        gc.collect()
+        still_held.append(len(steps))
+        steps.add(report)
+        yield report
+
+    blocks = spark.sparkContext.parallelize([{"number": 0}, {"number": 1}], 2)
+    rows = passes.solver_output(spark, blocks, [solver] * 3, 1, "number int").collect()
+    assert sorted(row.number for row in rows) == [0, 0, 0, 1, 1, 1]
+    assert still_held == [0, 0, 0]
