@@ -3,6 +3,7 @@
 import gc
 import itertools
 import math
+import tracemalloc
 import weakref
 from collections import Counter
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import neighbours, passes, sampling
-from marketlens.operators.distances import closest
+from marketlens.operators.distances import closest, random_tree
 from marketlens.operators.joins import fan_out_join, hot_keys, lookup_join
 from marketlens.operators.matrices import Tally, sum_over_blocks
 from marketlens.operators.ordering import running_totals, top_per_group
@@ -186,6 +187,17 @@ def test_ten_times_the_points_need_no_more_candidates_each(spark, caplog):
     assert caplog.text.count(f"{neighbours.TREES_AT_ONCE} trees") == 2
 
 
+def test_a_projection_tree_copies_few_points_and_its_cuts_lead_each_to_its_cell():
+    points = np.random.default_rng(4).normal(size=(100_001, 32)).astype(np.float32)
+    tracemalloc.start()
+    cuts, cells = random_tree(points, 5, np.random.default_rng(0))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < points.nbytes / 2
+    reached = cuts.cells_of(points.astype(float))
+    assert [np.flatnonzero(reached == number).tolist() for number in range(32)] == [rows.tolist() for rows in cells]
+
+
 def test_neighbours_are_all_other_points_when_there_are_few(spark):
     found = find_neighbours(spark, np.array([[0.0], [1.0], [5.0]]))
     assert found.tolist() == [[1, 2], [0, 2], [1, 0]]
