@@ -18,6 +18,7 @@ from marketlens.operators.matrices import Tally, sum_over_blocks
 from marketlens.operators.ordering import running_totals, top_per_group
 from marketlens.operators.quantiles import exact_quantiles
 from marketlens.operators.sizing import is_small
+from marketlens.sources.storage import materialize
 from marketlens.sources.tables import small_table
 from tests.brute_force import pairwise_distances
 from tests.compare import assert_same_rows
@@ -198,6 +199,22 @@ def test_a_projection_tree_copies_few_points_and_its_cuts_lead_each_to_its_cell(
     assert [np.flatnonzero(reached == number).tolist() for number in range(32)] == [rows.tolist() for rows in cells]
 
 
+def test_added_trees_give_the_same_lists_from_fewer_candidates(spark):
+    points = np.random.default_rng(5).normal(size=(2000, 6))
+    rows = small_table(spark, enumerate(points.tolist(), start=1), "id bigint, vector array<float>")
+    members = rows.selectExpr("*", "id AS spot", "1 AS copy")
+
+    def candidates(first_tree, known):
+        seekers = neighbours._with_reach(members, known, 6)
+        return materialize(neighbours._search_trees(seekers, *points.shape, 6, first_tree, 6))
+
+    known = materialize(neighbours._closest_candidates(candidates(0, None), 6))
+    few, every = candidates(12, known), candidates(12, None)
+    sizes = [found.selectExpr("sum(size(ids))").first()[0] for found in (few, every)]
+    lists = [sorted(neighbours._closest_candidates(found.union(known), 6).collect()) for found in (few, every)]
+    assert sizes[0] < 0.6 * sizes[1] and lists[0] == lists[1]
+
+
 def test_neighbours_are_all_other_points_when_there_are_few(spark):
     found = find_neighbours(spark, np.array([[0.0], [1.0], [5.0]]))
     assert found.tolist() == [[1, 2], [0, 2], [1, 0]]
